@@ -24,7 +24,9 @@ class Calendar:
 
     def covers(self, moment: str) -> Column:
         """Whether a date or timestamp falls on one of the days; false for null."""
-        return F.expr(f"(to_date({moment}) BETWEEN DATE'{self.first_day}' AND DATE'{self.last_day}') IS TRUE")
+        # The distance from the middle names the column once. BETWEEN would compute a derived date twice in a filter.
+        span = (self.last_day - self.first_day).days
+        return F.expr(f"(abs(2 * datediff(date({moment}), DATE'{self.first_day}') - {span}) <= {span}) IS TRUE")
 
 
 DEFAULT_CALENDAR = Calendar(date(2015, 1, 1), date(2015, 12, 31))
@@ -32,15 +34,9 @@ DEFAULT_CALENDAR = Calendar(date(2015, 1, 1), date(2015, 12, 31))
 
 def date_from_parts(year: str, month: str, day: str) -> Column:
     """The date with these parts, or null if there is no such day, as for 30 February."""
-    leap = f"{year} % 4 = 0 AND ({year} % 100 <> 0 OR {year} % 400 = 0)"
-    last_day = f"CASE WHEN {month} IN (4, 6, 9, 11) THEN 30 WHEN {month} <> 2 THEN 31 WHEN {leap} THEN 29 ELSE 28 END"
-    real = f"{year} BETWEEN 1 AND 9999 AND {month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND {last_day}"
-    return F.expr(f"CASE WHEN {real} THEN make_date({year}, {month}, {day}) END")
-
-
-def flight_date() -> Column:
-    """The scheduled date of a flight row; null if it is impossible."""
-    return date_from_parts("flight_year", "flight_month", "flight_day")
+    real_month = f"{year} BETWEEN 1 AND 9999 AND {month} BETWEEN 1 AND 12"
+    last_day = f"if({real_month}, day(last_day(make_date({year}, {month}, 1))), 0)"
+    return F.expr(f"if({day} >= 1 AND {day} <= {last_day}, make_date({year}, {month}, {day}), NULL)")
 
 
 def flight_date_text() -> Column:

@@ -1,6 +1,5 @@
 """Loading the dimensions. Every job leaves exactly one unknown member and can be repeated without effect."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -23,11 +22,16 @@ from flightmart.schema.table import Table
 from flightmart.session import run_together
 from flightmart.sources.warehouse import Load
 
-AIRLINE_RULES = scd.MergeRules("airline_key", "airline_code", overwritten=("airline_name",))
+AIRLINE_RULES = scd.MergeRules(
+    "airline_key", "airline_code", overwritten=("airline_name",), reserved=UNKNOWN_MEMBERS[DIM_AIRLINE]["airline_code"]
+)
 AIRPORT_RULES = scd.MergeRules(
-    "airport_key", "airport_code", overwritten=("airport_name", "city", "state", "latitude", "longitude")
+    "airport_key",
+    "airport_code",
+    overwritten=("airport_name", "city", "state", "latitude", "longitude"),
+    reserved=UNKNOWN_MEMBERS[DIM_AIRPORT]["airport_code"],
 )
-AIRPORT_COORDINATE_RULES = replace(AIRPORT_RULES, overwritten=("latitude", "longitude"))
+AIRPORT_COORDINATE_RULES = scd.MergeRules("airport_key", "airport_code", overwritten=("latitude", "longitude"))
 DATED_AIRCRAFT_RULES = scd.MergeRules(
     "aircraft_key",
     "tail_number",
@@ -44,7 +48,7 @@ PLACEHOLDER_AIRCRAFT = {"manufacturer": "Mock Manufacturer", "model_name": "Mock
 
 def store_dimension(load: Load, dimension: Table, members: DataFrame) -> None:
     """Replace a dimension with members that already have their keys."""
-    load.replace(dimension, with_unknown_member(_without_reserved_code(members, dimension), dimension))
+    load.replace(dimension, with_unknown_member(members, dimension))
 
 
 def merge_airports(load: Load, airports: DataFrame, rules: scd.MergeRules = AIRPORT_RULES) -> None:
@@ -52,9 +56,9 @@ def merge_airports(load: Load, airports: DataFrame, rules: scd.MergeRules = AIRP
     _merge_code_list(load, DIM_AIRPORT, airport_members(airports), rules)
 
 
-def merge_airlines(load: Load, airlines: DataFrame) -> None:
+def merge_airlines(load: Load, airlines: DataFrame, rules: scd.MergeRules = AIRLINE_RULES) -> None:
     """Rename and add carriers from a list, which need not be complete."""
-    _merge_code_list(load, DIM_AIRLINE, airline_members(airlines), AIRLINE_RULES)
+    _merge_code_list(load, DIM_AIRLINE, airline_members(airlines), rules)
 
 
 def merge_aircraft_dated(
@@ -84,20 +88,20 @@ def merge_aircraft_flagged(
 
 def add_placeholder_aircraft(
     load: Load, legs: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, history: DataFrame | None = None
-) -> None:
-    """Append a placeholder for every tail of the legs that has no version at all."""
+) -> DataFrame:
+    """Append a placeholder for every tail of the legs that has no version at all, and return the added rows."""
     if not load.has(DIM_AIRCRAFT):
         store_dimension(load, DIM_AIRCRAFT, with_age_band(_aircraft_versions(load, history), calendar))
     placeholders = scd.placeholder_members(_aircraft_versions(load), legs, DATED_AIRCRAFT_RULES, PLACEHOLDER_AIRCRAFT)
-    load.append(DIM_AIRCRAFT, placeholders)
+    return load.append(DIM_AIRCRAFT, placeholders)
 
 
 def complete_placeholder_aircraft(
     load: Load, aircraft: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, history: DataFrame | None = None
 ) -> None:
     """Fill in the placeholders of tails that have been registered since, without opening a version."""
-    source = aircraft_members(aircraft)
-    filled = scd.complete_placeholders(_aircraft_versions(load, history), source, DATED_AIRCRAFT_RULES, is_placeholder())
+    versions, source = _aircraft_versions(load, history), aircraft_members(aircraft)
+    filled = scd.complete_placeholders(versions, source, DATED_AIRCRAFT_RULES, is_placeholder())
     _store_merge(load, DIM_AIRCRAFT, with_age_band(filled, calendar), source, DATED_AIRCRAFT_RULES)
 
 
@@ -116,15 +120,8 @@ def _aircraft_versions(load: Load, history: DataFrame | None = None) -> DataFram
     return without_unknown_member(load.read(DIM_AIRCRAFT), DIM_AIRCRAFT)
 
 
-def _without_reserved_code(members: DataFrame, dimension: Table) -> DataFrame:
-    """Leave out rows that claim the unknown member's code, which would then no longer be unique."""
-    for code in dimension.unique:
-        members = members.where(~F.col(code).eqNullSafe(UNKNOWN_MEMBERS[dimension][code]))
-    return members
-
-
 def _merge_code_list(load: Load, dimension: Table, incoming: DataFrame, rules: scd.MergeRules) -> None:
-    incoming = _without_reserved_code(incoming, dimension)
+    incoming = rules.admitted(incoming)
     if rules.key in incoming.columns and not load.has(dimension):
         merged = incoming.withColumn(scd.CHANGE, F.lit(scd.INSERTED))
     else:

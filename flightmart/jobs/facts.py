@@ -1,5 +1,7 @@
 """Full loads of the three facts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from flightmart.plans.flight_fact import flight_fact, key_flights, rejected_legs
 from flightmart.plans.turnarounds import turnaround_fact
 from flightmart.quality.constraints import require_members
 from flightmart.schema.star import DIM_AIRCRAFT, FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND
-from flightmart.schema.table import Table
 from flightmart.schema.working import (
     DAILY_FACT_LEDGER,
     QUARANTINED_LEGS,
@@ -21,18 +22,19 @@ from flightmart.schema.working import (
     VALID_LEGS,
 )
 from flightmart.session import run_together
-from flightmart.sources.warehouse import Load
+from flightmart.sources.warehouse import INITIAL_MARK, Load
 
 
 def load_flight_fact(load: Load, flights: DataFrame, dimensions: Dimensions, version: Version = Version.FIRST) -> None:
     """Replace the flight fact. Legs that miss a lookup go to the table of rejected legs."""
-    _mark_as_loaded(load, FACT_FLIGHT, flights)
+    mark = _latest_change(flights)
     keyed = key_flights(flights, dimensions, version)
     run_together(
         load.spark,
         lambda: load.replace(FACT_FLIGHT, flight_fact(keyed)),
         lambda: load.replace(REJECTED_LEGS, rejected_legs(keyed)),
     )
+    load.set_mark(FACT_FLIGHT, mark)
 
 
 def load_repaired_flight_fact(load: Load, flights: DataFrame, dimensions: Dimensions) -> None:
@@ -52,8 +54,9 @@ def load_repaired_flight_fact(load: Load, flights: DataFrame, dimensions: Dimens
         load.clear(REJECTED_LEGS)
         require_members(load.read(FACT_FLIGHT), FACT_FLIGHT, extended)
 
-    _mark_as_loaded(load, FACT_FLIGHT, flights)
+    mark = _latest_change(flights)
     run_together(load.spark, load_fact, lambda: load.replace(QUARANTINED_LEGS, set_apart))
+    load.set_mark(FACT_FLIGHT, mark)
 
 
 def separate_inconsistent_legs(load: Load, flights: DataFrame) -> None:
@@ -66,10 +69,11 @@ def separate_inconsistent_legs(load: Load, flights: DataFrame) -> None:
 
 def load_daily_fact(load: Load, flights: DataFrame, dimensions: Dimensions) -> None:
     """Replace the daily snapshot, by way of the staged activity per tail and day."""
-    _mark_as_loaded(load, FACT_AIRCRAFT_DAILY, flights)
-    load.clear(DAILY_FACT_LEDGER)
+    mark = _latest_change(flights)
     load.replace(STAGED_ACTIVITY, daily_activity(flights, dimensions.calendar))
     load.replace(FACT_AIRCRAFT_DAILY, daily_fact(key_activity(load.read(STAGED_ACTIVITY), dimensions)))
+    load.clear(DAILY_FACT_LEDGER)
+    load.set_mark(FACT_AIRCRAFT_DAILY, mark)
 
 
 def stage_turnaround_pairs(load: Load, pairs: DataFrame) -> DataFrame:
@@ -85,10 +89,6 @@ def load_turnaround_fact(
     load.replace(FACT_TURNAROUND, turnaround_fact(pairs, dimensions, version))
 
 
-def _mark_as_loaded(load: Load, fact: Table, flights: DataFrame) -> None:
-    """Take the mark before reading the legs, so that the next run picks up whatever the source writes meanwhile.
-
-    Like everything in a load, the mark only takes effect once the rows are written and published.
-    """
-    load.clear(fact)
-    load.set_mark(fact, flights.agg(F.max("updated_date")).first()[0])
+def _latest_change(flights: DataFrame) -> datetime:
+    """The next mark. It is taken before the legs are read, so the next run sees what the source writes meanwhile."""
+    return flights.agg(F.max("updated_date")).first()[0] or INITIAL_MARK

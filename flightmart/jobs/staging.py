@@ -77,7 +77,8 @@ def stage_source_table(load: Load, sources: TableReader, source: Table, staged_a
 
 
 def stage_source_tables(load: Load, sources: TableReader, staged_at: datetime) -> None:
-    run_together(load.spark, *(partial(stage_source_table, load, sources, table, staged_at) for table in STAGING_TABLES))
+    extracts = [partial(stage_source_table, load, sources, table, staged_at) for table in STAGING_TABLES]
+    run_together(load.spark, *extracts)
 
 
 def extract_changed_flights(load: Load, flights: DataFrame, mark: datetime) -> datetime:

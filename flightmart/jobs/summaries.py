@@ -5,18 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import Calendar, flight_date
+from flightmart.functions.dates import Calendar
 from flightmart.functions.rules import financial_loss, whole_minutes
 from flightmart.functions.statistics import distinct_sketch
 from flightmart.jobs.upserts import maintain_totals
 from flightmart.operators.frames import stack_values, union_all
 from flightmart.plans.dimensions import Dimensions
 from flightmart.plans.flight_fact import IS_FACT_LEG, key_flights
+from flightmart.plans.legs import calendar_legs
 from flightmart.plans.star import BASE_MEASURES, Star
 from flightmart.quality.constraints import require_members
 from flightmart.schema.star import FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND, MAIN_DATE_ROLES
 from flightmart.schema.table import Table, optional, required
-from flightmart.schema.working import DELIVERY_FIELDS
+from flightmart.schema.working import LEDGER_FIELDS
 from flightmart.session import run_together
 from flightmart.sources.tables import TableReader
 from flightmart.sources.warehouse import Load
@@ -59,9 +60,7 @@ MONTHLY_SUMMARY = Table(
 MONTHLY_SUMMARY_LEDGER = Table(
     "monthly_summary_ledger",
     "What each leg contributes to the monthly summary.",
-    {**DELIVERY_FIELDS, **MONTHLY_SUMMARY.fields, "loss_usd": required("decimal(12,2)")},
-    key=("flight_id",),
-    month="if(legs = 0, -1, year * 100 + month_number)",
+    {**LEDGER_FIELDS, **MONTHLY_SUMMARY.fields, "loss_usd": required("decimal(12,2)")},
 )
 
 FLEET_SKETCHES = Table(
@@ -85,7 +84,7 @@ def process_cube(load: Load, star: Star) -> None:
         load.replace(CUBE_SUMMARIES[fact], star.query(fact, BASE_MEASURES[fact], by))
 
     def check(fact: Table) -> None:
-        require_members(star.rows(fact), fact, star.dimensions)
+        require_members(star.keys(fact), fact, star.dimensions)
 
     run_together(load.spark, *(partial(step, fact) for step in (check, summarize) for fact in CUBE_SUMMARIES))
 
@@ -119,8 +118,8 @@ def update_monthly_summary(load: Load, delivered: DataFrame, dimensions: Dimensi
 
 def store_fleet_sketches(load: Load, flights: DataFrame, calendar: Calendar) -> None:
     """Replace the monthly sketches of the aircraft that each airline flew."""
-    flown = flights.where("NOT cancelled AND tail_number IS NOT NULL").withColumn("flight_date", flight_date())
-    months = flown.where(calendar.covers("flight_date")).groupBy(
+    flown = calendar_legs(flights, calendar).where("NOT cancelled AND tail_number IS NOT NULL")
+    months = flown.groupBy(
         "airline_code",
         F.year("flight_date").alias("year"),
         F.quarter("flight_date").alias("quarter"),

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.folders import materialize
-from flightmart.functions.dates import Calendar, flight_date
+from flightmart.functions.dates import Calendar
 from flightmart.functions.rules import is_delayed
 from flightmart.operators.frames import literal_rows, union_all
+from flightmart.operators.totals import add_up
+from flightmart.plans.legs import calendar_legs
 from flightmart.schema.table import Table, optional, required
 from flightmart.sources.warehouse import Load
 
@@ -37,9 +39,10 @@ DELAY_MODEL_QUALITY = Table(
 
 _FEATURES = ["hours_from_noon", "hours_squared", "airline_code", "origin_airport", "weekday"]
 _HASHED_FEATURES = 4096
+_RIDGE_PENALTY = 0.01
 
-# The ridge penalty, in legs: a code needs several times this many before its own record outweighs the average.
-_PRIOR_LEGS = 200
+# A carrier or origin with fewer training legs than this has too noisy a record and counts as average.
+_MIN_LEGS_PER_CODE = 1000
 
 # Probabilities are told apart to this many steps when the area under the ROC curve is measured.
 _SCORE_STEPS = 10_000
@@ -48,21 +51,21 @@ _SCORE_STEPS = 10_000
 def labelled_legs(flights: DataFrame, calendar: Calendar) -> DataFrame:
     """The legs of the calendar whose outcome is known, with `flight_date` and `is_delayed`."""
     arrived = flights.where("NOT cancelled AND arrival_delay IS NOT NULL")
-    legs = arrived.withColumns({"flight_date": flight_date(), "is_delayed": is_delayed()})
-    return legs.where(calendar.covers("flight_date"))
+    return calendar_legs(arrived, calendar).withColumn("is_delayed", is_delayed())
 
 
 def train(legs: DataFrame) -> LogisticRegressionModel:
     """Fit the model. Legs with equal features are counted first, so that iterations never pass over the legs."""
     counted = _with_features(legs).groupBy(*_FEATURES, "is_delayed").agg(F.expr("double(count(*)) AS legs"))
+    for code in ("airline_code", "origin_airport"):
+        is_common = F.sum("legs").over(Window.partitionBy(code)) >= _MIN_LEGS_PER_CODE
+        counted = counted.withColumn(code, F.when(is_common, F.col(code)))
     # Half a leg of each outcome keeps the fit finite if all legs are alike, and makes it 0.5 if there are none.
-    prior = literal_rows(
-        legs.sparkSession, "is_delayed boolean, legs double", [{"is_delayed": late, "legs": 0.5} for late in (False, True)]
-    )
-    cells = materialize(union_all([counted, prior]).withColumn("label", F.expr("double(is_delayed)")))
-    penalty = _PRIOR_LEGS / cells.agg(F.sum("legs")).first()[0]
-    regression = LogisticRegression(weightCol="legs", regParam=penalty, standardization=False, maxIter=50, tol=1e-5)
-    return regression.fit(_hashed(cells))
+    half_legs = [{"is_delayed": late, "legs": 0.5} for late in (False, True)]
+    prior = literal_rows(legs.sparkSession, "is_delayed boolean, legs double", half_legs)
+    cells = materialize(add_up(union_all([counted, prior]), [*_FEATURES, "is_delayed"], ["legs"]))
+    regression = LogisticRegression(weightCol="legs", regParam=_RIDGE_PENALTY, tol=1e-4)
+    return regression.fit(_hashed(cells).withColumn("label", F.expr("double(is_delayed)")))
 
 
 def score(model: LogisticRegressionModel, legs: DataFrame) -> DataFrame:

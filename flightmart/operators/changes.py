@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.clocks import timestamp
-from flightmart.operators.frames import sums
 
 
 def extract_since(
@@ -25,8 +24,22 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return latest.select(*keys, "latest.*")
 
 
-def net_change(added: DataFrame, withdrawn: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """How additive measures move per key when some rows come and others go. Keys that do not move are left out."""
-    negated = withdrawn.selectExpr(*keys, *(f"-{name} AS {name}" for name in measures))
-    totals = added.select(*keys, *measures).unionByName(negated).groupBy(*keys).agg(*sums(measures))
+def ledger_entries(posted: DataFrame, delivered: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """What deliveries change about the row that stands for each key, which is the last in the order.
+
+    A delivery that now stands is returned with `sign` 1, and the posted row that stood before it with `sign` -1.
+    """
+    row = f"struct({', '.join(name for name in delivered.columns if name != key)})"
+    rank = f"struct({', '.join(order)}, is_posted)"
+    rows = posted.withColumn("is_posted", F.lit(True)).unionByName(delivered.withColumn("is_posted", F.lit(False)))
+    keys = rows.groupBy(key).agg(
+        F.expr(f"max_by({row}, {rank}) AS new"), F.expr(f"max_by({row}, if(is_posted, {rank}, NULL)) AS old")
+    )
+    entries = keys.where("new IS DISTINCT FROM old").selectExpr(key, "stack(2, 1, new, -1, old) AS (sign, entry)")
+    return entries.where("entry IS NOT NULL").select(key, "sign", "entry.*")
+
+
+def net_change(entries: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """How ledger entries move additive measures per key. Keys that do not move are left out."""
+    totals = entries.groupBy(*keys).agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in measures))
     return totals.where(" OR ".join(f"{name} <> 0" for name in measures))

@@ -43,6 +43,15 @@ def sums(names: Iterable[str]) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
+def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly new columns in a step of their own, by way of a generator that yields one row.
+
+    Spark would otherwise copy their expressions into every later filter. It would also put all code of the stage in one
+    Java method, which the JVM no longer compiles beyond 8,000 bytes; the stage then runs several times slower.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*named(columns)))))
+
+
 def stack_values(values: Mapping[str, Column], label: str, value: str) -> Column:
     """A generator that turns each row into one row per entry, with the columns `label` and `value`."""
     pairs = [part for name, column in values.items() for part in (F.lit(name), column)]

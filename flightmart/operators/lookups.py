@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.sizing import fits_broadcast, hot_keys, is_among, shuffle_partitions
 
+# Salts are hashed to partitions, so a handful of them could all land in the same one.
+_MIN_SALTS = 64
+
 
 def lookup(rows: DataFrame, members: DataFrame, on: str, how: str = "left", spread_by: str | None = None) -> DataFrame:
     """Join rows to the member with the same value of `on`; by default a miss gives nulls.
@@ -81,7 +84,7 @@ def _join_members(
     hot = hot_keys(rows, keys[0]) if spread_by and not small else []
     if hot:
         # Only the members of hot keys are copied. The salt is a hash, so a retried task repeats its choices.
-        salts, is_hot = shuffle_partitions(rows), is_among(keys[0], hot)
+        salts, is_hot = max(shuffle_partitions(rows), _MIN_SALTS), is_among(keys[0], hot)
         rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
         members = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
         keys = [*keys, "_salt"]
@@ -90,7 +93,7 @@ def _join_members(
     matches = F.expr(" AND ".join(f"{key} = {member_key}" for key, member_key in renamed.items()))
     if residual is not None:
         matches &= residual
-    return rows.join(F.broadcast(members) if small else members, matches, how).drop(*renamed.values())
+    return rows.join(F.broadcast(members) if small else members, matches, how).drop("_salt", *renamed.values())
 
 
 def _timeline(versions: DataFrame, on: str, years: list[int], take: Sequence[str]) -> DataFrame:

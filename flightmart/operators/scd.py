@@ -26,13 +26,18 @@ class MergeRules:
     """How a dimension treats each source column.
 
     A change in an `overwritten` column is made in place (type 1), and a change in a `versioned` column opens a new
-    version (type 2). Other source columns are written once, when a row is inserted.
+    version (type 2). Other source columns are written once, when a row is inserted. Source rows whose business key is
+    `reserved` for the unknown member are ignored.
     """
 
     key: str
     business_key: str
     overwritten: tuple[str, ...] = ()
     versioned: tuple[str, ...] = ()
+    reserved: str | None = None
+
+    def admitted(self, source: DataFrame) -> DataFrame:
+        return source if self.reserved is None else source.where(~F.col(self.business_key).eqNullSafe(self.reserved))
 
 
 def merge_overwriting(dimension: DataFrame, source: DataFrame, rules: MergeRules) -> DataFrame:

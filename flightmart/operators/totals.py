@@ -34,8 +34,8 @@ def side_by_side(frames: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
 
 def _totals(df: DataFrame, measures: Iterable[str]) -> list[Column]:
     """Sums in which amounts keep one type, where Spark would widen them with every level of aggregation."""
-    types = dict(df.dtypes)
+    amounts = {name for name, type_name in df.dtypes if type_name.startswith("decimal")}
     return [
-        F.expr(f"CAST(sum({name}) AS decimal(20,2)) AS {name}" if "decimal" in types[name] else f"sum({name}) AS {name}")
+        F.expr(f"CAST(sum({name}) AS decimal(20,2)) AS {name}" if name in amounts else f"sum({name}) AS {name}")
         for name in measures
     ]

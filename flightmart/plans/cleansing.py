@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import Calendar, flight_date
+from flightmart.functions.dates import Calendar
 from flightmart.operators.frames import Screened, split_by_reason
+from flightmart.operators.lookups import lookup
+from flightmart.plans.legs import dated_legs
 
 INCONSISTENT = "inconsistent"
 OUTSIDE_CALENDAR = "outside calendar"
@@ -32,7 +34,16 @@ def repair_flights(flights: DataFrame) -> DataFrame:
 def split_inconsistent(flights: DataFrame, calendar: Calendar | None = None) -> Screened:
     """Set apart cancelled legs that claim an arrival and, given a calendar, legs that are dated outside it."""
     reason = F.when(F.expr("cancelled AND arrival_time IS NOT NULL"), INCONSISTENT)
-    if calendar:
-        reason = reason.when(~calendar.covers("flight_date"), OUTSIDE_CALENDAR)
-    dated = flights.withColumn("flight_date", flight_date())
-    return split_by_reason(dated.withColumn("reason", reason).drop("flight_date"))
+    if calendar is None:
+        return split_by_reason(flights.withColumn("reason", reason))
+    reason = reason.when(~calendar.covers("flight_date"), OUTSIDE_CALENDAR)
+    return split_by_reason(dated_legs(flights).withColumn("reason", reason).drop("flight_date"))
+
+
+def recode_airports(flights: DataFrame, codes: DataFrame) -> DataFrame:
+    """Replace each `numeric_id` of `codes` by its `airport_code`, at both ends of the legs."""
+    for end in ("origin_airport", "destination_airport"):
+        replacements = codes.selectExpr(f"numeric_id AS {end}", "airport_code AS replacement")
+        matched = lookup(flights, replacements, end, spread_by="flight_id")
+        flights = matched.withColumn(end, F.coalesce("replacement", end)).drop("replacement")
+    return flights

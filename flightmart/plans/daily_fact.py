@@ -7,10 +7,11 @@ so the running total and the version lookup are safe however many legs a single
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import Calendar, date_key, flight_date
+from flightmart.functions.dates import Calendar, date_key
 from flightmart.functions.rules import hours, is_technical_incident, whole_minutes
 from flightmart.operators.frames import sums
 from flightmart.plans.dimensions import Dimensions
+from flightmart.plans.legs import calendar_legs
 from flightmart.schema.star import UNKNOWN_KEY
 from flightmart.schema.working import TAIL_AND_DAY
 
@@ -23,11 +24,10 @@ ACTIVITY_MEASURES = {
 }
 
 
-def leg_activity(flights: DataFrame) -> DataFrame:
-    """Add each leg's date and its contribution to the measures of its tail's day. Cancelled legs count."""
-    return flights.withColumns(
+def leg_activity(legs: DataFrame) -> DataFrame:
+    """Add what each leg contributes to the measures of its tail's day. Cancelled legs count."""
+    return legs.withColumns(
         {
-            "flight_date": flight_date(),
             "flight_count": F.lit(1),
             "air_time_mins": whole_minutes("air_time"),
             "carrier_delay_mins": whole_minutes("airline_delay"),
@@ -38,7 +38,7 @@ def leg_activity(flights: DataFrame) -> DataFrame:
 
 def activity_by(flights: DataFrame, calendar: Calendar, *keys: str) -> DataFrame:
     """The activity measures of the legs within the calendar, summed by flight columns or by `flight_date`."""
-    return leg_activity(flights).where(calendar.covers("flight_date")).groupBy(*keys).agg(*sums(ACTIVITY_MEASURES))
+    return leg_activity(calendar_legs(flights, calendar)).groupBy(*keys).agg(*sums(ACTIVITY_MEASURES))
 
 
 def daily_activity(flights: DataFrame, calendar: Calendar) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.clocks import MINUTES_PER_DAY, format_clock, time_period
 from flightmart.functions.dates import DEFAULT_CALENDAR, Calendar, date_key
 from flightmart.functions.rules import age_band
-from flightmart.operators.frames import conform, literal_rows
+from flightmart.operators.frames import conform, literal_rows, union_all
 from flightmart.operators.lookups import lookup, lookup_as_of
 from flightmart.schema.source import AIRCRAFT_VERSIONS, AIRLINES, AIRPORTS
 from flightmart.schema.star import (
@@ -85,8 +85,8 @@ def without_unknown_member(members: DataFrame, dimension: Table) -> DataFrame:
 def with_unknown_member(members: DataFrame, dimension: Table) -> DataFrame:
     """The members and exactly one unknown member, however many they had."""
     unknown = {name: field.default for name, field in dimension.fields.items()} | UNKNOWN_MEMBERS[dimension]
-    schema = ", ".join(f"{name} {type_name}" for name, type_name in members.dtypes)
-    return without_unknown_member(members, dimension).union(literal_rows(members.sparkSession, schema, [unknown]))
+    unknown_row = literal_rows(members.sparkSession, dimension.ddl, [unknown])
+    return union_all([without_unknown_member(members, dimension), unknown_row])
 
 
 def _as_members(rows: DataFrame, dimension: Table, renames: Mapping[str, str]) -> DataFrame:

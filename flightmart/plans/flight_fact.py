@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.clocks import clock_key
-from flightmart.functions.dates import date_key, flight_date, flight_date_text
+from flightmart.functions.dates import date_key, flight_date_text
 from flightmart.functions.rules import (
     airport_code,
     dated_flight_key,
@@ -15,6 +15,7 @@ from flightmart.functions.rules import (
 )
 from flightmart.operators.lookups import lookup
 from flightmart.plans.dimensions import Dimensions, Version
+from flightmart.plans.legs import dated_legs
 from flightmart.schema.star import UNKNOWN_KEY
 
 # The fact's measures in minutes, and the source columns they come from.
@@ -29,6 +30,14 @@ MINUTE_MEASURES = {
     "late_aircraft_delay_mins": "late_aircraft_delay",
 }
 
+# The flight columns that the fact is built from.
+SOURCE_COLUMNS = [
+    *"""flight_id flight_year flight_month flight_day airline_code flight_number tail_number origin_airport
+    destination_airport scheduled_departure scheduled_arrival distance cancelled cancellation_reason
+    updated_date""".split(),
+    *MINUTE_MEASURES.values(),
+]
+
 # What a keyed leg must pass to enter the fact, in the order in which failures are reported.
 _TESTS = {
     "date": "in_calendar",
@@ -42,9 +51,8 @@ IS_FACT_LEG = " AND ".join(_TESTS.values())
 
 def project_flights(flights: DataFrame) -> DataFrame:
     """Add what lookups start from: the flight date, the dated business key and both airport codes."""
-    return flights.withColumns(
+    return dated_legs(flights).withColumns(
         {
-            "flight_date": flight_date(),
             "bk_flight_dated": dated_flight_key(),
             "origin_code": airport_code("origin_airport"),
             "destination_code": airport_code("destination_airport"),

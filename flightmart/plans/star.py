@@ -30,6 +30,7 @@ from flightmart.plans.turnarounds import (
 from flightmart.schema.source import FLIGHTS
 from flightmart.schema.star import (
     DIM_DATE,
+    DIM_TIME,
     FACT_AIRCRAFT_DAILY,
     FACT_FLIGHT,
     FACT_TURNAROUND,
@@ -61,6 +62,8 @@ DERIVED_MEASURES: dict[Table, dict[str, Callable[[], Column]]] = {
     FACT_TURNAROUND: {"bottlenecks": partial(F.expr, "int(is_bottleneck)")},
 }
 
+_GENERATED = (DIM_DATE, DIM_TIME)
+
 # Measures or attributes, either under their own names or as a mapping from output name to what it stands for.
 Named = Sequence[str] | Mapping[str, str]
 
@@ -121,6 +124,12 @@ class Star:
             rows = self._join_role(rows, fact, role, attributes.values(), {})
         return rows.withColumnsRenamed({_column(attribute): name for name, attribute in attributes.items()})
 
+    def keys(self, fact: Table) -> DataFrame:
+        """The foreign keys that a fact uses, from its merged rows where it has them."""
+        looked_up = [f"{name}.{role.column}" for name, role in ROLES[fact].items() if role.dimension not in _GENERATED]
+        rows = self.read_fact(fact, looked_up, None)
+        return rows.select(*(role.column for role in ROLES[fact].values() if role.column in rows.columns))
+
     def rollup(
         self, fact: Table, role: str, measures: Named, levels: Sequence[str] = (), where: Filters | None = None
     ) -> DataFrame:

@@ -10,22 +10,17 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.functions.clocks import (
-    HOURS_PER_PERIOD,
-    TIME_PERIODS,
-    clock_to_timestamp,
-    minutes_between,
-    time_key,
-)
-from flightmart.functions.dates import Calendar, date_key, flight_date
+from flightmart.functions.clocks import HOURS_PER_PERIOD, TIME_PERIODS, clock_to_timestamp, minutes_between, time_key
+from flightmart.functions.dates import Calendar, date_key
 from flightmart.functions.rules import (
     BOTTLENECK_TOLERANCE_MINS,
     PLANNED_GROUND_MINS,
     dated_flight_key,
     turnaround_metrics,
 )
-from flightmart.operators.frames import named, union_all
+from flightmart.operators.frames import named, union_all, with_columns_once
 from flightmart.plans.dimensions import Dimensions, Version
+from flightmart.plans.legs import dated_legs
 from flightmart.schema.star import UNKNOWN_KEY
 
 # An arrival and a departure can only pair if they agree in these. `day` is the departing leg's flight date.
@@ -34,7 +29,7 @@ _MEETING_POINT = ["tail_number", "airport_code", "day"]
 
 def pairable_legs(flights: DataFrame, include_cancelled: bool = False) -> DataFrame:
     """The legs that have a tail and a real date, with that date and their business key."""
-    legs = flights.withColumns({"flight_date": flight_date(), "bk_flight_dated": dated_flight_key()})
+    legs = dated_legs(flights).withColumn("bk_flight_dated", dated_flight_key())
     legs = legs.where("tail_number IS NOT NULL AND flight_date IS NOT NULL")
     return legs if include_cancelled else legs.where("NOT cancelled")
 
@@ -104,7 +99,7 @@ def turnaround_totals(legs: DataFrame, calendar: Calendar, by_departure_period:
         .where("partners > 0")
         .selectExpr(
             *arrival_columns,
-            "departure_time_key",
+            *(["departure_time_key"] if by_departure_period else []),
             "arrivals * partners AS row_count",
             f"arrivals * partners * {PLANNED_GROUND_MINS} AS planned_mins",
             "arrivals * (partner_minutes - partners * minute) AS actual_mins",
@@ -134,7 +129,8 @@ def key_arrivals(
 
 
 def turnaround_fact(pairs: DataFrame, dimensions: Dimensions, version: Version = Version.CURRENT) -> DataFrame:
-    """Add the fact's keys and measures to turnarounds of any kind of pairing."""
+    """Add the fact's keys and measures to the turnarounds, of any kind of pairing, that lie within the calendar."""
+    pairs = pairs.where(dimensions.calendar.covers("arrival_ts") & dimensions.calendar.covers("departure_ts"))
     departure_keys = {"departure_date_key": date_key("departure_ts"), "departure_time_key": time_key("departure_ts")}
     return key_arrivals(pairs, dimensions, version=version).withColumns({**departure_keys, **turnaround_metrics()})
 
@@ -165,12 +161,15 @@ def _departures(legs: DataFrame, calendar: Calendar | None) -> DataFrame:
 
 
 def _timed(events: DataFrame, clock: str, moment: str, calendar: Calendar | None) -> DataFrame:
-    timed = events.where(F.isnotnull(clock)).withColumn(moment, clock_to_timestamp("day", clock))
+    timed = with_columns_once(events.where(F.isnotnull(clock)), {moment: clock_to_timestamp("day", clock)})
     return timed.where(calendar.covers(moment)) if calendar else timed
 
 
 def _on_both_days(arrivals: DataFrame) -> DataFrame:
     """Offer each arrival to its own day's later departures and to all of the next day's."""
     return arrivals.withColumn("days_later", F.explode(F.lit([0, 1]))).withColumns(
-        {"day": F.date_add("day", "days_later"), "latest_excluded_clock": F.expr("if(days_later = 0, arrival_time, -1)")}
+        {
+            "day": F.date_add("day", "days_later"),
+            "latest_excluded_clock": F.expr("if(days_later = 0, arrival_time, -1)"),
+        }
     )

@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import flight_date, flight_date_text
+from flightmart.functions.dates import flight_date_text
 from flightmart.operators.frames import stack_values, union_all
 from flightmart.operators.lookups import rows_without_keys
 from flightmart.plans.dimensions import Dimensions
+from flightmart.plans.legs import dated_legs
 from flightmart.schema.star import DIM_AIRCRAFT, DIM_AIRLINE, DIM_AIRPORT, DIMENSIONS, ROLES, UNKNOWN_KEY
 from flightmart.schema.table import Table
 from flightmart.sources.tables import TableReader
@@ -85,7 +86,7 @@ def unmatched_leg_values(flights: DataFrame, dimensions: Dimensions) -> DataFram
         "aircraft": F.col("tail_number"),
     }
     used = (
-        flights.withColumn("flight_date", flight_date())
+        dated_legs(flights)
         .select("flight_id", stack_values(values, "relationship", "missing_value"))
         .dropna(subset="missing_value")
         .groupBy("relationship", "missing_value")

@@ -40,6 +40,13 @@ def check_staging_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return aircraft.unionByName(updates)
 
 
+def check_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the four typed source tables obey every key, unique and not-null rule that they declare."""
+    sources = Sources(spark, data_dir)
+    tables = (source.FLIGHTS, source.AIRPORTS, source.AIRLINES, source.AIRCRAFT)
+    return union_all(constraints.check_table(sources.read(table), table) for table in tables)
+
+
 def check_hierarchies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities, engine types and tails that have more than one parent in their hierarchy."""
     sources = Sources(spark, data_dir)

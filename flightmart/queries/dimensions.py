@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from flightmart.jobs import dimensions
 from flightmart.jobs.audit import MANUAL_AUDIT_KEY
+from flightmart.jobs.refresh import refresh_dimensions
 from flightmart.jobs.staging import stage_source_table
-from flightmart.operators.keys import highest_key
 from flightmart.operators.lookups import lookup
 from flightmart.operators.scd import INSERTED, UNCHANGED, UPDATED, MergeRules
 from flightmart.plans.dimensions import without_unknown_member
 from flightmart.plans.ingest import clean_airlines, clean_airports
+from flightmart.quality.constraints import count_unknown_members
 from flightmart.schema import source
 from flightmart.schema.star import AUDIT_KEYS, DIM_AIRCRAFT, DIM_AIRLINE, DIM_AIRPORT, UNKNOWN_KEY
 from flightmart.sources.tables import Sources
@@ -77,6 +78,13 @@ def load_aircraft_dimension_dated(spark: SparkSession, data_dir: str, effective:
     return _versions_with_prior_key(load)
 
 
+def load_all_dimensions(spark: SparkSession, data_dir: str, effective: date = date(2016, 1, 1)) -> DataFrame:
+    """The number of members, and of unknown members, in each of the five dimensions after loading them all."""
+    warehouse = Warehouse.temporary(spark)
+    refresh_dimensions(Sources(spark, data_dir), warehouse, datetime.now(), effective=effective)
+    return count_unknown_members(warehouse.snapshot())
+
+
 def classify_aircraft_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of an aircraft load: each source row as new, inferred, historical, overwrite or unchanged."""
     sources = Sources(spark, data_dir)
@@ -88,8 +96,7 @@ def add_placeholder_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     history = sources.read(source.AIRCRAFT_VERSIONS)
     with Warehouse.temporary(spark).load() as load:
-        dimensions.add_placeholder_aircraft(load, sources.read(source.FLIGHTS), history=history)
-    added = load.read(DIM_AIRCRAFT).where(F.col("aircraft_key") > highest_key(history, "aircraft_key"))
+        added = dimensions.add_placeholder_aircraft(load, sources.read(source.FLIGHTS), history=history)
     return added.selectExpr("tail_number", "* EXCEPT (tail_number, year_manufactured, age_band)").drop(*AUDIT_KEYS)
 
 
@@ -108,7 +115,7 @@ def complete_placeholder_aircraft(spark: SparkSession, data_dir: str) -> DataFra
 def _airports_after_merge(sources: Sources, incoming: DataFrame, rules: MergeRules) -> DataFrame:
     warehouse = Warehouse.temporary(sources.spark)
     with warehouse.load() as load:
-        dimensions.merge_airports(load, sources.read(source.AIRPORTS))
+        dimensions.merge_airports(load, sources.read(source.AIRPORTS), rules)
     with warehouse.load({DIM_AIRPORT: MANUAL_AUDIT_KEY}) as load:
         dimensions.merge_airports(load, incoming, rules)
     return warehouse.read(DIM_AIRPORT)

@@ -10,7 +10,7 @@ from flightmart.jobs.audit import run_audited
 from flightmart.jobs.upserts import change_feed
 from flightmart.operators.keys import highest_key
 from flightmart.plans import rotations
-from flightmart.plans.dimensions import Dimensions
+from flightmart.plans.dimensions import Dimensions, Version
 from flightmart.plans.flight_fact import key_flights, keys_with_unknowns, rejected_legs
 from flightmart.plans.star import Star
 from flightmart.plans.turnarounds import pairable_legs, turnaround_pairs
@@ -142,13 +142,23 @@ def consecutive_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return stops.select(*legs, "tail_number", "airport_code", "arrival_ts", "departure_ts", *_STOP_MEASURES)
 
 
+def load_consecutive_turnaround_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turnaround fact loaded with true ground stops only, each under the aircraft version of its arrival day."""
+    sources = Sources(spark, data_dir)
+    stops = rotations.consecutive_turnarounds(sources.read(FLIGHTS))
+    with Warehouse.temporary(spark).load() as load:
+        facts.load_turnaround_fact(load, stops, Dimensions.of_sources(sources), Version.AS_OF)
+    return load.read(FACT_TURNAROUND).drop("insert_audit_key")
+
+
 def accumulate_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accumulating snapshot of ground stops, open and completed, after the legs have come in three runs."""
     warehouse, flights = Warehouse.temporary(spark), Sources(spark, data_dir).read(FLIGHTS)
     for until in RUN_BOUNDS:
         with warehouse.load() as load:
             incremental.accumulate_ground_stops(load, flights, until)
-    return warehouse.read(GROUND_STOPS).drop("inbound_origin", "inbound_departure_ts", "next_departure_ts")
+    bookkeeping = ("inbound_origin", "inbound_departure_ts", "next_departure_ts", "insert_audit_key")
+    return warehouse.read(GROUND_STOPS).drop(*bookkeeping)
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, effective: date = date(2016, 1, 1)) -> DataFrame:

@@ -11,6 +11,7 @@ from flightmart.jobs import facts, ingest, staging
 from flightmart.operators.frames import union_all
 from flightmart.plans import cleansing, fleet
 from flightmart.plans.ingest import screen_flight_files
+from flightmart.reports.network import resolve_numeric_airports
 from flightmart.schema import source
 from flightmart.schema.files import AIRLINE_FILE, AIRPORT_FILE
 from flightmart.schema.working import QUARANTINED_LEGS, VALID_LEGS
@@ -102,6 +103,16 @@ def split_inconsistent_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return legs.selectExpr("flight_id", "cancelled", "arrival_time", "coalesce(reason, 'valid') AS verdict")
 
 
+def recode_numeric_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leg's route after numeric airport ids have been replaced wherever one airport is the clear candidate."""
+    sources = Sources(spark, data_dir)
+    flights = sources.read(source.FLIGHTS)
+    proposals = resolve_numeric_airports(flights, sources.read(source.AIRPORTS).select("iata_code"))
+    routes = flights.selectExpr("*", "origin_airport AS stored_origin", "destination_airport AS stored_destination")
+    recoded = cleansing.recode_airports(routes, materialize(proposals.where("support > runner_up_support")))
+    return recoded.select("flight_id", "stored_origin", "stored_destination", "origin_airport", "destination_airport")
+
+
 def assign_aircraft_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's owner before and after it is set to the carrier that flew it most, with the leg counts."""
     sources = Sources(spark, data_dir)

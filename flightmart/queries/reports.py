@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightmart.functions.dates import DEFAULT_CALENDAR
 from flightmart.plans.daily_fact import daily_activity
 from flightmart.plans.dimensions import Dimensions
-from flightmart.plans.rotations import flown_legs, ground_stops
+from flightmart.plans.rotations import consecutive_turnarounds, flown_legs, ground_stops
 from flightmart.plans.star import Star
 from flightmart.reports import cost, fleet, ground, network, punctuality
 from flightmart.schema.source import AIRPORTS, FLIGHTS
@@ -32,6 +32,11 @@ def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.on_time_performance(Star.of_sources(Sources(spark, data_dir)))
 
 
+def weekday_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The on-time rate and mean delay by day of the week and period of scheduled arrival."""
+    return punctuality.weekday_punctuality(Star.of_sources(Sources(spark, data_dir)))
+
+
 def delay_causes_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's delay minutes by weather, carrier, air system and late aircraft."""
     return punctuality.delay_causes_by_airline(Star.of_sources(Sources(spark, data_dir)))
@@ -47,6 +52,11 @@ def trace_knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return punctuality.knock_on_delays(Sources(spark, data_dir).read(FLIGHTS))
 
 
+def knock_on_delays_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-aircraft minutes charged back to the causes that started them."""
+    return punctuality.knock_on_totals(trace_knock_on_delays(spark, data_dir))
+
+
 def top_turnaround_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cities with the most ground time beyond plan."""
     return ground.top_turnaround_cities(Star.of_sources(Sources(spark, data_dir)))
@@ -62,6 +72,17 @@ def open_turnarounds_by_departure(spark: SparkSession, data_dir: str) -> DataFra
     return ground.stops_by_departure(ground_stops(flown_legs(Sources(spark, data_dir).read(FLIGHTS))))
 
 
+def compare_turnaround_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the turnaround fact's pairs overstate each airport's true ground stops."""
+    sources = Sources(spark, data_dir)
+    return ground.compare_pairings(Star.of_sources(sources), consecutive_turnarounds(sources.read(FLIGHTS)))
+
+
+def daily_aircraft_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs, air time, carrier delay and incidents per tail and day, for registered and unregistered tails alike."""
+    return daily_activity(Sources(spark, data_dir).read(FLIGHTS), DEFAULT_CALENDAR)
+
+
 def monthly_fleet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight volume against delay minutes, month by month."""
     return fleet.monthly_fleet_activity(Star.of_sources(Sources(spark, data_dir)))

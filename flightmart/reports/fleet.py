@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.functions.statistics import pearson
-from flightmart.operators.frames import sums
+from flightmart.operators.frames import named, sums
 from flightmart.operators.lookups import lookup
 from flightmart.operators.totals import add_up
 from flightmart.plans.daily_fact import ACTIVITY_MEASURES, activity_by, days_so_far, running
 from flightmart.plans.dimensions import Dimensions
 from flightmart.plans.star import Star
-from flightmart.schema.star import DIM_AIRCRAFT, FACT_AIRCRAFT_DAILY, UNKNOWN
+from flightmart.schema.star import DIM_AIRCRAFT, FACT_AIRCRAFT_DAILY, UNKNOWN, UNKNOWN_KEY
 
 
 def monthly_fleet_activity(star: Star) -> DataFrame:
@@ -32,14 +32,14 @@ def measures_by_owner(star: Star) -> DataFrame:
     attributes = {"owner_code": "airline.airline_code", "month_number": "date.month_number"}
     days = star.rows(FACT_AIRCRAFT_DAILY, {**attributes, "tail_number": "aircraft.tail_number"})
     measures = {
-        "snapshot_rows": "count(*)",
-        "legs": "sum(daily_flight_count)",
-        "air_time_mins": "sum(daily_air_time)",
-        "delay_mins": "sum(daily_delay_mins_total)",
-        "incidents": "sum(tech_incident_count)",
-        "closing_hours": "max_by(cumulative_flight_hours, date_key)",
+        "snapshot_rows": F.count("*"),
+        "legs": F.sum("daily_flight_count"),
+        "air_time_mins": F.sum("daily_air_time"),
+        "delay_mins": F.sum("daily_delay_mins_total"),
+        "incidents": F.sum("tech_incident_count"),
+        "closing_hours": F.max_by("cumulative_flight_hours", "date_key"),
     }
-    tails = days.groupBy(*attributes, "tail_number").agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    tails = days.groupBy(*attributes, "tail_number", F.col("aircraft_key") == UNKNOWN_KEY).agg(*named(measures))
     return add_up(tails, list(attributes), measures)
 
 

@@ -7,7 +7,9 @@ from flightmart.functions.clocks import time_period
 from flightmart.functions.dates import date_key
 from flightmart.functions.statistics import percentiles
 from flightmart.operators.frames import top_rows
+from flightmart.operators.totals import side_by_side
 from flightmart.plans.star import Star
+from flightmart.plans.turnarounds import turnaround_fact
 from flightmart.schema.star import FACT_TURNAROUND, UNKNOWN, UNKNOWN_KEY
 
 
@@ -43,6 +45,25 @@ def stops_by_departure(stops: DataFrame) -> DataFrame:
     )
 
 
+def compare_pairings(star: Star, stops: DataFrame) -> DataFrame:
+    """Per airport, the turnaround fact's count and mean length beside those of the true, consecutive stops.
+
+    The fact pairs an arrival with all departures up to the next day, so it overstates both wherever aircraft return.
+    """
+    by, true_stops = ["airport.airport_code"], turnaround_fact(stops, star.dimensions)
+    paired = star.query(FACT_TURNAROUND, {"pairs": "row_count", "pair_mins": "actual_mins"}, by)
+    consecutive = Star(star.dimensions, lambda *_: true_stops).query(
+        FACT_TURNAROUND, {"stops": "row_count", "stop_mins": "actual_mins"}, by
+    )
+    return side_by_side([paired, consecutive], ["airport_code"]).selectExpr(
+        "airport_code",
+        "coalesce(pairs, 0) AS pairs",
+        "coalesce(stops, 0) AS stops",
+        "pair_mins / pairs AS mean_pair_mins",
+        "stop_mins / stops AS mean_stop_mins",
+    )
+
+
 def ground_time_percentiles(stops: DataFrame) -> DataFrame:
     """The estimated spread of completed ground stops per airport."""
     airports = stops.where("actual_mins IS NOT NULL").groupBy("airport_code")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.folders import materialize
+from flightmart.operators.frames import sums
 from flightmart.operators.graphs import page_rank, shortest_hops
 from flightmart.operators.lookups import lookup
 
@@ -26,11 +27,9 @@ def rank_hubs(flights: DataFrame, airport_codes: DataFrame, iterations: int = 20
 def connections_from_main_hub(flights: DataFrame, airport_codes: DataFrame) -> DataFrame:
     """How many of a carrier's routes separate each of its airports from its busiest origin; null if none lead there."""
     edges = materialize(routes(flights, airport_codes, "airline_code"))
-    ends = edges.selectExpr(
-        "airline_code", "stack(2, source, weight, target, 0L) AS (node, departures)"
-    ).groupBy("airline_code", "node")
+    ends = edges.selectExpr("airline_code", "stack(2, source, weight, target, 0L) AS (node, departures)")
     busiest = F.expr("min_by(node, struct(-departures, node))").over(Window.partitionBy("airline_code"))
-    airports = ends.agg(F.sum("departures").alias("departures")).withColumn("hub_code", busiest)
+    airports = ends.groupBy("airline_code", "node").agg(*sums(["departures"])).withColumn("hub_code", busiest)
     reached = shortest_hops(edges, airports.where("node = hub_code"), "airline_code")
     return airports.join(reached, ["airline_code", "node"], "left").selectExpr(
         "airline_code", "node AS airport_code", "hub_code", "hops"
@@ -45,7 +44,7 @@ def resolve_numeric_airports(flights: DataFrame, airport_codes: DataFrame) -> Da
     """
     service = ["airline_code", "flight_number"]
     origins = materialize(flights.groupBy(*service, "origin_airport").agg(F.count("*").alias("legs")))
-    numeric = origins.where(F.col("origin_airport").rlike(r"^[0-9]+\z")).withColumnRenamed("origin_airport", "numeric_id")
+    numeric = origins.withColumnRenamed("origin_airport", "numeric_id").where(F.col("numeric_id").rlike(r"^[0-9]+\z"))
     listed = lookup(origins, airport_codes.toDF("origin_airport"), "origin_airport", "left_semi")
 
     # A service has at most one row per listed airport, which bounds both this join and the ranking below.

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.dates import Calendar
 from flightmart.functions.statistics import pearson, percentiles
-from flightmart.operators.frames import stack_values
 from flightmart.operators.totals import add_up
 from flightmart.plans.daily_fact import activity_by
 from flightmart.plans.dimensions import Dimensions
@@ -44,6 +43,17 @@ def on_time_performance(star: Star) -> DataFrame:
     )
 
 
+def weekday_punctuality(star: Star) -> DataFrame:
+    """The on-time rate and mean arrival delay per day of the week and period of scheduled arrival."""
+    by = ["date.day_of_week", "date.day_name", "date.is_weekend", "arrival_time.time_period"]
+    return star.query(FACT_FLIGHT, ["row_count", "on_time_legs", "arr_delay_mins"], by).selectExpr(
+        "* EXCEPT (row_count, on_time_legs, arr_delay_mins)",
+        "row_count AS legs",
+        "on_time_legs / row_count AS on_time_rate",
+        "arr_delay_mins / row_count AS mean_arr_delay_mins",
+    )
+
+
 def delay_causes_by_airline(star: Star) -> DataFrame:
     """Each airline's delay minutes per cause, with the cause's share of the four."""
     measures = {cause: f"{cause}_delay_mins" for cause in REPORTED_CAUSES}
@@ -108,6 +118,17 @@ def knock_on_delays(flights: DataFrame) -> DataFrame:
     )
 
 
+def knock_on_totals(knock_ons: DataFrame) -> DataFrame:
+    """Per root cause, the chains of delay it starts, how far they reach and the minutes that later legs inherit."""
+    chains = knock_ons.groupBy("root_cause")
+    return chains.agg(
+        F.expr("count_if(depth = 1) AS chains"),
+        F.count("*").alias("inheriting_legs"),
+        F.max("depth").alias("longest_chain"),
+        F.sum("inherited_mins").alias("inherited_mins"),
+    )
+
+
 def _largest_root_cause() -> Column:
     largest = f"greatest({', '.join(ROOT_CAUSES.values())})"
     causes = " ".join(f"WHEN {column} > 0 AND {column} = {largest} THEN '{n}'" for n, column in ROOT_CAUSES.items())

@@ -1,14 +1,15 @@
 """The tables beside the star that the fact loads share: side outputs, staged steps and ledgers."""
 
 from flightmart.schema.source import FLIGHTS
-from flightmart.schema.star import AUDIT_KEYS
+from flightmart.schema.star import AUDIT_KEYS, INSERT_AUDIT
 from flightmart.schema.table import Table, month_of_date, optional, required
 
-# The columns that decide which delivery of a leg stands: the latest, and among equals the one from an update.
-DELIVERY_FIELDS = {
+# What every ledger entry has: the delivery it comes from, and whether it adds (1) or reverses (-1) its measures.
+LEDGER_FIELDS = {
     "flight_id": required("bigint"),
     "updated_date": required("timestamp_ntz"),
     "is_update": required("boolean"),
+    "sign": required("int"),
 }
 
 _LEG_IDENTITY = """flight_id flight_year flight_month flight_day airline_code flight_number tail_number origin_airport
@@ -24,6 +25,7 @@ REJECTED_LEGS = Table(
         "failed_tests": required("int"),
     },
     key=("flight_id",),
+    month=FLIGHTS.month,
 )
 
 VALID_LEGS = Table("valid_legs", "The legs that do not contradict themselves.", FLIGHTS.fields, key=("flight_id",))
@@ -76,9 +78,7 @@ CURRENT_FLIGHTS = Table(
 DAILY_FACT_LEDGER = Table(
     "daily_fact_ledger",
     "What each leg contributes to its tail's day.",
-    {**DELIVERY_FIELDS, **ACTIVITY_FIELDS, "flight_date": optional("date")},
-    key=("flight_id",),
-    month=month_of_date("flight_date"),
+    {**LEDGER_FIELDS, **ACTIVITY_FIELDS, "flight_date": optional("date")},
 )
 
 DAILY_FACT_DAYS = Table(
@@ -105,7 +105,9 @@ GROUND_STOPS = Table(
         "inbound_origin": required("string"),
         "inbound_departure_ts": required("timestamp_ntz"),
         "next_departure_ts": optional("timestamp_ntz"),
+        **INSERT_AUDIT,
     },
     key=("inbound_flight_id",),
-    month=month_of_date("arrival_ts"),
+    # Each tail's last stop waits in a folder apart, so that completing it does not rewrite an old month.
+    month=month_of_date("if(next_departure_ts IS NULL, NULL, arrival_ts)"),
 )

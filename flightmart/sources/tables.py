@@ -80,8 +80,10 @@ class Sources:
     """The source tables: each is `<folder>/<name>.parquet` unless `origins` names another place for it."""
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
     origins: Mapping[Table, Origin] = field(default_factory=dict)
 
     def read(self, table: Table) -> DataFrame:
+        if table not in self.origins and self.folder is None:
+            raise ValueError(f"no place to read {table.name} from")
         return read_table(self.spark, table, self.origins.get(table, f"{self.folder}/{table.name}.parquet"))

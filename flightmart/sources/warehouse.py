@@ -18,15 +18,15 @@ from contextlib import contextmanager
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.folders import Folder, Scratch
 from flightmart.operators.frames import conform, literal_rows
 from flightmart.operators.lookups import key_ranges, rows_with_keys, rows_without_keys
 from flightmart.operators.sizing import fits_broadcast
 from flightmart.schema.star import UNKNOWN_KEY
 from flightmart.schema.table import MONTH_KEY, Table
-from flightmart.folders import Folder, Scratch
 
 INITIAL_MARK = datetime(1900, 1, 1)
 
@@ -106,10 +106,8 @@ class Load(Snapshot):
         """Compute rows once for several later steps. They last until the load ends."""
         return self.scratch.materialize(rows)
 
-    def set_mark(self, table: Table, mark: datetime | None) -> None:
-        """Record the latest source change loaded. None, from a load that took no rows, keeps the mark."""
-        if mark is not None:
-            self.entries[f"mark:{table.name}"] = mark.isoformat()
+    def set_mark(self, table: Table, mark: datetime) -> None:
+        self.entries[f"mark:{table.name}"] = mark.isoformat()
 
     def declare(self, table: Table, folders: Collection[str] = ()) -> None:
         """Make the table consist of these folders, read under its declared schema."""
@@ -130,9 +128,12 @@ class Load(Snapshot):
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.declare(table, self._write(table, self._conform(table, rows)))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as they were stored."""
         self._require_migrated(table)
-        self.declare(table, [*self.folders(table), *self._write(table, self._conform(table, rows))])
+        added = self._write(table, self._conform(table, rows))
+        self.declare(table, [*self.folders(table), *added])
+        return self._scan(table, added).drop(_LOAD_ID, MONTH_KEY)
 
     def merge(self, table: Table, rows: DataFrame, stale_keys: DataFrame) -> None:
         """Remove the stored rows that match `stale_keys`, and add `rows`.

@@ -13,6 +13,7 @@ from flightmart.plans.daily_fact import leg_activity
 from flightmart.plans.dimensions import Dimensions
 from flightmart.plans.flight_fact import flight_fact, key_flights, rejected_legs
 from flightmart.plans.ingest import parse_flights
+from flightmart.plans.legs import dated_legs
 from flightmart.schema.files import FLIGHT_FILE
 from flightmart.schema.source import FLIGHTS, LINE_FIELDS
 from flightmart.schema.star import FACT_FLIGHT
@@ -91,11 +92,11 @@ def stream_flight_corrections(warehouse: Warehouse, updates: DataFrame, every: s
 
 def stream_daily_activity(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the totals per tail and day current from a change feed. Legs without a real date count nowhere."""
-    contributions = leg_activity(feed).withColumn("flight_count", F.expr("int(flight_date IS NOT NULL)"))
+    contributions = leg_activity(dated_legs(feed)).withColumn("flight_count", F.expr("int(flight_date IS NOT NULL)"))
     return start_stream(
         warehouse,
         "daily_activity",
-        contributions.selectExpr(*DAILY_ACTIVITY_LEDGER.columns),
+        contributions.select("flight_id", "updated_date", "is_update", *ACTIVITY_FIELDS),
         lambda load, batch: maintain_totals(load, DAILY_ACTIVITY, DAILY_ACTIVITY_LEDGER, batch),
         every,
     )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.functions.clocks import clock_to_timestamp, is_valid_clock
-from flightmart.functions.dates import flight_date
 from flightmart.functions.rules import is_delayed
+from flightmart.plans.legs import dated_legs
 from flightmart.schema.table import Table, month_of_date, optional, required
 from flightmart.sources.warehouse import Load, Warehouse
 from flightmart.streaming.runner import start_stream
@@ -30,7 +30,7 @@ AIRPORT_PUNCTUALITY = Table(
 def punctuality_spans(flights: DataFrame) -> DataFrame:
     """The spans of a batch or stream of legs. Legs without a real date or a valid scheduled clock are ignored."""
     scheduled = (
-        flights.withColumn("flight_date", flight_date())
+        dated_legs(flights)
         .where(F.isnotnull("flight_date") & is_valid_clock("scheduled_departure"))
         .withColumn("scheduled_ts", clock_to_timestamp("flight_date", "scheduled_departure"))
     )
@@ -44,7 +44,7 @@ def punctuality_spans(flights: DataFrame) -> DataFrame:
 
 
 def stream_airport_punctuality(warehouse: Warehouse, flights: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Store the spans that each batch changes. The state has a row per airport and hour, however many legs there are."""
+    """Store the spans that each batch changes. The state grows with airports and hours, not with legs."""
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
         changed = load.stage(batch)
