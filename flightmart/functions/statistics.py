@@ -24,9 +24,14 @@ def pearson(left: str, right: str) -> Column:
     return F.when(varies, without_noise(correlation))
 
 
-def distinct_sketch(column: str) -> Column:
-    """A HyperLogLog sketch of a column's non-null values. Hashing first admits every type, and empty text too."""
-    return F.expr(f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS})")
+def value_hash(column: str) -> Column:
+    """What stands for a value in a sketch, which by itself accepts few types and skips empty text."""
+    return F.expr(f"if({column} IS NULL, NULL, xxhash64({column}))")
+
+
+def distinct_sketch(hashes: Column | str) -> Column:
+    """A HyperLogLog sketch of a group's `value_hash` values."""
+    return F.hll_sketch_agg(hashes, _SKETCH_BITS)
 
 
 def percentiles(column: str, *percents: int) -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.dates import Calendar
 from flightmart.functions.rules import financial_loss, whole_minutes
-from flightmart.functions.statistics import distinct_sketch
+from flightmart.functions.statistics import distinct_sketch, value_hash
 from flightmart.jobs.upserts import maintain_totals
 from flightmart.operators.frames import stack_values, union_all
 from flightmart.plans.dimensions import Dimensions
@@ -125,7 +125,8 @@ def store_fleet_sketches(load: Load, flights: DataFrame, calendar: Calendar) ->
         F.quarter("flight_date").alias("quarter"),
         F.month("flight_date").alias("month_number"),
     )
-    load.replace(FLEET_SKETCHES, months.agg(F.count("*").alias("legs"), distinct_sketch("tail_number").alias("tails")))
+    tails = distinct_sketch(value_hash("tail_number"))
+    load.replace(FLEET_SKETCHES, months.agg(F.count("*").alias("legs"), tails.alias("tails")))
 
 
 def active_fleet(warehouse: TableReader) -> DataFrame:

@@ -5,10 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.sizing import fits_broadcast, hot_keys, is_among, shuffle_partitions
-
-# Salts are hashed to partitions, so a handful of them could all land in the same one.
-_MIN_SALTS = 64
+from flightmart.operators.joins import equi_join, salted_join
+from flightmart.operators.sizing import fits_broadcast
 
 
 def lookup(rows: DataFrame, members: DataFrame, on: str, how: str = "left", spread_by: str | None = None) -> DataFrame:
@@ -81,19 +79,11 @@ def _join_members(
     small: bool,
     residual: Column | None = None,
 ) -> DataFrame:
-    hot = hot_keys(rows, keys[0]) if spread_by and not small else []
-    if hot:
-        # Only the members of hot keys are copied. The salt is a hash, so a retried task repeats its choices.
-        salts, is_hot = max(shuffle_partitions(rows), _MIN_SALTS), is_among(keys[0], hot)
-        rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
-        members = members.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-        keys = [*keys, "_salt"]
-    renamed = {key: f"_member_{key}" for key in keys}
-    members = members.withColumnsRenamed(renamed)
-    matches = F.expr(" AND ".join(f"{key} = {member_key}" for key, member_key in renamed.items()))
-    if residual is not None:
-        matches &= residual
-    return rows.join(F.broadcast(members) if small else members, matches, how).drop("_salt", *renamed.values())
+    if small:
+        return equi_join(rows, F.broadcast(members), keys, how, residual)
+    if spread_by:
+        return salted_join(rows, members, keys, how, spread_by, residual)
+    return equi_join(rows, members, keys, how, residual)
 
 
 def _timeline(versions: DataFrame, on: str, years: list[int], take: Sequence[str]) -> DataFrame:
@@ -116,11 +106,18 @@ def _timeline(versions: DataFrame, on: str, years: list[int], take: Sequence[str
         .agg(F.expr("max(version) AS version"))
         .groupBy(on, "_year")
         .agg(F.expr("collect_list(struct(version, first_day, date_add(last_day, 1) AS next_day)) AS spans"))
-        .withColumn("edges", F.expr("sort_array(array_union(spans.first_day, spans.next_day))"))
     )
-    segments = """inline(transform(edges, (edge, position) -> struct(
-        edge AS _start,
-        get(edges, position + 1) AS _end,
-        array_max(filter(spans, span -> edge >= span.first_day AND edge < span.next_day)).version AS version)))"""
-    covered = spans.selectExpr(on, "_year", segments).where("version IS NOT NULL")
-    return covered.select(on, "_year", "_start", "_end", "version.*")
+    # The winner can only change where a span starts or ends, and a segment runs from one such change to the next.
+    winners = """transform(sort_array(array_union(spans.first_day, spans.next_day)), edge -> struct(
+        edge AS day,
+        array_max(filter(spans, span -> edge >= span.first_day AND edge < span.next_day)).version AS version))"""
+    changes = "filter(winners, (winner, n) -> winner.version IS DISTINCT FROM get(winners, n - 1).version)"
+    segments = """transform(changes, (change, n) -> struct(
+        change.day AS _start, get(changes, n + 1).day AS _end, change.version AS version))"""
+    return (
+        spans.selectExpr(on, "_year", f"{winners} AS winners")
+        .selectExpr(on, "_year", f"{changes} AS changes")
+        .selectExpr(on, "_year", f"inline({segments})")
+        .where("version IS NOT NULL")
+        .select(on, "_year", "_start", "_end", "version.*")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightmart.folders import materialize
-from flightmart.operators.sizing import hot_keys, is_among
+from flightmart.operators.sizing import hot_keys, is_among, shuffle_partitions
 
 _PIECE = "_piece"
 
@@ -34,8 +34,8 @@ class Sequences:
             return cls(key, tuple(order), df)
         is_hot = is_among(key, hot)
         # Range boundaries are drawn anew for every run of a plan, so the pieces are fixed by writing them out.
-        pieces = df.where(is_hot).repartitionByRange(key, *order).withColumn(_PIECE, F.spark_partition_id())
-        return cls(key, tuple(order), df.where(~is_hot), materialize(pieces))
+        ranges = df.where(is_hot).repartitionByRange(shuffle_partitions(df), key, *order)
+        return cls(key, tuple(order), df.where(~is_hot), materialize(ranges.withColumn(_PIECE, F.spark_partition_id())))
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.pieces is None else self.ordinary.unionByName(self.pieces.drop(_PIECE))

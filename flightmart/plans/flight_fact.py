@@ -106,10 +106,9 @@ def keys_with_unknowns(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     The point-in-time lookup follows the legs into whatever years they have, not just those of the calendar.
     """
-    legs = _with_route_keys(flights, dimensions)
     years = flights.where("flight_year BETWEEN 1 AND 9999").agg(F.collect_set("flight_year")).first()[0]
-    legs = dimensions.with_aircraft_as_of(legs, years=years, spread_by="flight_id")
-    keys = lookup(legs, dimensions.aircraft_keys(), "tail_number", spread_by="flight_id").selectExpr(
+    legs = lookup(_with_route_keys(flights, dimensions), dimensions.aircraft_keys(), "tail_number", "left", "flight_id")
+    keys = dimensions.with_aircraft_as_of(legs, years=years, spread_by="flight_id").selectExpr(
         "flight_id",
         "date_key",
         "origin_airport_key",

@@ -21,6 +21,7 @@ from flightmart.plans.daily_fact import ACTIVITY_MEASURES, daily_activity, daily
 from flightmart.plans.dimensions import Dimensions, with_unknown_member
 from flightmart.plans.flight_fact import MINUTE_MEASURES, flight_fact, key_flights
 from flightmart.plans.turnarounds import (
+    ARRIVAL_COLUMNS,
     key_arrivals,
     pairable_legs,
     turnaround_fact,
@@ -63,6 +64,7 @@ DERIVED_MEASURES: dict[Table, dict[str, Callable[[], Column]]] = {
 }
 
 _GENERATED = (DIM_DATE, DIM_TIME)
+_DEPARTURE_PERIOD = "departure_time.time_period"
 
 # Measures or attributes, either under their own names or as a mapping from output name to what it stands for.
 Named = Sequence[str] | Mapping[str, str]
@@ -177,13 +179,22 @@ def _derive_fact(
         return flight_fact(key_flights(flights, dimensions))
     if fact is FACT_AIRCRAFT_DAILY:
         return daily_fact(key_activity(daily_activity(flights, dimensions.calendar), dimensions))
+    return _derive_turnarounds(pairable_legs(flights), dimensions, attributes)
 
-    legs = pairable_legs(flights)
-    roles = {_role(attribute) for attribute in attributes if attribute != "departure_time.time_period"}
-    if roles & {None, "departure_date", "departure_time"}:
+
+def _derive_turnarounds(legs: DataFrame, dimensions: Dimensions, attributes: Collection[str]) -> DataFrame:
+    """Form the pairs only if a question needs more of the departure than its period. Otherwise totals will do."""
+    roles = {_role(attribute) for attribute in attributes if attribute != _DEPARTURE_PERIOD}
+    if not roles <= ARRIVAL_COLUMNS.keys():
         return turnaround_fact(turnaround_pairs(legs, legs, dimensions.calendar), dimensions)
-    totals = turnaround_totals(legs, dimensions.calendar, "departure_time.time_period" in attributes)
-    return key_arrivals(totals, dimensions, roles)
+
+    unused = set(ARRIVAL_COLUMNS.values()) - {ARRIVAL_COLUMNS[role] for role in roles}
+    totals = turnaround_totals(legs, dimensions.calendar, _DEPARTURE_PERIOD in attributes).drop(*unused)
+    if "aircraft" in roles:
+        # This lookup may have to shuffle, so a busy tail's rows are merged first.
+        measures = [*BASE_MEASURES[FACT_TURNAROUND], *DERIVED_MEASURES[FACT_TURNAROUND]]
+        totals = add_up(totals, [name for name in totals.columns if name not in measures], measures)
+    return key_arrivals(totals, dimensions)
 
 
 def _with_measures(fact: Table, rows: DataFrame, measures: Collection[str]) -> DataFrame:

@@ -5,8 +5,6 @@ flight date, or any clock on the next. Clocks are placed on their leg's flight d
 between consecutive legs, see `rotations`.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from flightmart.functions.rules import (
     turnaround_metrics,
 )
 from flightmart.operators.frames import named, union_all, with_columns_once
+from flightmart.operators.joins import salted_join
 from flightmart.plans.dimensions import Dimensions, Version
 from flightmart.plans.legs import dated_legs
 from flightmart.schema.star import UNKNOWN_KEY
@@ -26,6 +25,15 @@ from flightmart.schema.star import UNKNOWN_KEY
 # An arrival and a departure can only pair if they agree in these. `day` is the departing leg's flight date.
 _MEETING_POINT = ["tail_number", "airport_code", "day"]
 
+# The roles that a turnaround takes from its arrival, and the column that each is keyed from.
+ARRIVAL_COLUMNS = {
+    "arrival_date": "arrival_ts",
+    "arrival_time": "arrival_ts",
+    "airport": "airport_code",
+    "airline": "airline_code",
+    "aircraft": "tail_number",
+}
+
 
 def pairable_legs(flights: DataFrame, include_cancelled: bool = False) -> DataFrame:
     """The legs that have a tail and a real date, with that date and their business key."""
@@ -38,12 +46,11 @@ def turnaround_pairs(inbound: DataFrame, outbound: DataFrame, calendar: Calendar
     """Every turnaround between two sets of pairable legs; given a calendar, only those with both times in it.
 
     The day is part of the join key, so only the legs of one tail, airport and day ever meet. A busy tail or hub
-    spreads over all tasks, and adaptive execution splits a single day that is still too large.
+    thus spreads over its days, and a single day that is still crowded is salted.
     """
-    candidates = _on_both_days(_arrivals(inbound, calendar)).join(
-        _departures(outbound, calendar).hint("merge"), _MEETING_POINT
-    )
-    return candidates.where("departure_time > latest_excluded_clock").select(
+    arrivals, departures = _on_both_days(_arrivals(inbound, calendar)), _departures(outbound, calendar).hint("merge")
+    is_later = F.expr("departure_time > latest_excluded_clock")
+    return salted_join(arrivals, departures, _MEETING_POINT, "inner", "inbound_flight_id", is_later).select(
         "inbound_flight_id",
         "outbound_flight_id",
         "tail_number",
@@ -92,7 +99,7 @@ def turnaround_totals(legs: DataFrame, calendar: Calendar, by_departure_period:
         }
         partners.append(F.struct(*named(sums)))
 
-    arrival_columns = ["tail_number", "airline_code", "airport_code", "arrival_ts"]
+    arrival_columns = sorted(set(ARRIVAL_COLUMNS.values()))
     summed = events.withColumn("sums", F.array(*partners)).where("arrivals IS NOT NULL")
     return (
         summed.selectExpr(*arrival_columns, "arrivals", "minute", "inline(sums)")
@@ -110,29 +117,33 @@ def turnaround_totals(legs: DataFrame, calendar: Calendar, by_departure_period:
 
 
 def key_arrivals(
-    stops: DataFrame,
-    dimensions: Dimensions,
-    roles: Collection[str] = ("airport", "airline", "aircraft"),
-    version: Version = Version.CURRENT,
+    stops: DataFrame, dimensions: Dimensions, version: Version = Version.CURRENT, spread_by: str | None = None
 ) -> DataFrame:
-    """Add the keys that a stop takes from its arrival, looking up only the named roles. A miss is the unknown key."""
-    keyed = stops.withColumns({"arrival_date_key": date_key("arrival_ts"), "arrival_time_key": time_key("arrival_ts")})
-    spread_by = "inbound_flight_id" if "inbound_flight_id" in stops.columns else "arrival_ts"
-    if "airport" in roles:
+    """Add the keys for whichever of the `ARRIVAL_COLUMNS` the stops have. A miss gives the unknown key."""
+    keyed = stops
+    if "arrival_ts" in stops.columns:
+        keyed = keyed.withColumns(
+            {
+                "arrival_date": F.to_date("arrival_ts"),
+                "arrival_date_key": date_key("arrival_ts"),
+                "arrival_time_key": time_key("arrival_ts"),
+            }
+        )
+    if "airport_code" in stops.columns:
         keyed = dimensions.with_airport_key(keyed, "airport_code", "airport_key", spread_by)
-    if "airline" in roles:
+    if "airline_code" in stops.columns:
         keyed = dimensions.with_airline_key(keyed, "airline_code", spread_by)
-    if "aircraft" in roles:
-        keyed = keyed.withColumn("arrival_date", F.to_date("arrival_ts"))
+    if "tail_number" in stops.columns:
         keyed = dimensions.with_aircraft_key(keyed, version, "arrival_date", spread_by)
-    return keyed.fillna(UNKNOWN_KEY, sorted({"airport_key", "airline_key", "aircraft_key"} & set(keyed.columns)))
+    return keyed.fillna(UNKNOWN_KEY, [name for name in keyed.columns if name not in stops.columns])
 
 
 def turnaround_fact(pairs: DataFrame, dimensions: Dimensions, version: Version = Version.CURRENT) -> DataFrame:
     """Add the fact's keys and measures to the turnarounds, of any kind of pairing, that lie within the calendar."""
     pairs = pairs.where(dimensions.calendar.covers("arrival_ts") & dimensions.calendar.covers("departure_ts"))
     departure_keys = {"departure_date_key": date_key("departure_ts"), "departure_time_key": time_key("departure_ts")}
-    return key_arrivals(pairs, dimensions, version=version).withColumns({**departure_keys, **turnaround_metrics()})
+    keyed = key_arrivals(pairs, dimensions, version, spread_by="inbound_flight_id")
+    return keyed.withColumns({**departure_keys, **turnaround_metrics()})
 
 
 def _arrivals(legs: DataFrame, calendar: Calendar | None) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.statistics import distinct_sketch
-from flightmart.operators.frames import literal_rows, stack_values
+from flightmart.functions.statistics import distinct_sketch, value_hash
+from flightmart.operators.frames import literal_rows, stack_values, with_columns_once
 
 # Values of all columns share three typed slots, so that numbers are compared as numbers and never formatted.
 _SLOTS = {
@@ -51,15 +51,17 @@ def approx_profile_columns(df: DataFrame) -> DataFrame:
 
     The sketches are merged in two levels, since a large table has too many input partitions for one task to merge.
     """
-    lanes = df.groupBy(F.spark_partition_id() % _SKETCH_MERGE_TASKS).agg(
-        *(F.expr(f"count_if({name} IS NULL) AS missing_{name}") for name in df.columns),
-        *(distinct_sketch(name).alias(f"sketch_{name}") for name in df.columns),
+    hashes = {f"hash_{name}": value_hash(name) for name in df.columns}
+    lanes = with_columns_once(df, hashes).groupBy(F.spark_partition_id() % _SKETCH_MERGE_TASKS)
+    sketches = lanes.agg(
+        *(F.expr(f"count(*) - count(hash_{name}) AS missing_{name}") for name in df.columns),
+        *(distinct_sketch(f"hash_{name}").alias(f"sketch_{name}") for name in df.columns),
     )
     profiles = {
         name: F.expr(f"struct(sum(missing_{name}) AS missing, hll_union_agg(sketch_{name}) AS sketch)")
         for name in df.columns
     }
-    return lanes.agg(stack_values(profiles, "column_name", "profile")).selectExpr(
+    return sketches.agg(stack_values(profiles, "column_name", "profile")).selectExpr(
         "column_name",
         "coalesce(profile.missing, 0) AS missing_count",
         "hll_sketch_estimate(profile.sketch) AS approx_distinct",

@@ -12,14 +12,6 @@ from flightmart.sources.warehouse import Warehouse
 from flightmart.streaming import aircraft, flights, punctuality, turnarounds
 from flightmart.streaming.runner import replay
 
-# The order in which each table's rows once arrived.
-_ARRIVAL_ORDERS = {
-    FLIGHTS: ("updated_date", "flight_id"),
-    FLIGHT_UPDATES: ("updated_date", "flight_id"),
-    FLIGHT_LINES: ("line_id",),
-    AIRCRAFT_STAGING: ("stage_id",),
-}
-
 
 def stream_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each flight file a stream has loaded, found malformed or rejected."""
@@ -103,4 +95,4 @@ def stream_airport_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return replay(Sources(spark, data_dir).read(table), table, _ARRIVAL_ORDERS[table])
+    return replay(spark, table, Sources(spark, data_dir).path(table))

@@ -84,6 +84,9 @@ class Sources:
     origins: Mapping[Table, Origin] = field(default_factory=dict)
 
     def read(self, table: Table) -> DataFrame:
-        if table not in self.origins and self.folder is None:
+        return read_table(self.spark, table, self.origins.get(table) or self.path(table))
+
+    def path(self, table: Table) -> str:
+        if self.folder is None:
             raise ValueError(f"no place to read {table.name} from")
-        return read_table(self.spark, table, self.origins.get(table, f"{self.folder}/{table.name}.parquet"))
+        return f"{self.folder}/{table.name}.parquet"

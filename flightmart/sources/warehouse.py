@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from flightmart.folders import Folder, Scratch
 from flightmart.operators.frames import conform, literal_rows
 from flightmart.operators.lookups import key_ranges, rows_with_keys, rows_without_keys
-from flightmart.operators.sizing import fits_broadcast
+from flightmart.operators.sizing import fits_broadcast, shuffle_partitions
 from flightmart.schema.star import UNKNOWN_KEY
 from flightmart.schema.table import MONTH_KEY, Table
 
@@ -33,6 +33,9 @@ INITIAL_MARK = datetime(1900, 1, 1)
 _LOAD_ID = "load_id"
 _PUBLISHING = threading.Lock()
 
+# Months are hashed to partitions. With fewer than this, several would share a task.
+_MIN_MONTH_PARTITIONS = 64
+
 
 class ConcurrentLoadError(RuntimeError):
     """Another load changed the same table first. Nothing was published, so the load can be run again."""
@@ -68,17 +71,6 @@ class Snapshot:
             rows = rows.where(F.col(MONTH_KEY).isin(*months))
         return rows.drop(_LOAD_ID, MONTH_KEY)
 
-    def matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows that equal a row of `keys` in all its columns."""
-        return self._search(table, keys).drop(_LOAD_ID, MONTH_KEY)
-
-    def _search(self, table: Table, keys: DataFrame) -> DataFrame:
-        stored = self._scan(table, self.folders(table))
-        if not fits_broadcast(stored):
-            # Changes cluster in recent ids and dates, so their range lets Parquet skip most of a large table.
-            stored = stored.where(key_ranges(keys))
-        return rows_with_keys(stored, keys)
-
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         types = {**self.types(table), _LOAD_ID: "string", **({MONTH_KEY: "int"} if table.month else {})}
         schema = ", ".join(f"{name} {type_name}" for name, type_name in types.items())
@@ -135,25 +127,37 @@ class Load(Snapshot):
         self.declare(table, [*self.folders(table), *added])
         return self._scan(table, added).drop(_LOAD_ID, MONTH_KEY)
 
+    def matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The stored rows that equal a row of `keys` in all its columns."""
+        return rows_with_keys(*self._narrow_search(table, keys)).drop(_LOAD_ID, MONTH_KEY)
+
     def merge(self, table: Table, rows: DataFrame, stale_keys: DataFrame) -> None:
         """Remove the stored rows that match `stale_keys`, and add `rows`.
 
         Only the folders that hold a stale row are rewritten.
         """
         self._require_migrated(table)
-        touched = self._folders_holding(table, stale_keys)
-        rows = self._conform(table, rows)
-        if touched:
-            survivors = rows_without_keys(self._scan(table, touched), stale_keys)
-            rows = survivors.drop(_LOAD_ID, MONTH_KEY).unionByName(rows)
-        self.declare(table, [*set(self.folders(table)) - touched, *self._write(table, rows)])
-
-    def _folders_holding(self, table: Table, keys: DataFrame) -> set[str]:
-        if not self.has(table):
-            return set()
-        levels = [_LOAD_ID, MONTH_KEY] if table.month else [_LOAD_ID]
-        folders = self._search(table, keys).select(*levels).distinct().collect()
-        return {"/".join(f"{level}={folder[level]}" for level in levels) for folder in folders}
+        rows, folders = self._conform(table, rows), set(self.folders(table))
+        if folders:
+            candidates, stale_keys = self._narrow_search(table, stale_keys)
+            levels = [_LOAD_ID, MONTH_KEY] if table.month else [_LOAD_ID]
+            holders = rows_with_keys(candidates, stale_keys).select(*levels).distinct().collect()
+            touched = {"/".join(f"{level}={holder[level]}" for level in levels) for holder in holders}
+            survivors = rows_without_keys(self._scan(table, touched), stale_keys).drop(_LOAD_ID, MONTH_KEY)
+            rows, folders = survivors.unionByName(rows), folders - touched
+        self.declare(table, [*folders, *self._write(table, rows)])
+
+    def _narrow_search(self, table: Table, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows among which keys have to be sought, and the keys in the form best suited to that.
+
+        For a large table the keys are staged, because only their true size shows that they can be broadcast. Changes
+        also cluster in recent ids and dates, so the keys' range lets Parquet skip most of the table.
+        """
+        stored = self._scan(table, self.folders(table))
+        if fits_broadcast(stored):
+            return stored, keys
+        keys = self.stage(keys)
+        return stored.where(key_ranges(keys)), keys
 
     def _require_migrated(self, table: Table) -> None:
         if self.types(table) != table.types:
@@ -169,7 +173,8 @@ class Load(Snapshot):
             rows.write.parquet(path)
             return [folder]
         # Rebalancing gathers a month's rows into few files, yet spreads a large month over many tasks.
-        monthly = rows.withColumn(MONTH_KEY, F.expr(f"int({table.month})")).hint("rebalance", MONTH_KEY)
+        partitions = max(shuffle_partitions(rows), _MIN_MONTH_PARTITIONS)
+        monthly = rows.withColumn(MONTH_KEY, F.expr(f"int({table.month})")).hint("rebalance", partitions, MONTH_KEY)
         monthly.write.partitionBy(MONTH_KEY).parquet(path)
         return [f"{folder}/{month}" for month in Folder(self.spark, path).names(f"{MONTH_KEY}=*")]
 

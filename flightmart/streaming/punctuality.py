@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.functions.clocks import clock_to_timestamp, is_valid_clock
 from flightmart.functions.rules import is_delayed
+from flightmart.operators.sizing import shuffle_partitions
 from flightmart.plans.legs import dated_legs
 from flightmart.schema.table import Table, month_of_date, optional, required
 from flightmart.sources.warehouse import Load, Warehouse
@@ -44,10 +45,16 @@ def punctuality_spans(flights: DataFrame) -> DataFrame:
 
 
 def stream_airport_punctuality(warehouse: Warehouse, flights: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Store the spans that each batch changes. The state grows with airports and hours, not with legs."""
+    """Store the spans that each batch changes.
+
+    The state has a row per airport and hour, however many legs there are. Every partition of it writes a file in every
+    batch, so it gets no more partitions than there are cores.
+    """
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
         changed = load.stage(batch)
         load.merge(AIRPORT_PUNCTUALITY, changed, changed.select(*AIRPORT_PUNCTUALITY.key))
 
-    return start_stream(warehouse, "airport_punctuality", punctuality_spans(flights), apply_batch, every)
+    spans = punctuality_spans(flights)
+    state_partitions = min(shuffle_partitions(flights), warehouse.spark.sparkContext.defaultParallelism)
+    return start_stream(warehouse, "airport_punctuality", spans, apply_batch, every, state_partitions)

@@ -1,17 +1,20 @@
 """Reading arriving files as a stream, and applying each micro-batch to a warehouse exactly once."""
 
 import math
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flightmart.folders import Scratch
-from flightmart.operators.sizing import estimated_bytes
+from flightmart.folders import Folder, Scratch
 from flightmart.schema.table import Table
+from flightmart.sources.tables import read_table
 from flightmart.sources.warehouse import Load, Warehouse
 
-_REPLAY_FILE_BYTES = 128 * 1024 * 1024
+_MIN_ROWS_PER_REPLAYED_FILE = 20_000
+_STARTING = threading.Lock()
 
 
 def read_arrivals(spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -20,12 +23,20 @@ def read_arrivals(spark: SparkSession, table: Table, folder: str, files_per_batc
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(rows: DataFrame, table: Table, arrival_order: Sequence[str], batches: int = 3) -> DataFrame:
-    """All of a stored table's rows, unchanged, as a stream of files. This backfills a streaming job with history."""
-    files_per_batch = max(1, math.ceil(estimated_bytes(rows) / batches / _REPLAY_FILE_BYTES))
-    folder = f"{Scratch(rows.sparkSession).path}/{table.name}"
-    rows.repartitionByRange(batches * files_per_batch, *arrival_order).write.parquet(folder)
-    return read_arrivals(rows.sparkSession, table, folder, files_per_batch)
+def replay(spark: SparkSession, table: Table, path: str, batches: int = 3) -> DataFrame:
+    """All rows of a stored Parquet table, unchanged, as a stream of several batches. This backfills a streaming job.
+
+    A table that has enough files is streamed where it lies. Otherwise its rows are first copied into smaller files.
+    """
+    rows = read_table(spark, table, path)
+    files = len(rows.inputFiles())
+    if files < batches:
+        batch_rows = math.ceil(rows.count() / batches)
+        rows_per_core = max(batch_rows // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_REPLAYED_FILE)
+        path = f"{Scratch(spark).path}/{table.name}"
+        rows.write.option("maxRecordsPerFile", min(batch_rows, rows_per_core)).parquet(path)
+        files = Folder(spark, path).count("*.parquet")
+    return read_arrivals(spark, table, path, math.ceil(files / batches))
 
 
 def start_stream(
@@ -34,12 +45,13 @@ def start_stream(
     stream: DataFrame,
     apply_batch: Callable[[Load, DataFrame], None],
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Apply each micro-batch of a stream as one load.
 
     The batch number is published with the load, so a batch that Spark repeats after a stop is recognized and skipped.
     The stream runs at the interval `every`, such as '5 minutes', or else takes what has arrived and ends. Starting it
-    again under the same name resumes it.
+    again under the same name resumes it. A stateful stream keeps the `state_partitions` of its first start.
     """
     progress = f"batch:{name}"
 
@@ -57,4 +69,17 @@ def start_stream(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{warehouse.location}/_streams/{name}")
+    with _shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
+        return writer.start(checkpointLocation=f"{warehouse.location}/_streams/{name}")
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream copies this setting when it starts, so it only has to hold for that moment."""
+    with _STARTING:
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", count)
+        try:
+            yield
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -57,15 +57,15 @@ def stream_turnaround_pairs(
     stored legs of its own tails on the neighbouring days.
     """
 
+    def append_pairs(load: Load, new: DataFrame, seen: DataFrame) -> None:
+        seen = load.stage(seen)
+        pairs = turnaround_pairs(new, new.unionByName(seen), calendar).union(turnaround_pairs(seen, new, calendar))
+        load.append(TURNAROUND_PAIRS, pairs.withColumns(turnaround_metrics()))
+
     def apply_batch(load: Load, new: DataFrame) -> None:
         neighbouring_days = F.expr("explode(array(flight_date - 1, flight_date, flight_date + 1)) AS flight_date")
         seen = load.matching(SEEN_LEGS, new.select("tail_number", neighbouring_days).distinct())
-        pairs = turnaround_pairs(new, new.unionByName(seen), calendar).union(turnaround_pairs(seen, new, calendar))
-        run_together(
-            load.spark,
-            lambda: load.append(TURNAROUND_PAIRS, pairs.withColumns(turnaround_metrics())),
-            lambda: load.append(SEEN_LEGS, new),
-        )
+        run_together(load.spark, lambda: append_pairs(load, new, seen), lambda: load.append(SEEN_LEGS, new))
 
     legs = pairable_legs(flights).selectExpr(*SEEN_LEGS.columns)
     return start_stream(warehouse, "turnaround_pairs", legs, apply_batch, every)

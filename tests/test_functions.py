@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from flightmart.functions import clocks, rules
 from flightmart.functions.dates import Calendar, date_from_parts, date_key
 from flightmart.functions.parsing import parse_value, split_fields
-from flightmart.functions.statistics import distinct_sketch, pearson
+from flightmart.functions.statistics import distinct_sketch, pearson, value_hash
 from flightmart.operators.frames import literal_rows
 from flightmart.schema.table import optional
 
@@ -101,5 +101,6 @@ def test_correlation_is_null_for_a_constant_side(spark):
 
 
 def test_sketches_stay_accurate_for_many_values(spark):
-    estimate = spark.range(2_000_000).agg(F.hll_sketch_estimate(distinct_sketch("string(id % 700000)"))).first()[0]
+    sketch = distinct_sketch(value_hash("string(id % 700000)"))
+    estimate = spark.range(2_000_000).agg(F.hll_sketch_estimate(sketch)).first()[0]
     assert estimate == pytest.approx(700_000, rel=0.03)

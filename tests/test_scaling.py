@@ -4,6 +4,7 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightmart.functions.dates import DEFAULT_CALENDAR
 from flightmart.operators.changes import extract_since
@@ -75,15 +76,11 @@ def test_turnaround_totals_count_a_trillion_pairs_without_forming_them(spark):
     assert rows(totals, "row_count", "actual_mins", "bottlenecks") == [(10**12, 60 * 10**12, 0)]
 
 
-def test_a_day_that_holds_most_legs_is_split_when_pairing(spark, explain):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    spread = {"tail_number": "if(id % 50 = 1, string(id), 'N1')", "origin_airport": "if(id = 0, 'ATL', string(id))"}
-    legs = pairable_legs(shuttle(session, 50_000, **spread))
-    pairs = turnaround_pairs(legs, legs).select("inbound_flight_id")
-    assert len(pairs.collect()) == 49_000
-    assert "skew=true" in explain(pairs)
+def test_a_day_that_holds_most_legs_is_spread_over_tasks_when_pairing(cramped_spark):
+    legs = pairable_legs(shuttle(cramped_spark, 20_000, origin_airport="if(id < 2, 'ATL', 'ORD')"))
+    tasks = turnaround_pairs(legs, legs).groupBy(F.spark_partition_id()).count()
+    pairs, largest_task = tasks.agg(F.sum("count"), F.max("count")).first()
+    assert pairs == 40_000 and largest_task < pairs / 2
 
 
 def test_a_delay_is_traced_through_a_chain_too_long_for_one_task(spark):

@@ -119,8 +119,10 @@ def test_a_leg_that_comes_a_year_late_still_updates_its_spans(deliver):
     ]
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches(messy, warehouse):
-    stream = replay(messy.read(FLIGHTS), FLIGHTS, ["flight_id"], batches=3)
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, messy, warehouse, tmp_path, files):
+    messy.read(FLIGHTS).repartition(files).write.parquet(str(tmp_path / "stored"))
+    stream = replay(spark, FLIGHTS, str(tmp_path / "stored"), batches=3)
     start_stream(warehouse, "copy", stream, lambda load, batch: load.append(FLIGHTS, batch)).awaitTermination()
     assert_same_rows(warehouse.read(FLIGHTS), messy.read(FLIGHTS))
     assert len(list(Path(warehouse.location, FLIGHTS.name).iterdir())) == 3
