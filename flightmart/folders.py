@@ -21,7 +21,9 @@ class Folder:
         return self._files.globStatus(self._child(pattern)) or []
 
     def names(self, pattern: str) -> list[str]:
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        """The paths that match a glob, relative to this folder."""
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in self._matches(pattern)]
 
     def count(self, pattern: str) -> int:
         return len(self._matches(pattern))

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from flightmart.folders import Scratch, materialize
-from flightmart.jobs.maintenance import compact, create_tables, migrate, register_views
+from flightmart.jobs.maintenance import compact, create_tables, migrate, register_views, unused_folders
 from flightmart.schema.table import Table, optional, required
 from flightmart.sources.warehouse import INITIAL_MARK, ConcurrentLoadError, Warehouse
 from tests.support import rows
@@ -72,6 +72,7 @@ def test_a_merge_rewrites_only_touched_months_and_deletes_no_file(loaded, any_sp
     assert {january, february, march} & set(warehouse.snapshot().folders(SALES)) == {march}
     assert rows(warehouse.read(SALES, months=[201502, 201503]), "id") == [(4,)]
     assert before < files(loaded)
+    assert unused_folders(warehouse.snapshot(), SALES) == [f"{loaded.location}/sales/{f}" for f in (january, february)]
 
 
 def test_loads_of_different_tables_may_overlap_but_not_loads_of_the_same(loaded, sales):
