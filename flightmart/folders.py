@@ -28,6 +28,11 @@ class Folder:
     def count(self, pattern: str) -> int:
         return len(self._matches(pattern))
 
+    def last(self, pattern: str) -> str | None:
+        """The matching name that sorts last."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

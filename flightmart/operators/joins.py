@@ -1,10 +1,12 @@
 """Joins on equal keys that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.frames import union_all
 from flightmart.operators.sizing import hot_keys, shuffle_partitions
 
 # Salts are hashed to partitions, so a handful of them could all land in the same one.
@@ -22,20 +24,34 @@ def equi_join(
 
 
 def salted_join(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, spread_by: str, residual: Column | None = None
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    residual: Column | None = None,
 ) -> DataFrame:
-    """An inner or left `equi_join` in which a key that crowds `rows` is spread over all tasks.
+    """An `equi_join` in which a key that crowds one side is spread over all tasks.
 
-    The rows of hot keys are salted with a hash of the column `spread_by`, so a retried task repeats its choices. Only
-    their partners are copied to every salt.
+    `spread_by` names a column of `rows` with many values and, for an inner join, may also name one of `others`. Rows
+    with a hot key are salted with a hash of that column, so a retried task repeats its choices. Only their partners
+    are copied to every salt.
     """
     # Hashing the keys as text gives both sides the same answer even if one holds them in a wider type.
-    key_hash = F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")
-    hot = hot_keys(rows.select(key_hash.alias("key_hash")), "key_hash")
+    texts = ", ".join(f"string({key})" for key in keys)
+    key_on_side = [F.expr(f"xxhash64({side}, {texts})") for side in range(len(spread_by))]
+    sides = [rows, others]
+    hot = hot_keys(union_all(df.select(key.alias("key")) for df, key in zip(sides, key_on_side)), "key")
     if not hot:
         return equi_join(rows, others, keys, how, residual)
 
-    salts = F.when(key_hash.isin(hot), max(shuffle_partitions(rows), _MIN_SALTS)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copied = others.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return equi_join(salted, copied, [*keys, "_salt"], how, residual).drop("_salt")
+    salt_columns = [f"_salt_{side}" for side in range(len(spread_by))]
+    is_hot = [key.isin(hot) for key in key_on_side]
+    # A key that crowds both sides is cut into a grid with about as many cells as one side would have salts.
+    most = max(shuffle_partitions(rows), _MIN_SALTS)
+    per_side = F.when(is_hot[0] & is_hot[1], math.isqrt(most)).otherwise(most) if len(is_hot) == 2 else F.lit(most)
+    for side, salt in enumerate(salt_columns):
+        salts = F.when(is_hot[side], per_side).otherwise(1)
+        sides[side] = sides[side].withColumn(salt, F.pmod(F.hash(spread_by[side]), salts))
+        sides[1 - side] = sides[1 - side].withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return equi_join(*sides, [*keys, *salt_columns], how, residual).drop(*salt_columns)

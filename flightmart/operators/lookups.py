@@ -82,7 +82,7 @@ def _join_members(
     if small:
         return equi_join(rows, F.broadcast(members), keys, how, residual)
     if spread_by:
-        return salted_join(rows, members, keys, how, spread_by, residual)
+        return salted_join(rows, members, keys, how, [spread_by], residual)
     return equi_join(rows, members, keys, how, residual)
 
 

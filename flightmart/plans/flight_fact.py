@@ -15,7 +15,7 @@ from flightmart.functions.rules import (
 )
 from flightmart.operators.lookups import lookup
 from flightmart.plans.dimensions import Dimensions, Version
-from flightmart.plans.legs import dated_legs
+from flightmart.plans.legs import dated_legs, is_in_calendar
 from flightmart.schema.star import UNKNOWN_KEY
 
 # The fact's measures in minutes, and the source columns they come from.
@@ -122,7 +122,7 @@ def keys_with_unknowns(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def _with_route_keys(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
-    legs = project_flights(flights).withColumn("in_calendar", dimensions.calendar.covers("flight_date"))
+    legs = project_flights(flights).withColumn("in_calendar", is_in_calendar(dimensions.calendar))
     legs = legs.withColumn("date_key", F.when(F.col("in_calendar"), date_key("flight_date")))
     legs = dimensions.with_airport_key(legs, "origin_code", "origin_airport_key", spread_by="flight_id")
     legs = dimensions.with_airport_key(legs, "destination_code", "dest_airport_key", spread_by="flight_id")

@@ -1,6 +1,7 @@
 """The first step of most plans: giving flight rows their date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flightmart.functions.dates import Calendar, date_from_parts
 from flightmart.operators.frames import with_columns_once
@@ -12,6 +13,11 @@ def dated_legs(flights: DataFrame) -> DataFrame:
 
 
 def calendar_legs(flights: DataFrame, calendar: Calendar) -> DataFrame:
-    """The dated legs within a calendar. The filter on the bare year lets the scan skip the files of other years."""
-    years = flights.where(f"flight_year BETWEEN {calendar.first_day.year} AND {calendar.last_day.year}")
-    return dated_legs(years).where(calendar.covers("flight_date"))
+    """The dated legs within a calendar."""
+    return dated_legs(flights).where(is_in_calendar(calendar))
+
+
+def is_in_calendar(calendar: Calendar) -> Column:
+    """Whether a dated leg lies within a calendar. The test of the bare year lets a scan skip other years' files."""
+    in_years = F.expr(f"flight_year BETWEEN {calendar.first_day.year} AND {calendar.last_day.year}")
+    return in_years & calendar.covers("flight_date")

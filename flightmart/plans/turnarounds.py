@@ -16,7 +16,7 @@ from flightmart.functions.rules import (
     dated_flight_key,
     turnaround_metrics,
 )
-from flightmart.operators.frames import named, union_all, with_columns_once
+from flightmart.operators.frames import union_all, with_columns_once
 from flightmart.operators.joins import salted_join
 from flightmart.plans.dimensions import Dimensions, Version
 from flightmart.plans.legs import dated_legs
@@ -50,16 +50,9 @@ def turnaround_pairs(inbound: DataFrame, outbound: DataFrame, calendar: Calendar
     """
     arrivals, departures = _on_both_days(_arrivals(inbound, calendar)), _departures(outbound, calendar).hint("merge")
     is_later = F.expr("departure_time > latest_excluded_clock")
-    return salted_join(arrivals, departures, _MEETING_POINT, "inner", "inbound_flight_id", is_later).select(
-        "inbound_flight_id",
-        "outbound_flight_id",
-        "tail_number",
-        "airline_code",
-        "airport_code",
-        "arrival_ts",
-        "departure_ts",
-        "bk_inbound",
-        "bk_outbound",
+    ids = ["inbound_flight_id", "outbound_flight_id"]
+    return salted_join(arrivals, departures, _MEETING_POINT, "inner", ids, is_later).select(
+        *ids, "tail_number", "airline_code", "airport_code", "arrival_ts", "departure_ts", "bk_inbound", "bk_outbound"
     )
 
 
@@ -72,45 +65,40 @@ def turnaround_totals(legs: DataFrame, calendar: Calendar, by_departure_period:
 
     With `by_departure_period` an arrival has a row per period, whose first minute is its `departure_time_key`.
     """
-    arrivals = _arrivals(legs, calendar).groupBy(*_MEETING_POINT, "airline_code", "arrival_time", "arrival_ts").count()
-    departures = _departures(legs, calendar).groupBy(*_MEETING_POINT, "departure_time", "departure_ts").count()
-    events = union_all(
-        [
-            _on_both_days(arrivals).withColumnsRenamed({"count": "arrivals", "latest_excluded_clock": "clock"}),
-            departures.withColumnsRenamed({"count": "departures", "departure_time": "clock"}),
-        ]
-    ).withColumn("minute", minutes_between("CAST(day AS timestamp_ntz)", "coalesce(arrival_ts, departure_ts)"))
-
-    def later(position: str, value: str) -> Column:
-        backwards = Window.partitionBy(*_MEETING_POINT).orderBy(F.expr(position).desc(), F.isnull("arrivals"))
-        return F.expr(f"sum({value})").over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-    # Even an invalid clock is at most 39 minutes ahead of a higher one, so a departure this late also pairs.
-    bottleneck_from = f"minute + if(arrivals IS NULL, 0, {PLANNED_GROUND_MINS + BOTTLENECK_TOLERANCE_MINS})"
     periods = len(TIME_PERIODS) if by_departure_period else 1
-    partners = []
-    for period in range(periods):
-        counted = f"if(hour(departure_ts) div {24 // periods} = {period}, departures, 0)"
-        sums = {
-            "departure_time_key": F.expr(f"smallint({period * HOURS_PER_PERIOD * 100})"),
-            "partners": later("clock", counted),
-            "partner_minutes": later("clock", f"{counted} * minute"),
-            "late_partners": later(bottleneck_from, counted),
-        }
-        partners.append(F.struct(*named(sums)))
 
-    arrival_columns = sorted(set(ARRIVAL_COLUMNS.values()))
-    summed = events.withColumn("sums", F.array(*partners)).where("arrivals IS NOT NULL")
+    def sum_of_later(position: str, value: str) -> Column:
+        """For each period, the sum of a value over the departures that lie strictly beyond the row's position."""
+        arrivals_first = F.isnull("arrivals")
+        backwards = Window.partitionBy(*_MEETING_POINT).orderBy(F.desc(position), arrivals_first)
+        so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.array(*(F.expr(f"sum(if(period = {n}, {value}, 0))").over(so_far) for n in range(periods)))
+
+    # Even an invalid clock is at most 39 minutes ahead of a higher one, so a departure this late is sure to pair.
+    bottleneck_from = f"minute + if(arrivals IS NULL, 0, {PLANNED_GROUND_MINS + BOTTLENECK_TOLERANCE_MINS})"
     return (
-        summed.selectExpr(*arrival_columns, "arrivals", "minute", "inline(sums)")
-        .where("partners > 0")
+        _counted_events(legs, calendar)
+        .selectExpr("*", f"{bottleneck_from} AS bottleneck_from", f"hour(moment) div {24 // periods} AS period")
+        .withColumns(
+            {
+                "partners": sum_of_later("clock", "departures"),
+                "partner_minutes": sum_of_later("clock", "departures * minute"),
+                "late_partners": sum_of_later("bottleneck_from", "departures"),
+            }
+        )
+        .where("arrivals IS NOT NULL")
+        .selectExpr("*", "posexplode(partners) AS (n, pairs)")
+        .where("pairs > 0")
         .selectExpr(
-            *arrival_columns,
-            *(["departure_time_key"] if by_departure_period else []),
-            "arrivals * partners AS row_count",
-            f"arrivals * partners * {PLANNED_GROUND_MINS} AS planned_mins",
-            "arrivals * (partner_minutes - partners * minute) AS actual_mins",
-            "arrivals * late_partners AS bottlenecks",
+            "tail_number",
+            "airline_code",
+            "airport_code",
+            "moment AS arrival_ts",
+            *([f"smallint(n * {HOURS_PER_PERIOD * 100}) AS departure_time_key"] if by_departure_period else []),
+            "arrivals * pairs AS row_count",
+            f"arrivals * pairs * {PLANNED_GROUND_MINS} AS planned_mins",
+            "arrivals * (partner_minutes[n] - pairs * minute) AS actual_mins",
+            "arrivals * coalesce(late_partners[n], 0) AS bottlenecks",
         )
         .withColumn("variance_mins", F.expr("actual_mins - planned_mins"))
     )
@@ -146,6 +134,17 @@ def turnaround_fact(pairs: DataFrame, dimensions: Dimensions, version: Version =
     return keyed.withColumns({**departure_keys, **turnaround_metrics()})
 
 
+def _counted_events(legs: DataFrame, calendar: Calendar) -> DataFrame:
+    """The `arrivals` and `departures` that meet on each day, by `clock`, with their `minute` counted from that day."""
+    arrivals = _arrivals(legs, calendar).groupBy(*_MEETING_POINT, "airline_code", "arrival_time", "arrival_ts").count()
+    departures = _departures(legs, calendar).groupBy(*_MEETING_POINT, "departure_time", "departure_ts").count()
+    offered = _on_both_days(arrivals).selectExpr(
+        *_MEETING_POINT, "airline_code", "latest_excluded_clock AS clock", "arrival_ts AS moment", "count AS arrivals"
+    )
+    events = union_all([offered, departures.toDF(*_MEETING_POINT, "clock", "moment", "departures")])
+    return events.withColumn("minute", minutes_between("CAST(day AS timestamp_ntz)", "moment"))
+
+
 def _arrivals(legs: DataFrame, calendar: Calendar | None) -> DataFrame:
     arrivals = legs.selectExpr(
         "tail_number",

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from flightmart.folders import materialize
 from flightmart.functions.clocks import timestamp
-from flightmart.jobs import facts, ingest, staging
+from flightmart.jobs import aircraft, facts, ingest, staging
 from flightmart.operators.frames import union_all
-from flightmart.plans import cleansing, fleet
+from flightmart.plans import cleansing
 from flightmart.plans.ingest import screen_flight_files
 from flightmart.reports.network import resolve_numeric_airports
 from flightmart.schema import source
@@ -116,9 +116,8 @@ def recode_numeric_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_aircraft_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's owner before and after it is set to the carrier that flew it most, with the leg counts."""
     sources = Sources(spark, data_dir)
-    owned = materialize(fleet.assign_owners(sources.read(source.AIRCRAFT), sources.read(source.FLIGHTS)))
     with Warehouse.temporary(spark).load() as load:
-        load.replace(source.AIRCRAFT, owned)
+        owned = aircraft.assign_owners(load, sources.read(source.AIRCRAFT), sources.read(source.FLIGHTS))
     return owned.select("tail_number", "previous_owner", "airline_owner", "owner_legs", "total_legs", "carriers")
 
 
@@ -131,9 +130,8 @@ def update_busiest_aircraft(
 ) -> DataFrame:
     """The aircraft table after the tails with the most legs have been given another engine type."""
     sources = Sources(spark, data_dir)
-    busiest = fleet.busiest_tails(sources.read(source.FLIGHTS), count)
+    fleet, flights = sources.read(source.AIRCRAFT), sources.read(source.FLIGHTS)
     refit = {"engine_type": F.lit(engine_type), "updated_date": timestamp(updated_at)}
-    updated = materialize(fleet.update_busiest(sources.read(source.AIRCRAFT), busiest, refit))
     with Warehouse.temporary(spark).load() as load:
-        load.replace(source.AIRCRAFT, updated)
+        updated = aircraft.update_busiest(load, fleet, flights, count, refit)
     return updated.select("aircraft_id", "tail_number", *refit, "busy_rank", "legs")

@@ -10,6 +10,9 @@ from flightmart.operators.frames import conform
 from flightmart.schema.table import Table
 from flightmart.sources.text import TextFiles
 
+# Timestamps read without a zone need no cast, which would keep a filter on them from reaching the database.
+_JDBC_DEFAULTS = {"fetchsize": 10_000, "preferTimestampNTZ": True}
+
 
 class TableReader(Protocol):
     """Anything that serves declared tables: `Sources`, a warehouse, or a snapshot or load of one."""
@@ -50,7 +53,7 @@ class Database:
 
     def read(self, spark: SparkSession) -> DataFrame:
         def fetch(relation: str, **options: object) -> DataFrame:
-            settings = {"url": self.url, "dbtable": relation, "fetchsize": 10_000, **self.properties, **options}
+            settings = {**_JDBC_DEFAULTS, **self.properties, "url": self.url, "dbtable": relation, **options}
             return spark.read.load(format="jdbc", **settings)
 
         rows = self.table or f"({self.query}) source_rows"

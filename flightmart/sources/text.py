@@ -18,7 +18,8 @@ class TextFiles:
         """Return `line_id`, `file_name`, `line_no` and `line_text` for every line, empty ones included.
 
         Large files are read in parallel blocks. A first pass counts the lines of each block, which tells each block
-        where in its file it starts, so that no file has to pass through one task.
+        where in its file it starts, so that no file has to pass through one task. The ids are drawn directly on the
+        scan, whose order is fixed, so both passes and any retried task agree on them.
         """
         block = F.expr("concat(_metadata.file_path, '@', _metadata.file_block_start)")
         lines = spark.read.text(self.path, lineSep="\n").select(

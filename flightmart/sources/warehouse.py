@@ -215,8 +215,8 @@ class Warehouse:
             load.scratch.discard()
 
     def _newest_manifest(self) -> tuple[int, dict[str, Any]]:
-        number = self._manifests.count("*.json")
-        return number, json.loads(self._manifests.read_text(f"{number:08d}.json")) if number else {}
+        name = self._manifests.last("*.json")
+        return (int(name.removesuffix(".json")), json.loads(self._manifests.read_text(name))) if name else (0, {})
 
     def _publish(self, before: Mapping[str, Any], changes: Mapping[str, Any]) -> None:
         with _PUBLISHING:

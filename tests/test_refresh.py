@@ -98,7 +98,8 @@ def test_building_from_raw_files_resumes_after_a_stop(command, warehouse, tmp_pa
 
 
 def test_refreshing_updating_and_asking_from_the_command_line(command, tmp_path):
-    correction = leg(1, "2015-02-01", arrival_delay=100, updated_date=datetime(2015, 3, 1))
+    # The correction is stamped no later than the refresh's mark, but the refresh has not seen it.
+    correction = leg(1, "2015-02-01", arrival_delay=100)
     sources = write_tables(tmp_path / "sources", small_airline_tables() | {FLIGHT_UPDATES: [correction]})
     with pytest.raises(DataQualityError):
         command("update", "--sources", sources)
@@ -107,7 +108,7 @@ def test_refreshing_updating_and_asking_from_the_command_line(command, tmp_path)
 
     question = "fact_flight --measures arr_delay_mins --by date.month_name --where origin.state=GA date.quarter=1,2"
     assert command("ask", *question.split()) == [["February", "100"], ["January", "14"]]
-    assert command("sql", "SELECT rows_read FROM dim_audit WHERE job = 'update_fact_flight'") == [["1"]]
+    assert command("sql", "SELECT daily_flight_count FROM fact_aircraft_daily WHERE date_key = 20150201") == [["1"]]
 
 
 def test_a_ready_made_query_can_be_written_to_a_folder(command, spark, small_airline, tmp_path):

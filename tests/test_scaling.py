@@ -76,11 +76,12 @@ def test_turnaround_totals_count_a_trillion_pairs_without_forming_them(spark):
     assert rows(totals, "row_count", "actual_mins", "bottlenecks") == [(10**12, 60 * 10**12, 0)]
 
 
-def test_a_day_that_holds_most_legs_is_spread_over_tasks_when_pairing(cramped_spark):
-    legs = pairable_legs(shuttle(cramped_spark, 20_000, origin_airport="if(id < 2, 'ATL', 'ORD')"))
-    tasks = turnaround_pairs(legs, legs).groupBy(F.spark_partition_id()).count()
+@pytest.mark.parametrize("arrivals, departures", [(5000, 2), (2, 5000), (500, 500)])
+def test_a_crowded_day_is_spread_over_tasks_when_pairing(cramped_spark, arrivals, departures):
+    inbound, outbound = (pairable_legs(shuttle(cramped_spark, legs)) for legs in (arrivals, departures))
+    tasks = turnaround_pairs(inbound, outbound).groupBy(F.spark_partition_id()).count()
     pairs, largest_task = tasks.agg(F.sum("count"), F.max("count")).first()
-    assert pairs == 40_000 and largest_task < pairs / 2
+    assert pairs == arrivals * departures and largest_task < pairs / 2
 
 
 def test_a_delay_is_traced_through_a_chain_too_long_for_one_task(spark):
