@@ -6,6 +6,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The columns in which a flight row holds its scheduled date.
+DATE_PARTS = ("flight_year", "flight_month", "flight_day")
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -41,7 +44,7 @@ def date_from_parts(year: str, month: str, day: str) -> Column:
 
 def flight_date_text() -> Column:
     """A flight row's date as unpadded year-month-day, which exists for impossible dates too."""
-    return F.concat_ws("-", "flight_year", "flight_month", "flight_day")
+    return F.concat_ws("-", *DATE_PARTS)
 
 
 def date_key(moment: str) -> Column:

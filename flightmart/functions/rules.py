@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flightmart.functions.clocks import minutes_between
+from flightmart.functions.dates import DATE_PARTS
 from flightmart.schema.star import UNKNOWN
 
 DELAY_THRESHOLD_MINS = 15
@@ -69,7 +70,7 @@ def service_key() -> Column:
 
 def dated_flight_key() -> Column:
     """The business key 'airline-number-year-month-day', unpadded. The legs of a through flight share it."""
-    return F.concat_ws("-", "airline_code", "flight_number", "flight_year", "flight_month", "flight_day")
+    return F.concat_ws("-", "airline_code", "flight_number", *DATE_PARTS)
 
 
 def decode_engine_type(code: str) -> Column:

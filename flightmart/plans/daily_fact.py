@@ -4,16 +4,17 @@ Legs are first reduced to one row per tail and day. From there on no tail has mo
 so the running total and the version lookup are safe however many legs a single tail has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import Calendar, date_key
+from flightmart.functions.dates import DATE_PARTS, Calendar, date_key
 from flightmart.functions.rules import hours, is_technical_incident, whole_minutes
 from flightmart.operators.frames import sums
 from flightmart.plans.dimensions import Dimensions
 from flightmart.plans.legs import calendar_legs
 from flightmart.schema.star import UNKNOWN_KEY
-from flightmart.schema.working import TAIL_AND_DAY
 
 # The additive measures of a tail's day, and the snapshot's names for them.
 ACTIVITY_MEASURES = {
@@ -36,14 +37,10 @@ def leg_activity(legs: DataFrame) -> DataFrame:
     )
 
 
-def activity_by(flights: DataFrame, calendar: Calendar, *keys: str) -> DataFrame:
-    """The activity measures of the legs within the calendar, summed by flight columns or by `flight_date`."""
-    return leg_activity(calendar_legs(flights, calendar)).groupBy(*keys).agg(*sums(ACTIVITY_MEASURES))
-
-
-def daily_activity(flights: DataFrame, calendar: Calendar) -> DataFrame:
-    """One row per tail and day. Legs without a tail form one row per day."""
-    return activity_by(flights, calendar, *TAIL_AND_DAY)
+def daily_activity(flights: DataFrame, calendar: Calendar, by: Sequence[str] = ("tail_number",)) -> DataFrame:
+    """The activity measures per day of the calendar and, by default, per tail. Legs without one form a row per day."""
+    totals = leg_activity(flights).groupBy(*by, *DATE_PARTS).agg(*sums(ACTIVITY_MEASURES))
+    return calendar_legs(totals, calendar).select(*by, "flight_date", *ACTIVITY_MEASURES)
 
 
 def days_so_far() -> WindowSpec:

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import Calendar, date_from_parts
+from flightmart.functions.dates import DATE_PARTS, Calendar, date_from_parts
 from flightmart.operators.frames import with_columns_once
 
 
 def dated_legs(flights: DataFrame) -> DataFrame:
     """Add each leg's scheduled `flight_date`, which is null if the date is impossible."""
-    return with_columns_once(flights, {"flight_date": date_from_parts("flight_year", "flight_month", "flight_day")})
+    return with_columns_once(flights, {"flight_date": date_from_parts(*DATE_PARTS)})
 
 
 def calendar_legs(flights: DataFrame, calendar: Calendar) -> DataFrame:

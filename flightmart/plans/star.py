@@ -20,14 +20,8 @@ from flightmart.operators.totals import add_up, cross_totals, side_by_side, subt
 from flightmart.plans.daily_fact import ACTIVITY_MEASURES, daily_activity, daily_fact, key_activity
 from flightmart.plans.dimensions import Dimensions, with_unknown_member
 from flightmart.plans.flight_fact import MINUTE_MEASURES, flight_fact, key_flights
-from flightmart.plans.turnarounds import (
-    ARRIVAL_COLUMNS,
-    key_arrivals,
-    pairable_legs,
-    turnaround_fact,
-    turnaround_pairs,
-    turnaround_totals,
-)
+from flightmart.plans.turnaround_totals import turnaround_totals
+from flightmart.plans.turnarounds import ARRIVAL_COLUMNS, key_arrivals, pairable_legs, turnaround_fact, turnaround_pairs
 from flightmart.schema.source import FLIGHTS
 from flightmart.schema.star import (
     DIM_DATE,

@@ -5,25 +5,20 @@ flight date, or any clock on the next. Clocks are placed on their leg's flight d
 between consecutive legs, see `rotations`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.clocks import HOURS_PER_PERIOD, TIME_PERIODS, clock_to_timestamp, minutes_between, time_key
+from flightmart.functions.clocks import clock_to_timestamp, time_key
 from flightmart.functions.dates import Calendar, date_key
-from flightmart.functions.rules import (
-    BOTTLENECK_TOLERANCE_MINS,
-    PLANNED_GROUND_MINS,
-    dated_flight_key,
-    turnaround_metrics,
-)
-from flightmart.operators.frames import union_all, with_columns_once
+from flightmart.functions.rules import dated_flight_key, turnaround_metrics
+from flightmart.operators.frames import with_columns_once
 from flightmart.operators.joins import salted_join
 from flightmart.plans.dimensions import Dimensions, Version
 from flightmart.plans.legs import dated_legs
 from flightmart.schema.star import UNKNOWN_KEY
 
 # An arrival and a departure can only pair if they agree in these. `day` is the departing leg's flight date.
-_MEETING_POINT = ["tail_number", "airport_code", "day"]
+MEETING_POINT = ["tail_number", "airport_code", "day"]
 
 # The roles that a turnaround takes from its arrival, and the column that each is keyed from.
 ARRIVAL_COLUMNS = {
@@ -51,59 +46,11 @@ def turnaround_pairs(inbound: DataFrame, outbound: DataFrame, calendar: Calendar
     arrivals, departures = _on_both_days(_arrivals(inbound, calendar)), _departures(outbound, calendar).hint("merge")
     is_later = F.expr("departure_time > latest_excluded_clock")
     ids = ["inbound_flight_id", "outbound_flight_id"]
-    return salted_join(arrivals, departures, _MEETING_POINT, "inner", ids, is_later).select(
+    return salted_join(arrivals, departures, MEETING_POINT, "inner", ids, is_later).select(
         *ids, "tail_number", "airline_code", "airport_code", "arrival_ts", "departure_ts", "bk_inbound", "bk_outbound"
     )
 
 
-def turnaround_totals(legs: DataFrame, calendar: Calendar, by_departure_period: bool = False) -> DataFrame:
-    """The additive measures of all turnarounds per arrival, found without forming a single pair.
-
-    The departures that pair with an arrival are those after it, so running sums over the departures in reverse order
-    give their number and their total time. The work is linear in the legs where the pairs would be quadratic. Equal
-    clocks are merged first, which bounds every window by the number of clocks rather than of legs.
-
-    With `by_departure_period` an arrival has a row per period, whose first minute is its `departure_time_key`.
-    """
-    periods = len(TIME_PERIODS) if by_departure_period else 1
-
-    def sum_of_later(position: str, value: str) -> Column:
-        """For each period, the sum of a value over the departures that lie strictly beyond the row's position."""
-        arrivals_first = F.isnull("arrivals")
-        backwards = Window.partitionBy(*_MEETING_POINT).orderBy(F.desc(position), arrivals_first)
-        so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.array(*(F.expr(f"sum(if(period = {n}, {value}, 0))").over(so_far) for n in range(periods)))
-
-    # Even an invalid clock is at most 39 minutes ahead of a higher one, so a departure this late is sure to pair.
-    bottleneck_from = f"minute + if(arrivals IS NULL, 0, {PLANNED_GROUND_MINS + BOTTLENECK_TOLERANCE_MINS})"
-    return (
-        _counted_events(legs, calendar)
-        .selectExpr("*", f"{bottleneck_from} AS bottleneck_from", f"hour(moment) div {24 // periods} AS period")
-        .withColumns(
-            {
-                "partners": sum_of_later("clock", "departures"),
-                "partner_minutes": sum_of_later("clock", "departures * minute"),
-                "late_partners": sum_of_later("bottleneck_from", "departures"),
-            }
-        )
-        .where("arrivals IS NOT NULL")
-        .selectExpr("*", "posexplode(partners) AS (n, pairs)")
-        .where("pairs > 0")
-        .selectExpr(
-            "tail_number",
-            "airline_code",
-            "airport_code",
-            "moment AS arrival_ts",
-            *([f"smallint(n * {HOURS_PER_PERIOD * 100}) AS departure_time_key"] if by_departure_period else []),
-            "arrivals * pairs AS row_count",
-            f"arrivals * pairs * {PLANNED_GROUND_MINS} AS planned_mins",
-            "arrivals * (partner_minutes[n] - pairs * minute) AS actual_mins",
-            "arrivals * coalesce(late_partners[n], 0) AS bottlenecks",
-        )
-        .withColumn("variance_mins", F.expr("actual_mins - planned_mins"))
-    )
-
-
 def key_arrivals(
     stops: DataFrame, dimensions: Dimensions, version: Version = Version.CURRENT, spread_by: str | None = None
 ) -> DataFrame:
@@ -134,17 +81,6 @@ def turnaround_fact(pairs: DataFrame, dimensions: Dimensions, version: Version =
     return keyed.withColumns({**departure_keys, **turnaround_metrics()})
 
 
-def _counted_events(legs: DataFrame, calendar: Calendar) -> DataFrame:
-    """The `arrivals` and `departures` that meet on each day, by `clock`, with their `minute` counted from that day."""
-    arrivals = _arrivals(legs, calendar).groupBy(*_MEETING_POINT, "airline_code", "arrival_time", "arrival_ts").count()
-    departures = _departures(legs, calendar).groupBy(*_MEETING_POINT, "departure_time", "departure_ts").count()
-    offered = _on_both_days(arrivals).selectExpr(
-        *_MEETING_POINT, "airline_code", "latest_excluded_clock AS clock", "arrival_ts AS moment", "count AS arrivals"
-    )
-    events = union_all([offered, departures.toDF(*_MEETING_POINT, "clock", "moment", "departures")])
-    return events.withColumn("minute", minutes_between("CAST(day AS timestamp_ntz)", "moment"))
-
-
 def _arrivals(legs: DataFrame, calendar: Calendar | None) -> DataFrame:
     arrivals = legs.selectExpr(
         "tail_number",

@@ -7,8 +7,9 @@ from flightmart.functions.statistics import pearson
 from flightmart.operators.frames import named, sums
 from flightmart.operators.lookups import lookup
 from flightmart.operators.totals import add_up
-from flightmart.plans.daily_fact import ACTIVITY_MEASURES, activity_by, days_so_far, running
+from flightmart.plans.daily_fact import ACTIVITY_MEASURES, days_so_far, leg_activity, running
 from flightmart.plans.dimensions import Dimensions
+from flightmart.plans.legs import calendar_legs
 from flightmart.plans.star import Star
 from flightmart.schema.star import DIM_AIRCRAFT, FACT_AIRCRAFT_DAILY, UNKNOWN, UNKNOWN_KEY
 
@@ -69,7 +70,8 @@ def aircraft_health(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
         .agg(F.expr("max_by(struct(manufacturer, year_manufactured), aircraft_key) AS version"))
         .where(f"version.year_manufactured <= {year}")
     )
-    return lookup(activity_by(flights, dimensions.calendar, "tail_number"), latest, "tail_number", "inner").selectExpr(
+    tails = leg_activity(calendar_legs(flights, dimensions.calendar)).groupBy("tail_number")
+    return lookup(tails.agg(*sums(ACTIVITY_MEASURES)), latest, "tail_number", "inner").selectExpr(
         "tail_number",
         "version.manufacturer",
         f"int({year} - version.year_manufactured) AS age",

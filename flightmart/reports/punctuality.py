@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.dates import Calendar
 from flightmart.functions.statistics import pearson, percentiles
 from flightmart.operators.totals import add_up
-from flightmart.plans.daily_fact import activity_by
+from flightmart.plans.daily_fact import daily_activity
 from flightmart.plans.dimensions import Dimensions
 from flightmart.plans.flight_fact import flight_fact, key_flights
 from flightmart.plans.rotations import flown_legs, rotations
@@ -77,7 +77,7 @@ def delay_percentiles(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def volume_delay_correlation(flights: DataFrame, calendar: Calendar) -> DataFrame:
     """How a day's legs go with its carrier delay, per quarter and, as quarter 0, over all days."""
-    days = activity_by(flights, calendar, "flight_date")
+    days = daily_activity(flights, calendar, by=())
     seasons = days.withColumn("quarter", F.explode(F.array(F.lit(WHOLE_YEAR), F.quarter("flight_date"))))
     return seasons.groupBy("quarter").agg(
         F.count("*").alias("days"),

@@ -14,7 +14,8 @@ from flightmart.plans.dimensions import Dimensions, Version
 from flightmart.plans.flight_fact import flight_fact, key_flights
 from flightmart.plans.ingest import parse_flights
 from flightmart.plans.star import Star
-from flightmart.plans.turnarounds import pairable_legs, turnaround_pairs, turnaround_totals
+from flightmart.plans.turnaround_totals import turnaround_totals
+from flightmart.plans.turnarounds import pairable_legs, turnaround_pairs
 from flightmart.reports import cost, punctuality
 from flightmart.schema.source import FLIGHT_LINES, FLIGHTS
 from flightmart.schema.star import FACT_FLIGHT, FACTS
