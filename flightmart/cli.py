@@ -12,21 +12,12 @@ from flightmart.jobs.refresh import build_from_files, refresh_warehouse, update_
 from flightmart.plans.star import Star
 from flightmart.quality.reconciliation import table_totals
 from flightmart.queries.catalog import all_queries
-from flightmart.schema import source
 from flightmart.schema.star import DIM_AUDIT, DIMENSIONS, FACTS
 from flightmart.schema.working import GROUND_STOPS, REJECTED_LEGS
 from flightmart.session import build_session
-from flightmart.sources.tables import Sources
-from flightmart.sources.text import TextFiles
+from flightmart.sources.tables import Sources, raw_files
 from flightmart.sources.warehouse import Warehouse
 
-_RAW_FILES = {
-    "flights": source.FLIGHT_LINES,
-    "airports": source.AIRPORT_LINES,
-    "airlines": source.AIRLINE_LINES,
-    "registry": source.REGISTRY_LINES,
-    "models": source.MODEL_LINES,
-}
 _FACTS = {fact.name: fact for fact in FACTS}
 
 
@@ -41,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a warehouse from the five raw files."""
-    files = Sources(spark, origins={table: TextFiles(getattr(args, option)) for option, table in _RAW_FILES.items()})
+    files = raw_files(spark, args.flights, args.airports, args.airlines, args.registry, args.models)
     warehouse = Warehouse(spark, args.warehouse)
     build_from_files(files, warehouse, args.run_at, _calendar(args))
     return table_totals(warehouse.snapshot())
@@ -113,8 +104,8 @@ def _parser() -> ArgumentParser:
         return added
 
     building = add(build, warehouse, run)
-    for option in _RAW_FILES:
-        building.add_argument(f"--{option}", required=True, help="a file, a folder or a glob")
+    for option in ("--flights", "--airports", "--airlines", "--registry", "--models"):
+        building.add_argument(option, required=True, help="a file, a folder or a glob")
     add(refresh, sources, warehouse, run).add_argument(
         "--effective", type=date.fromisoformat, help="the first day of new aircraft versions; by default the run's"
     )

@@ -1,4 +1,7 @@
-"""Loading the dimensions. Every job leaves exactly one unknown member and can be repeated without effect."""
+"""Loading the dimensions. Every job leaves exactly one unknown member and can be repeated without effect.
+
+If a source repeats a business key, the row that it wrote last counts.
+"""
 
 from datetime import date
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from flightmart.operators import scd
+from flightmart.operators.changes import latest_per_key
 from flightmart.operators.frames import conform
 from flightmart.plans.dimensions import (
     aircraft_members,
@@ -16,10 +20,8 @@ from flightmart.plans.dimensions import (
     with_unknown_member,
     without_unknown_member,
 )
-from flightmart.quality.constraints import require_unique
 from flightmart.schema.star import DIM_AIRCRAFT, DIM_AIRLINE, DIM_AIRPORT, UNKNOWN_MEMBERS
 from flightmart.schema.table import Table
-from flightmart.session import run_together
 from flightmart.sources.warehouse import Load
 
 AIRLINE_RULES = scd.MergeRules(
@@ -53,12 +55,12 @@ def store_dimension(load: Load, dimension: Table, members: DataFrame) -> None:
 
 def merge_airports(load: Load, airports: DataFrame, rules: scd.MergeRules = AIRPORT_RULES) -> None:
     """Overwrite and add airports from a list, which need not be complete."""
-    _merge_code_list(load, DIM_AIRPORT, airport_members(airports), rules)
+    _merge_code_list(load, DIM_AIRPORT, airport_members(_last_written(airports, "iata_code")), rules)
 
 
 def merge_airlines(load: Load, airlines: DataFrame, rules: scd.MergeRules = AIRLINE_RULES) -> None:
     """Rename and add carriers from a list, which need not be complete."""
-    _merge_code_list(load, DIM_AIRLINE, airline_members(airlines), rules)
+    _merge_code_list(load, DIM_AIRLINE, airline_members(_last_written(airlines, "iata_code")), rules)
 
 
 def merge_aircraft_dated(
@@ -72,18 +74,18 @@ def merge_aircraft_dated(
 
     In all aircraft jobs, `history` gives the versions to start from while the warehouse has no such dimension yet.
     """
-    source = aircraft_members(aircraft)
+    source = _incoming_aircraft(aircraft)
     merged = scd.merge_dated_versions(_aircraft_versions(load, history), source, DATED_AIRCRAFT_RULES, effective)
-    _store_merge(load, DIM_AIRCRAFT, with_age_band(merged, calendar), source, DATED_AIRCRAFT_RULES)
+    _store_merge(load, DIM_AIRCRAFT, with_age_band(merged, calendar))
 
 
 def merge_aircraft_flagged(
     load: Load, aircraft: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, history: DataFrame | None = None
 ) -> None:
     """Merge aircraft so that a new engine, owner or model adds an active version. No dates are kept."""
-    source = aircraft_members(aircraft)
+    source = _incoming_aircraft(aircraft)
     merged = scd.merge_flagged_versions(_aircraft_versions(load, history), source, FLAGGED_AIRCRAFT_RULES)
-    _store_merge(load, DIM_AIRCRAFT, with_age_band(merged, calendar), source, FLAGGED_AIRCRAFT_RULES)
+    _store_merge(load, DIM_AIRCRAFT, with_age_band(merged, calendar))
 
 
 def add_placeholder_aircraft(
@@ -100,9 +102,9 @@ def complete_placeholder_aircraft(
     load: Load, aircraft: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, history: DataFrame | None = None
 ) -> None:
     """Fill in the placeholders of tails that have been registered since, without opening a version."""
-    versions, source = _aircraft_versions(load, history), aircraft_members(aircraft)
+    versions, source = _aircraft_versions(load, history), _incoming_aircraft(aircraft)
     filled = scd.complete_placeholders(versions, source, DATED_AIRCRAFT_RULES, is_placeholder())
-    _store_merge(load, DIM_AIRCRAFT, with_age_band(filled, calendar), source, DATED_AIRCRAFT_RULES)
+    _store_merge(load, DIM_AIRCRAFT, with_age_band(filled, calendar))
 
 
 def preview_aircraft_merge(versions: DataFrame, aircraft: DataFrame) -> DataFrame:
@@ -114,6 +116,16 @@ def is_placeholder() -> Column:
     return F.col("manufacturer") == PLACEHOLDER_AIRCRAFT["manufacturer"]
 
 
+def _last_written(rows: DataFrame, business_key: str) -> DataFrame:
+    """Between rows with the same stamp, or with none, the values decide, so that every run makes the same choice."""
+    order = sorted(rows.drop(business_key).columns, key=lambda name: name != "updated_date")
+    return latest_per_key(rows.dropna(subset=business_key), [business_key], order)
+
+
+def _incoming_aircraft(aircraft: DataFrame) -> DataFrame:
+    return aircraft_members(_last_written(aircraft, "tail_number"))
+
+
 def _aircraft_versions(load: Load, history: DataFrame | None = None) -> DataFrame:
     if history is not None and not load.has(DIM_AIRCRAFT):
         return conform(history, DIM_AIRCRAFT.fields)
@@ -123,18 +135,15 @@ def _aircraft_versions(load: Load, history: DataFrame | None = None) -> DataFram
 def _merge_code_list(load: Load, dimension: Table, incoming: DataFrame, rules: scd.MergeRules) -> None:
     incoming = rules.admitted(incoming)
     if rules.key in incoming.columns and not load.has(dimension):
+        # The first load adopts the source's ids as keys.
         merged = incoming.withColumn(scd.CHANGE, F.lit(scd.INSERTED))
     else:
         members = without_unknown_member(load.read(dimension), dimension)
         merged = scd.merge_overwriting(members, incoming.drop(rules.key), rules)
-    _store_merge(load, dimension, merged, incoming, rules)
+    _store_merge(load, dimension, merged)
 
 
-def _store_merge(load: Load, dimension: Table, merged: DataFrame, source: DataFrame, rules: scd.MergeRules) -> None:
+def _store_merge(load: Load, dimension: Table, merged: DataFrame) -> None:
     earlier_update = F.col("update_audit_key") if "update_audit_key" in merged.columns else None
     update = F.when(F.col(scd.CHANGE) == scd.UPDATED, load.audit_key(dimension)).otherwise(earlier_update)
-    run_together(
-        load.spark,
-        lambda: require_unique(source, rules.business_key),
-        lambda: store_dimension(load, dimension, merged.withColumn("update_audit_key", update)),
-    )
+    store_dimension(load, dimension, merged.withColumn("update_audit_key", update))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.folders import materialize
+from flightmart.functions.statistics import FLOATING_POINT_NOISE
 from flightmart.operators.frames import top_rows
 from flightmart.operators.lookups import lookup
 
@@ -21,9 +22,6 @@ SHARES = {
 _MAX_STARTS = 20
 _MAX_ITERATIONS = 300
 
-# Fitting stops once no centre moves further than this.
-_SETTLED = 0.002
-
 
 def delay_profiles(flights: DataFrame, airport_codes: DataFrame) -> DataFrame:
     """The share of each cause in the delay minutes of the legs leaving a listed airport, if it has any."""
@@ -47,7 +45,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         return profiles.withColumn("cluster", F.lit(1))
 
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED).fit(points)
+        model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=FLOATING_POINT_NOISE).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             assigned = model.transform(points)
             lowest_codes = assigned.groupBy("prediction").agg(F.min("airport_code").alias("lowest_code"))

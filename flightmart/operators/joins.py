@@ -24,34 +24,48 @@ def equi_join(
 
 
 def salted_join(
-    rows: DataFrame,
-    others: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    spread_by: Sequence[str],
-    residual: Column | None = None,
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, spread_by: str, residual: Column | None = None
 ) -> DataFrame:
-    """An `equi_join` in which a key that crowds one side is spread over all tasks.
+    """An inner or left `equi_join` in which a key that crowds `rows` is spread over all tasks.
 
-    `spread_by` names a column of `rows` with many values and, for an inner join, may also name one of `others`. Rows
-    with a hot key are salted with a hash of that column, so a retried task repeats its choices. Only their partners
-    are copied to every salt.
+    Rows with a hot key are salted with a hash of the column `spread_by`, so a retried task repeats its choices. Only
+    their partners are copied to every salt.
     """
-    # Hashing the keys as text gives both sides the same answer even if one holds them in a wider type.
-    texts = ", ".join(f"string({key})" for key in keys)
-    key_on_side = [F.expr(f"xxhash64({side}, {texts})") for side in range(len(spread_by))]
-    sides = [rows, others]
-    hot = hot_keys(union_all(df.select(key.alias("key")) for df, key in zip(sides, key_on_side)), "key")
+    hot = _hot_hashes(keys, rows)
     if not hot:
         return equi_join(rows, others, keys, how, residual)
+    salts = F.when(_key_hash(keys, side=0).isin(hot), _salt_count(rows)).otherwise(1)
+    rows, others = _salt(rows, others, "_salt", spread_by, salts)
+    return equi_join(rows, others, [*keys, "_salt"], how, residual).drop("_salt")
 
-    salt_columns = [f"_salt_{side}" for side in range(len(spread_by))]
-    is_hot = [key.isin(hot) for key in key_on_side]
-    # A key that crowds both sides is cut into a grid with about as many cells as one side would have salts.
-    most = max(shuffle_partitions(rows), _MIN_SALTS)
-    per_side = F.when(is_hot[0] & is_hot[1], math.isqrt(most)).otherwise(most) if len(is_hot) == 2 else F.lit(most)
-    for side, salt in enumerate(salt_columns):
-        salts = F.when(is_hot[side], per_side).otherwise(1)
-        sides[side] = sides[side].withColumn(salt, F.pmod(F.hash(spread_by[side]), salts))
-        sides[1 - side] = sides[1 - side].withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return equi_join(*sides, [*keys, *salt_columns], how, residual).drop(*salt_columns)
+
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str, residual: Column | None = None
+) -> DataFrame:
+    """An inner `salted_join` in which either side may be crowded. A key that crowds both is cut into a grid."""
+    hot = _hot_hashes(keys, left, right)
+    if not hot:
+        return equi_join(left, right, keys, "inner", residual)
+    crowds_left, crowds_right = (_key_hash(keys, side).isin(hot) for side in (0, 1))
+    salts = F.when(crowds_left & crowds_right, math.isqrt(_salt_count(left))).otherwise(_salt_count(left))
+    left, right = _salt(left, right, "_row", left_id, F.when(crowds_left, salts).otherwise(1))
+    right, left = _salt(right, left, "_column", right_id, F.when(crowds_right, salts).otherwise(1))
+    return equi_join(left, right, [*keys, "_row", "_column"], "inner", residual).drop("_row", "_column")
+
+
+def _key_hash(keys: Sequence[str], side: int) -> Column:
+    """Hashing the keys as text gives the same answer on both inputs, even if one holds them in a wider type."""
+    return F.expr(f"xxhash64({side}, {', '.join(f'string({key})' for key in keys)})")
+
+
+def _hot_hashes(keys: Sequence[str], *sides: DataFrame) -> list[int]:
+    return hot_keys(union_all(df.select(_key_hash(keys, side).alias("key")) for side, df in enumerate(sides)), "key")
+
+
+def _salt_count(df: DataFrame) -> int:
+    return max(shuffle_partitions(df), _MIN_SALTS)
+
+
+def _salt(spread: DataFrame, copied: DataFrame, name: str, by: str, salts: Column) -> tuple[DataFrame, DataFrame]:
+    one_salt, all_salts = F.pmod(F.hash(by), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    return spread.withColumn(name, one_salt), copied.withColumn(name, all_salts)

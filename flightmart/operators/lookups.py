@@ -1,4 +1,4 @@
-"""Joins that look rows up in a dimension without ever multiplying them."""
+"""Joins that look rows up in a dimension or in a set of keys."""
 
 from collections.abc import Iterable, Sequence
 
@@ -10,7 +10,7 @@ from flightmart.operators.sizing import fits_broadcast
 
 
 def lookup(rows: DataFrame, members: DataFrame, on: str, how: str = "left", spread_by: str | None = None) -> DataFrame:
-    """Join rows to the member with the same value of `on`; by default a miss gives nulls.
+    """Join rows to the one member with the same value of `on`; by default a miss gives nulls.
 
     Members are broadcast if their size allows it, and shuffled otherwise. Name a column of `rows` with many values in
     `spread_by` if one key may hold a large share of them: a shuffle then spreads each such key over all tasks.
@@ -82,7 +82,7 @@ def _join_members(
     if small:
         return equi_join(rows, F.broadcast(members), keys, how, residual)
     if spread_by:
-        return salted_join(rows, members, keys, how, [spread_by], residual)
+        return salted_join(rows, members, keys, how, spread_by, residual)
     return equi_join(rows, members, keys, how, residual)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flightmart.operators.frames import names_where, union_all
 from flightmart.operators.keys import assign_surrogate_keys
 from flightmart.operators.lookups import lookup
+from flightmart.operators.sizing import measured
 from flightmart.schema.star import OPEN_END, OPEN_START
 
 CHANGE = "change"
@@ -51,7 +52,7 @@ def merge_overwriting(dimension: DataFrame, source: DataFrame, rules: MergeRules
 
 def merge_flagged_versions(dimension: DataFrame, source: DataFrame, rules: MergeRules) -> DataFrame:
     """Type 2 merge by flag alone: a change turns the active rows inactive and adds a version valid for all time."""
-    changed = _with_current(source, dimension, rules).where(F.isnull("current") | _differs(rules.versioned))
+    changed = measured(_with_current(source, dimension, rules).where(F.isnull("current") | _differs(rules.versioned)))
     retired = changed.select(rules.business_key, F.lit(True).alias("retired"))
     matched = lookup(dimension, retired, rules.business_key, spread_by=rules.key)
     kept = _assign(matched, {"is_active": F.expr("is_active AND retired IS NULL")}).drop("retired")
@@ -67,12 +68,11 @@ def merge_dated_versions(dimension: DataFrame, source: DataFrame, rules: MergeRu
     """
     differs = F.isnotnull("current") & _differs(rules.versioned)
     corrects = differs & (F.col("current.valid_from") >= effective)
-    compared = _with_current(source, dimension, rules).withColumns(
-        {
-            "opens": F.isnull("current") | (differs & ~corrects),
-            "corrected_key": F.when(corrects, F.col(f"current.{rules.key}")),
-        }
-    )
+    verdicts = {
+        "opens": F.isnull("current") | (differs & ~corrects),
+        "corrected_key": F.when(corrects, F.col(f"current.{rules.key}")),
+    }
+    compared = measured(_with_current(source, dimension, rules).withColumns(verdicts).drop("current"))
     decisions = compared.select(rules.business_key, "incoming", "opens", "corrected_key")
     closes = "is_active AND opens IS TRUE"
     assignments = {

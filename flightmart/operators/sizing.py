@@ -5,6 +5,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.folders import materialize
+
 BROADCAST_BYTES_SETTING = "spark.flightmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
@@ -28,6 +30,14 @@ def fits_broadcast(df: DataFrame, copies: int = 1) -> bool:
     return estimated_bytes(df) * copies <= limit
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """The same rows, written out if they look too large to broadcast.
+
+    This is for the result of a selective filter, which would otherwise make a large table shuffle to meet a few rows.
+    """
+    return df if fits_broadcast(df) else materialize(df)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

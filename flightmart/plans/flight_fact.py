@@ -39,13 +39,14 @@ SOURCE_COLUMNS = [
 ]
 
 # What a keyed leg must pass to enter the fact, in the order in which failures are reported.
-_TESTS = {
+_ROUTE_TESTS = {
     "date": "in_calendar",
     "origin": "origin_airport_key IS NOT NULL",
     "destination": "dest_airport_key IS NOT NULL",
     "airline": "airline_key IS NOT NULL",
-    "aircraft": "aircraft_key IS NOT NULL",
 }
+_TESTS = {**_ROUTE_TESTS, "aircraft": "aircraft_key IS NOT NULL"}
+HAS_ROUTE_KEYS = " AND ".join(_ROUTE_TESTS.values())
 IS_FACT_LEG = " AND ".join(_TESTS.values())
 
 
@@ -60,9 +61,18 @@ def project_flights(flights: DataFrame) -> DataFrame:
     )
 
 
+def key_routes(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add the keys of the small dimensions: date, both airports and airline."""
+    legs = project_flights(flights).withColumn("in_calendar", is_in_calendar(dimensions.calendar))
+    legs = legs.withColumn("date_key", F.when(F.col("in_calendar"), date_key("flight_date")))
+    legs = dimensions.with_airport_key(legs, "origin_code", "origin_airport_key", spread_by="flight_id")
+    legs = dimensions.with_airport_key(legs, "destination_code", "dest_airport_key", spread_by="flight_id")
+    return dimensions.with_airline_key(legs, "airline_code", spread_by="flight_id")
+
+
 def key_flights(flights: DataFrame, dimensions: Dimensions, version: Version = Version.FIRST) -> DataFrame:
     """Every leg, once, with its dimension keys. A key is null where the dimension has no member for the leg."""
-    return dimensions.with_aircraft_key(_with_route_keys(flights, dimensions), version, spread_by="flight_id")
+    return dimensions.with_aircraft_key(key_routes(flights, dimensions), version, spread_by="flight_id")
 
 
 def flight_fact(keyed: DataFrame, keep_misses: bool = False) -> DataFrame:
@@ -107,7 +117,7 @@ def keys_with_unknowns(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
     The point-in-time lookup follows the legs into whatever years they have, not just those of the calendar.
     """
     years = flights.where("flight_year BETWEEN 1 AND 9999").agg(F.collect_set("flight_year")).first()[0]
-    legs = lookup(_with_route_keys(flights, dimensions), dimensions.aircraft_keys(), "tail_number", "left", "flight_id")
+    legs = lookup(key_routes(flights, dimensions), dimensions.aircraft_keys(), "tail_number", spread_by="flight_id")
     keys = dimensions.with_aircraft_as_of(legs, years=years, spread_by="flight_id").selectExpr(
         "flight_id",
         "date_key",
@@ -119,11 +129,3 @@ def keys_with_unknowns(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
         "aircraft_key AS as_of_aircraft_key",
     )
     return keys.fillna(UNKNOWN_KEY)
-
-
-def _with_route_keys(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
-    legs = project_flights(flights).withColumn("in_calendar", is_in_calendar(dimensions.calendar))
-    legs = legs.withColumn("date_key", F.when(F.col("in_calendar"), date_key("flight_date")))
-    legs = dimensions.with_airport_key(legs, "origin_code", "origin_airport_key", spread_by="flight_id")
-    legs = dimensions.with_airport_key(legs, "destination_code", "dest_airport_key", spread_by="flight_id")
-    return dimensions.with_airline_key(legs, "airline_code", spread_by="flight_id")

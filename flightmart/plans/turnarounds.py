@@ -12,7 +12,7 @@ from flightmart.functions.clocks import clock_to_timestamp, time_key
 from flightmart.functions.dates import Calendar, date_key
 from flightmart.functions.rules import dated_flight_key, turnaround_metrics
 from flightmart.operators.frames import with_columns_once
-from flightmart.operators.joins import salted_join
+from flightmart.operators.joins import many_to_many_join
 from flightmart.plans.dimensions import Dimensions, Version
 from flightmart.plans.legs import dated_legs
 from flightmart.schema.star import UNKNOWN_KEY
@@ -46,7 +46,7 @@ def turnaround_pairs(inbound: DataFrame, outbound: DataFrame, calendar: Calendar
     arrivals, departures = _on_both_days(_arrivals(inbound, calendar)), _departures(outbound, calendar).hint("merge")
     is_later = F.expr("departure_time > latest_excluded_clock")
     ids = ["inbound_flight_id", "outbound_flight_id"]
-    return salted_join(arrivals, departures, MEETING_POINT, "inner", ids, is_later).select(
+    return many_to_many_join(arrivals, departures, MEETING_POINT, *ids, is_later).select(
         *ids, "tail_number", "airline_code", "airport_code", "arrival_ts", "departure_ts", "bk_inbound", "bk_outbound"
     )
 

@@ -53,10 +53,6 @@ def check_table(df: DataFrame, table: Table) -> DataFrame:
     return check_constraints(df, table.name, [name for name, field in table.fields.items() if not field.nullable], keys)
 
 
-def require_unique(df: DataFrame, key: str) -> None:
-    require_none(df.groupBy(key).count().where(f"count > 1 OR {key} IS NULL"), f"{key} is missing or repeated")
-
-
 def check_hierarchy(members: DataFrame, link: str, child: str, parent: str) -> DataFrame:
     """The children that have more than one parent, whose totals a drill-down would mix up."""
     children = members.groupBy(child, parent).count().groupBy(F.col(child).alias("child"))

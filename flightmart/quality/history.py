@@ -46,7 +46,7 @@ def check_versions(versions: DataFrame) -> DataFrame:
     problems = {
         "no_active": F.expr("if(count_if(is_active) = 0, count(*), 0)"),
         "many_active": F.expr("if(count_if(is_active) > 1, count_if(is_active), 0)"),
-        "active_closed": F.expr(f"count_if(is_active AND valid_to <> DATE'{OPEN_END}')"),
+        "active_closed": F.expr(f"count_if(is_active AND valid_to IS DISTINCT FROM DATE'{OPEN_END}')"),
         "reversed": F.expr(f"count_if(NOT {forwards})"),
         "overlap": F.expr(f"count_if({forwards} AND valid_from <= covered_to)"),
         "gap": F.expr(f"count_if({forwards} AND datediff(valid_from, covered_to) > 1)"),

@@ -108,7 +108,7 @@ def complete_placeholder_aircraft(spark: SparkSession, data_dir: str) -> DataFra
         dimensions.complete_placeholder_aircraft(load, aircraft, history=history)
     placeholders = history.where(dimensions.is_placeholder()).select("aircraft_key")
     versions = lookup(load.read(DIM_AIRCRAFT).select(*history.columns), placeholders, "aircraft_key", "left_semi")
-    registered = aircraft.selectExpr("tail_number", "true AS completed")
+    registered = aircraft.selectExpr("tail_number", "true AS completed").distinct()
     return lookup(versions, registered, "tail_number", spread_by="aircraft_key").fillna(False, ["completed"])
 
 

@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators.frames import conform
+from flightmart.schema import source
 from flightmart.schema.table import Table
 from flightmart.sources.text import TextFiles
 
@@ -93,3 +94,15 @@ class Sources:
         if self.folder is None:
             raise ValueError(f"no place to read {table.name} from")
         return f"{self.folder}/{table.name}.parquet"
+
+
+def raw_files(spark: SparkSession, flights: str, airports: str, airlines: str, registry: str, models: str) -> Sources:
+    """The five tables of lines, read from the delivered text files. Each path is a file, a folder or a glob."""
+    paths = {
+        source.FLIGHT_LINES: flights,
+        source.AIRPORT_LINES: airports,
+        source.AIRLINE_LINES: airlines,
+        source.REGISTRY_LINES: registry,
+        source.MODEL_LINES: models,
+    }
+    return Sources(spark, origins={table: TextFiles(path) for table, path in paths.items()})

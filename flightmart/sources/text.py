@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flightmart.folders import materialize
 from flightmart.operators.lookups import lookup
 
 
@@ -19,21 +20,20 @@ class TextFiles:
 
         Large files are read in parallel blocks. A first pass counts the lines of each block, which tells each block
         where in its file it starts, so that no file has to pass through one task. The ids are drawn directly on the
-        scan, whose order is fixed, so both passes and any retried task agree on them.
+        scan, whose order is fixed, so later passes and retried tasks see the same ids.
         """
-        block = F.expr("concat(_metadata.file_path, '@', _metadata.file_block_start)")
-        lines = spark.read.text(self.path, lineSep="\n").select(
-            (F.monotonically_increasing_id() + 1).alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            block.alias("block"),
-            F.col("value").alias("line_text"),
+        lines = spark.read.text(self.path, lineSep="\n").selectExpr(
+            "monotonically_increasing_id() + 1 AS line_id",
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS block_start",
+            "concat_ws(' ', _metadata.file_path, _metadata.file_block_start, _metadata.file_block_length) AS block",
+            "value AS line_text",
         )
-        in_file = Window.partitionBy("file_name").orderBy("block_start")
-        offsets = (
-            lines.groupBy("file_name", "block_start", "block")
-            .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-            .select("block", (F.sum("lines").over(in_file) - F.col("last_id")).alias("offset"))
+        blocks = lines.groupBy("file_name", "block_start", "block").agg(
+            F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id")
         )
-        numbered = lookup(lines, offsets, "block")
-        return numbered.selectExpr("line_id", "file_name", "line_id + offset AS line_no", "line_text")
+        last_no = F.expr("sum(last_id - first_id + 1)").over(Window.partitionBy("file_name").orderBy("block_start"))
+        positions = materialize(blocks.select("block", "first_id", "last_id", last_no.alias("last_no")))
+        line_no = """if(line_id BETWEEN first_id AND last_id, last_no - (last_id - line_id),
+            raise_error('the files were split differently while they were being read')) AS line_no"""
+        return lookup(lines, positions, "block").selectExpr("line_id", "file_name", line_no, "line_text")

@@ -7,7 +7,7 @@ each table's current folders and its high-water mark:
     <location>/_manifests/00000007.json
 
 Readers follow the newest manifest. A load that stops early has published nothing and can simply be run again.
-Nothing is overwritten or deleted.
+No table's files are ever overwritten or deleted.
 """
 
 import json
@@ -64,6 +64,10 @@ class Snapshot:
         """The latest source change that the table reflects."""
         return datetime.fromisoformat(self.entries.get(f"mark:{table.name}", INITIAL_MARK.isoformat()))
 
+    def last_batch(self, stream: str) -> int:
+        """The number of the last micro-batch that a stream applied, or -1."""
+        return self.entries.get(f"batch:{stream}", -1)
+
     def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         """Read a table, or only some of its months (yyyymm). A table that was never loaded is empty."""
         rows = self._scan(table, self.folders(table))
@@ -101,6 +105,9 @@ class Load(Snapshot):
     def set_mark(self, table: Table, mark: datetime) -> None:
         self.entries[f"mark:{table.name}"] = mark.isoformat()
 
+    def set_last_batch(self, stream: str, batch_id: int) -> None:
+        self.entries[f"batch:{stream}"] = batch_id
+
     def declare(self, table: Table, folders: Collection[str] = ()) -> None:
         """Make the table consist of these folders, read under its declared schema."""
         defaults = {name: str(field.default) for name, field in table.fields.items() if field.default is not None}

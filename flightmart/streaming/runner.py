@@ -53,11 +53,10 @@ def start_stream(
     The stream runs at the interval `every`, such as '5 minutes', or else takes what has arrived and ends. Starting it
     again under the same name resumes it. A stateful stream keeps the `state_partitions` of its first start.
     """
-    progress = f"batch:{name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with warehouse.load() as load:
-            applied = load.entries.get(progress, -1)
+            applied = load.last_batch(name)
             if batch_id < applied:
                 raise RuntimeError(f"the checkpoint of {name} is older than its tables, which hold batch {applied}")
             if batch_id == applied:
@@ -65,7 +64,7 @@ def start_stream(
                 batch.write.format("noop").mode("append").save()
                 return
             apply_batch(load, batch)
-            load.entries[progress] = batch_id
+            load.set_last_batch(name, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
