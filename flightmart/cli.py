@@ -16,7 +16,7 @@ from flightmart.schema.star import DIM_AUDIT, DIMENSIONS, FACTS
 from flightmart.schema.working import GROUND_STOPS, REJECTED_LEGS
 from flightmart.session import build_session
 from flightmart.sources.tables import Sources, raw_files
-from flightmart.sources.warehouse import Warehouse
+from flightmart.sources.warehouse import Snapshot, Warehouse
 
 _FACTS = {fact.name: fact for fact in FACTS}
 
@@ -54,7 +54,7 @@ def update(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sum measures of a stored fact by attributes of its dimensions."""
-    star = Star.stored(Warehouse(spark, args.warehouse).snapshot(), _calendar(args))
+    star = Star.stored(_loaded_warehouse(spark, args), _calendar(args))
     by = {attribute.replace(".", "_"): attribute for attribute in args.by}
     where = {attribute: values.split(",") for attribute, _, values in (item.partition("=") for item in args.where)}
     answer = star.query(_FACTS[args.fact], args.measures, by, where)
@@ -64,7 +64,7 @@ def ask(spark: SparkSession, args: Namespace) -> DataFrame:
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the stored tables."""
     tables = (*DIMENSIONS, *FACTS, DIM_AUDIT, GROUND_STOPS, REJECTED_LEGS)
-    register_views(Warehouse(spark, args.warehouse).snapshot(), tables)
+    register_views(_loaded_warehouse(spark, args), tables)
     return spark.sql(args.statement)
 
 
@@ -73,6 +73,13 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.sources)
 
 
+def _loaded_warehouse(spark: SparkSession, args: Namespace) -> Snapshot:
+    snapshot = Warehouse(spark, args.warehouse).snapshot()
+    if not snapshot.entries:
+        raise SystemExit(f"there is no warehouse at {args.warehouse}")
+    return snapshot
+
+
 def _calendar(args: Namespace) -> Calendar:
     return Calendar(args.first_day, args.last_day)
 

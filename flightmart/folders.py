@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,11 +16,8 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
-
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or []
+    def exists(self) -> bool:
+        return self._files.exists(self._hadoop_path(self.path))
 
     def names(self, pattern: str) -> list[str]:
         """The paths that match a glob, relative to this folder."""
@@ -51,6 +50,12 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def _child(self, name: str) -> JavaObject:
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._files.globStatus(self._child(pattern)) or []
+
 
 class Scratch(Folder):
     """A new, uniquely named folder for intermediate results. It is removed when the application ends."""

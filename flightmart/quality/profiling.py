@@ -22,9 +22,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
         slots = [f"CAST({name if slot == own else 'NULL'} AS {slot})" for slot in ("bigint", "double", "string")]
         return ", ".join([str(position), *slots])
 
-    cells = ", ".join(cell(position, *column) for position, column in enumerate(df.dtypes))
+    plain = _plainly_named(df)
+    cells = ", ".join(cell(position, *column) for position, column in enumerate(plain.dtypes))
     counts = (
-        df.selectExpr(f"stack({len(df.columns)}, {cells}) AS (position, whole, fraction, text)")
+        plain.selectExpr(f"stack({len(df.columns)}, {cells}) AS (position, whole, fraction, text)")
         .groupBy("position", "whole", "fraction", "text")
         .count()
         .groupBy("position")
@@ -51,18 +52,23 @@ def approx_profile_columns(df: DataFrame) -> DataFrame:
 
     The sketches are merged in two levels, since a large table has too many input partitions for one task to merge.
     """
-    hashes = {f"hash_{name}": value_hash(name) for name in df.columns}
-    lanes = with_columns_once(df, hashes).groupBy(F.spark_partition_id() % _SKETCH_MERGE_TASKS)
-    sketches = lanes.agg(
-        *(F.expr(f"count(*) - count(hash_{name}) AS missing_{name}") for name in df.columns),
-        *(distinct_sketch(f"hash_{name}").alias(f"sketch_{name}") for name in df.columns),
+    plain = _plainly_named(df)
+    hashed = with_columns_once(plain, {f"hash_{name}": value_hash(name) for name in plain.columns})
+    sketches = hashed.groupBy(F.spark_partition_id() % _SKETCH_MERGE_TASKS).agg(
+        *(F.expr(f"count(*) - count(hash_{name}) AS missing_{name}") for name in plain.columns),
+        *(distinct_sketch(f"hash_{name}").alias(f"sketch_{name}") for name in plain.columns),
     )
     profiles = {
-        name: F.expr(f"struct(sum(missing_{name}) AS missing, hll_union_agg(sketch_{name}) AS sketch)")
-        for name in df.columns
+        label: F.expr(f"struct(sum(missing_{name}) AS missing, hll_union_agg(sketch_{name}) AS sketch)")
+        for label, name in zip(df.columns, plain.columns)
     }
     return sketches.agg(stack_values(profiles, "column_name", "profile")).selectExpr(
         "column_name",
         "coalesce(profile.missing, 0) AS missing_count",
         "hll_sketch_estimate(profile.sketch) AS approx_distinct",
     )
+
+
+def _plainly_named(df: DataFrame) -> DataFrame:
+    """Any table can be profiled, so its column names may need quoting. These never do."""
+    return df.toDF(*(f"c{position}" for position in range(len(df.columns))))

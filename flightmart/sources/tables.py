@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmart.folders import Folder
 from flightmart.operators.frames import conform
 from flightmart.schema import source
 from flightmart.schema.table import Table
@@ -20,6 +21,8 @@ class TableReader(Protocol):
 
     spark: SparkSession
 
+    def has(self, table: Table) -> bool: ...
+
     def read(self, table: Table) -> DataFrame: ...
 
 
@@ -87,6 +90,9 @@ class Sources:
     folder: str | None = None
     origins: Mapping[Table, Origin] = field(default_factory=dict)
 
+    def has(self, table: Table) -> bool:
+        return table in self.origins or (self.folder is not None and Folder(self.spark, self.path(table)).exists())
+
     def read(self, table: Table) -> DataFrame:
         return read_table(self.spark, table, self.origins.get(table) or self.path(table))
 

@@ -202,6 +202,9 @@ class Warehouse:
     def snapshot(self) -> Snapshot:
         return Snapshot(self, self._newest_manifest()[1])
 
+    def has(self, table: Table) -> bool:
+        return self.snapshot().has(table)
+
     def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         return self.snapshot().read(table, months)
 

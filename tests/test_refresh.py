@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from flightmart import cli
 from flightmart.jobs import facts
 from flightmart.jobs.ingest import QUARANTINES
-from flightmart.jobs.refresh import refresh_warehouse
+from flightmart.jobs.refresh import refresh_dimensions, refresh_warehouse, update_facts
 from flightmart.quality.constraints import DataQualityError
 from flightmart.quality.reconciliation import table_totals
-from flightmart.schema.source import FLIGHT_UPDATES, FLIGHTS
-from flightmart.schema.star import DIM_AIRPORT, DIM_AUDIT, FACT_FLIGHT, FACT_TURNAROUND, FACTS
-from flightmart.schema.working import REJECTED_LEGS
+from flightmart.schema.source import AIRCRAFT, AIRLINES, AIRPORTS, FLIGHT_UPDATES, FLIGHTS
+from flightmart.schema.star import DIM_AIRPORT, DIM_AUDIT, FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND, FACTS
+from flightmart.schema.working import GROUND_STOPS, REJECTED_LEGS
 from tests.datasets import small_airline_tables
 from tests.support import flight_line, leg, model_line, registry_line, rows, write_tables
 
@@ -65,7 +65,8 @@ def test_facts_with_a_key_that_no_dimension_has_are_not_published(small_airline,
     assert not any(map(warehouse.snapshot().has, FACTS))
 
 
-def test_building_from_raw_files_resumes_after_a_stop(command, warehouse, tmp_path, stop_after_writing):
+@pytest.mark.parametrize("same_run", [True, False])
+def test_building_again_after_a_stop_repeats_no_rows(command, warehouse, tmp_path, stop_after_writing, same_run):
     # These files, with their broken last flight line, are made up for the test.
     files = {
         "flights": [
@@ -79,7 +80,7 @@ def test_building_from_raw_files_resumes_after_a_stop(command, warehouse, tmp_pa
         "registry": [registry_line("101")],
         "models": [model_line()],
     }
-    arguments = ["--run-at", RUN_AT]
+    arguments = ["--run-at", RUN_AT] if same_run else []
     for name, texts in files.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "delivery.csv").write_text("\n".join(["header", *texts, ""]), newline="\r\n")
@@ -101,6 +102,8 @@ def test_refreshing_updating_and_asking_from_the_command_line(command, tmp_path)
     # The correction is stamped no later than the refresh's mark, but the refresh has not seen it.
     correction = leg(1, "2015-02-01", arrival_delay=100)
     sources = write_tables(tmp_path / "sources", small_airline_tables() | {FLIGHT_UPDATES: [correction]})
+    with pytest.raises(SystemExit, match="no warehouse"):
+        command("ask", "fact_flight")
     with pytest.raises(DataQualityError):
         command("update", "--sources", sources)
     command("refresh", "--sources", sources)
@@ -111,6 +114,13 @@ def test_refreshing_updating_and_asking_from_the_command_line(command, tmp_path)
     assert command("sql", "SELECT daily_flight_count FROM fact_aircraft_daily WHERE date_key = 20150201") == [["1"]]
 
 
+def test_aircraft_history_and_flight_updates_are_optional(spark, small_airline, warehouse):
+    given = {table: small_airline.path(table) for table in (FLIGHTS, AIRPORTS, AIRLINES, AIRCRAFT)}
+    refresh_dimensions(Sources(spark, origins=given), warehouse, RUN_AT)
+    update_facts(Sources(spark, origins=given), warehouse, RUN_AT)
+    assert [warehouse.read(table).count() for table in (FACT_FLIGHT, FACT_AIRCRAFT_DAILY, GROUND_STOPS)] == [9, 7, 10]
+
+
 def test_a_ready_made_query_can_be_written_to_a_folder(command, spark, small_airline, tmp_path):
     command("query", "loss_by_state", "--sources", small_airline.folder, "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4
