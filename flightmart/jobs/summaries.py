@@ -13,7 +13,8 @@ from flightmart.operators.frames import stack_values, union_all
 from flightmart.plans.dimensions import Dimensions
 from flightmart.plans.flight_fact import IS_FACT_LEG, key_flights
 from flightmart.plans.legs import calendar_legs
-from flightmart.plans.star import BASE_MEASURES, Star
+from flightmart.plans.measures import BASE_MEASURES
+from flightmart.plans.star import Star
 from flightmart.quality.constraints import require_members
 from flightmart.schema.star import FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND, MAIN_DATE_ROLES
 from flightmart.schema.table import Table, optional, required

@@ -9,57 +9,31 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import DEFAULT_CALENDAR, Calendar
-from flightmart.functions.rules import delay_only_loss
 from flightmart.operators.lookups import lookup
 from flightmart.operators.sizing import fits_broadcast
 from flightmart.operators.totals import add_up, cross_totals, side_by_side, subtotals
-from flightmart.plans.daily_fact import ACTIVITY_MEASURES, daily_activity, daily_fact, key_activity
+from flightmart.plans.derived_facts import derive_fact
 from flightmart.plans.dimensions import Dimensions, with_unknown_member
-from flightmart.plans.flight_fact import MINUTE_MEASURES, flight_fact, key_flights
-from flightmart.plans.turnaround_totals import turnaround_totals
-from flightmart.plans.turnarounds import ARRIVAL_COLUMNS, key_arrivals, pairable_legs, turnaround_fact, turnaround_pairs
+from flightmart.plans.measures import with_measures
 from flightmart.schema.source import FLIGHTS
 from flightmart.schema.star import (
     DIM_DATE,
     DIM_TIME,
-    FACT_AIRCRAFT_DAILY,
-    FACT_FLIGHT,
-    FACT_TURNAROUND,
     HIERARCHIES,
     MAIN_DATE_ROLES,
     ROLES,
     UNKNOWN_KEY,
+    Attribute,
+    role_of,
 )
 from flightmart.schema.table import Table
 from flightmart.sources.tables import TableReader
 from flightmart.sources.warehouse import Snapshot
 
-# The 21 base measures: each fact's row count and the sums of these of its columns.
-BASE_MEASURES = {
-    FACT_FLIGHT: ("row_count", "distance", *MINUTE_MEASURES, "estimated_loss_usd"),
-    FACT_AIRCRAFT_DAILY: ("row_count", *ACTIVITY_MEASURES.values(), "cumulative_flight_hours"),
-    FACT_TURNAROUND: ("row_count", "planned_mins", "actual_mins", "variance_mins"),
-}
-
-# Further measures, as what each fact row adds to them.
-DERIVED_MEASURES: dict[Table, dict[str, Callable[[], Column]]] = {
-    FACT_FLIGHT: {
-        "delayed_legs": partial(F.expr, "int(is_delayed)"),
-        "cancelled_legs": partial(F.expr, "int(is_cancelled)"),
-        "on_time_legs": partial(F.expr, "int(NOT (is_delayed OR is_cancelled))"),
-        "delay_only_loss_usd": delay_only_loss,
-    },
-    FACT_AIRCRAFT_DAILY: {},
-    FACT_TURNAROUND: {"bottlenecks": partial(F.expr, "int(is_bottleneck)")},
-}
-
-_GENERATED = (DIM_DATE, DIM_TIME)
-_DEPARTURE_PERIOD = "departure_time.time_period"
-
 # Measures or attributes, either under their own names or as a mapping from output name to what it stands for.
 Named = Sequence[str] | Mapping[str, str]
 
@@ -76,7 +50,7 @@ class Star:
     """
 
     dimensions: Dimensions
-    read_fact: Callable[[Table, Collection[str], Collection[int] | None], DataFrame]
+    read_fact: Callable[[Table, Collection[Attribute], Collection[int] | None], DataFrame]
 
     @classmethod
     def stored(cls, snapshot: Snapshot, calendar: Calendar = DEFAULT_CALENDAR) -> "Star":
@@ -87,51 +61,37 @@ class Star:
     def of_sources(cls, sources: TableReader, calendar: Calendar = DEFAULT_CALENDAR) -> "Star":
         """A star whose facts are derived from the source tables while a question runs, so nothing has to be loaded."""
         dimensions = Dimensions.of_sources(sources, calendar)
-        return cls(dimensions, partial(_derive_fact, sources.read(FLIGHTS), dimensions))
+        return cls(dimensions, partial(derive_fact, sources.read(FLIGHTS), dimensions))
 
     def query(self, fact: Table, measures: Named, by: Named = (), where: Filters | None = None) -> DataFrame:
         """Sum measures per combination of attributes, over the fact rows that pass the filters."""
-        measures, by, where = _by_output_name(measures), _by_output_name(by), where or {}
-        attributes = list(dict.fromkeys([*by.values(), *where]))
-        roles = _roles(fact, attributes)
-        sums = list(dict.fromkeys(measures.values()))
-        rows = _with_measures(fact, self._filtered_fact(fact, attributes, where), sums)
+        measures, groups, where = _by_output_name(measures), _attributes(by), where or {}
+        attributes = list(dict.fromkeys([*groups.values(), *map(Attribute.parse, where)]))
+        roles = {attribute.role: role_of(fact, attribute.role) for attribute in attributes if attribute.role}
+        sums = sorted(set(measures.values()))
+        rows = self.read_fact(fact, attributes, self._months(fact, where))
+        rows = with_measures(_passing(rows, None, where), fact, sums)
 
         # A dimension that has to be shuffled is joined last, to rows that are already summed by its key.
-        large = [role for role in roles if not fits_broadcast(self.dimensions.members(ROLES[fact][role].dimension))]
-        for role in [role for role in roles if role not in large]:
+        large = [name for name, role in roles.items() if not fits_broadcast(self.dimensions.members(role.dimension))]
+        for role in [name for name in roles if name not in large]:
             rows = self._join_role(rows, fact, role, attributes, where)
         if large:
-            known = [_column(attribute) for attribute in by.values() if _role(attribute) not in large]
-            rows = add_up(rows, sorted({*known, *(ROLES[fact][role].column for role in large)}), sums)
+            joined = {attribute.column for attribute in groups.values() if attribute.role not in large}
+            rows = add_up(rows, sorted(joined | {roles[name].column for name in large}), sums)
         for role in large:
             rows = self._join_role(rows, fact, role, attributes, where)
 
-        return add_up(rows, sorted({_column(attribute) for attribute in by.values()}), sums).selectExpr(
-            *(f"{_column(attribute)} AS {name}" for name, attribute in by.items()),
+        return add_up(rows, sorted({attribute.column for attribute in groups.values()}), sums).selectExpr(
+            *(f"{attribute.column} AS {name}" for name, attribute in groups.items()),
             *(f"coalesce({measure}, 0) AS {name}" for name, measure in measures.items()),
         )
 
-    def rows(self, fact: Table, attributes: Named = ()) -> DataFrame:
-        """The fact's rows with attributes added, for aggregates other than sums."""
-        attributes = _by_output_name(attributes)
-        rows = self.read_fact(fact, [*fact.key, *attributes.values()], None)
-        for role in _roles(fact, attributes.values()):
-            rows = self._join_role(rows, fact, role, attributes.values(), {})
-        return rows.withColumnsRenamed({_column(attribute): name for name, attribute in attributes.items()})
-
-    def keys(self, fact: Table) -> DataFrame:
-        """The foreign keys that a fact uses, from its merged rows where it has them."""
-        looked_up = [f"{name}.{role.column}" for name, role in ROLES[fact].items() if role.dimension not in _GENERATED]
-        rows = self.read_fact(fact, looked_up, None)
-        return rows.select(*(role.column for role in ROLES[fact].values() if role.column in rows.columns))
-
     def rollup(
         self, fact: Table, role: str, measures: Named, levels: Sequence[str] = (), where: Filters | None = None
     ) -> DataFrame:
         """Subtotals along a role's hierarchy, or along other `levels` of its dimension."""
-        _require_roles(fact, [role])
-        levels = levels or HIERARCHIES[ROLES[fact][role].dimension]
+        levels = levels or HIERARCHIES[role_of(fact, role).dimension]
         finest = self.query(fact, measures, [f"{role}.{level}" for level in levels], where)
         return subtotals(finest, levels, list(measures))
 
@@ -141,94 +101,66 @@ class Star:
 
     def drill_across(self, measures: Mapping[Table, Named], by: Named, where: Filters | None = None) -> DataFrame:
         """Measures of several facts side by side on attributes they share. Each fact is summed on its own first."""
+        _require_distinct([name for wanted in measures.values() for name in wanted])
         answers = [self.query(fact, wanted, by, where) for fact, wanted in measures.items()]
         return side_by_side(answers, list(_by_output_name(by)))
 
-    def _filtered_fact(self, fact: Table, attributes: Collection[str], where: Filters) -> DataFrame:
-        months = None
-        if any(_role(attribute) == MAIN_DATE_ROLES[fact] for attribute in where):
-            days = self._members(DIM_DATE, MAIN_DATE_ROLES[fact], where)
-            months = days.agg(F.expr("collect_set(int(date_key div 100))")).first()[0]
-        return _passing(self.read_fact(fact, attributes, months), None, where)
+    def rows(self, fact: Table, attributes: Named = ()) -> DataFrame:
+        """The fact's own rows with attributes added, for aggregates other than sums."""
+        added = _attributes(attributes)
+        rows = self.read_fact(fact, [*map(Attribute.parse, fact.key), *added.values()], None)
+        for role in dict.fromkeys(attribute.role for attribute in added.values() if attribute.role):
+            rows = self._join_role(rows, fact, role, added.values(), {})
+        return rows.withColumnsRenamed({attribute.column: name for name, attribute in added.items()})
+
+    def keys(self, fact: Table) -> DataFrame:
+        """The foreign key columns of a fact. Those that come from a lookup are there even if its rows are merged."""
+        roles, generated = ROLES[fact], (DIM_DATE, DIM_TIME)
+        looked_up = [Attribute(name, role.column) for name, role in roles.items() if role.dimension not in generated]
+        rows = self.read_fact(fact, looked_up, None)
+        return rows.select(*(role.column for role in roles.values() if role.column in rows.columns))
+
+    def _months(self, fact: Table, where: Filters) -> list[int] | None:
+        """The months that filters on the fact's main date leave, so that no others have to be read."""
+        role = MAIN_DATE_ROLES[fact]
+        if all(Attribute.parse(text).role != role for text in where):
+            return None
+        return self._members(fact, role, where).agg(F.expr("collect_set(int(date_key div 100))")).first()[0]
 
-    def _members(self, dimension: Table, role: str, where: Filters) -> DataFrame:
+    def _members(self, fact: Table, role: str, where: Filters) -> DataFrame:
+        dimension = role_of(fact, role).dimension
         return _passing(with_unknown_member(self.dimensions.members(dimension), dimension), role, where)
 
     def _join_role(
-        self, rows: DataFrame, fact: Table, role: str, attributes: Collection[str], where: Filters
+        self, rows: DataFrame, fact: Table, role: str, attributes: Collection[Attribute], where: Filters
     ) -> DataFrame:
-        key, dimension = ROLES[fact][role].column, ROLES[fact][role].dimension
-        wanted = [f"{_name(attribute)} AS {_column(attribute)}" for attribute in attributes if _role(attribute) == role]
-        members = self._members(dimension, role, where).selectExpr(f"{dimension.key[0]} AS {key}", *wanted)
+        key, dimension = role_of(fact, role)
+        wanted = [f"{attribute.name} AS {attribute.column}" for attribute in attributes if attribute.role == role]
+        members = self._members(fact, role, where).selectExpr(f"{dimension.key[0]} AS {key}", *wanted)
         # A fact row without a key, such as the departure of an open stop, is reported under the unknown member.
         return lookup(rows.fillna(UNKNOWN_KEY, [key]), members, key, "inner")
 
 
-def _derive_fact(
-    flights: DataFrame, dimensions: Dimensions, fact: Table, attributes: Collection[str], months: Collection[int] | None
-) -> DataFrame:
-    if fact is FACT_FLIGHT:
-        if months is not None:
-            flights = flights.where(F.col("flight_month").isin(sorted({month % 100 for month in months})))
-        return flight_fact(key_flights(flights, dimensions))
-    if fact is FACT_AIRCRAFT_DAILY:
-        return daily_fact(key_activity(daily_activity(flights, dimensions.calendar), dimensions))
-    return _derive_turnarounds(pairable_legs(flights), dimensions, attributes)
-
-
-def _derive_turnarounds(legs: DataFrame, dimensions: Dimensions, attributes: Collection[str]) -> DataFrame:
-    """Form the pairs only if a question needs more of the departure than its period. Otherwise totals will do."""
-    roles = {_role(attribute) for attribute in attributes if attribute != _DEPARTURE_PERIOD}
-    if not roles <= ARRIVAL_COLUMNS.keys():
-        return turnaround_fact(turnaround_pairs(legs, legs, dimensions.calendar), dimensions)
-
-    unused = set(ARRIVAL_COLUMNS.values()) - {ARRIVAL_COLUMNS[role] for role in roles}
-    totals = turnaround_totals(legs, dimensions.calendar, _DEPARTURE_PERIOD in attributes).drop(*unused)
-    if "aircraft" in roles:
-        # This lookup may have to shuffle, so a busy tail's rows are merged first.
-        measures = [*BASE_MEASURES[FACT_TURNAROUND], *DERIVED_MEASURES[FACT_TURNAROUND]]
-        totals = add_up(totals, [name for name in totals.columns if name not in measures], measures)
-    return key_arrivals(totals, dimensions)
-
-
-def _with_measures(fact: Table, rows: DataFrame, measures: Collection[str]) -> DataFrame:
-    unknown = set(measures) - {*BASE_MEASURES[fact], *DERIVED_MEASURES[fact]}
-    if unknown:
-        raise ValueError(f"{fact.name} has no measure {', '.join(sorted(unknown))}")
-    per_row = {"row_count": partial(F.lit, 1), **DERIVED_MEASURES[fact]}
-    return rows.withColumns({name: per_row[name]() for name in measures if name not in rows.columns})
-
-
 def _passing(rows: DataFrame, role: str | None, where: Filters) -> DataFrame:
-    for attribute, allowed in where.items():
-        if _role(attribute) == role:
-            rows = rows.where(F.col(_name(attribute)).isin(list(allowed)))
+    for text, allowed in where.items():
+        attribute = Attribute.parse(text)
+        if attribute.role == role:
+            rows = rows.where(F.col(attribute.name).isin(list(allowed)))
     return rows
 
 
-def _roles(fact: Table, attributes: Collection[str]) -> list[str]:
-    roles = list(dict.fromkeys(role for role in map(_role, attributes) if role))
-    _require_roles(fact, roles)
-    return roles
-
-
-def _require_roles(fact: Table, roles: Collection[str]) -> None:
-    missing = [role for role in roles if role not in ROLES[fact]]
-    if missing:
-        raise ValueError(f"{fact.name} has no role {', '.join(missing)}; its roles are {', '.join(ROLES[fact])}")
+def _attributes(items: Named) -> dict[str, Attribute]:
+    return {name: Attribute.parse(text) for name, text in _by_output_name(items).items()}
 
 
 def _by_output_name(items: Named) -> dict[str, str]:
-    return dict(items) if isinstance(items, Mapping) else {_name(item): item for item in items}
-
-
-def _role(attribute: str) -> str | None:
-    return attribute.rpartition(".")[0] or None
-
-
-def _name(attribute: str) -> str:
-    return attribute.rpartition(".")[2]
+    if isinstance(items, Mapping):
+        return dict(items)
+    names = [Attribute.parse(item).name for item in items]
+    _require_distinct(names)
+    return dict(zip(names, items))
 
 
-def _column(attribute: str) -> str:
-    return attribute.replace(".", "__")
+def _require_distinct(names: Sequence[str]) -> None:
+    if len(set(names)) < len(names):
+        raise ValueError(f"the output names {', '.join(names)} are not distinct; choose others with a mapping")

@@ -1,7 +1,7 @@
 """The star schema: five shared dimensions, three facts, and the roles in which facts use the dimensions."""
 
-from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from flightmart.schema.table import Table, optional, required
 
@@ -233,14 +233,30 @@ FACT_TURNAROUND = Table(
 FACTS = (FACT_FLIGHT, FACT_AIRCRAFT_DAILY, FACT_TURNAROUND)
 
 
-@dataclass(frozen=True)
-class Role:
+class Role(NamedTuple):
     """One use of a dimension by a fact, through the fact's foreign key `column`."""
 
     column: str
     dimension: Table
 
 
+class Attribute(NamedTuple):
+    """A column of the dimension in one of a fact's roles or, without a role, a column of the fact itself."""
+
+    role: str | None
+    name: str
+
+    @classmethod
+    def parse(cls, text: str) -> "Attribute":
+        role, _, name = text.rpartition(".")
+        return cls(role or None, name)
+
+    @property
+    def column(self) -> str:
+        """A name that stays unique when several roles of one dimension are joined to the fact."""
+        return f"{self.role}__{self.name}" if self.role else self.name
+
+
 _FLEET_ROLES = {"airline": Role("airline_key", DIM_AIRLINE), "aircraft": Role("aircraft_key", DIM_AIRCRAFT)}
 
 # The airline is the operating carrier of a flight, the owner in the daily snapshot and the inbound carrier of a stop.
@@ -275,3 +291,9 @@ HIERARCHIES = {
     DIM_AIRLINE: ("airline_name",),
     DIM_AIRCRAFT: ("manufacturer", "engine_type", "tail_number"),
 }
+
+
+def role_of(fact: Table, name: str) -> Role:
+    if name not in ROLES[fact]:
+        raise ValueError(f"{fact.name} has no role {name}; its roles are {', '.join(ROLES[fact])}")
+    return ROLES[fact][name]

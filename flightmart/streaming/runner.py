@@ -24,7 +24,7 @@ def read_arrivals(spark: SparkSession, table: Table, folder: str, files_per_batc
 
 
 def replay(spark: SparkSession, table: Table, path: str, batches: int = 3) -> DataFrame:
-    """All rows of a stored Parquet table, unchanged, as a stream of several batches. This backfills a streaming job.
+    """All rows of a stored Parquet table, unchanged, as a stream of at least that many batches, for a backfill.
 
     A table that has enough files is streamed where it lies. Otherwise its rows are first copied into smaller files.
     """
@@ -36,7 +36,8 @@ def replay(spark: SparkSession, table: Table, path: str, batches: int = 3) -> Da
         path = f"{Scratch(spark).path}/{table.name}"
         rows.write.option("maxRecordsPerFile", min(batch_rows, rows_per_core)).parquet(path)
         files = Folder(spark, path).count("*.parquet")
-    return read_arrivals(spark, table, path, math.ceil(files / batches))
+    leaving_a_last_batch = (files - 1) // max(batches - 1, 1)
+    return read_arrivals(spark, table, path, max(min(math.ceil(files / batches), leaving_a_last_batch), 1))
 
 
 def start_stream(

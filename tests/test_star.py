@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from flightmart.jobs import summaries
 from flightmart.jobs.refresh import refresh_warehouse
-from flightmart.plans.star import BASE_MEASURES, DERIVED_MEASURES, Star
+from flightmart.plans.measures import BASE_MEASURES, all_measures
+from flightmart.plans.star import Star
 from flightmart.quality.constraints import DataQualityError
 from flightmart.reports import cost, fleet, ground
 from flightmart.schema.star import FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND, FACTS, ROLES
@@ -51,7 +52,7 @@ def test_running_hours_count_once_per_tail(star):
 
 @pytest.mark.parametrize("fact", FACTS, ids=lambda fact: fact.name)
 def test_stored_and_derived_facts_agree_in_every_role_and_measure(stored, derived, fact):
-    measures = [*BASE_MEASURES[fact], *DERIVED_MEASURES[fact]]
+    measures = all_measures(fact)
     by = {name: f"{name}.{role.dimension.key[0]}" for name, role in ROLES[fact].items()}
     assert_same_rows(stored.query(fact, measures, by), derived.query(fact, measures, by))
 
@@ -81,6 +82,13 @@ def test_roles_and_measures_that_a_fact_lacks_are_refused(derived):
         derived.query(FACT_FLIGHT, ["flight_id"])
 
 
+def test_two_columns_of_one_name_are_refused_instead_of_merged(derived):
+    with pytest.raises(ValueError, match="not distinct"):
+        derived.query(FACT_FLIGHT, ["row_count"], by=["origin.state", "destination.state"])
+    with pytest.raises(ValueError, match="not distinct"):
+        derived.drill_across(dict.fromkeys(FACTS, ["row_count"]), by=["airline.airline_code"])
+
+
 def test_reprocessing_replaces_the_summaries_unless_a_key_has_no_member(stored, warehouse):
     broken = Star(stored.dimensions, lambda *wanted: stored.read_fact(*wanted).withColumn("aircraft_key", F.lit(99)))
     for _ in range(2):
