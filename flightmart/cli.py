@@ -3,23 +3,41 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from flightmart.jobs.maintenance import register_views
 from flightmart.jobs.refresh import build_from_files, refresh_warehouse, update_facts
+from flightmart.jobs.upserts import as_deliveries
+from flightmart.plans.dimensions import Dimensions
 from flightmart.plans.star import Star
 from flightmart.quality.reconciliation import table_totals
 from flightmart.queries.catalog import all_queries
-from flightmart.schema.star import DIM_AUDIT, DIMENSIONS, FACTS
+from flightmart.reports.catalog import STAR_REPORTS
+from flightmart.schema import source
+from flightmart.schema.star import DIM_AUDIT, DIMENSIONS, FACT_FLIGHT, FACTS
 from flightmart.schema.working import GROUND_STOPS, REJECTED_LEGS
 from flightmart.session import build_session
 from flightmart.sources.tables import Sources, raw_files
 from flightmart.sources.warehouse import Snapshot, Warehouse
+from flightmart.streaming import aircraft, flights, punctuality, turnarounds
+from flightmart.streaming.runner import read_arrivals
 
 _FACTS = {fact.name: fact for fact in FACTS}
 
+# For each stream, the table that its arriving files follow and the table that it keeps current.
+_STREAM_TABLES = {
+    "flight_lines": (source.FLIGHT_LINES, flights.STREAMED_LEGS),
+    "flight_fact": (source.FLIGHTS, FACT_FLIGHT),
+    "flight_corrections": (source.FLIGHT_UPDATES, source.FLIGHTS),
+    "daily_activity": (source.FLIGHT_UPDATES, flights.DAILY_ACTIVITY),
+    "turnaround_pairs": (source.FLIGHTS, turnarounds.TURNAROUND_PAIRS),
+    "aircraft_history": (source.AIRCRAFT_STAGING, aircraft.AIRCRAFT_HISTORY),
+    "airport_punctuality": (source.FLIGHTS, punctuality.AIRPORT_PUNCTUALITY),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -52,6 +70,31 @@ def update(spark: SparkSession, args: Namespace) -> DataFrame:
     return table_totals(warehouse.snapshot())
 
 
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    warehouse, calendar = Warehouse(spark, args.warehouse), _calendar(args)
+    arriving, target = _STREAM_TABLES[args.name]
+    rows = read_arrivals(spark, arriving, args.inbox, args.files_per_batch)
+    jobs = {
+        "flight_lines": partial(flights.stream_flight_lines, lines=rows),
+        "flight_fact": partial(
+            flights.stream_flight_fact, flights=rows, dimensions=partial(Dimensions.stored, calendar=calendar)
+        ),
+        "flight_corrections": partial(flights.stream_flight_corrections, updates=rows),
+        "daily_activity": partial(flights.stream_daily_activity, feed=as_deliveries(rows, is_update=True)),
+        "turnaround_pairs": partial(turnarounds.stream_turnaround_pairs, flights=rows, calendar=calendar),
+        "aircraft_history": partial(aircraft.stream_aircraft_history, extracts=rows),
+        "airport_punctuality": partial(punctuality.stream_airport_punctuality, flights=rows),
+    }
+    jobs[args.name](warehouse, every=args.every).awaitTermination()
+    return warehouse.read(target)
+
+
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a business report on the stored facts."""
+    return STAR_REPORTS[args.name](Star.stored(_loaded_warehouse(spark, args), _calendar(args)))
+
+
 def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sum measures of a stored fact by attributes of its dimensions."""
     star = Star.stored(_loaded_warehouse(spark, args), _calendar(args))
@@ -63,7 +106,8 @@ def ask(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the stored tables."""
-    tables = (*DIMENSIONS, *FACTS, DIM_AUDIT, GROUND_STOPS, REJECTED_LEGS)
+    streamed = [target for _, target in _STREAM_TABLES.values()]
+    tables = (*DIMENSIONS, *FACTS, DIM_AUDIT, GROUND_STOPS, REJECTED_LEGS, *streamed)
     register_views(_loaded_warehouse(spark, args), tables)
     return spark.sql(args.statement)
 
@@ -119,6 +163,12 @@ def _parser() -> ArgumentParser:
     add(update, sources, warehouse, run).add_argument(
         "--until", type=datetime.fromisoformat, help="leave changes after this time to a later run"
     )
+    streaming = add(stream, warehouse)
+    streaming.add_argument("name", choices=_STREAM_TABLES)
+    streaming.add_argument("--inbox", required=True, help="the folder in which files arrive")
+    streaming.add_argument("--every", help="an interval such as '5 minutes'; without it, take what is there and end")
+    streaming.add_argument("--files-per-batch", type=int)
+    add(report, warehouse).add_argument("name", choices=STAR_REPORTS, metavar="name", help=", ".join(STAR_REPORTS))
     asking = add(ask, warehouse)
     asking.add_argument("fact", choices=_FACTS)
     asking.add_argument("--measures", nargs="+", default=["row_count"])

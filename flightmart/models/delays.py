@@ -37,7 +37,7 @@ DELAY_MODEL_QUALITY = Table(
     },
 )
 
-_FEATURES = ["hours_from_noon", "hours_squared", "airline_code", "origin_airport", "weekday"]
+_FEATURES = ["hours_from_noon", "hours_squared", "lacks_clock", "airline_code", "origin_airport", "weekday"]
 _HASHED_FEATURES = 4096
 _RIDGE_PENALTY = 0.01
 
@@ -69,7 +69,7 @@ def train(legs: DataFrame) -> LogisticRegressionModel:
 
 
 def score(model: LogisticRegressionModel, legs: DataFrame) -> DataFrame:
-    """Add `delay_probability` to legs. Unseen codes and missing clocks count as average."""
+    """Add `delay_probability` to legs. Codes that were rare or absent in training count as average."""
     scored = model.transform(_hashed(_with_features(legs)))
     return scored.select(*legs.columns, vector_to_array("probability")[1].alias("delay_probability"))
 
@@ -103,7 +103,11 @@ def train_and_score(load: Load, legs: DataFrame, first_scored_day: date, model_p
 def _with_features(legs: DataFrame) -> DataFrame:
     hours = "double(if(scheduled_departure > 2400, 24, scheduled_departure div 100) - 12)"
     return legs.selectExpr(
-        "*", f"{hours} AS hours_from_noon", f"pow({hours}, 2) / 12 AS hours_squared", "dayname(flight_date) AS weekday"
+        "*",
+        f"{hours} AS hours_from_noon",
+        f"pow({hours}, 2) / 12 AS hours_squared",
+        "double(scheduled_departure IS NULL) AS lacks_clock",
+        "dayname(flight_date) AS weekday",
     )
 
 

@@ -23,7 +23,7 @@ def stream_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flight_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight fact after all legs have been streamed into it."""
     warehouse, dimensions = Warehouse.temporary(spark), Dimensions.of_sources(Sources(spark, data_dir))
-    flights.stream_flight_fact(warehouse, _replayed(spark, data_dir, FLIGHTS), dimensions).awaitTermination()
+    flights.stream_flight_fact(warehouse, _replayed(spark, data_dir, FLIGHTS), lambda _: dimensions).awaitTermination()
     return warehouse.read(FACT_FLIGHT).select(
         "flight_id",
         "date_key",

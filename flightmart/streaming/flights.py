@@ -1,5 +1,6 @@
 """Streams of raw flight lines, of new legs and of corrections."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -68,12 +69,18 @@ def line_outcomes(warehouse: TableReader) -> DataFrame:
 
 
 def stream_flight_fact(
-    warehouse: Warehouse, flights: DataFrame, dimensions: Dimensions, every: str | None = None
+    warehouse: Warehouse,
+    flights: DataFrame,
+    dimensions: Callable[[Load], Dimensions] = Dimensions.stored,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Append new legs to the flight fact, or to the rejected legs, by the rules of the batch load."""
+    """Append new legs to the flight fact, or to the rejected legs, by the rules of the batch load.
+
+    The dimensions are fetched for every batch, by default from the warehouse, so a running stream sees new members.
+    """
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        keyed = key_flights(batch, dimensions)
+        keyed = key_flights(batch, dimensions(load))
         run_together(
             load.spark,
             lambda: load.append(FACT_FLIGHT, flight_fact(keyed)),

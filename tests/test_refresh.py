@@ -16,7 +16,7 @@ from flightmart.schema.star import DIM_AIRPORT, DIM_AUDIT, FACT_AIRCRAFT_DAILY,
 from flightmart.schema.working import GROUND_STOPS, REJECTED_LEGS
 from flightmart.sources.tables import Sources
 from tests.datasets import small_airline_tables
-from tests.support import flight_line, leg, model_line, registry_line, rows, write_tables
+from tests.support import flight_line, leg, model_line, registry_line, rows, write_file, write_tables
 
 RUN_AT = datetime(2016, 1, 1)
 
@@ -110,6 +110,7 @@ def test_refreshing_updating_and_asking_from_the_command_line(command, tmp_path)
     command("refresh", "--sources", sources)
     command("update", "--sources", sources)
 
+    assert command("report", "loss_by_state", "--rows", 1) == [["GA", "4", "114", "13550.00", "1"]]
     question = "fact_flight --measures arr_delay_mins --by date.month_name --where origin.state=GA date.quarter=1,2"
     assert command("ask", *question.split()) == [["February", "100"], ["January", "14"]]
     assert command("sql", "SELECT daily_flight_count FROM fact_aircraft_daily WHERE date_key = 20150201") == [["1"]]
@@ -122,6 +123,22 @@ def test_aircraft_history_and_flight_updates_are_optional(spark, small_airline,
     assert [warehouse.read(table).count() for table in (FACT_FLIGHT, FACT_AIRCRAFT_DAILY, GROUND_STOPS)] == [9, 7, 10]
 
 
+def test_a_stream_from_the_command_line_takes_only_new_files(command, small_airline, warehouse, tmp_path):
+    refresh_dimensions(small_airline, warehouse, RUN_AT)
+    for flight_id in (1, 2):
+        write_file(tmp_path / "inbox" / f"{flight_id}.parquet", FLIGHTS, [leg(flight_id)])
+        assert len(command("stream", "flight_fact", "--inbox", tmp_path / "inbox")) == flight_id
+
+
+@pytest.mark.parametrize(
+    "name",
+    "flight_lines flight_corrections daily_activity turnaround_pairs aircraft_history airport_punctuality".split(),
+)
+def test_every_other_stream_starts_on_an_empty_inbox(command, tmp_path, name):
+    (tmp_path / "inbox").mkdir()
+    assert command("stream", name, "--inbox", tmp_path / "inbox") == []
+
+
 def test_a_ready_made_query_can_be_written_to_a_folder(command, spark, small_airline, tmp_path):
     command("query", "loss_by_state", "--sources", small_airline.folder, "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4

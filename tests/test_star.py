@@ -4,12 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.jobs import summaries
-from flightmart.jobs.refresh import refresh_warehouse
+from flightmart.jobs.dimensions import store_dimension
+from flightmart.jobs.refresh import refresh_facts, refresh_warehouse
+from flightmart.plans.dimensions import Dimensions
 from flightmart.plans.measures import BASE_MEASURES, all_measures
 from flightmart.plans.star import Star
 from flightmart.quality.constraints import DataQualityError
 from flightmart.reports import cost, fleet, ground
-from flightmart.schema.star import FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND, FACTS, ROLES
+from flightmart.reports.catalog import STAR_REPORTS
+from flightmart.schema.star import DIMENSIONS, FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND, FACTS, ROLES
 from flightmart.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, rows
 
@@ -26,6 +29,16 @@ def stored(spark, small_airline):
     return Star.stored(warehouse.snapshot())
 
 
+@pytest.fixture(scope="module")
+def stored_messy(spark, messy):
+    warehouse = Warehouse.temporary(spark)
+    with warehouse.load() as load:
+        for dimension in DIMENSIONS:
+            store_dimension(load, dimension, Dimensions.of_sources(messy).members(dimension))
+    refresh_facts(messy, warehouse, datetime(2016, 1, 1))
+    return Star.stored(warehouse.snapshot())
+
+
 @pytest.fixture(params=["derived", "stored"])
 def star(request):
     return request.getfixturevalue(request.param)
@@ -57,6 +70,11 @@ def test_stored_and_derived_facts_agree_in_every_role_and_measure(stored, derive
     assert_same_rows(stored.query(fact, measures, by), derived.query(fact, measures, by))
 
 
+@pytest.mark.parametrize("name", STAR_REPORTS)
+def test_reports_on_stored_facts_equal_those_on_the_sources(messy, stored_messy, name):
+    assert_same_rows(STAR_REPORTS[name](stored_messy), STAR_REPORTS[name](Star.of_sources(messy)))
+
+
 def test_filters_apply_to_roles_and_to_the_fact_itself(star):
     assert rows(star.query(FACT_FLIGHT, ["row_count"], where={"date.quarter": [1], "is_cancelled": [False]})) == [(6,)]
     assert rows(star.query(FACT_FLIGHT, ["row_count"], where={"date.year": [1999]})) == [(0,)]

@@ -60,7 +60,7 @@ def test_each_line_has_exactly_one_outcome(deliver, warehouse):
 
 def test_each_leg_reaches_the_fact_or_the_rejects_once(deliver, warehouse, small_airline):
     def job(warehouse, legs):
-        return flights.stream_flight_fact(warehouse, legs, Dimensions.of_sources(small_airline))
+        return flights.stream_flight_fact(warehouse, legs, lambda _: Dimensions.of_sources(small_airline))
 
     fact = deliver(job, FLIGHTS, FACT_FLIGHT, [leg(1, "2015-12-31")], [leg(2), leg(3, tail_number=None)])
     assert (rows(fact, "flight_id"), rows(warehouse.read(REJECTED_LEGS), "flight_id")) == ([(1,), (2,)], [(3,)])
