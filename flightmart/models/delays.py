@@ -56,15 +56,15 @@ def labelled_legs(flights: DataFrame, calendar: Calendar) -> DataFrame:
 
 def train(legs: DataFrame) -> LogisticRegressionModel:
     """Fit the model. Legs with equal features are counted first, so that iterations never pass over the legs."""
-    counted = _with_features(legs).groupBy(*_FEATURES, "is_delayed").agg(F.expr("double(count(*)) AS legs"))
+    counted = _weighted_cells(legs)
     for code in ("airline_code", "origin_airport"):
-        is_common = F.sum("legs").over(Window.partitionBy(code)) >= _MIN_LEGS_PER_CODE
+        is_common = F.sum("weight").over(Window.partitionBy(code)) >= _MIN_LEGS_PER_CODE
         counted = counted.withColumn(code, F.when(is_common, F.col(code)))
     # Half a leg of each outcome keeps the fit finite if all legs are alike, and makes it 0.5 if there are none.
-    half_legs = [{"is_delayed": late, "legs": 0.5} for late in (False, True)]
-    prior = literal_rows(legs.sparkSession, "is_delayed boolean, legs double", half_legs)
-    cells = materialize(add_up(union_all([counted, prior]), [*_FEATURES, "is_delayed"], ["legs"]))
-    regression = LogisticRegression(weightCol="legs", regParam=_RIDGE_PENALTY, tol=1e-4)
+    half_legs = [{"is_delayed": late, "weight": 0.5} for late in (False, True)]
+    prior = literal_rows(legs.sparkSession, "is_delayed boolean, weight double", half_legs)
+    cells = materialize(add_up(union_all([counted, prior]), [*_FEATURES, "is_delayed"], ["weight"]))
+    regression = LogisticRegression(weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-4)
     return regression.fit(_hashed(cells).withColumn("label", F.expr("double(is_delayed)")))
 
 
@@ -100,6 +100,18 @@ def train_and_score(load: Load, legs: DataFrame, first_scored_day: date, model_p
     load.replace(DELAY_MODEL_QUALITY, quality(load.read(DELAY_SCORES)))
 
 
+def _weighted_cells(legs: DataFrame) -> DataFrame:
+    """One weighted row per combination of features and outcome.
+
+    A leg that was loaded many times says no more about its hour or airport than one loaded once. So the rows of each
+    outcome are shared evenly among its distinct legs, which keeps the overall share of delays as it is.
+    """
+    cells = _with_features(legs).groupBy(*_FEATURES, "is_delayed")
+    counted = cells.agg(F.count("*").alias("rows"), F.count_distinct("flight_date", "flight_number").alias("legs"))
+    outcome = Window.partitionBy("is_delayed")
+    return counted.withColumn("weight", F.col("legs") / F.sum("legs").over(outcome) * F.sum("rows").over(outcome))
+
+
 def _with_features(legs: DataFrame) -> DataFrame:
     hours = "double(if(scheduled_departure > 2400, 24, scheduled_departure div 100) - 12)"
     return legs.selectExpr(

@@ -35,6 +35,17 @@ def test_the_delay_model_beats_the_departure_clock_on_held_out_legs(spark, data_
     assert (reported.legs, reported.area_under_roc) == (len(scored), pytest.approx(area, abs=0.001))
 
 
+def test_copies_of_one_leg_shift_the_level_but_not_the_ranking(spark):
+    def departures(first_id, clock, late):
+        return [leg(first_id + n, scheduled_departure=clock, arrival_delay=20 * (n < late)) for n in range(100)]
+
+    morning, evening = departures(1, 600, late=10), departures(101, 2000, late=40)
+    copies = [morning[0] | {"flight_id": flight_id} for flight_id in range(201, 301)]
+    legs = delays.labelled_legs(frame(spark, FLIGHTS, [*morning, *evening, *copies]), DEFAULT_CALENDAR)
+    by_clock = dict(rows(delays.score(delays.train(legs), legs), "scheduled_departure", "delay_probability"))
+    assert 0.2 < by_clock[600] < 0.5 < by_clock[2000]
+
+
 def test_the_delay_model_copes_with_no_or_one_sided_training_legs(spark):
     punctual = [leg(n, arrival_delay=0, scheduled_departure=n if n % 9 else None) for n in range(1, 100)]
     legs = delays.labelled_legs(frame(spark, FLIGHTS, punctual), DEFAULT_CALENDAR)
