@@ -10,7 +10,7 @@ from flightmart.plans.cleansing import repair_flights, split_inconsistent
 from flightmart.plans.daily_fact import daily_activity, daily_fact, key_activity
 from flightmart.plans.dimensions import Dimensions, Version
 from flightmart.plans.flight_fact import flight_fact, key_flights, rejected_legs
-from flightmart.plans.turnarounds import turnaround_fact
+from flightmart.plans.turnarounds import pairable_legs, turnaround_fact, turnaround_pairs
 from flightmart.quality.constraints import require_members
 from flightmart.schema.star import DIM_AIRCRAFT, FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND
 from flightmart.schema.working import (
@@ -89,6 +89,17 @@ def load_turnaround_fact(
     load.replace(FACT_TURNAROUND, turnaround_fact(pairs, dimensions, version))
 
 
+def rebuild_turnaround_fact(load: Load, flights: DataFrame, dimensions: Dimensions) -> None:
+    """Replace the turnaround fact straight from the legs, without staging the pairs.
+
+    Aircraft are looked up before pairing, since there are fewer legs than pairs to shuffle.
+    """
+    mark, legs = _latest_change(flights), pairable_legs(flights)
+    inbound = dimensions.with_aircraft_key(legs, Version.CURRENT, spread_by="flight_id")
+    load_turnaround_fact(load, turnaround_pairs(inbound, legs, dimensions.calendar, ["aircraft_key"]), dimensions)
+    load.set_mark(FACT_TURNAROUND, mark)
+
+
 def _latest_change(flights: DataFrame) -> datetime:
     """The next mark. It is taken before the legs are read, so the next run sees what the source writes meanwhile."""
     return flights.agg(F.max("updated_date")).first()[0] or INITIAL_MARK

@@ -33,7 +33,8 @@ def fits_broadcast(df: DataFrame, copies: int = 1) -> bool:
 def measured(df: DataFrame) -> DataFrame:
     """The same rows, written out if they look too large to broadcast.
 
-    This is for the result of a selective filter, which would otherwise make a large table shuffle to meet a few rows.
+    This is for rows whose size Spark overestimates, such as a database table or the result of a selective filter. A
+    large table would otherwise be shuffled to meet a few of them.
     """
     return df if fits_broadcast(df) else materialize(df)
 

@@ -12,6 +12,7 @@ from flightmart.functions.dates import DEFAULT_CALENDAR, Calendar, date_key
 from flightmart.functions.rules import age_band
 from flightmart.operators.frames import conform, literal_rows, union_all
 from flightmart.operators.lookups import lookup, lookup_as_of
+from flightmart.operators.sizing import measured
 from flightmart.schema.source import AIRCRAFT_VERSIONS, AIRLINES, AIRPORTS
 from flightmart.schema.star import (
     DIM_AIRCRAFT,
@@ -112,8 +113,8 @@ class Dimensions:
         builders = {
             DIM_DATE: lambda: date_dimension(sources.spark, calendar),
             DIM_TIME: lambda: time_dimension(sources.spark),
-            DIM_AIRPORT: lambda: airport_members(sources.read(AIRPORTS)),
-            DIM_AIRLINE: lambda: airline_members(sources.read(AIRLINES)),
+            DIM_AIRPORT: lambda: measured(airport_members(sources.read(AIRPORTS))),
+            DIM_AIRLINE: lambda: measured(airline_members(sources.read(AIRLINES))),
             DIM_AIRCRAFT: lambda: with_age_band(sources.read(AIRCRAFT_VERSIONS), calendar),
         }
         return cls(lambda dimension: builders[dimension](), calendar)

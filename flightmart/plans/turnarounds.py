@@ -5,6 +5,8 @@ flight date, or any clock on the next. Clocks are placed on their leg's flight d
 between consecutive legs, see `rotations`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,24 +39,30 @@ def pairable_legs(flights: DataFrame, include_cancelled: bool = False) -> DataFr
     return legs if include_cancelled else legs.where("NOT cancelled")
 
 
-def turnaround_pairs(inbound: DataFrame, outbound: DataFrame, calendar: Calendar | None = None) -> DataFrame:
+def turnaround_pairs(
+    inbound: DataFrame, outbound: DataFrame, calendar: Calendar | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """Every turnaround between two sets of pairable legs; given a calendar, only those with both times in it.
 
     The day is part of the join key, so only the legs of one tail, airport and day ever meet. A busy tail or hub
-    thus spreads over its days, and a single day that is still crowded is salted.
+    thus spreads over its days, and a single day that is still crowded is salted. `carry` names further columns
+    of the inbound legs to keep.
     """
-    arrivals, departures = _on_both_days(_arrivals(inbound, calendar)), _departures(outbound, calendar).hint("merge")
-    is_later = F.expr("departure_time > latest_excluded_clock")
-    ids = ["inbound_flight_id", "outbound_flight_id"]
-    return many_to_many_join(arrivals, departures, MEETING_POINT, *ids, is_later).select(
-        *ids, "tail_number", "airline_code", "airport_code", "arrival_ts", "departure_ts", "bk_inbound", "bk_outbound"
-    )
+    arrivals = _on_both_days(_arrivals(inbound, calendar, carry))
+    departures = _departures(outbound, calendar).hint("merge")
+    ids, is_later = ["inbound_flight_id", "outbound_flight_id"], F.expr("departure_time > latest_excluded_clock")
+    pairs = many_to_many_join(arrivals, departures, MEETING_POINT, *ids, is_later)
+    details = ["tail_number", "airline_code", "airport_code", "arrival_ts", "departure_ts", "bk_inbound", "bk_outbound"]
+    return pairs.selectExpr(*ids, *details, *carry)
 
 
 def key_arrivals(
     stops: DataFrame, dimensions: Dimensions, version: Version = Version.CURRENT, spread_by: str | None = None
 ) -> DataFrame:
-    """Add the keys for whichever of the `ARRIVAL_COLUMNS` the stops have. A miss gives the unknown key."""
+    """Add the keys for whichever of the `ARRIVAL_COLUMNS` the stops have. A miss gives the unknown key.
+
+    Stops that bring their `aircraft_key` along keep it.
+    """
     keyed = stops
     if "arrival_ts" in stops.columns:
         keyed = keyed.withColumns(
@@ -68,9 +76,9 @@ def key_arrivals(
         keyed = dimensions.with_airport_key(keyed, "airport_code", "airport_key", spread_by)
     if "airline_code" in stops.columns:
         keyed = dimensions.with_airline_key(keyed, "airline_code", spread_by)
-    if "tail_number" in stops.columns:
+    if "tail_number" in stops.columns and "aircraft_key" not in stops.columns:
         keyed = dimensions.with_aircraft_key(keyed, version, "arrival_date", spread_by)
-    return keyed.fillna(UNKNOWN_KEY, [name for name in keyed.columns if name not in stops.columns])
+    return keyed.fillna(UNKNOWN_KEY, [name for name in keyed.columns if name.endswith("_key")])
 
 
 def turnaround_fact(pairs: DataFrame, dimensions: Dimensions, version: Version = Version.CURRENT) -> DataFrame:
@@ -81,7 +89,7 @@ def turnaround_fact(pairs: DataFrame, dimensions: Dimensions, version: Version =
     return keyed.withColumns({**departure_keys, **turnaround_metrics()})
 
 
-def _arrivals(legs: DataFrame, calendar: Calendar | None) -> DataFrame:
+def _arrivals(legs: DataFrame, calendar: Calendar | None, carry: Sequence[str]) -> DataFrame:
     arrivals = legs.selectExpr(
         "tail_number",
         "destination_airport AS airport_code",
@@ -90,6 +98,7 @@ def _arrivals(legs: DataFrame, calendar: Calendar | None) -> DataFrame:
         "bk_flight_dated AS bk_inbound",
         "airline_code",
         "arrival_time",
+        *carry,
     )
     return _timed(arrivals, "arrival_time", "arrival_ts", calendar)
 
