@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,10 @@ class Folder:
 
 
 class Scratch(Folder):
-    """A new, uniquely named folder for intermediate results. It is removed when the application ends."""
+    """A new, uniquely named folder for intermediate results.
+
+    It is removed at the end of its `with` block, or else when the application ends.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark, f"{_shared_root(spark).rstrip('/')}/flightmart-{uuid.uuid4().hex}")
@@ -66,6 +70,12 @@ class Scratch(Folder):
         self._files.mkdirs(self._own)
         self._files.deleteOnExit(self._own)
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
     def materialize(self, df: DataFrame) -> DataFrame:
         """Write rows out and read them back.
 
