@@ -57,8 +57,8 @@ def top_inner_products(
 def read_sorted_lists(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Read every dimension's sorted list inwards from both ends, yielding what each component is known to lie between.
 
-    Positive weights gain most at one end and negative weights at the other. An entry that has not been read lies between
-    its list's two cursors. Each step reads half of what is left.
+    Positive weights gain most at one end and negative weights at the other. An entry that has not been read lies
+    between its list's two cursors. Each step reads half of what is left.
     """
     rows = np.argsort(vectors, axis=0, kind="stable")
     values = np.take_along_axis(vectors, rows, axis=0)
