@@ -46,9 +46,18 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     for seed in range(_MAX_STARTS):
         model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=FLOATING_POINT_NOISE).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            assigned = model.transform(points)
+        assigned = model.transform(points)
+        if _is_settled(assigned, clusters):
             lowest_codes = assigned.groupBy("prediction").agg(F.min("airport_code").alias("lowest_code"))
             numbers = top_rows(lowest_codes, clusters, ["lowest_code"], "cluster")
             return lookup(assigned, numbers, "prediction").select(*profiles.columns, "cluster")
-    raise RuntimeError(f"k-means left a cluster empty from {_MAX_STARTS} different starts")
+    raise RuntimeError(f"k-means did not settle on {clusters} clusters from {_MAX_STARTS} different starts")
+
+
+def _is_settled(assigned: DataFrame, clusters: int) -> bool:
+    """Whether no cluster is empty and every airport is nearest to the mean of its own."""
+    means = assigned.groupBy("prediction").avg(*SHARES).orderBy("prediction").collect()
+    if len(means) < clusters:
+        return False
+    distances = F.array(*(sum((F.col(share) - x) ** 2 for share, x in zip(SHARES, mean[1:])) for mean in means))
+    return assigned.where(distances[F.col("prediction")] > F.array_min(distances) + FLOATING_POINT_NOISE).isEmpty()

@@ -1,24 +1,28 @@
 """Predicting from its schedule whether a leg will arrive late.
 
-The model is a logistic regression on the time of departure, along which delays build up, and on the carrier, origin
+The model is a logistic regression on the minute of departure, along which delays build up, and on the carrier, origin
 and weekday. Only what is known before departure goes in.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.folders import materialize
+from flightmart.folders import Scratch
+from flightmart.functions.clocks import MINUTES_PER_DAY, clock_minutes
 from flightmart.functions.dates import Calendar
 from flightmart.functions.rules import is_delayed
 from flightmart.operators.frames import literal_rows, union_all
-from flightmart.operators.totals import add_up
 from flightmart.plans.legs import calendar_legs
 from flightmart.schema.table import Table, optional, required
+from flightmart.session import run_together
 from flightmart.sources.warehouse import Load
 
 DELAY_SCORES = Table(
@@ -37,15 +41,16 @@ DELAY_MODEL_QUALITY = Table(
     },
 )
 
-_FEATURES = ["hours_from_noon", "hours_squared", "lacks_clock", "airline_code", "origin_airport", "weekday"]
-_HASHED_FEATURES = 4096
-_RIDGE_PENALTY = 0.01
+_NUMBERS = ("minutes_from_noon", "minutes_squared", "lacks_clock")
+_CODES = {"carrier": "airline_code", "origin": "origin_airport", "weekday": "dayname(flight_date)"}
 
-# A carrier or origin with fewer training legs than this has too noisy a record and counts as average.
-_MIN_LEGS_PER_CODE = 1000
+# The ridge penalty expects a code to move the log odds by about this much. It shrinks a code the more, the fewer legs
+# speak for it, in the same way for a table of any size.
+_TYPICAL_EFFECT = 0.1
 
-# Probabilities are told apart to this many steps when the area under the ROC curve is measured.
-_SCORE_STEPS = 10_000
+# The clock alone takes over if it ranks held-out legs better than the full model by more than this area.
+_CLOCK_MARGIN = 0.01
+_FOLDS = 4
 
 
 def labelled_legs(flights: DataFrame, calendar: Calendar) -> DataFrame:
@@ -54,74 +59,93 @@ def labelled_legs(flights: DataFrame, calendar: Calendar) -> DataFrame:
     return calendar_legs(arrived, calendar).withColumn("is_delayed", is_delayed())
 
 
-def train(legs: DataFrame) -> LogisticRegressionModel:
-    """Fit the model. Legs with equal features are counted first, so that iterations never pass over the legs."""
-    counted = _weighted_cells(legs)
-    for code in ("airline_code", "origin_airport"):
-        is_common = F.sum("weight").over(Window.partitionBy(code)) >= _MIN_LEGS_PER_CODE
-        counted = counted.withColumn(code, F.when(is_common, F.col(code)))
-    # Half a leg of each outcome keeps the fit finite if all legs are alike, and makes it 0.5 if there are none.
-    half_legs = [{"is_delayed": late, "weight": 0.5} for late in (False, True)]
-    prior = literal_rows(legs.sparkSession, "is_delayed boolean, weight double", half_legs)
-    cells = materialize(add_up(union_all([counted, prior]), [*_FEATURES, "is_delayed"], ["weight"]))
-    regression = LogisticRegression(weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-4)
-    return regression.fit(_hashed(cells).withColumn("label", F.expr("double(is_delayed)")))
+def train(legs: DataFrame) -> PipelineModel:
+    """Fit the full model, or one of the clock alone if that does clearly better on a held-out quarter of the days."""
+    full, misleads = run_together(legs.sparkSession, lambda: _fit(legs), lambda: _clock_does_better(legs))
+    return _fit(legs, _NUMBERS[:1], ()) if misleads else full
 
 
-def score(model: LogisticRegressionModel, legs: DataFrame) -> DataFrame:
-    """Add `delay_probability` to legs. Codes that were rare or absent in training count as average."""
-    scored = model.transform(_hashed(_with_features(legs)))
+def score(model: PipelineModel, legs: DataFrame) -> DataFrame:
+    """Add `delay_probability` to legs. All codes that training has not seen count as average."""
+    scored = model.transform(_with_features(legs))
     return scored.select(*legs.columns, vector_to_array("probability")[1].alias("delay_probability"))
 
 
 def quality(scores: DataFrame) -> DataFrame:
-    """One row of measures of fit. The ranking is judged on a histogram of the scores, so the legs need no sort."""
-    steps = scores.groupBy(F.expr(f"int(delay_probability * {_SCORE_STEPS}) AS step")).agg(
-        F.expr("count_if(is_delayed) AS late"),
-        F.expr("count_if(NOT is_delayed) AS punctual"),
-        F.expr("sum(delay_probability) AS probability"),
-        F.expr("sum(pow(delay_probability - int(is_delayed), 2)) AS squared_error"),
-    )
-    punctual_below = F.sum("punctual").over(Window.orderBy("step")) - F.col("punctual") / 2
-    return steps.withColumn("punctual_below", punctual_below).selectExpr(
-        "coalesce(sum(late + punctual), 0) AS legs",
-        "sum(late) / sum(late + punctual) AS delayed_share",
-        "sum(probability) / sum(late + punctual) AS mean_probability",
-        "sum(squared_error) / sum(late + punctual) AS brier_score",
-        "try_divide(sum(late * punctual_below), double(sum(late)) * sum(punctual)) AS area_under_roc",
-    )
+    """One row of measures of fit."""
+    return scores.selectExpr(
+        "count(*) AS legs",
+        "avg(int(is_delayed)) AS delayed_share",
+        "avg(delay_probability) AS mean_probability",
+        "avg(pow(delay_probability - int(is_delayed), 2)) AS brier_score",
+    ).withColumn("area_under_roc", F.lit(_area_under_roc(scores, F.col("delay_probability"))))
 
 
 def train_and_score(load: Load, legs: DataFrame, first_scored_day: date, model_path: str) -> None:
     """Train on the labelled legs before a day, save the model to a new path, and score the later legs with it."""
     train(legs.where(F.col("flight_date") < first_scored_day)).save(model_path)
     later = legs.where(F.col("flight_date") >= first_scored_day)
-    load.replace(DELAY_SCORES, score(LogisticRegressionModel.load(model_path), later))
+    load.replace(DELAY_SCORES, score(PipelineModel.load(model_path), later))
     load.replace(DELAY_MODEL_QUALITY, quality(load.read(DELAY_SCORES)))
 
 
-def _weighted_cells(legs: DataFrame) -> DataFrame:
-    """One weighted row per combination of features and outcome.
+def _clock_does_better(legs: DataFrame) -> bool:
+    is_held_out = F.pmod(F.hash("flight_date"), F.lit(_FOLDS)) == 0
+    held_out = legs.where(is_held_out)
+    by_clock = _area_under_roc(held_out, F.zeroifnull("scheduled_departure"))
+    if by_clock is None:
+        return False
+    scored = score(_fit(legs.where(~is_held_out)), held_out)
+    return by_clock > _area_under_roc(scored, F.col("delay_probability")) + _CLOCK_MARGIN
+
+
+def _area_under_roc(legs: DataFrame, ranking: Column) -> float | None:
+    """The exact area, which needs legs of both outcomes."""
+    if legs.select("is_delayed").distinct().count() < 2:
+        return None
+    ranked = legs.select(ranking.cast("double").alias("rawPrediction"), F.expr("double(is_delayed) AS label"))
+    return BinaryClassificationEvaluator(numBins=0).evaluate(ranked)
+
+
+def _fit(legs: DataFrame, numbers: Sequence[str] = _NUMBERS, codes: Sequence[str] = tuple(_CODES)) -> PipelineModel:
+    """Legs with equal features are counted first, so that iterations never pass over the legs."""
+    indices, indicators = ([f"{code}_{form}" for code in codes] for form in ("index", "indicator"))
+    encoding = [
+        StringIndexer(inputCols=list(codes), outputCols=indices, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indices, outputCols=indicators),
+    ]
+    assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
+    with Scratch(legs.sparkSession) as scratch:
+        cells, weight = _weighted_cells(legs, [*numbers, *codes], scratch)
+        penalty = 1 / (weight * _TYPICAL_EFFECT**2)
+        regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5)
+        return Pipeline(stages=[*(encoding if codes else []), assembler, regression]).fit(cells)
+
+
+def _weighted_cells(legs: DataFrame, features: Sequence[str], scratch: Scratch) -> tuple[DataFrame, float]:
+    """One weighted row per combination of features and outcome, and the sum of the weights.
 
     A leg that was loaded many times says no more about its hour or airport than one loaded once. So the rows of each
     outcome are shared evenly among its distinct legs, which keeps the overall share of delays as it is.
     """
-    cells = _with_features(legs).groupBy(*_FEATURES, "is_delayed")
-    counted = cells.agg(F.count("*").alias("rows"), F.count_distinct("flight_date", "flight_number").alias("legs"))
-    outcome = Window.partitionBy("is_delayed")
-    return counted.withColumn("weight", F.col("legs") / F.sum("legs").over(outcome) * F.sum("rows").over(outcome))
-
-
-def _with_features(legs: DataFrame) -> DataFrame:
-    hours = "double(if(scheduled_departure > 2400, 24, scheduled_departure div 100) - 12)"
-    return legs.selectExpr(
-        "*",
-        f"{hours} AS hours_from_noon",
-        f"pow({hours}, 2) / 12 AS hours_squared",
-        "double(scheduled_departure IS NULL) AS lacks_clock",
-        "dayname(flight_date) AS weekday",
+    cells = _with_features(legs).groupBy(*features, F.expr("double(is_delayed) AS label"))
+    counted = scratch.materialize(
+        cells.agg(F.count("*").alias("rows"), F.count_distinct("flight_date", "flight_number").alias("legs"))
     )
+    outcomes = counted.groupBy("label").sum("rows", "legs").collect()
+    rows_per_leg = {label: rows / distinct for label, rows, distinct in outcomes}
+    weight = F.col("legs") * F.when(F.col("label") == 1, rows_per_leg.get(1)).otherwise(rows_per_leg.get(0, 1.0))
+    # Half a leg of each outcome keeps the fit finite if all legs are alike, and makes it 0.5 if there are none.
+    half_legs = [{"label": label, "weight": 0.5} for label in (0, 1)]
+    prior = literal_rows(legs.sparkSession, "label double, weight double", half_legs)
+    weighted = union_all([counted.withColumn("weight", weight), prior]).fillna(0).fillna("none")
+    return weighted, 1 + sum(rows for _, rows, _ in outcomes)
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=_FEATURES, outputCol="features").transform(rows)
+def _with_features(legs: DataFrame) -> DataFrame:
+    """The numbers have so large a scale that the penalty leaves their small coefficients alone."""
+    minutes = F.least(F.zeroifnull(clock_minutes("scheduled_departure")), F.lit(MINUTES_PER_DAY)) - MINUTES_PER_DAY / 2
+    numbers = (minutes, minutes**2 / MINUTES_PER_DAY, F.expr("if(scheduled_departure IS NULL, 100d, 0d)"))
+    # The encoder names a feature after each code, and a name must not be empty.
+    codes = {name: F.expr(f"concat('=', {code})") for name, code in _CODES.items()}
+    return legs.withColumns({**dict(zip(_NUMBERS, numbers)), **codes})

@@ -1,4 +1,5 @@
 from datetime import date
+from random import Random
 
 import pandas as pd
 import pytest
@@ -35,6 +36,35 @@ def test_the_delay_model_beats_the_departure_clock_on_held_out_legs(spark, data_
     assert (reported.legs, reported.area_under_roc) == (len(scored), pytest.approx(area, abs=0.001))
 
 
+def test_the_delay_model_tells_minutes_apart_and_scores_unseen_codes_alike(spark):
+    chance = Random(0)
+
+    def departure(flight_id, month, **values):
+        minute = flight_id % 120
+        delay = 20 * (chance.random() < 0.1 + 0.8 * minute / 119)
+        day, clock = f"2015-{month}-{chance.randint(1, 28)}", 800 + minute // 60 * 100 + minute % 60
+        return leg(flight_id, day, **({"scheduled_departure": clock, "arrival_delay": delay} | values))
+
+    rare = [departure(n, 1, origin_airport="RAR", arrival_delay=20) for n in range(9000, 9010)]
+    probes = [leg(n, "2015-11-01", origin_airport=f"X{n}" if n else "RAR", arrival_delay=0) for n in range(-2000, 1)]
+    given = [*(departure(n, 1 if n <= 3000 else 10) for n in range(1, 6001)), *rare, *probes]
+    legs = delays.labelled_legs(frame(spark, FLIGHTS, given).fillna(900, ["scheduled_departure"]), DEFAULT_CALENDAR)
+    scored = delays.score(delays.train(legs.where("flight_month = 1")), legs).toArrow().to_pandas()
+
+    later = scored[scored.flight_month == 10]
+    by_clock = area_under_roc(later.scheduled_departure, later.is_delayed)
+    assert area_under_roc(later.delay_probability, later.is_delayed) >= by_clock - 0.02
+    (unseen,) = set(scored[scored.flight_id < 0].delay_probability)
+    assert unseen < scored[scored.flight_id == 0].delay_probability.item() < unseen + 0.05
+
+
+def test_the_clock_alone_takes_over_where_it_does_better(spark, monkeypatch):
+    monkeypatch.setattr(delays, "_clock_does_better", lambda _: True)
+    given = [leg(n, airline_code=f"A{n}", scheduled_departure=n % 2, arrival_delay=n) for n in range(1, 30)]
+    legs = delays.labelled_legs(frame(spark, FLIGHTS, given), DEFAULT_CALENDAR)
+    assert len(set(rows(delays.score(delays.train(legs), legs), "scheduled_departure", "delay_probability"))) == 2
+
+
 def test_copies_of_one_leg_shift_the_level_but_not_the_ranking(spark):
     def departures(first_id, clock, late):
         return [leg(first_id + n, scheduled_departure=clock, arrival_delay=20 * (n < late)) for n in range(100)]
@@ -73,3 +103,9 @@ def test_few_distinct_profiles_each_get_a_cluster(spark, distinct_profiles):
     profiles = spark.range(9).selectExpr("string(id) AS airport_code", *shares)
     clustered = rows(airport_clusters.cluster_profiles(profiles), "airport_code", "cluster")
     assert clustered == [(str(n), n % distinct_profiles + 1) for n in range(9)]
+
+
+def test_a_grouping_in_which_an_airport_is_nearer_another_mean_is_not_settled(spark):
+    points = spark.range(4).selectExpr("id", *(f"double(id) AS {name}" for name in airport_clusters.SHARES))
+    groupings = [points.withColumn("prediction", F.expr(f"int({rule})")) for rule in ("id > 1", "id % 2", "0")]
+    assert [airport_clusters._is_settled(grouping, 2) for grouping in groupings] == [True, False, False]
