@@ -26,7 +26,7 @@ def equi_join(
 def salted_join(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str, spread_by: str, residual: Column | None = None
 ) -> DataFrame:
-    """An inner or left `equi_join` in which a key that crowds `rows` is spread over all tasks.
+    """An inner, left, semi or anti `equi_join` in which a key that crowds `rows` is spread over all tasks.
 
     Rows with a hot key are salted with a hash of the column `spread_by`, so a retried task repeats its choices. Only
     their partners are copied to every salt.

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.folders import materialize
 from flightmart.operators.joins import equi_join, salted_join
 from flightmart.operators.sizing import fits_broadcast
 
@@ -23,34 +24,40 @@ def lookup_as_of(
     versions: DataFrame,
     on: str,
     day: str,
-    years: Iterable[int],
+    years: Iterable[int] | DataFrame,
     take: Sequence[str],
     spread_by: str | None = None,
 ) -> DataFrame:
     """Add the `take` columns of the version whose `valid_from` and `valid_to`, both included, enclose each row's day.
 
     Where versions overlap, the one with the highest value in the first `take` column wins. Rows without a valid
-    version, and rows dated outside `years`, get nulls.
+    version, and rows dated outside `years`, get nulls. The years are either the same for all keys, or a table of the
+    keys and years that occur together.
     """
-    years = list(years)
     versions = versions.select(on, "valid_from", "valid_to", *take)
-    # Each version adds at most two segments to each year's timeline.
-    small = fits_broadcast(versions, copies=2 * len(years))
-    segments = _timeline(versions, on, years, take)
+    if isinstance(years, DataFrame):
+        years_of_keys = years.toDF(on, "year").groupBy(on).agg(F.expr("collect_set(int(year)) AS _years"))
+        segments = materialize(_timeline(lookup(versions, years_of_keys, on, "inner", spread_by=take[0]), on, take))
+        small = fits_broadcast(segments)
+    else:
+        years = list(years)
+        segments = _timeline(versions.withColumn("_years", F.lit(years).cast("array<int>")), on, take)
+        # Each version adds at most two segments to each year's timeline.
+        small = fits_broadcast(versions, copies=2 * len(years))
     in_segment = F.expr(f"{day} >= _start AND {day} < _end")
     dated = rows.withColumn("_year", F.year(day))
     joined = _join_members(dated, segments, [on, "_year"], "left", spread_by, small, in_segment)
     return joined.drop("_year", "_start", "_end")
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of `keys` in all its columns, where null equals null."""
-    return _match_keys(rows, keys, "left_semi")
+def rows_with_keys(rows: DataFrame, keys: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """The rows that equal a row of `keys` in all its columns, where null equals null. `spread_by` is as in `lookup`."""
+    return _match_keys(rows, keys, "left_semi", spread_by)
 
 
-def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def rows_without_keys(rows: DataFrame, keys: DataFrame, spread_by: str | None = None) -> DataFrame:
     """The rows that `rows_with_keys` leaves out."""
-    return _match_keys(rows, keys, "left_anti")
+    return _match_keys(rows, keys, "left_anti", spread_by)
 
 
 def key_ranges(keys: DataFrame) -> Column:
@@ -64,7 +71,11 @@ def key_ranges(keys: DataFrame) -> Column:
     return within
 
 
-def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def _match_keys(rows: DataFrame, keys: DataFrame, how: str, spread_by: str | None) -> DataFrame:
+    if spread_by and not fits_broadcast(keys):
+        packed = rows.withColumn("_keys", F.struct(*keys.columns))
+        wanted = keys.select(F.struct("*").cast(dict(packed.dtypes)["_keys"]).alias("_keys"))
+        return salted_join(packed, wanted, ["_keys"], how, spread_by).drop("_keys")
     wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
     same = F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns))
     return rows.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, same, how)
@@ -86,14 +97,14 @@ def _join_members(
     return equi_join(rows, members, keys, how, residual)
 
 
-def _timeline(versions: DataFrame, on: str, years: list[int], take: Sequence[str]) -> DataFrame:
+def _timeline(versions: DataFrame, on: str, take: Sequence[str]) -> DataFrame:
     """Flatten overlapping versions into disjoint segments from `_start` up to `_end`, per key and `_year`.
 
     Versions are clipped to a year and reduced to one per distinct span before they are gathered. However long a key's
     history is, its list therefore holds at most one entry per pair of days in the year and gives at most 366 segments.
     """
     spans = (
-        versions.withColumn("_year", F.explode(F.lit(years).cast("array<int>")))
+        versions.withColumn("_year", F.explode("_years"))
         .selectExpr(
             on,
             "_year",

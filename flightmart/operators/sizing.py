@@ -13,9 +13,6 @@ DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 HOT_KEY_ROWS_SETTING = "spark.flightmart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 
-# Only this many keys get special treatment. Every other key holds under a thousandth of the rows and is simply
-# processed the ordinary way.
-MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
@@ -52,11 +49,13 @@ def hot_keys(df: DataFrame, key: str) -> list[Any]:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     sample = df.select(key).sample(fraction, seed=1)
     counts = sample.rollup(key).agg(F.count("*").alias("n"), F.grouping(key).alias("all"))
-    largest = counts.where(f"n >= {min_rows * fraction}").orderBy(F.desc("n"), F.desc("all")).take(MAX_HOT_KEYS + 1)
+    # No more keys than there are tasks can exceed a fair share.
+    tasks = shuffle_partitions(df)
+    largest = counts.where(f"n >= {min_rows * fraction}").orderBy(F.desc("n"), F.desc("all")).take(tasks + 1)
     if not largest:
         return []
     total, *keys = largest
-    fair_share = total["n"] / shuffle_partitions(df)
+    fair_share = total["n"] / tasks
     return [row[0] for row in keys if row["n"] > fair_share]
 
 
