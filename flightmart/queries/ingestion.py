@@ -11,11 +11,11 @@ from flightmart.jobs import aircraft, facts, ingest, staging
 from flightmart.operators.frames import union_all
 from flightmart.plans import cleansing
 from flightmart.plans.ingest import screen_flight_files
-from flightmart.reports.network import resolve_numeric_airports
+from flightmart.reports.network import clear_recodings
 from flightmart.schema import source
 from flightmart.schema.files import AIRLINE_FILE, AIRPORT_FILE
 from flightmart.schema.working import QUARANTINED_LEGS, VALID_LEGS
-from flightmart.sources.tables import Sources
+from flightmart.sources.tables import Sources, changed_since
 from flightmart.sources.warehouse import Warehouse
 
 
@@ -75,8 +75,9 @@ def convert_staged_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_changed_flights(spark: SparkSession, data_dir: str, mark: datetime = datetime(2015, 10, 1)) -> DataFrame:
     """The legs that the source changed after a mark, with the mark for the next extract."""
+    changed = changed_since(Sources(spark, data_dir), source.FLIGHTS, mark)
     with Warehouse.temporary(spark).load() as load:
-        next_mark = staging.extract_changed_flights(load, Sources(spark, data_dir).read(source.FLIGHTS), mark)
+        next_mark = staging.extract_changed_flights(load, changed, mark)
     return load.read(staging.FLIGHT_EXTRACT).select(
         "flight_id",
         "flight_date",
@@ -107,9 +108,9 @@ def recode_numeric_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leg's route after numeric airport ids have been replaced wherever one airport is the clear candidate."""
     sources = Sources(spark, data_dir)
     flights = sources.read(source.FLIGHTS)
-    proposals = resolve_numeric_airports(flights, sources.read(source.AIRPORTS).select("iata_code"))
+    recodings = clear_recodings(flights, sources.read(source.AIRPORTS).select("iata_code"))
     routes = flights.selectExpr("*", "origin_airport AS stored_origin", "destination_airport AS stored_destination")
-    recoded = cleansing.recode_airports(routes, materialize(proposals.where("support > runner_up_support")))
+    recoded = cleansing.recode_airports(routes, materialize(recodings))
     return recoded.select("flight_id", "stored_origin", "stored_destination", "origin_airport", "destination_airport")
 
 

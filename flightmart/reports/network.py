@@ -1,11 +1,14 @@
 """The route network. Legs are counted per route first, so the graphs grow with the airports and not with the legs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.folders import materialize
 from flightmart.operators.frames import sums
 from flightmart.operators.graphs import page_rank, shortest_hops
+from flightmart.operators.joins import many_to_many_join
 from flightmart.operators.lookups import lookup
 
 
@@ -36,19 +39,22 @@ def connections_from_main_hub(flights: DataFrame, airport_codes: DataFrame) -> D
     )
 
 
-def resolve_numeric_airports(flights: DataFrame, airport_codes: DataFrame) -> DataFrame:
-    """Propose the airport behind each numeric origin id.
+def resolve_numeric_airports(
+    flights: DataFrame, airport_codes: DataFrame, ends: Sequence[str] = ("origin_airport",)
+) -> DataFrame:
+    """Propose the airport behind each numeric id that occurs at some ends of the legs, by default their origins.
 
-    A service, which is a carrier's flight number, tends to keep its origin. So the proposal is the listed airport
-    that most of the id's services also leave from. A runner-up close behind marks a doubtful proposal.
+    A service, which is a carrier's flight number, tends to keep its route. So the proposal is the listed airport
+    that most of the id's services also have at the same end. A runner-up close behind marks a doubtful proposal.
     """
-    service = ["airline_code", "flight_number"]
-    origins = materialize(flights.groupBy(*service, "origin_airport").agg(F.count("*").alias("legs")))
-    numeric = origins.withColumnRenamed("origin_airport", "numeric_id").where(F.col("numeric_id").rlike(r"^[0-9]+\z"))
-    listed = lookup(origins, airport_codes.toDF("origin_airport"), "origin_airport", "left_semi")
+    service = ["airline_code", "flight_number", "side"]
+    stops = flights.unpivot(service[:2], list(ends), "side", "airport_code")
+    places = materialize(stops.groupBy(*service, "airport_code").agg(F.count("*").alias("legs")))
+    numeric = places.withColumnRenamed("airport_code", "numeric_id").where(F.col("numeric_id").rlike(r"^[0-9]+\z"))
+    listed = lookup(places.drop("legs"), airport_codes.toDF("airport_code"), "airport_code", "left_semi")
 
-    # A service has at most one row per listed airport, which bounds both this join and the ranking below.
-    candidates = numeric.join(listed.selectExpr(*service, "origin_airport AS airport_code"), service)
+    # An id has at most one row per listed airport, which bounds the ranking.
+    candidates = many_to_many_join(numeric, listed, service, "numeric_id", "airport_code")
     ranking = Window.partitionBy("numeric_id").orderBy(F.desc("support"), "airport_code")
     proposals = (
         candidates.where("airport_code <> numeric_id")
@@ -60,3 +66,10 @@ def resolve_numeric_airports(flights: DataFrame, airport_codes: DataFrame) -> Da
     )
     ids = numeric.groupBy("numeric_id").agg(F.sum("legs").alias("legs"))
     return ids.join(proposals, "numeric_id", "left").fillna(0, ["support", "runner_up_support"])
+
+
+def clear_recodings(flights: DataFrame, airport_codes: DataFrame) -> DataFrame:
+    """The unlisted numeric ids for which the evidence of both ends favours one airport over all others."""
+    proposals = resolve_numeric_airports(flights, airport_codes, ["origin_airport", "destination_airport"])
+    unlisted = lookup(proposals, airport_codes.toDF("numeric_id"), "numeric_id", "left_anti")
+    return unlisted.where("support > runner_up_support")

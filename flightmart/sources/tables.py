@@ -1,12 +1,14 @@
 """Reading source tables from Parquet, from the session's catalog or from a database."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.folders import Folder
+from flightmart.operators.changes import extract_since
 from flightmart.operators.frames import conform
 from flightmart.schema import source
 from flightmart.schema.table import Table
@@ -55,12 +57,17 @@ class Database:
         if (self.table is None) == (self.query is None):
             raise ValueError("give either a table or a query")
 
+    def changed_after(self, mark: datetime) -> "Database":
+        """Only the rows updated after a mark. The ranges are then drawn among these, so recent ids are spread too."""
+        recent = f"SELECT * FROM {self._relation()} WHERE updated_date > {{ts '{mark:%Y-%m-%d %H:%M:%S.%f}'}}"
+        return replace(self, table=None, query=recent)
+
     def read(self, spark: SparkSession) -> DataFrame:
         def fetch(relation: str, **options: object) -> DataFrame:
             settings = {**_JDBC_DEFAULTS, **self.properties, "url": self.url, "dbtable": relation, **options}
             return spark.read.load(format="jdbc", **settings)
 
-        rows = self.table or f"({self.query}) source_rows"
+        rows = self._relation()
         if self.split_on is None:
             return fetch(rows)
         low, high = fetch(f"(SELECT min({self.split_on}) low, max({self.split_on}) high FROM {rows}) bounds").first()
@@ -70,6 +77,9 @@ class Database:
             rows, partitionColumn=self.split_on, lowerBound=low, upperBound=high, numPartitions=self.partitions
         )
 
+    def _relation(self) -> str:
+        return self.table or f"({self.query}) source_rows"
+
 
 Origin = str | CatalogQuery | Database | TextFiles
 
@@ -78,6 +88,8 @@ def read_table(spark: SparkSession, table: Table, origin: Origin) -> DataFrame:
     """Read a table under its declared schema. A string is the path of a Parquet file or folder."""
     if isinstance(origin, str):
         return spark.read.schema(table.ddl).parquet(origin)
+    if isinstance(origin, Database) and origin.split_on is None and table in (source.FLIGHTS, source.FLIGHT_UPDATES):
+        raise ValueError(f"{table.name} would be read over a single connection; give the database a split_on column")
     rows = origin.read(spark)
     return conform(rows.toDF(*(name.lower() for name in rows.columns)), table.fields)
 
@@ -102,6 +114,14 @@ class Sources:
         return f"{self.folder}/{table.name}.parquet"
 
 
+def changed_since(sources: TableReader, table: Table, mark: datetime) -> DataFrame:
+    """A table's rows that were updated strictly after a mark."""
+    origin = sources.origins.get(table) if isinstance(sources, Sources) else None
+    if isinstance(origin, Database):
+        return read_table(sources.spark, table, origin.changed_after(mark))
+    return extract_since(sources.read(table), mark)
+
+
 def raw_files(spark: SparkSession, flights: str, airports: str, airlines: str, registry: str, models: str) -> Sources:
     """The five tables of lines, read from the delivered text files. Each path is a file, a folder or a glob."""
     paths = {

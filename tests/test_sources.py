@@ -1,4 +1,5 @@
 import gzip
+from dataclasses import replace
 from datetime import datetime
 from unittest.mock import MagicMock
 
@@ -7,7 +8,7 @@ import pytest
 from flightmart.jobs import staging
 from flightmart.quality.constraints import DataQualityError
 from flightmart.schema.source import AIRCRAFT_STAGING, AIRLINES, AIRPORTS, FLIGHTS
-from flightmart.sources.tables import CatalogQuery, Database, Sources
+from flightmart.sources.tables import CatalogQuery, Database, Sources, changed_since
 from flightmart.sources.text import TextFiles
 from tests.support import frame, leg, rows
 
@@ -48,6 +49,19 @@ def test_a_database_query_is_split_between_its_own_bounds():
         Database("jdbc:example://flights")
 
 
+def test_changed_flights_are_split_between_their_own_bounds_and_never_read_unsplit(spark):
+    session, bounds = MagicMock(), MagicMock(**{"first.return_value": (880, 900)})
+    session.read.load.side_effect = [bounds, frame(spark, FLIGHTS, [leg(880)])]
+    # The address is made up for the test; nothing connects to it.
+    database = Database("jdbc:example://flights", table="legs", split_on="flight_id")
+    assert changed_since(Sources(session, origins={FLIGHTS: database}), FLIGHTS, datetime(2015, 10, 1)).count() == 1
+    recent = "FROM legs WHERE updated_date > {ts '2015-10-01 00:00:00.000000'}"
+    assert all(recent in call.kwargs["dbtable"] for call in session.read.load.call_args_list)
+    assert session.read.load.call_args.kwargs["lowerBound"] == 880
+    with pytest.raises(ValueError, match="split_on"):
+        Sources(session, origins={FLIGHTS: replace(database, split_on=None)}).read(FLIGHTS)
+
+
 def test_staging_again_replaces_the_rows(small_airline, warehouse):
     for staged_at in (datetime(2016, 1, 1), datetime(2016, 1, 2)):
         with warehouse.load() as load:
