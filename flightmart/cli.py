@@ -8,24 +8,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.functions.dates import DEFAULT_CALENDAR, Calendar
-from flightmart.jobs.maintenance import register_views
-from flightmart.jobs.refresh import build_from_files, refresh_warehouse, update_facts
+from flightmart.jobs import maintenance
+from flightmart.jobs.creation import create_warehouse, list_tables
+from flightmart.jobs.deliveries import load_delivery
+from flightmart.jobs.ingest import QUARANTINES
+from flightmart.jobs.refresh import build_from_files, refresh_warehouse
+from flightmart.jobs.updates import extend_calendar, keep_ground_stops, update_warehouse
 from flightmart.jobs.upserts import as_deliveries
-from flightmart.plans.dimensions import Dimensions
+from flightmart.operators.frames import literal_rows
+from flightmart.plans.dimensions import Dimensions, stored_calendar
 from flightmart.plans.star import Star
-from flightmart.quality.reconciliation import table_totals
+from flightmart.quality.reconciliation import run_totals, table_totals
 from flightmart.queries.catalog import all_queries
 from flightmart.reports.catalog import STAR_REPORTS
 from flightmart.schema import source
-from flightmart.schema.star import DIM_AUDIT, DIMENSIONS, FACT_FLIGHT, FACTS
-from flightmart.schema.working import GROUND_STOPS, REJECTED_LEGS
+from flightmart.schema.star import DIM_AUDIT, DIMENSIONS, FACT_FLIGHT, FACTS, GROUND_STOPS, MARKS
+from flightmart.schema.working import DAILY_FACT_DAYS, REJECTED_LEGS, STANDING_LEGS
 from flightmart.session import build_session
 from flightmart.sources.tables import Sources, raw_files
 from flightmart.sources.warehouse import Snapshot, Warehouse
 from flightmart.streaming import aircraft, flights, punctuality, turnarounds
 from flightmart.streaming.runner import read_arrivals
 
-_FACTS = {fact.name: fact for fact in FACTS}
+_FACTS = {fact.name: fact for fact in (*FACTS, GROUND_STOPS)}
 
 # For each stream, the table that its arriving files follow and the table that it keeps current.
 _STREAM_TABLES = {
@@ -38,6 +43,16 @@ _STREAM_TABLES = {
     "airport_punctuality": (source.FLIGHTS, punctuality.AIRPORT_PUNCTUALITY),
 }
 
+_TABLES = {
+    table.name: table
+    for table in (
+        *(*DIMENSIONS, *_FACTS.values(), DIM_AUDIT, MARKS),
+        *(STANDING_LEGS, REJECTED_LEGS, DAILY_FACT_DAYS, *QUARANTINES.values()),
+        *(target for _, target in _STREAM_TABLES.values()),
+        *(flights.STREAM_QUARANTINE, flights.DAILY_ACTIVITY_LEDGER, turnarounds.SEEN_LEGS, aircraft.AIRCRAFT_STATES),
+    )
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -48,31 +63,62 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=False)
 
 
+def create(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Create the tables that a warehouse lacks, and list all of them."""
+    warehouse = Warehouse(spark, args.warehouse)
+    create_warehouse(warehouse)
+    return list_tables(warehouse.snapshot())
+
+
 def build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a warehouse from the five raw files."""
-    files = raw_files(spark, args.flights, args.airports, args.airlines, args.registry, args.models)
     warehouse = Warehouse(spark, args.warehouse)
-    build_from_files(files, warehouse, args.run_at, _calendar(args))
+    build_from_files(_raw_files(spark, args), warehouse, args.run_at, _calendar(spark, args))
     return table_totals(warehouse.snapshot())
 
 
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the source tables into the dimensions and rebuild the facts."""
     warehouse = Warehouse(spark, args.warehouse)
-    refresh_warehouse(Sources(spark, args.sources), warehouse, args.run_at, _calendar(args), args.effective)
+    refresh_warehouse(Sources(spark, args.sources), warehouse, args.run_at, _calendar(spark, args), args.effective)
     return table_totals(warehouse.snapshot())
 
 
 def update(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Apply the legs that are new or corrected since the last run."""
+    """Merge the dimensions, and apply the legs that are new or corrected to all facts and the ground stops."""
     warehouse = Warehouse(spark, args.warehouse)
-    update_facts(Sources(spark, args.sources), warehouse, args.run_at, _calendar(args), args.until)
-    return table_totals(warehouse.snapshot())
+    update_warehouse(Sources(spark, args.sources), warehouse, args.run_at, args.effective, args.until)
+    keep_ground_stops(warehouse, args.run_at)
+    return run_totals(warehouse.snapshot())
+
+
+def deliver(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add a further delivery of the five raw files to a loaded warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    load_delivery(_raw_files(spark, args), warehouse, args.run_at, args.effective)
+    return run_totals(warehouse.snapshot())
+
+
+def extend(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Extend the calendar to a new first or last day, and backfill the facts."""
+    warehouse = Warehouse(spark, args.warehouse)
+    extend_calendar(warehouse, _calendar(spark, args), args.run_at)
+    return run_totals(warehouse.snapshot())
+
+
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the files of a table's many small loads, and list the folders that are no longer needed."""
+    warehouse, table = Warehouse(spark, args.warehouse), _TABLES[args.table]
+    if warehouse.has(table):
+        with warehouse.load() as load:
+            maintenance.compact(load, table)
+    unused = maintenance.unused_folders(warehouse.snapshot(), table)
+    return literal_rows(spark, "unused_folder string", [{"unused_folder": folder} for folder in unused])
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table current from the Parquet files that arrive in a folder."""
-    warehouse, calendar = Warehouse(spark, args.warehouse), _calendar(args)
+    warehouse, calendar = Warehouse(spark, args.warehouse), _calendar(spark, args)
     arriving, target = _STREAM_TABLES[args.name]
     rows = read_arrivals(spark, arriving, args.inbox, args.files_per_batch)
     jobs = {
@@ -92,12 +138,12 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a business report on the stored facts."""
-    return STAR_REPORTS[args.name](Star.stored(_loaded_warehouse(spark, args), _calendar(args)))
+    return STAR_REPORTS[args.name](Star.stored(_loaded_warehouse(spark, args), _calendar(spark, args)))
 
 
 def ask(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sum measures of a stored fact by attributes of its dimensions."""
-    star = Star.stored(_loaded_warehouse(spark, args), _calendar(args))
+    star = Star.stored(_loaded_warehouse(spark, args), _calendar(spark, args))
     by = {attribute.replace(".", "_"): attribute for attribute in args.by}
     where = {attribute: values.split(",") for attribute, _, values in (item.partition("=") for item in args.where)}
     answer = star.query(_FACTS[args.fact], args.measures, by, where)
@@ -106,9 +152,7 @@ def ask(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the stored tables."""
-    streamed = [target for _, target in _STREAM_TABLES.values()]
-    tables = (*DIMENSIONS, *FACTS, DIM_AUDIT, GROUND_STOPS, REJECTED_LEGS, *streamed)
-    register_views(_loaded_warehouse(spark, args), tables)
+    maintenance.register_views(_loaded_warehouse(spark, args), _TABLES.values())
     return spark.sql(args.statement)
 
 
@@ -124,8 +168,13 @@ def _loaded_warehouse(spark: SparkSession, args: Namespace) -> Snapshot:
     return snapshot
 
 
-def _calendar(args: Namespace) -> Calendar:
-    return Calendar(args.first_day, args.last_day)
+def _raw_files(spark: SparkSession, args: Namespace) -> Sources:
+    return raw_files(spark, args.flights, args.airports, args.airlines, args.registry, args.models)
+
+
+def _calendar(spark: SparkSession, args: Namespace) -> Calendar:
+    current = stored_calendar(Warehouse(spark, args.warehouse)) or DEFAULT_CALENDAR
+    return Calendar(args.first_day or current.first_day, args.last_day or current.last_day)
 
 
 def _parser() -> ArgumentParser:
@@ -138,8 +187,17 @@ def _parser() -> ArgumentParser:
 
     warehouse = ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    warehouse.add_argument("--first-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.first_day)
-    warehouse.add_argument("--last-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.last_day)
+    for option in ("--first-day", "--last-day"):
+        warehouse.add_argument(option, type=date.fromisoformat, help="by default as stored, else that of 2015")
+
+    files = ArgumentParser(add_help=False)
+    for option in ("--flights", "--airports", "--airlines", "--registry", "--models"):
+        files.add_argument(option, required=True, help="a file, a folder or a glob")
+
+    versions = ArgumentParser(add_help=False)
+    versions.add_argument(
+        "--effective", type=date.fromisoformat, help="the first day of new aircraft versions; by default the run's"
+    )
 
     run = ArgumentParser(add_help=False)
     run.add_argument(
@@ -154,15 +212,15 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    building = add(build, warehouse, run)
-    for option in ("--flights", "--airports", "--airlines", "--registry", "--models"):
-        building.add_argument(option, required=True, help="a file, a folder or a glob")
-    add(refresh, sources, warehouse, run).add_argument(
-        "--effective", type=date.fromisoformat, help="the first day of new aircraft versions; by default the run's"
-    )
-    add(update, sources, warehouse, run).add_argument(
+    add(create, warehouse)
+    add(build, files, warehouse, run)
+    add(refresh, sources, warehouse, run, versions)
+    add(update, sources, warehouse, run, versions).add_argument(
         "--until", type=datetime.fromisoformat, help="leave changes after this time to a later run"
     )
+    add(deliver, files, warehouse, run, versions)
+    add(extend, warehouse, run)
+    add(compact, warehouse).add_argument("table", choices=_TABLES, metavar="table", help=", ".join(_TABLES))
     streaming = add(stream, warehouse)
     streaming.add_argument("name", choices=_STREAM_TABLES)
     streaming.add_argument("--inbox", required=True, help="the folder in which files arrive")

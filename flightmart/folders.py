@@ -64,8 +64,8 @@ class Scratch(Folder):
     It is removed at the end of its `with` block, or else when the application ends.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, f"{_shared_root(spark).rstrip('/')}/flightmart-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
+        super().__init__(spark, f"{(parent or _shared_root(spark)).rstrip('/')}/flightmart-{uuid.uuid4().hex}")
         self._own = self._hadoop_path(self.path)
         self._files.mkdirs(self._own)
         self._files.deleteOnExit(self._own)
@@ -85,6 +85,13 @@ class Scratch(Folder):
         df.write.parquet(path)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
+    def hand_over(self, name: str, path: str) -> None:
+        """Keep a subfolder for good, under a new path on the same file system."""
+        target = self._hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(path)
+
     def discard(self) -> None:
         self._files.delete(self._own, True)
         self._files.cancelDeleteOnExit(self._own)

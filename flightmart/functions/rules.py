@@ -48,9 +48,13 @@ def is_technical_incident() -> Column:
 
 
 def financial_loss(per_minute: int = LOSS_PER_MINUTE, per_cancellation: int = LOSS_PER_CANCELLATION) -> Column:
-    """A leg's estimated loss. Early arrivals make it negative."""
-    minutes = "coalesce(CAST(arrival_delay AS bigint), 0)"
-    return F.expr(f"CAST({minutes} * {per_minute} + if(cancelled, {per_cancellation}, 0) AS decimal(12,2))")
+    """A leg's estimated loss, to the nearest cent. Early arrivals make it negative."""
+    # Making a decimal of a double is slow, so only a delay with a fraction of a minute goes that way.
+    whole, exact = (
+        F.expr(f"CAST({minutes} * {per_minute} + if(cancelled, {per_cancellation}, 0) AS decimal(12,2))")
+        for minutes in ("coalesce(CAST(arrival_delay AS bigint), 0)", "CAST(arrival_delay AS decimal(24,15))")
+    )
+    return F.when(F.expr("arrival_delay <> rint(arrival_delay)"), exact).otherwise(whole)
 
 
 def delay_only_loss(per_minute: Decimal = DELAY_ONLY_LOSS_PER_MINUTE) -> Column:

@@ -16,6 +16,7 @@ from flightmart.plans.dimensions import (
     aircraft_members,
     airline_members,
     airport_members,
+    has_members,
     with_age_band,
     with_unknown_member,
     without_unknown_member,
@@ -72,7 +73,7 @@ def merge_aircraft_dated(
 ) -> None:
     """Merge aircraft so that a new engine or owner opens a version on `effective`, and other changes overwrite.
 
-    In all aircraft jobs, `history` gives the versions to start from while the warehouse has no such dimension yet.
+    In all aircraft jobs, `history` gives the versions to start from while the warehouse has none yet.
     """
     source = _incoming_aircraft(aircraft)
     merged = scd.merge_dated_versions(_aircraft_versions(load, history), source, DATED_AIRCRAFT_RULES, effective)
@@ -92,7 +93,7 @@ def add_placeholder_aircraft(
     load: Load, legs: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, history: DataFrame | None = None
 ) -> DataFrame:
     """Append a placeholder for every tail of the legs that has no version at all, and return the added rows."""
-    if not load.has(DIM_AIRCRAFT):
+    if not has_members(load, DIM_AIRCRAFT):
         store_dimension(load, DIM_AIRCRAFT, with_age_band(_aircraft_versions(load, history), calendar))
     placeholders = scd.placeholder_members(_aircraft_versions(load), legs, DATED_AIRCRAFT_RULES, PLACEHOLDER_AIRCRAFT)
     return load.append(DIM_AIRCRAFT, placeholders)
@@ -127,14 +128,14 @@ def _incoming_aircraft(aircraft: DataFrame) -> DataFrame:
 
 
 def _aircraft_versions(load: Load, history: DataFrame | None = None) -> DataFrame:
-    if history is not None and not load.has(DIM_AIRCRAFT):
+    if history is not None and not has_members(load, DIM_AIRCRAFT):
         return conform(history, DIM_AIRCRAFT.fields)
     return without_unknown_member(load.read(DIM_AIRCRAFT), DIM_AIRCRAFT)
 
 
 def _merge_code_list(load: Load, dimension: Table, incoming: DataFrame, rules: scd.MergeRules) -> None:
     incoming = rules.admitted(incoming)
-    if rules.key in incoming.columns and not load.has(dimension):
+    if rules.key in incoming.columns and not has_members(load, dimension):
         # The first load adopts the source's ids as keys.
         merged = incoming.withColumn(scd.CHANGE, F.lit(scd.INSERTED))
     else:

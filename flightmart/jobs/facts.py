@@ -1,4 +1,4 @@
-"""Full loads of the three facts."""
+"""Full loads of the facts."""
 
 from datetime import datetime
 
@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.jobs.dimensions import add_placeholder_aircraft
+from flightmart.operators.frames import union_all
 from flightmart.plans.cleansing import repair_flights, split_inconsistent
 from flightmart.plans.daily_fact import daily_activity, daily_fact, key_activity
 from flightmart.plans.dimensions import Dimensions, Version
-from flightmart.plans.flight_fact import flight_fact, key_flights, rejected_legs
-from flightmart.plans.turnarounds import pairable_legs, turnaround_fact, turnaround_pairs
+from flightmart.plans.flight_fact import flight_fact, key_flights, screened_legs
+from flightmart.plans.rotations import flown_legs, ground_stops, key_stops
+from flightmart.plans.turnarounds import pairable_legs, pairs_with_aircraft, turnaround_fact
 from flightmart.quality.constraints import require_members
-from flightmart.schema.star import DIM_AIRCRAFT, FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND
+from flightmart.schema.star import DIM_AIRCRAFT, FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND, GROUND_STOPS
 from flightmart.schema.working import (
+    DAILY_FACT_DAYS,
     DAILY_FACT_LEDGER,
     QUARANTINED_LEGS,
     REJECTED_LEGS,
-    STAGED_ACTIVITY,
     STAGED_PAIRS,
     VALID_LEGS,
 )
@@ -26,15 +28,12 @@ from flightmart.sources.warehouse import INITIAL_MARK, Load
 
 
 def load_flight_fact(load: Load, flights: DataFrame, dimensions: Dimensions, version: Version = Version.FIRST) -> None:
-    """Replace the flight fact. Legs that miss a lookup go to the table of rejected legs."""
-    mark = _latest_change(flights)
-    keyed = key_flights(flights, dimensions, version)
-    run_together(
-        load.spark,
-        lambda: load.replace(FACT_FLIGHT, flight_fact(keyed)),
-        lambda: load.replace(REJECTED_LEGS, rejected_legs(keyed)),
-    )
-    load.set_mark(FACT_FLIGHT, mark)
+    """Replace the flight fact. Legs that miss a lookup go to the table of rejected legs, in the same pass."""
+    outputs = (FACT_FLIGHT, REJECTED_LEGS)
+    for table in outputs:
+        load.clear(table)
+    load.append_screened(screened_legs(key_flights(flights, dimensions, version)), *outputs)
+    load.set_mark(FACT_FLIGHT, _latest_change(union_all(load.read(table).select("updated_date") for table in outputs)))
 
 
 def load_repaired_flight_fact(load: Load, flights: DataFrame, dimensions: Dimensions) -> None:
@@ -70,8 +69,8 @@ def separate_inconsistent_legs(load: Load, flights: DataFrame) -> None:
 def load_daily_fact(load: Load, flights: DataFrame, dimensions: Dimensions) -> None:
     """Replace the daily snapshot, by way of the staged activity per tail and day."""
     mark = _latest_change(flights)
-    load.replace(STAGED_ACTIVITY, daily_activity(flights, dimensions.calendar))
-    load.replace(FACT_AIRCRAFT_DAILY, daily_fact(key_activity(load.read(STAGED_ACTIVITY), dimensions)))
+    load.replace(DAILY_FACT_DAYS, key_activity(daily_activity(flights, dimensions.calendar), dimensions))
+    load.replace(FACT_AIRCRAFT_DAILY, daily_fact(load.read(DAILY_FACT_DAYS)))
     load.clear(DAILY_FACT_LEDGER)
     load.set_mark(FACT_AIRCRAFT_DAILY, mark)
 
@@ -79,7 +78,7 @@ def load_daily_fact(load: Load, flights: DataFrame, dimensions: Dimensions) -> N
 def stage_turnaround_pairs(load: Load, pairs: DataFrame) -> DataFrame:
     """Replace the staged pairs, and return them as stored."""
     load.replace(STAGED_PAIRS, pairs)
-    return load.read(STAGED_PAIRS)
+    return load.read(STAGED_PAIRS).select(*pairs.columns)
 
 
 def load_turnaround_fact(
@@ -89,17 +88,21 @@ def load_turnaround_fact(
     load.replace(FACT_TURNAROUND, turnaround_fact(pairs, dimensions, version))
 
 
-def rebuild_turnaround_fact(load: Load, flights: DataFrame, dimensions: Dimensions) -> None:
-    """Replace the turnaround fact straight from the legs, without staging the pairs.
-
-    Aircraft are looked up before pairing, since there are fewer legs than pairs to shuffle.
-    """
+def rebuild_turnaround_fact(load: Load, flights: DataFrame, dimensions: Dimensions, staged: bool = False) -> None:
+    """Replace the turnaround fact from the legs. With `staged`, the pairs are kept in their staging table as well."""
     mark, legs = _latest_change(flights), pairable_legs(flights)
-    inbound = dimensions.with_aircraft_key(legs, Version.CURRENT, spread_by="flight_id")
-    load_turnaround_fact(load, turnaround_pairs(inbound, legs, dimensions.calendar, ["aircraft_key"]), dimensions)
+    pairs = pairs_with_aircraft(legs, legs, dimensions)
+    load_turnaround_fact(load, stage_turnaround_pairs(load, pairs) if staged else pairs, dimensions)
     load.set_mark(FACT_TURNAROUND, mark)
 
 
+def load_ground_stops(load: Load, flights: DataFrame, dimensions: Dimensions) -> None:
+    """Replace the accumulating snapshot with the open and completed stops of all legs."""
+    mark = _latest_change(flights)
+    load.replace(GROUND_STOPS, key_stops(ground_stops(flown_legs(flights)), dimensions))
+    load.set_mark(GROUND_STOPS, mark)
+
+
 def _latest_change(flights: DataFrame) -> datetime:
-    """The next mark. It is taken before the legs are read, so the next run sees what the source writes meanwhile."""
+    """The next mark. Take it before reading the source or from what was written, so that no later change is skipped."""
     return flights.agg(F.max("updated_date")).first()[0] or INITIAL_MARK

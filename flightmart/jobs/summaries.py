@@ -9,14 +9,23 @@ from flightmart.functions.dates import Calendar
 from flightmart.functions.rules import financial_loss, whole_minutes
 from flightmart.functions.statistics import distinct_sketch, value_hash
 from flightmart.jobs.upserts import maintain_totals
-from flightmart.operators.frames import stack_values, union_all
+from flightmart.operators.frames import stack_values, sums, union_all
 from flightmart.plans.dimensions import Dimensions
 from flightmart.plans.flight_fact import IS_FACT_LEG, key_flights
 from flightmart.plans.legs import calendar_legs
-from flightmart.plans.measures import BASE_MEASURES
+from flightmart.plans.measures import BASE_MEASURES, with_measures
 from flightmart.plans.star import Star
 from flightmart.quality.constraints import require_members
-from flightmart.schema.star import FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND, MAIN_DATE_ROLES
+from flightmart.schema.star import (
+    DIM_DATE,
+    DIM_TIME,
+    FACT_AIRCRAFT_DAILY,
+    FACT_FLIGHT,
+    FACT_TURNAROUND,
+    MAIN_DATE_ROLES,
+    ROLES,
+    Attribute,
+)
 from flightmart.schema.table import Table, optional, required
 from flightmart.schema.working import LEDGER_FIELDS
 from flightmart.session import run_together
@@ -62,6 +71,7 @@ MONTHLY_SUMMARY_LEDGER = Table(
     "monthly_summary_ledger",
     "What each leg contributes to the monthly summary.",
     {**LEDGER_FIELDS, **MONTHLY_SUMMARY.fields, "loss_usd": required("decimal(12,2)")},
+    id_slices="flight_id",
 )
 
 FLEET_SKETCHES = Table(
@@ -78,16 +88,25 @@ FLEET_SKETCHES = Table(
 
 
 def process_cube(load: Load, star: Star) -> None:
-    """Replace the summary of each fact. A fact key without a dimension member stops the load."""
-
-    def summarize(fact: Table) -> None:
-        by = [*(f"{MAIN_DATE_ROLES[fact]}.{level}" for level in _PERIOD_LEVELS), "airline.airline_key"]
-        load.replace(CUBE_SUMMARIES[fact], star.query(fact, BASE_MEASURES[fact], by))
+    """Replace the summary of each fact. A fact key without a dimension member stops the load.
 
-    def check(fact: Table) -> None:
-        require_members(star.keys(fact), fact, star.dimensions)
+    One pass over each fact gives its totals per day and airline, and beside them the distinct keys of every other role.
+    """
 
-    run_together(load.spark, *(partial(step, fact) for step in (check, summarize) for fact in CUBE_SUMMARIES))
+    def summarize(fact: Table) -> None:
+        roles, date_role, measures = ROLES[fact], MAIN_DATE_ROLES[fact], BASE_MEASURES[fact]
+        needed = [date_role, *(name for name, role in roles.items() if role.dimension not in (DIM_DATE, DIM_TIME))]
+        rows = star.read_fact(fact, [Attribute(name, roles[name].dimension.key[0]) for name in needed], None)
+        grain = [roles[date_role].column, "airline_key"]
+        others = [role.column for role in roles.values() if role.column in rows.columns and role.column not in grain]
+        sets = with_measures(rows, fact, measures).groupingSets([grain, *([key] for key in others)], *grain, *others)
+        totals = load.stage(sets.agg(F.grouping("airline_key").alias("key_only"), *sums(measures)))
+        require_members(totals, fact, star.dimensions)
+        days = Star(star.dimensions, lambda *_: totals.where("key_only = 0"))
+        by = [*(f"{date_role}.{level}" for level in _PERIOD_LEVELS), "airline.airline_key"]
+        load.replace(CUBE_SUMMARIES[fact], days.query(fact, measures, by))
+
+    run_together(load.spark, *(partial(summarize, fact) for fact in CUBE_SUMMARIES))
 
 
 def cube_totals(warehouse: TableReader, *by: str) -> DataFrame:

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from flightmart.operators.totals import add_up
 from flightmart.plans.daily_fact import daily_activity, daily_fact, key_activity
 from flightmart.plans.dimensions import Dimensions
-from flightmart.plans.flight_fact import flight_fact, key_flights
+from flightmart.plans.flight_fact import flight_fact, key_routes
 from flightmart.plans.measures import all_measures
 from flightmart.plans.turnaround_totals import turnaround_totals
-from flightmart.plans.turnarounds import ARRIVAL_COLUMNS, key_arrivals, pairable_legs, turnaround_fact, turnaround_pairs
+from flightmart.plans.turnarounds import (
+    ARRIVAL_COLUMNS,
+    key_arrivals,
+    pairable_legs,
+    pairs_with_aircraft,
+    turnaround_fact,
+)
 from flightmart.schema.star import FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND, Attribute
 from flightmart.schema.table import Table
 
@@ -29,7 +35,8 @@ def derive_fact(
     if fact is FACT_FLIGHT:
         if months is not None:
             flights = flights.where(F.col("flight_month").isin(sorted({month % 100 for month in months})))
-        return flight_fact(key_flights(flights, dimensions))
+        of_aircraft = {attribute.column: attribute.name for attribute in attributes if attribute.role == "aircraft"}
+        return flight_fact(dimensions.with_first_aircraft(key_routes(flights, dimensions), of_aircraft, "flight_id"))
     if fact is FACT_AIRCRAFT_DAILY:
         return daily_fact(key_activity(daily_activity(flights, dimensions.calendar), dimensions))
     return _derive_turnarounds(pairable_legs(flights), dimensions, attributes)
@@ -39,7 +46,7 @@ def _derive_turnarounds(legs: DataFrame, dimensions: Dimensions, attributes: Col
     """Form the pairs only if a question needs more of the departure than its period. Otherwise totals will do."""
     roles = {attribute.role for attribute in attributes if attribute != _DEPARTURE_PERIOD}
     if not roles <= ARRIVAL_COLUMNS.keys():
-        return turnaround_fact(turnaround_pairs(legs, legs, dimensions.calendar), dimensions)
+        return turnaround_fact(pairs_with_aircraft(legs, legs, dimensions), dimensions)
 
     unused = set(ARRIVAL_COLUMNS.values()) - {ARRIVAL_COLUMNS[role] for role in roles}
     totals = turnaround_totals(legs, dimensions.calendar, _DEPARTURE_PERIOD in attributes).drop(*unused)

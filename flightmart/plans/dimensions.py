@@ -90,6 +90,18 @@ def with_unknown_member(members: DataFrame, dimension: Table) -> DataFrame:
     return union_all([without_unknown_member(members, dimension), unknown_row])
 
 
+def has_members(tables: TableReader, dimension: Table) -> bool:
+    """Whether a stored dimension holds more than its unknown member."""
+    return tables.has(dimension) and not without_unknown_member(tables.read(dimension), dimension).isEmpty()
+
+
+def stored_calendar(tables: TableReader) -> Calendar | None:
+    """The days that a warehouse covers, if it has any."""
+    days = without_unknown_member(tables.read(DIM_DATE), DIM_DATE)
+    first_day, last_day = days.agg(F.min("full_date"), F.max("full_date")).first()
+    return first_day and Calendar(first_day, last_day)
+
+
 def _as_members(rows: DataFrame, dimension: Table, renames: Mapping[str, str]) -> DataFrame:
     renamed = rows.withColumnsRenamed(dict(renames))
     return conform(renamed, {name: field for name, field in dimension.fields.items() if name in renamed.columns})
@@ -124,6 +136,20 @@ class Dimensions:
         stored = Dimensions.stored(tables, self.calendar)
         return Dimensions(lambda wanted: (stored if wanted is dimension else self).members(wanted), self.calendar)
 
+    def with_listed_unknowns(self, sources: TableReader) -> "Dimensions":
+        """These dimensions, in which the unknown airport and airline match their codes if the sources list those."""
+        lists = {DIM_AIRPORT: AIRPORTS, DIM_AIRLINE: AIRLINES}
+
+        def members(dimension: Table) -> DataFrame:
+            known = self.members(dimension)
+            if dimension not in lists:
+                return known
+            code = UNKNOWN_MEMBERS[dimension][dimension.unique[0]]
+            is_unlisted = sources.read(lists[dimension]).where(F.col("iata_code") == code).isEmpty()
+            return known if is_unlisted else with_unknown_member(known, dimension)
+
+        return Dimensions(members, self.calendar)
+
     def with_airport_key(self, rows: DataFrame, code: str, key: str, spread_by: str | None = None) -> DataFrame:
         """Look up the airport in one of its roles: the column `code` gives the column `key`."""
         airports = self.members(DIM_AIRPORT).selectExpr(f"airport_code AS {code}", f"airport_key AS {key}")
@@ -142,12 +168,19 @@ class Dimensions:
         keys = self.aircraft_keys().selectExpr("tail_number", f"{chosen} AS aircraft_key")
         return lookup(rows, keys, "tail_number", spread_by=spread_by)
 
+    def with_first_aircraft(self, rows: DataFrame, attributes: Mapping[str, str], spread_by: str) -> DataFrame:
+        """Add the key of each tail's first version and, in the same join, some of its columns under new names."""
+        columns = [F.expr(f"min_by({column}, aircraft_key) AS {name}") for name, column in attributes.items()]
+        tails = self.members(DIM_AIRCRAFT).groupBy("tail_number")
+        versions = tails.agg(F.min("aircraft_key").alias("aircraft_key"), *columns)
+        return lookup(rows, versions, "tail_number", spread_by=spread_by)
+
     def with_aircraft_as_of(
         self,
         rows: DataFrame,
         day: str = "flight_date",
         attributes: Iterable[str] = (),
-        years: Iterable[int] | None = None,
+        years: Iterable[int] | DataFrame | None = None,
         spread_by: str | None = None,
     ) -> DataFrame:
         """Add the key and some attributes of the version valid on each row's day, by default in calendar years only."""

@@ -81,32 +81,28 @@ def flight_fact(keyed: DataFrame, keep_misses: bool = False) -> DataFrame:
     Legs that miss a lookup are left out, or with `keep_misses` point at the dimension's unknown member.
     """
     keys = ["date_key", "origin_airport_key", "dest_airport_key", "airline_key", "aircraft_key"]
-    legs = keyed.fillna(UNKNOWN_KEY, keys) if keep_misses else keyed.where(IS_FACT_LEG)
-    return legs.withColumns(
-        {
-            "bk_flight_id": service_key(),
-            "dep_time_key": clock_key("scheduled_departure"),
-            "arr_time_key": clock_key("scheduled_arrival"),
-            "distance": F.expr("int(distance)"),
-            **{measure: whole_minutes(source) for measure, source in MINUTE_MEASURES.items()},
-            "is_delayed": is_delayed(),
-            "is_cancelled": F.col("cancelled"),
-            "cancellation_code": F.col("cancellation_reason"),
-            "estimated_loss_usd": financial_loss(),
-        }
-    )
+    return _with_fact_columns(keyed.fillna(UNKNOWN_KEY, keys) if keep_misses else keyed.where(IS_FACT_LEG))
 
 
 def rejected_legs(keyed: DataFrame) -> DataFrame:
     """The keyed legs that the fact leaves out, with the first test each fails and the value that failed it."""
-    tested_values = [flight_date_text(), "origin_airport", "destination_airport", "airline_code", "tail_number"]
-    failures = f"array({', '.join(f'NOT ({test})' for test in _TESTS.values())})"
-    first_failure = F.expr(f"int(array_position({failures}, true))")
-    return keyed.where(f"NOT ({IS_FACT_LEG})").withColumns(
+    return with_failures(keyed.where(f"NOT ({IS_FACT_LEG})"))
+
+
+def screened_legs(keyed: DataFrame) -> DataFrame:
+    """The rows of `flight_fact` and of `rejected_legs` together. Only the latter have a `reason`."""
+    return with_failures(_with_fact_columns(keyed))
+
+
+def with_failures(keyed: DataFrame) -> DataFrame:
+    """Add how many tests each keyed leg fails, and the `reason` and value of the first, if any."""
+    tested_columns = ["origin_airport", "destination_airport", "airline_code", "tail_number"]
+    failures = [F.expr(f"NOT ({test})") for test in _TESTS.values()]
+    return keyed.withColumns(
         {
-            "reason": F.element_at(F.lit(list(_TESTS)), first_failure),
-            "failed_value": F.elt(first_failure, *tested_values),
-            "failed_tests": F.expr(f"size(array_remove({failures}, false))"),
+            "reason": F.coalesce(*map(F.when, failures, _TESTS)),
+            "failed_value": F.coalesce(*map(F.when, failures, [flight_date_text(), *map(F.col, tested_columns)])),
+            "failed_tests": sum(failure.cast("int") for failure in failures),
         }
     )
 
@@ -114,9 +110,9 @@ def rejected_legs(keyed: DataFrame) -> DataFrame:
 def keys_with_unknowns(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The keys of every leg, unknown where a lookup misses, with the aircraft chosen in all three ways.
 
-    The point-in-time lookup follows the legs into whatever years they have, not just those of the calendar.
+    The point-in-time lookup follows each tail into whatever years it has legs in, not just those of the calendar.
     """
-    years = flights.where("flight_year BETWEEN 1 AND 9999").agg(F.collect_set("flight_year")).first()[0]
+    years = flights.where("flight_year BETWEEN 1 AND 9999").select("tail_number", "flight_year")
     legs = lookup(key_routes(flights, dimensions), dimensions.aircraft_keys(), "tail_number", spread_by="flight_id")
     keys = dimensions.with_aircraft_as_of(legs, years=years, spread_by="flight_id").selectExpr(
         "flight_id",
@@ -129,3 +125,20 @@ def keys_with_unknowns(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
         "aircraft_key AS as_of_aircraft_key",
     )
     return keys.fillna(UNKNOWN_KEY)
+
+
+def _with_fact_columns(keyed: DataFrame) -> DataFrame:
+    return keyed.withColumns(
+        {
+            "bk_flight_id": service_key(),
+            "dep_time_key": clock_key("scheduled_departure"),
+            "arr_time_key": clock_key("scheduled_arrival"),
+            "distance": F.expr("int(distance)"),
+            **{measure: whole_minutes(source) for measure, source in MINUTE_MEASURES.items()},
+            "is_delayed": is_delayed(),
+            "is_cancelled": F.col("cancelled"),
+            "has_arrived": F.expr("NOT cancelled AND arrival_delay IS NOT NULL"),
+            "cancellation_code": F.col("cancellation_reason"),
+            "estimated_loss_usd": financial_loss(),
+        }
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.rules import delay_only_loss
 from flightmart.plans.daily_fact import ACTIVITY_MEASURES
 from flightmart.plans.flight_fact import MINUTE_MEASURES
-from flightmart.schema.star import FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND
+from flightmart.schema.star import FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND, GROUND_STOPS
 from flightmart.schema.table import Table
 
 # The 21 base measures: each fact's row count and the sums of these of its columns.
@@ -25,15 +25,21 @@ DERIVED_MEASURES = {
         "delayed_legs": partial(F.expr, "int(is_delayed)"),
         "cancelled_legs": partial(F.expr, "int(is_cancelled)"),
         "on_time_legs": partial(F.expr, "int(NOT (is_delayed OR is_cancelled))"),
+        "arrived_legs": partial(F.expr, "int(has_arrived)"),
+        "arrived_delay_mins": partial(F.expr, "if(has_arrived, arr_delay_mins, 0)"),
         "delay_only_loss_usd": delay_only_loss,
     },
     FACT_AIRCRAFT_DAILY: {},
     FACT_TURNAROUND: {"bottlenecks": partial(F.expr, "int(is_bottleneck)")},
+    GROUND_STOPS: {
+        "bottlenecks": partial(F.expr, "int(is_bottleneck)"),
+        "open_stops": partial(F.expr, "int(outbound_flight_id IS NULL)"),
+    },
 }
 
 
 def all_measures(fact: Table) -> list[str]:
-    return [*BASE_MEASURES[fact], *DERIVED_MEASURES[fact]]
+    return [*BASE_MEASURES[FACT_TURNAROUND if fact is GROUND_STOPS else fact], *DERIVED_MEASURES[fact]]
 
 
 def with_measures(rows: DataFrame, fact: Table, measures: Collection[str]) -> DataFrame:

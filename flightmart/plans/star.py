@@ -20,16 +20,7 @@ from flightmart.plans.derived_facts import derive_fact
 from flightmart.plans.dimensions import Dimensions, with_unknown_member
 from flightmart.plans.measures import with_measures
 from flightmart.schema.source import FLIGHTS
-from flightmart.schema.star import (
-    DIM_DATE,
-    DIM_TIME,
-    HIERARCHIES,
-    MAIN_DATE_ROLES,
-    ROLES,
-    UNKNOWN_KEY,
-    Attribute,
-    role_of,
-)
+from flightmart.schema.star import DIM_DATE, DIM_TIME, HIERARCHIES, MAIN_DATE_ROLES, UNKNOWN_KEY, Attribute, role_of
 from flightmart.schema.table import Table
 from flightmart.sources.tables import TableReader
 from flightmart.sources.warehouse import Snapshot
@@ -43,10 +34,11 @@ Filters = Mapping[str, Collection[Any]]
 
 @dataclass(frozen=True)
 class Star:
-    """The three facts and their dimensions.
+    """The facts and their dimensions.
 
     `read_fact(fact, attributes, months)` serves rows that can be sliced by the attributes. It may leave out
-    other months than those given, and may merge rows that the attributes do not tell apart.
+    other months than those given, may merge rows that the attributes do not tell apart, and may bring all wanted
+    attributes of a role along, which is then not joined again.
     """
 
     dimensions: Dimensions
@@ -69,8 +61,8 @@ class Star:
         attributes = list(dict.fromkeys([*groups.values(), *map(Attribute.parse, where)]))
         roles = {attribute.role: role_of(fact, attribute.role) for attribute in attributes if attribute.role}
         sums = sorted(set(measures.values()))
-        rows = self.read_fact(fact, attributes, self._months(fact, where))
-        rows = with_measures(_passing(rows, None, where), fact, sums)
+        rows = with_measures(self._filtered_rows(fact, attributes, where), fact, sums)
+        roles = {a.role: roles[a.role] for a in attributes if a.role and a.column not in rows.columns}
 
         # A dimension that has to be shuffled is joined last, to rows that are already summed by its key.
         large = [name for name, role in roles.items() if not fits_broadcast(self.dimensions.members(role.dimension))]
@@ -109,39 +101,53 @@ class Star:
         """The fact's own rows with attributes added, for aggregates other than sums."""
         added = _attributes(attributes)
         rows = self.read_fact(fact, [*map(Attribute.parse, fact.key), *added.values()], None)
-        for role in dict.fromkeys(attribute.role for attribute in added.values() if attribute.role):
-            rows = self._join_role(rows, fact, role, added.values(), {})
+        for role in dict.fromkeys(a.role for a in added.values() if a.role and a.column not in rows.columns):
+            rows = self._join_role(rows, fact, role, added.values(), {}, spread_by=fact.key[-1])
         return rows.withColumnsRenamed({attribute.column: name for name, attribute in added.items()})
 
-    def keys(self, fact: Table) -> DataFrame:
-        """The foreign key columns of a fact. Those that come from a lookup are there even if its rows are merged."""
-        roles, generated = ROLES[fact], (DIM_DATE, DIM_TIME)
-        looked_up = [Attribute(name, role.column) for name, role in roles.items() if role.dimension not in generated]
-        rows = self.read_fact(fact, looked_up, None)
-        return rows.select(*(role.column for role in roles.values() if role.column in rows.columns))
-
-    def _months(self, fact: Table, where: Filters) -> list[int] | None:
-        """The months that filters on the fact's main date leave, so that no others have to be read."""
-        role = MAIN_DATE_ROLES[fact]
-        if all(Attribute.parse(text).role != role for text in where):
-            return None
-        return self._members(fact, role, where).agg(F.expr("collect_set(int(date_key div 100))")).first()[0]
+    def _filtered_rows(self, fact: Table, attributes: Collection[Attribute], where: Filters) -> DataFrame:
+        """A fact's rows, less those that filters rule out without a join.
+
+        Days and minutes are few enough to list. Filters on them become tests of the fact's own keys, which Spark moves
+        below any lookup that derives the fact, and other months than those of the main date are not read at all.
+        """
+        filters = {Attribute.parse(text): allowed for text, allowed in where.items()}
+        keys = {
+            role: self._members(fact, role, where).agg(F.collect_set(dimension.key[0])).first()[0]
+            for role in {attribute.role for attribute in filters} - {None}
+            if (dimension := role_of(fact, role).dimension) in (DIM_DATE, DIM_TIME)
+        }
+        days = keys.get(MAIN_DATE_ROLES.get(fact))
+        rows = self.read_fact(fact, attributes, None if days is None else {int(day / 100) for day in days})
+        for role, allowed in keys.items():
+            listed = ", ".join(map(str, allowed)) or "NULL"
+            rows = rows.where(f"coalesce({role_of(fact, role).column}, {UNKNOWN_KEY}) IN ({listed})")
+        for attribute, allowed in filters.items():
+            if attribute.role is None or attribute.column in rows.columns:
+                rows = rows.where(F.col(attribute.column).isin(list(allowed)))
+        return rows
 
     def _members(self, fact: Table, role: str, where: Filters) -> DataFrame:
         dimension = role_of(fact, role).dimension
         return _passing(with_unknown_member(self.dimensions.members(dimension), dimension), role, where)
 
     def _join_role(
-        self, rows: DataFrame, fact: Table, role: str, attributes: Collection[Attribute], where: Filters
+        self,
+        rows: DataFrame,
+        fact: Table,
+        role: str,
+        attributes: Collection[Attribute],
+        where: Filters,
+        spread_by: str | None = None,
     ) -> DataFrame:
         key, dimension = role_of(fact, role)
         wanted = [f"{attribute.name} AS {attribute.column}" for attribute in attributes if attribute.role == role]
         members = self._members(fact, role, where).selectExpr(f"{dimension.key[0]} AS {key}", *wanted)
         # A fact row without a key, such as the departure of an open stop, is reported under the unknown member.
-        return lookup(rows.fillna(UNKNOWN_KEY, [key]), members, key, "inner")
+        return lookup(rows.fillna(UNKNOWN_KEY, [key]), members, key, "inner", spread_by)
 
 
-def _passing(rows: DataFrame, role: str | None, where: Filters) -> DataFrame:
+def _passing(rows: DataFrame, role: str, where: Filters) -> DataFrame:
     for text, allowed in where.items():
         attribute = Attribute.parse(text)
         if attribute.role == role:

@@ -56,6 +56,12 @@ def turnaround_pairs(
     return pairs.selectExpr(*ids, *details, *carry)
 
 
+def pairs_with_aircraft(inbound: DataFrame, outbound: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The calendar's turnarounds with their aircraft, which is looked up first as there are fewer legs than pairs."""
+    keyed = dimensions.with_aircraft_key(inbound, Version.CURRENT, spread_by="flight_id")
+    return turnaround_pairs(keyed, outbound, dimensions.calendar, ["aircraft_key"])
+
+
 def key_arrivals(
     stops: DataFrame, dimensions: Dimensions, version: Version = Version.CURRENT, spread_by: str | None = None
 ) -> DataFrame:

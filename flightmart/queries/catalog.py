@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.queries import checks, cube, dimensions, estimates, facts, ingestion, reports, streams
+from flightmart.queries import checks, cube, dimensions, estimates, facts, ingestion, reports, streams, warehouses
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in (ingestion, dimensions, facts, cube, reports, checks, estimates, streams)
+        for module in (ingestion, dimensions, facts, warehouses, cube, reports, checks, estimates, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -41,7 +41,7 @@ def flight_measures_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_measures_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily snapshot's measures per owning airline and month, with flight hours as a closing balance."""
-    return fleet.measures_by_owner(_star(spark, data_dir))
+    return fleet.measures_by_owner(_star(spark, data_dir)).drop("year")
 
 
 def turnaround_measures_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,33 @@
-"""Fact loads, full and incremental, and loads of the whole warehouse."""
+"""Fact loads, full and incremental."""
 
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.jobs import facts, incremental, refresh
+from flightmart.jobs import facts, incremental
 from flightmart.jobs.audit import run_audited
+from flightmart.jobs.dimensions import store_dimension
 from flightmart.jobs.upserts import change_feed
 from flightmart.operators.keys import highest_key
 from flightmart.plans import rotations
 from flightmart.plans.dimensions import Dimensions, Version
 from flightmart.plans.flight_fact import key_flights, keys_with_unknowns, rejected_legs
-from flightmart.plans.star import Star
+from flightmart.plans.star import Filters, Named, Star
 from flightmart.plans.turnarounds import pairable_legs, turnaround_pairs
-from flightmart.quality.reconciliation import monthly_control_totals, table_totals
+from flightmart.reports import ground
 from flightmart.schema.source import AIRCRAFT_VERSIONS, FLIGHT_UPDATES, FLIGHTS
-from flightmart.schema.star import DIM_AUDIT, FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND, UNKNOWN_KEY
-from flightmart.schema.working import CURRENT_FLIGHTS, GROUND_STOPS
+from flightmart.schema.star import (
+    DIM_AUDIT,
+    DIMENSIONS,
+    FACT_AIRCRAFT_DAILY,
+    FACT_FLIGHT,
+    FACT_TURNAROUND,
+    GROUND_STOPS,
+    UNKNOWN_KEY,
+)
+from flightmart.schema.working import CURRENT_FLIGHTS
+from flightmart.session import run_together
 from flightmart.sources.tables import Sources
 from flightmart.sources.warehouse import Warehouse
 
@@ -26,6 +36,13 @@ RUN_BOUNDS = (datetime(2015, 7, 1), datetime(2016, 1, 1), None)
 
 _LEG_KEYS = ("origin_airport_key", "dest_airport_key", "airline_key")
 _STOP_MEASURES = ("actual_mins", "variance_mins", "is_bottleneck")
+_STOP_SLICES = {
+    "airline_code": "airline.airline_code",
+    "state": "airport.state",
+    "manufacturer": "aircraft.manufacturer",
+    "arrival_quarter": "arrival_date.quarter",
+    "departure_period": "departure_time.time_period",
+}
 
 
 def load_flight_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +50,7 @@ def load_flight_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     with Warehouse.temporary(spark).load() as load:
         facts.load_flight_fact(load, sources.read(FLIGHTS), Dimensions.of_sources(sources))
-    return load.read(FACT_FLIGHT).drop("tail_number", "updated_date", "insert_audit_key")
+    return load.read(FACT_FLIGHT).drop("has_arrived", "tail_number", "updated_date", "insert_audit_key")
 
 
 def rejected_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +137,8 @@ def load_daily_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame
 def load_turnaround_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnaround fact after a full load from staged pairs."""
     sources = Sources(spark, data_dir)
-    legs, dimensions = pairable_legs(sources.read(FLIGHTS)), Dimensions.of_sources(sources)
     with Warehouse.temporary(spark).load() as load:
-        pairs = facts.stage_turnaround_pairs(load, turnaround_pairs(legs, legs, dimensions.calendar))
-        facts.load_turnaround_fact(load, pairs, dimensions)
+        facts.rebuild_turnaround_fact(load, sources.read(FLIGHTS), Dimensions.of_sources(sources), staged=True)
     return load.read(FACT_TURNAROUND).drop("insert_audit_key")
 
 
@@ -157,22 +172,22 @@ def accumulate_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     for until in RUN_BOUNDS:
         with warehouse.load() as load:
             incremental.accumulate_ground_stops(load, flights, until)
-    bookkeeping = ("inbound_origin", "inbound_departure_ts", "next_departure_ts", "insert_audit_key")
-    return warehouse.read(GROUND_STOPS).drop(*bookkeeping)
+    inbound = ("inbound_flight_id", "tail_number", "airport_code", "arrival_ts")
+    return warehouse.read(GROUND_STOPS).select(*inbound, "outbound_flight_id", "departure_ts", *_STOP_MEASURES)
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str, effective: date = date(2016, 1, 1)) -> DataFrame:
-    """The row counts and control totals of a warehouse that has been loaded from the source tables."""
-    warehouse = Warehouse.temporary(spark)
-    refresh.refresh_warehouse(Sources(spark, data_dir), warehouse, datetime.now(), effective=effective)
-    return table_totals(warehouse.snapshot())
-
-
-def build_warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly control totals of a warehouse that has been built from the lines of the five raw files."""
-    warehouse = Warehouse.temporary(spark)
-    refresh.build_from_files(Sources(spark, data_dir), warehouse, datetime.now())
-    return monthly_control_totals(Star.stored(warehouse.snapshot())).drop("year")
+def slice_ground_stops(
+    spark: SparkSession, data_dir: str, by: Named = _STOP_SLICES, where: Filters | None = None
+) -> DataFrame:
+    """Open and completed stops by attributes of their dimensions, from a snapshot that three runs have stored."""
+    sources, warehouse = Sources(spark, data_dir), Warehouse.temporary(spark)
+    members = Dimensions.of_sources(sources).members
+    with warehouse.load() as load:
+        run_together(spark, *(partial(store_dimension, load, table, members(table)) for table in DIMENSIONS))
+    for until in RUN_BOUNDS:
+        with warehouse.load() as load:
+            incremental.accumulate_ground_stops(load, sources.read(FLIGHTS), until, Dimensions.stored(load))
+    return ground.slice_stops(Star.stored(warehouse.snapshot()), by, where)
 
 
 def _change_feed(sources: Sources) -> DataFrame:

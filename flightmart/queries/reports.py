@@ -19,7 +19,7 @@ def loss_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_loss_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded loss against the delay-only costing, per airline and month."""
-    return cost.compare_loss_formulas(Star.of_sources(Sources(spark, data_dir)))
+    return cost.compare_loss_formulas(Star.of_sources(Sources(spark, data_dir))).drop("year")
 
 
 def cancellations_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def daily_aircraft_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_fleet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight volume against delay minutes, month by month."""
-    return fleet.monthly_fleet_activity(Star.of_sources(Sources(spark, data_dir)))
+    return fleet.monthly_fleet_activity(Star.of_sources(Sources(spark, data_dir))).drop("year")
 
 
 def incidents_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:

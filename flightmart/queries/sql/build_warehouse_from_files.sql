@@ -1,5 +1,5 @@
 -- With the files in place of the source tables:
--- flights := SELECT row_number() OVER () AS flight_id, * FROM ingested_flights
+-- flights := SELECT row_number() OVER () AS flight_id, * FROM sized_flights WHERE largest_used < 1e7
 -- airports := SELECT row_number() OVER () AS airport_id, * FROM ingested_airports
 -- airlines := SELECT row_number() OVER () AS airline_id, * FROM ingested_airlines
 -- aircraft_versions := SELECT * FROM first_aircraft_versions

@@ -1,7 +1,7 @@
 -- With the refreshed dimensions in place of the source tables:
 -- airports := SELECT * FROM airports WHERE iata_code <> 'UNK'
 -- airlines := SELECT * FROM airlines WHERE iata_code <> 'UN'
--- aircraft_versions := SELECT row_number() OVER (ORDER BY prior_key) AS aircraft_key, * FROM dated_aircraft_versions
+-- aircraft_versions := SELECT * FROM refreshed_versions
 SELECT 'dim_date' AS table_name, 366::BIGINT AS row_count, NULL::BIGINT AS total_minutes
 UNION ALL SELECT 'dim_time', 1441, NULL
 UNION ALL SELECT 'dim_airport', count(*) + 1, NULL FROM airports

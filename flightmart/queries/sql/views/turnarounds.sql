@@ -1,4 +1,4 @@
--- The pairs of uncancelled legs that arrive and depart in 2015.
+-- The pairs of uncancelled legs that arrive and depart within the calendar.
 SELECT *, date_diff('minute', arrival_ts, departure_ts) AS ground_mins
 FROM leg_pairs
-WHERE NOT any_cancelled AND year(arrival_ts) = 2015 AND year(departure_ts) = 2015
+WHERE NOT any_cancelled AND year(arrival_ts) IN (FROM calendar_years) AND year(departure_ts) IN (FROM calendar_years)

@@ -19,17 +19,17 @@ def partial_statements() -> dict[str, str]:
     return _statements(_FOLDER / "partial")
 
 
-def with_views(sql: str) -> str:
+def with_views(sql: str, replaced: frozenset[str] = frozenset()) -> str:
     """Put the definitions of the shared views that a statement uses in front of it.
 
-    A line `-- table := SELECT ...` makes everything after it, views included, read that query in place of the table.
+    A line `-- table := SELECT ...` makes everything after it, views included, read that query under that name.
     """
     stand_in = re.search(r"^-- (\w+) := (.+)\n", sql, flags=re.MULTILINE)
     if stand_in:
         table, query = stand_in.groups()
-        definitions, sql = {table: with_views(query)}, with_views(sql[stand_in.end() :])
+        definitions, sql = {table: with_views(query, replaced)}, with_views(sql[stand_in.end() :], replaced | {table})
     else:
-        definitions = _views_used(sql)
+        definitions = {name: text for name, text in _views_used(sql).items() if name not in replaced}
     prefix = ",\n".join(f"{name} AS (\n{text})" for name, text in definitions.items())
     return f"WITH {prefix}\nSELECT * FROM (\n{sql})" if definitions else sql
 

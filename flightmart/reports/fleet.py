@@ -22,7 +22,7 @@ def monthly_fleet_activity(star: Star) -> DataFrame:
         "delay_mins": "daily_delay_mins_total",
         "air_time_mins": "daily_air_time",
     }
-    return star.query(FACT_AIRCRAFT_DAILY, measures, by=["date.month_number", "date.month_name"])
+    return star.query(FACT_AIRCRAFT_DAILY, measures, by=["date.year", "date.month_number", "date.month_name"])
 
 
 def measures_by_owner(star: Star) -> DataFrame:
@@ -30,7 +30,7 @@ def measures_by_owner(star: Star) -> DataFrame:
 
     Running hours add up across aircraft but not across days, so each tail contributes only its last value.
     """
-    attributes = {"owner_code": "airline.airline_code", "month_number": "date.month_number"}
+    attributes = {"owner_code": "airline.airline_code", "year": "date.year", "month_number": "date.month_number"}
     days = star.rows(FACT_AIRCRAFT_DAILY, {**attributes, "tail_number": "aircraft.tail_number"})
     measures = {
         "snapshot_rows": F.count("*"),

@@ -8,9 +8,9 @@ from flightmart.functions.dates import date_key
 from flightmart.functions.statistics import percentiles
 from flightmart.operators.frames import top_rows
 from flightmart.operators.totals import side_by_side
-from flightmart.plans.star import Star
+from flightmart.plans.star import Filters, Named, Star
 from flightmart.plans.turnarounds import turnaround_fact
-from flightmart.schema.star import FACT_TURNAROUND, UNKNOWN, UNKNOWN_KEY
+from flightmart.schema.star import FACT_TURNAROUND, GROUND_STOPS, UNKNOWN, UNKNOWN_KEY
 
 
 def top_turnaround_cities(star: Star, count: int = 10) -> DataFrame:
@@ -33,6 +33,13 @@ def hub_bottlenecks(star: Star) -> DataFrame:
     )
 
 
+def slice_stops(star: Star, by: Named, where: Filters | None = None) -> DataFrame:
+    """The stored ground stops by any attributes. Groups with only open stops have no actual minutes or variance."""
+    sums = ["open_stops", "bottlenecks", "planned_mins", "actual_mins", "variance_mins"]
+    groups = star.query(GROUND_STOPS, {"stops": "row_count", **dict(zip(sums, sums))}, by, where)
+    return groups.withColumns({name: F.expr(f"if(stops > open_stops, {name}, NULL)") for name in sums[-2:]})
+
+
 def stops_by_departure(stops: DataFrame) -> DataFrame:
     """Ground stops per departure date and period. Those still open appear under the unknown member."""
     departures = stops.withColumns(

@@ -44,13 +44,17 @@ def on_time_performance(star: Star) -> DataFrame:
 
 
 def weekday_punctuality(star: Star) -> DataFrame:
-    """The on-time rate and mean arrival delay per day of the week and period of scheduled arrival."""
+    """The on-time rate and mean arrival delay per day of the week and period of scheduled arrival.
+
+    The mean covers only uncancelled legs with an arrival delay, and is null without any.
+    """
     by = ["date.day_of_week", "date.day_name", "date.is_weekend", "arrival_time.time_period"]
-    return star.query(FACT_FLIGHT, ["row_count", "on_time_legs", "arr_delay_mins"], by).selectExpr(
-        "* EXCEPT (row_count, on_time_legs, arr_delay_mins)",
+    measures = ["row_count", "on_time_legs", "arrived_legs", "arrived_delay_mins"]
+    return star.query(FACT_FLIGHT, measures, by).selectExpr(
+        f"* EXCEPT ({', '.join(measures)})",
         "row_count AS legs",
         "on_time_legs / row_count AS on_time_rate",
-        "arr_delay_mins / row_count AS mean_arr_delay_mins",
+        "try_divide(arrived_delay_mins, arrived_legs) AS mean_arr_delay_mins",
     )
 
 

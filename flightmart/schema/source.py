@@ -13,6 +13,7 @@ FLIGHTS = Table(
     {"flight_id": required("bigint"), **FLIGHT_FILE, **STAMPS},
     key=("flight_id",),
     month=month_of("flight_year", "flight_month"),
+    id_slices="flight_id",
 )
 
 FLIGHT_UPDATES = replace(
@@ -95,3 +96,5 @@ AIRPORT_LINES = Table("airport_lines", "The lines of a delivered airport list.",
 AIRLINE_LINES = Table("airline_lines", "The lines of a delivered carrier list.", LINE_FIELDS, key=("line_id",))
 REGISTRY_LINES = Table("registry_lines", "The lines of delivered registration files.", LINE_FIELDS, key=("line_id",))
 MODEL_LINES = Table("model_lines", "The lines of a delivered aircraft model file.", LINE_FIELDS, key=("line_id",))
+
+LINE_TABLES = (FLIGHT_LINES, AIRPORT_LINES, AIRLINE_LINES, REGISTRY_LINES, MODEL_LINES)

@@ -1,9 +1,9 @@
-"""The star schema: five shared dimensions, three facts, and the roles in which facts use the dimensions."""
+"""The star schema: five shared dimensions, the facts, and the roles in which facts use the dimensions."""
 
 from datetime import date
 from typing import NamedTuple
 
-from flightmart.schema.table import Table, optional, required
+from flightmart.schema.table import Table, month_of_date, optional, required
 
 UNKNOWN_KEY = -1
 UNKNOWN = "Unknown"
@@ -117,11 +117,19 @@ DIM_AUDIT = Table(
         "rows_read": optional("bigint"),
         "rows_inserted": required("bigint", default=0),
         "rows_updated": required("bigint", default=0),
+        "rows_deleted": required("bigint", default=0),
         "application_id": optional("string"),
     },
     key=("audit_key",),
 )
 
+MARKS = Table(
+    "marks",
+    "The latest source change that each table reflects. Marks are published together with the rows.",
+    {"table_name": required("string"), "mark": required("timestamp_ntz")},
+    key=("table_name",),
+)
+
 DIMENSIONS = (DIM_DATE, DIM_TIME, DIM_AIRPORT, DIM_AIRLINE, DIM_AIRCRAFT)
 
 # The member that facts point at when a lookup finds nothing. Columns left out take their defaults.
@@ -176,6 +184,8 @@ FACT_FLIGHT = Table(
         "is_cancelled": _FLAG,
         "cancellation_code": optional("string"),
         "estimated_loss_usd": required("decimal(12,2)", default=0),
+        # Whether the leg flew and has an arrival delay, which the 0 that stands for a missing one would hide.
+        "has_arrived": _FLAG,
         # From the source row: its tail, which the unknown aircraft would lose, and when it was last changed.
         "tail_number": optional("string"),
         "updated_date": required("timestamp_ntz"),
@@ -183,6 +193,7 @@ FACT_FLIGHT = Table(
     },
     key=("flight_id",),
     month="date_key div 100",
+    id_slices="flight_id",
 )
 
 FACT_AIRCRAFT_DAILY = Table(
@@ -201,6 +212,7 @@ FACT_AIRCRAFT_DAILY = Table(
     },
     key=("aircraft_key", "date_key"),
     month="date_key div 100",
+    hash_slices="aircraft_key",
 )
 
 FACT_TURNAROUND = Table(
@@ -228,8 +240,31 @@ FACT_TURNAROUND = Table(
     },
     key=("inbound_flight_id", "outbound_flight_id"),
     month="arrival_date_key div 100",
+    id_slices="inbound_flight_id",
+)
+
+GROUND_STOPS = Table(
+    "fact_ground_stop",
+    "Accumulating snapshot: one row per flown leg, opened by its arrival and completed by the next departure.",
+    {
+        **{name: field for name, field in FACT_TURNAROUND.fields.items() if not name.startswith("bk_")},
+        "actual_mins": optional("bigint"),
+        "variance_mins": optional("bigint"),
+        # The inbound leg as the source has it, and when the tail left next. Later runs pair stops anew from these.
+        "tail_number": required("string"),
+        "airline_code": required("string"),
+        "airport_code": required("string"),
+        "inbound_origin": required("string"),
+        "inbound_departure_ts": required("timestamp_ntz"),
+        "next_departure_ts": optional("timestamp_ntz"),
+    },
+    key=("inbound_flight_id",),
+    # Each tail's last stop waits in a folder apart, so that completing it does not rewrite an old month.
+    month=month_of_date("if(next_departure_ts IS NULL, NULL, arrival_ts)"),
+    id_slices="inbound_flight_id",
 )
 
+# The facts that every warehouse has. Ground stops are kept on request.
 FACTS = (FACT_FLIGHT, FACT_AIRCRAFT_DAILY, FACT_TURNAROUND)
 
 
@@ -258,6 +293,14 @@ class Attribute(NamedTuple):
 
 
 _FLEET_ROLES = {"airline": Role("airline_key", DIM_AIRLINE), "aircraft": Role("aircraft_key", DIM_AIRCRAFT)}
+_STOP_ROLES = {
+    "arrival_date": Role("arrival_date_key", DIM_DATE),
+    "departure_date": Role("departure_date_key", DIM_DATE),
+    "arrival_time": Role("arrival_time_key", DIM_TIME),
+    "departure_time": Role("departure_time_key", DIM_TIME),
+    "airport": Role("airport_key", DIM_AIRPORT),
+    **_FLEET_ROLES,
+}
 
 # The airline is the operating carrier of a flight, the owner in the daily snapshot and the inbound carrier of a stop.
 ROLES = {
@@ -270,14 +313,8 @@ ROLES = {
         **_FLEET_ROLES,
     },
     FACT_AIRCRAFT_DAILY: {"date": Role("date_key", DIM_DATE), **_FLEET_ROLES},
-    FACT_TURNAROUND: {
-        "arrival_date": Role("arrival_date_key", DIM_DATE),
-        "departure_date": Role("departure_date_key", DIM_DATE),
-        "arrival_time": Role("arrival_time_key", DIM_TIME),
-        "departure_time": Role("departure_time_key", DIM_TIME),
-        "airport": Role("airport_key", DIM_AIRPORT),
-        **_FLEET_ROLES,
-    },
+    FACT_TURNAROUND: _STOP_ROLES,
+    GROUND_STOPS: _STOP_ROLES,
 }
 
 # The date by whose month each fact is stored and summarized.

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Any
 
 MONTH_KEY = "month_key"
+SLICE_KEY = "slice_key"
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,8 @@ class Table:
     """A table's name, columns and keys.
 
     `month` is a SQL expression for a row's yyyymm. A table that has one is stored in a folder per month.
+    A table that is merged into is also cut into slices, whose number grows with the data: by ranges of the id column
+    `id_slices`, or by hashes of the column `hash_slices`.
     """
 
     name: str
@@ -49,6 +52,8 @@ class Table:
     key: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     month: str | None = None
+    id_slices: str | None = None
+    hash_slices: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -1,7 +1,7 @@
 """The tables beside the star that the fact loads share: side outputs, staged steps and ledgers."""
 
 from flightmart.schema.source import FLIGHTS
-from flightmart.schema.star import AUDIT_KEYS, INSERT_AUDIT
+from flightmart.schema.star import AUDIT_KEYS
 from flightmart.schema.table import Table, month_of_date, optional, required
 
 # What every ledger entry has: the delivery it comes from, and whether it adds (1) or reverses (-1) its measures.
@@ -26,6 +26,22 @@ REJECTED_LEGS = Table(
     },
     key=("flight_id",),
     month=FLIGHTS.month,
+    id_slices="flight_id",
+)
+
+_UNUSED_BY_FACTS = """day_of_week taxi_out wheels_off scheduled_time elapsed_time wheels_on taxi_in diverted
+    created_date""".split()
+
+STANDING_LEGS = Table(
+    "standing_legs",
+    "The row by which each leg stands in the facts. `is_update` marks those that the flight table did not supply.",
+    {
+        **{name: field for name, field in FLIGHTS.fields.items() if name not in _UNUSED_BY_FACTS},
+        "is_update": required("boolean"),
+    },
+    key=("flight_id",),
+    month=FLIGHTS.month,
+    id_slices="flight_id",
 )
 
 VALID_LEGS = Table("valid_legs", "The legs that do not contradict themselves.", FLIGHTS.fields, key=("flight_id",))
@@ -48,11 +64,9 @@ ACTIVITY_FIELDS = {
     "tech_incident_count": required("bigint"),
 }
 
-STAGED_ACTIVITY = Table("stg_daily_activity", "Activity per tail and day.", ACTIVITY_FIELDS, key=TAIL_AND_DAY)
-
 STAGED_PAIRS = Table(
     "stg_turnaround_pairs",
-    "Inbound and outbound leg pairs before any lookup.",
+    "Inbound and outbound leg pairs, with the aircraft if that was looked up before pairing.",
     {
         "inbound_flight_id": required("bigint"),
         "outbound_flight_id": required("bigint"),
@@ -63,6 +77,7 @@ STAGED_PAIRS = Table(
         "departure_ts": required("timestamp_ntz"),
         "bk_inbound": required("string"),
         "bk_outbound": required("string"),
+        "aircraft_key": optional("bigint"),
     },
     key=("inbound_flight_id", "outbound_flight_id"),
 )
@@ -73,41 +88,21 @@ CURRENT_FLIGHTS = Table(
     {**FLIGHTS.fields, **AUDIT_KEYS},
     key=("flight_id",),
     month=FLIGHTS.month,
+    id_slices="flight_id",
 )
 
 DAILY_FACT_LEDGER = Table(
     "daily_fact_ledger",
     "What each leg contributes to its tail's day.",
     {**LEDGER_FIELDS, **ACTIVITY_FIELDS, "flight_date": optional("date")},
+    id_slices="flight_id",
 )
 
 DAILY_FACT_DAYS = Table(
     "daily_fact_days",
-    "Activity per tail and day, with the aircraft key under which the daily snapshot counts it.",
-    {**ACTIVITY_FIELDS, "aircraft_key": required("bigint"), "airline_key": required("bigint")},
+    "Activity per tail and day, with the running air time and the keys under which the daily snapshot counts it.",
+    {**ACTIVITY_FIELDS, **dict.fromkeys(["running_air_time", "aircraft_key", "airline_key"], required("bigint"))},
     key=TAIL_AND_DAY,
     month=month_of_date("flight_date"),
-)
-
-GROUND_STOPS = Table(
-    "fact_ground_stop",
-    "Accumulating snapshot: one row per flown leg, opened by its arrival and completed by the next departure.",
-    {
-        "inbound_flight_id": required("bigint"),
-        "tail_number": required("string"),
-        "airport_code": required("string"),
-        "arrival_ts": required("timestamp_ntz"),
-        "outbound_flight_id": optional("bigint"),
-        "departure_ts": optional("timestamp_ntz"),
-        "actual_mins": optional("bigint"),
-        "variance_mins": optional("bigint"),
-        "is_bottleneck": required("boolean"),
-        "inbound_origin": required("string"),
-        "inbound_departure_ts": required("timestamp_ntz"),
-        "next_departure_ts": optional("timestamp_ntz"),
-        **INSERT_AUDIT,
-    },
-    key=("inbound_flight_id",),
-    # Each tail's last stop waits in a folder apart, so that completing it does not rewrite an old month.
-    month=month_of_date("if(next_departure_ts IS NULL, NULL, arrival_ts)"),
+    hash_slices="tail_number",
 )

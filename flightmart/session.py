@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # Recording a Python call site for every column expression takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs hundreds of small plans, and the next load the same again. By default only 100 classes stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Only codes are upper-cased, and the ICU tables take seconds to load in every executor.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

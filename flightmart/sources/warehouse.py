@@ -3,7 +3,7 @@
 Parquet has no transactions, so a load writes its rows to new folders and then publishes a small manifest that lists
 each table's current folders and its high-water mark:
 
-    <location>/fact_flight/load_id=<id>/month_key=201503/part-*.parquet
+    <location>/fact_flight/load_id=<id>/month_key=201503/slice_key=17/part-*.parquet
     <location>/_manifests/00000007.json
 
 Readers follow the newest manifest. A load that stops early has published nothing and can simply be run again.
@@ -13,29 +13,29 @@ No table's files are ever overwritten or deleted.
 import json
 import threading
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.folders import Folder, Scratch
 from flightmart.operators.frames import conform, literal_rows
 from flightmart.operators.lookups import key_ranges, rows_with_keys, rows_without_keys
-from flightmart.operators.sizing import fits_broadcast, shuffle_partitions
-from flightmart.schema.star import UNKNOWN_KEY
-from flightmart.schema.table import MONTH_KEY, Table
+from flightmart.operators.sizing import fits_broadcast
+from flightmart.schema.star import MARKS, UNKNOWN_KEY
+from flightmart.schema.table import MONTH_KEY, SLICE_KEY, Table, required
+from flightmart.sources.layout import Layout, folders_with, gathered, level_of, levels_given, new_layout, with_levels
 
 INITIAL_MARK = datetime(1900, 1, 1)
 
 _LOAD_ID = "load_id"
+_MARK = "mark:"
 _PUBLISHING = threading.Lock()
 
-# Months are hashed to partitions. With fewer than this, several would share a task.
-_MIN_MONTH_PARTITIONS = 64
-
 
 class ConcurrentLoadError(RuntimeError):
     """Another load changed the same table first. Nothing was published, so the load can be run again."""
@@ -60,9 +60,14 @@ class Snapshot:
         """The stored column types, which lag behind the declared ones until the table is migrated."""
         return self.entries.get(table.name, {}).get("types", table.types)
 
+    def layout(self, table: Table) -> Layout:
+        """How the table is divided among folders. That stays fixed until it is replaced."""
+        stored = self.entries[table.name].get("layout") if self.has(table) else None
+        return stored or new_layout(self.spark, table)
+
     def mark(self, table: Table) -> datetime:
         """The latest source change that the table reflects."""
-        return datetime.fromisoformat(self.entries.get(f"mark:{table.name}", INITIAL_MARK.isoformat()))
+        return datetime.fromisoformat(self.entries.get(_MARK + table.name, INITIAL_MARK.isoformat()))
 
     def last_batch(self, stream: str) -> int:
         """The number of the last micro-batch that a stream applied, or -1."""
@@ -70,30 +75,31 @@ class Snapshot:
 
     def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         """Read a table, or only some of its months (yyyymm). A table that was never loaded is empty."""
-        rows = self._scan(table, self.folders(table))
-        if months is not None:
-            rows = rows.where(F.col(MONTH_KEY).isin(*months))
-        return rows.drop(_LOAD_ID, MONTH_KEY)
+        if table is MARKS:
+            marks = {name.removeprefix(_MARK): mark for name, mark in self.entries.items() if name.startswith(_MARK)}
+            return literal_rows(self.spark, table.ddl, [dict(zip(table.columns, row)) for row in marks.items()])
+        folders = self.folders(table)
+        return self._scan(table, folders if months is None else folders_with(folders, MONTH_KEY, months))
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
-        types = {**self.types(table), _LOAD_ID: "string", **({MONTH_KEY: "int"} if table.month else {})}
-        schema = ", ".join(f"{name} {type_name}" for name, type_name in types.items())
+        schema = ", ".join(f"{name} {type_name}" for name, type_name in self.types(table).items())
         if not folders:
             return literal_rows(self.spark, schema, [])
-        root = f"{self.location}/{table.name}"
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{f}" for f in folders))
+        return self.spark.read.schema(schema).parquet(*(f"{self.location}/{table.name}/{f}" for f in folders))
 
 
 class Load(Snapshot):
     """Changes under way. A load reads its own writes; nobody else sees them until it is published.
 
-    Different tables may be written from different threads.
+    Different tables may be written from different threads. `changes` holds the rows that jobs report as inserted,
+    updated and deleted in each table, for the audit trail.
     """
 
     def __init__(self, warehouse: "Warehouse", entries: Mapping[str, Any], audit_keys: Mapping[Table, int]) -> None:
         super().__init__(warehouse, entries)
         self.scratch = Scratch(self.spark)
         self.audit_keys = dict(audit_keys)
+        self.changes: dict[Table, Counter[str]] = defaultdict(Counter)
 
     def audit_key(self, table: Table) -> int:
         return self.audit_keys.get(table, UNKNOWN_KEY)
@@ -103,18 +109,19 @@ class Load(Snapshot):
         return self.scratch.materialize(rows)
 
     def set_mark(self, table: Table, mark: datetime) -> None:
-        self.entries[f"mark:{table.name}"] = mark.isoformat()
+        self.entries[_MARK + table.name] = mark.isoformat()
 
     def set_last_batch(self, stream: str, batch_id: int) -> None:
         self.entries[f"batch:{stream}"] = batch_id
 
-    def declare(self, table: Table, folders: Collection[str] = ()) -> None:
+    def declare(self, table: Table, folders: Collection[str] = (), layout: Layout | None = None) -> None:
         """Make the table consist of these folders, read under its declared schema."""
         defaults = {name: str(field.default) for name, field in table.fields.items() if field.default is not None}
         self.entries[table.name] = {
             "description": table.description,
             "types": table.types,
             "defaults": defaults,
+            "layout": layout or self.layout(table),
             "folders": sorted(folders),
         }
 
@@ -125,65 +132,98 @@ class Load(Snapshot):
             self.set_mark(table, INITIAL_MARK)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.declare(table, self._write(table, self._conform(table, rows)))
+        layout = new_layout(self.spark, table)
+        self.declare(table, self._write(table, self._arranged(table, rows, layout), layout), layout)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as they were stored."""
         self._require_migrated(table)
-        added = self._write(table, self._conform(table, rows))
+        layout = self.layout(table)
+        added = self._write(table, self._arranged(table, rows, layout), layout)
         self.declare(table, [*self.folders(table), *added])
-        return self._scan(table, added).drop(_LOAD_ID, MONTH_KEY)
+        return self._scan(table, added)
+
+    def append_screened(self, rows: DataFrame, accepted: Table, rejected: Table) -> None:
+        """Add the rows without a `reason` to one table and the others to another, computing and writing them once."""
+        tables = {"true": accepted, "false": rejected}
+        for table in tables.values():
+            self._require_migrated(table)
+        fields = {**rejected.fields, **accepted.fields, "passes": required("boolean")}
+        rows = rows.withColumn("passes", F.isnull("reason"))
+        rows = conform(rows, fields, defaults={"insert_audit_key": self.audit_key(accepted)})
+
+        def by_outcome(if_accepted: str | None, if_rejected: str | None, missing: str) -> Column:
+            return F.expr(f"if(passes, {if_accepted or missing}, {if_rejected or missing})")
+
+        main, aside = self.layout(accepted), self.layout(rejected)
+        levels = {level: by_outcome(main.get(level), aside.get(level), "0") for level in {**main, **aside}}
+        own_columns = {
+            name: by_outcome(*(name if name in table.fields else None for table in tables.values()), "NULL")
+            for name in accepted.fields.keys() ^ rejected.fields.keys()
+        }
+        rows = rows.withColumns(levels).withColumns(own_columns)
+        with Scratch(self.spark, f"{self.location}/_incoming") as incoming:
+            writer = (gathered(rows, "passes", *levels) if levels else rows).write.partitionBy("passes", *levels)
+            writer.parquet(f"{incoming.path}/rows")
+            for written in incoming.names("rows/passes=*"):
+                table, folder = tables[written.rpartition("=")[2]], _new_folder()
+                incoming.hand_over(written, f"{self.location}/{table.name}/{folder}")
+                self.declare(table, [*self.folders(table), *self._written_folders(table, folder, levels)])
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The stored rows that equal a row of `keys` in all its columns."""
-        return rows_with_keys(*self._narrow_search(table, keys)).drop(_LOAD_ID, MONTH_KEY)
+        folders, within, keys = self._narrow_search(table, keys)
+        return rows_with_keys(self._scan(table, folders).where(within), keys, _spread_by(table, keys))
 
     def merge(self, table: Table, rows: DataFrame, stale_keys: DataFrame) -> None:
         """Remove the stored rows that match `stale_keys`, and add `rows`.
 
-        Only the folders that hold a stale row are rewritten.
+        Only the folders that hold a stale row are rewritten, and their other rows are copied without a shuffle.
         """
         self._require_migrated(table)
-        rows, folders = self._conform(table, rows), set(self.folders(table))
+        layout, touched = self.layout(table), set()
+        rows = self._arranged(table, rows, layout)
+        folders, within, stale_keys = self._narrow_search(table, stale_keys)
         if folders:
-            candidates, stale_keys = self._narrow_search(table, stale_keys)
-            levels = [_LOAD_ID, MONTH_KEY] if table.month else [_LOAD_ID]
-            holders = rows_with_keys(candidates, stale_keys).select(*levels).distinct().collect()
-            touched = {"/".join(f"{level}={holder[level]}" for level in levels) for holder in holders}
-            survivors = rows_without_keys(self._scan(table, touched), stale_keys).drop(_LOAD_ID, MONTH_KEY)
-            rows, folders = survivors.unionByName(rows), folders - touched
-        self.declare(table, [*folders, *self._write(table, rows)])
-
-    def _narrow_search(self, table: Table, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The stored rows among which keys have to be sought, and the keys in the form best suited to that.
-
-        For a large table the keys are staged, because only their true size shows that they can be broadcast. Changes
-        also cluster in recent ids and dates, so the keys' range lets Parquet skip most of the table.
+            spread_by = _spread_by(table, stale_keys)
+            candidates = self._scan(table, folders).selectExpr("*", "_metadata.file_path AS file").where(within)
+            files = rows_with_keys(candidates, stale_keys, spread_by).select("file").distinct().collect()
+            touched = {file[file.rindex(f"{_LOAD_ID}=") : file.rindex("/")] for (file,) in files}
+            survivors = rows_without_keys(self._scan(table, touched), stale_keys, spread_by)
+            rows = with_levels(survivors, layout).unionByName(rows)
+        self.declare(table, [*set(self.folders(table)) - touched, *self._write(table, rows, layout)])
+
+    def _narrow_search(self, table: Table, keys: DataFrame) -> tuple[list[str], Column, DataFrame]:
+        """The folders in which keys have to be sought, a filter for their rows, and the keys in their best form.
+
+        For a large or sliced table the keys are staged, because only their true size shows that they can be broadcast.
+        They then tell which folders to read, and their range lets Parquet skip further parts of those.
         """
-        stored = self._scan(table, self.folders(table))
-        if fits_broadcast(stored):
-            return stored, keys
+        folders = self.folders(table)
+        is_sliced = len({level_of(folder, SLICE_KEY) for folder in folders}) > 1
+        if not folders or (not is_sliced and fits_broadcast(self._scan(table, folders))):
+            return folders, F.lit(True), keys
         keys = self.stage(keys)
-        return stored.where(key_ranges(keys)), keys
+        for level, sql in levels_given(self.layout(table), table, keys.columns).items():
+            folders = folders_with(folders, level, keys.selectExpr(f"collect_set({sql})").first()[0])
+        return folders, key_ranges(keys), keys
 
     def _require_migrated(self, table: Table) -> None:
         if self.types(table) != table.types:
             raise ValueError(f"{table.name} is stored under another schema; migrate it first")
 
-    def _conform(self, table: Table, rows: DataFrame) -> DataFrame:
-        return conform(rows, table.fields, defaults={"insert_audit_key": self.audit_key(table)})
+    def _arranged(self, table: Table, rows: DataFrame, layout: Layout) -> DataFrame:
+        rows = conform(rows, table.fields, defaults={"insert_audit_key": self.audit_key(table)})
+        return gathered(with_levels(rows, layout), *layout)
+
+    def _write(self, table: Table, rows: DataFrame, levels: Collection[str]) -> list[str]:
+        folder = _new_folder()
+        rows.write.partitionBy(*levels).parquet(f"{self.location}/{table.name}/{folder}")
+        return self._written_folders(table, folder, levels)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{_LOAD_ID}={uuid.uuid4().hex}"
-        path = f"{self.location}/{table.name}/{folder}"
-        if not table.month:
-            rows.write.parquet(path)
-            return [folder]
-        # Rebalancing gathers a month's rows into few files, yet spreads a large month over many tasks.
-        partitions = max(shuffle_partitions(rows), _MIN_MONTH_PARTITIONS)
-        monthly = rows.withColumn(MONTH_KEY, F.expr(f"int({table.month})")).hint("rebalance", partitions, MONTH_KEY)
-        monthly.write.partitionBy(MONTH_KEY).parquet(path)
-        return [f"{folder}/{month}" for month in Folder(self.spark, path).names(f"{MONTH_KEY}=*")]
+    def _written_folders(self, table: Table, folder: str, levels: Collection[str]) -> list[str]:
+        pattern = "/".join([folder, *(f"{level}=*" for level in levels)])
+        return Folder(self.spark, f"{self.location}/{table.name}").names(pattern)
 
 
 class Warehouse:
@@ -235,3 +275,12 @@ class Warehouse:
             if overtaken:
                 raise ConcurrentLoadError(f"changed by another load: {', '.join(overtaken)}")
             self._manifests.create_text(f"{number + 1:08d}.json", json.dumps({**newest, **changes}, indent=1))
+
+
+def _new_folder() -> str:
+    return f"{_LOAD_ID}={uuid.uuid4().hex}"
+
+
+def _spread_by(table: Table, keys: DataFrame) -> str | None:
+    """A column that tells apart the stored rows with equal keys, if there can be several."""
+    return next((name for name in table.key if name not in keys.columns), None)

@@ -32,6 +32,7 @@ AIRCRAFT_STATES = Table(
         **_ATTRIBUTES,
     },
     key=("stage_id",),
+    hash_slices="tail_number",
 )
 
 AIRCRAFT_HISTORY = Table(
@@ -45,6 +46,7 @@ AIRCRAFT_HISTORY = Table(
         **_ATTRIBUTES,
     },
     key=("tail_number", "valid_from"),
+    hash_slices="tail_number",
 )
 
 EXTRACTS_WITHOUT_TAIL = replace(

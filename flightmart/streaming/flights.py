@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.jobs.upserts import maintain_totals, upsert_legs
 from flightmart.operators.delimited import MALFORMED
-from flightmart.operators.frames import split_by_reason
 from flightmart.plans.daily_fact import leg_activity
 from flightmart.plans.dimensions import Dimensions
-from flightmart.plans.flight_fact import flight_fact, key_flights, rejected_legs
+from flightmart.plans.flight_fact import key_flights, screened_legs
 from flightmart.plans.ingest import parse_flights
 from flightmart.plans.legs import dated_legs
 from flightmart.schema.files import FLIGHT_FILE
@@ -20,7 +19,6 @@ from flightmart.schema.source import FLIGHTS, LINE_FIELDS
 from flightmart.schema.star import FACT_FLIGHT
 from flightmart.schema.table import Table, month_of_date, required
 from flightmart.schema.working import ACTIVITY_FIELDS, DAILY_FACT_LEDGER, REJECTED_LEGS, TAIL_AND_DAY
-from flightmart.session import run_together
 from flightmart.sources.tables import TableReader
 from flightmart.sources.warehouse import Load, Warehouse
 from flightmart.streaming.runner import start_stream
@@ -43,6 +41,7 @@ DAILY_ACTIVITY = Table(
     ACTIVITY_FIELDS,
     key=TAIL_AND_DAY,
     month=month_of_date("flight_date"),
+    hash_slices="tail_number",
 )
 
 DAILY_ACTIVITY_LEDGER = replace(DAILY_FACT_LEDGER, name="daily_activity_ledger")
@@ -52,11 +51,8 @@ def stream_flight_lines(warehouse: Warehouse, lines: DataFrame, every: str | Non
     """Send each raw line to the typed table or to quarantine. A file is never complete here, so no budget applies."""
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        legs, refused = split_by_reason(parse_flights(batch))
-        refused = refused.withColumn("outcome", F.when(F.col("reason") == MALFORMED, MALFORMED).otherwise("rejected"))
-        run_together(
-            load.spark, lambda: load.append(STREAMED_LEGS, legs), lambda: load.append(STREAM_QUARANTINE, refused)
-        )
+        outcome = F.when(F.col("reason") == MALFORMED, MALFORMED).otherwise("rejected")
+        load.append_screened(parse_flights(batch).withColumn("outcome", outcome), STREAMED_LEGS, STREAM_QUARANTINE)
 
     return start_stream(warehouse, "flight_lines", lines, apply_batch, every)
 
@@ -80,12 +76,7 @@ def stream_flight_fact(
     """
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        keyed = key_flights(batch, dimensions(load))
-        run_together(
-            load.spark,
-            lambda: load.append(FACT_FLIGHT, flight_fact(keyed)),
-            lambda: load.append(REJECTED_LEGS, rejected_legs(keyed)),
-        )
+        load.append_screened(screened_legs(key_flights(batch, dimensions(load))), FACT_FLIGHT, REJECTED_LEGS)
 
     return start_stream(warehouse, "flight_fact", flights, apply_batch, every)
 

@@ -28,6 +28,7 @@ SEEN_LEGS = Table(
     },
     key=("flight_id",),
     month=month_of_date("flight_date"),
+    hash_slices="tail_number",
 )
 
 TURNAROUND_PAIRS = Table(

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from flightmart import cli
 from flightmart.operators.sizing import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from flightmart.session import build_session
 from flightmart.sources.tables import Sources
@@ -18,6 +19,13 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Tiny tables leave only fixed costs: describing plans, loading classes per session and writing checksums.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "1",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
         # A zone with daylight saving exposes any arithmetic that does not stay in local time.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -50,6 +58,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,22 +73,34 @@ def small_airline(spark, tmp_path_factory):
     return Sources(spark, write_tables(tmp_path_factory.mktemp("small_airline"), small_airline_tables()))
 
 
+@pytest.fixture
+def command(spark, warehouse, monkeypatch, capsys):
+    """Run a command against the warehouse and return the cells of the table that it shows."""
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+
+    def run(name, *arguments):
+        cli.main([name, *map(str, arguments), *([] if name == "query" else ["--warehouse", warehouse.location])])
+        shown = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+        return [[cell.strip() for cell in line.split("|")[1:-1]] for line in shown[1:]]
+
+    return run
+
+
 @pytest.fixture
 def stop_after_writing(monkeypatch):
     """A context in which a job must crash, just after it has written rows for a table."""
 
     @contextmanager
     def stopping(table, error=Stopped):
-        write = Load._write
+        list_folders = Load._written_folders
 
-        def write_then_stop(load, written, rows):
-            folders = write(load, written, rows)
+        def stop_or_list(load, written, *arguments):
             if written is table:
                 raise Stopped
-            return folders
+            return list_folders(load, written, *arguments)
 
         with monkeypatch.context() as patch, pytest.raises(error):
-            patch.setattr(Load, "_write", write_then_stop)
+            patch.setattr(Load, "_written_folders", stop_or_list)
             yield
 
     return stopping

@@ -16,7 +16,8 @@ DATASETS = ["sample", "messy", "empty"]
 # The queries that between them take every path for tables too large to broadcast and for hot keys.
 SHUFFLED_QUERIES = """load_repaired_flight_fact flight_keys_with_unknowns load_aircraft_dimension_dated star_slice
     drill_across_facts ingest_aircraft_registry accumulate_turnarounds trace_knock_on_delays aircraft_version_history
-    check_aircraft_versions load_daily_fact_incremental stream_turnaround_pairs refresh_warehouse""".split()
+    check_aircraft_versions load_daily_fact_incremental stream_turnaround_pairs refresh_warehouse
+    update_warehouse""".split()
 
 
 @pytest.fixture(scope="module")

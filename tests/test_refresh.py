@@ -5,15 +5,23 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from flightmart import cli
 from flightmart.jobs import facts
 from flightmart.jobs.ingest import QUARANTINES
-from flightmart.jobs.refresh import refresh_dimensions, refresh_warehouse, update_facts
+from flightmart.jobs.refresh import refresh_dimensions, refresh_warehouse
+from flightmart.jobs.updates import keep_ground_stops, update_warehouse
 from flightmart.quality.constraints import DataQualityError
 from flightmart.quality.reconciliation import table_totals
 from flightmart.schema.source import AIRCRAFT, AIRLINES, AIRPORTS, FLIGHT_UPDATES, FLIGHTS
-from flightmart.schema.star import DIM_AIRPORT, DIM_AUDIT, FACT_AIRCRAFT_DAILY, FACT_FLIGHT, FACT_TURNAROUND, FACTS
-from flightmart.schema.working import GROUND_STOPS, REJECTED_LEGS
+from flightmart.schema.star import (
+    DIM_AIRPORT,
+    DIM_AUDIT,
+    FACT_AIRCRAFT_DAILY,
+    FACT_FLIGHT,
+    FACT_TURNAROUND,
+    FACTS,
+    GROUND_STOPS,
+)
+from flightmart.schema.working import REJECTED_LEGS
 from flightmart.sources.tables import Sources
 from tests.datasets import small_airline_tables
 from tests.support import flight_line, leg, model_line, registry_line, rows, write_file, write_tables
@@ -21,19 +29,6 @@ from tests.support import flight_line, leg, model_line, registry_line, rows, wri
 RUN_AT = datetime(2016, 1, 1)
 
 
-@pytest.fixture
-def command(spark, warehouse, monkeypatch, capsys):
-    """Run a command against the warehouse and return the cells of the table that it shows."""
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-
-    def run(name, *arguments):
-        cli.main([name, *map(str, arguments), *([] if name == "query" else ["--warehouse", warehouse.location])])
-        shown = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
-        return [[cell.strip() for cell in line.split("|")[1:-1]] for line in shown[1:]]
-
-    return run
-
-
 def test_a_stopped_refresh_resumes_and_a_new_one_repeats_no_rows(small_airline, warehouse, stop_after_writing):
     with stop_after_writing(FACT_TURNAROUND):
         refresh_warehouse(small_airline, warehouse, RUN_AT)
@@ -59,8 +54,8 @@ def test_a_stopped_refresh_resumes_and_a_new_one_repeats_no_rows(small_airline,
 
 
 def test_facts_with_a_key_that_no_dimension_has_are_not_published(small_airline, warehouse, monkeypatch):
-    build = facts.flight_fact
-    monkeypatch.setattr(facts, "flight_fact", lambda keyed: build(keyed).withColumn("airline_key", F.lit(99)))
+    build = facts.screened_legs
+    monkeypatch.setattr(facts, "screened_legs", lambda keyed: build(keyed).withColumn("airline_key", F.lit(99)))
     with pytest.raises(DataQualityError, match="airline.*99"):
         refresh_warehouse(small_airline, warehouse, RUN_AT)
     assert not any(map(warehouse.snapshot().has, FACTS))
@@ -119,7 +114,8 @@ def test_refreshing_updating_and_asking_from_the_command_line(command, tmp_path)
 def test_aircraft_history_and_flight_updates_are_optional(spark, small_airline, warehouse):
     given = {table: small_airline.path(table) for table in (FLIGHTS, AIRPORTS, AIRLINES, AIRCRAFT)}
     refresh_dimensions(Sources(spark, origins=given), warehouse, RUN_AT)
-    update_facts(Sources(spark, origins=given), warehouse, RUN_AT)
+    update_warehouse(Sources(spark, origins=given), warehouse, RUN_AT)
+    keep_ground_stops(warehouse, RUN_AT)
     assert [warehouse.read(table).count() for table in (FACT_FLIGHT, FACT_AIRCRAFT_DAILY, GROUND_STOPS)] == [9, 7, 10]
 
 
