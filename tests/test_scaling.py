@@ -2,25 +2,35 @@
 
 import re
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import DEFAULT_CALENDAR
+from flightmart.jobs import facts, incremental, summaries
+from flightmart.jobs.upserts import as_deliveries, change_feed
 from flightmart.operators.changes import extract_since
 from flightmart.operators.frames import conform
 from flightmart.plans.daily_fact import daily_activity
 from flightmart.plans.dimensions import Dimensions, Version
-from flightmart.plans.flight_fact import flight_fact, key_flights
+from flightmart.plans.flight_fact import flight_fact, key_flights, keys_with_unknowns
 from flightmart.plans.ingest import parse_flights
 from flightmart.plans.star import Star
 from flightmart.plans.turnaround_totals import turnaround_totals
 from flightmart.plans.turnarounds import pairable_legs, turnaround_pairs
+from flightmart.queries.cube import star_slice
 from flightmart.reports import cost, punctuality
-from flightmart.schema.source import FLIGHT_LINES, FLIGHTS
+from flightmart.schema.source import AIRCRAFT_VERSIONS, FLIGHT_LINES, FLIGHTS
 from flightmart.schema.star import FACT_FLIGHT, FACTS
+from flightmart.sources.layout import MAX_SLICES_SETTING, SLICE_IDS_SETTING
 from flightmart.sources.tables import Sources
-from tests.support import rows
+from flightmart.sources.warehouse import Snapshot, Warehouse
+from flightmart.streaming.aircraft import AIRCRAFT_HISTORY
+from tests.datasets import small_airline_tables
+from tests.support import frame, leg, plane, rows, write_tables
 
 JIT_METHOD_LIMIT = 8000
 
@@ -34,6 +44,31 @@ def explain(capsys):
     return plan_text
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written as Parquet."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
+@pytest.fixture
+def sliced_warehouse(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SLICE_IDS_SETTING, 10)
+    session.conf.set(MAX_SLICES_SETTING, 1280)
+    return Warehouse(session, str(tmp_path))
+
+
+def tail_joins(plan):
+    return [line for line in plan.splitlines() if re.search(r"Join \[tail_number", line)]
+
+
 def shuttle(spark, legs, **columns):
     """Legs of one tail on one day, each from and to the same airport, unless `columns` say otherwise."""
     constants = {
@@ -89,3 +124,80 @@ def test_a_delay_is_traced_through_a_chain_too_long_for_one_task(spark):
     chain = shuttle(spark, 200_000, arrival_delay=5, late_aircraft_delay=5, weather_delay=1)
     traced = punctuality.knock_on_delays(chain)
     assert traced.where("root_flight_id = 1 AND depth = flight_id - 1 AND root_cause = 'weather'").count() == 199_999
+
+
+def test_scattered_corrections_read_and_rewrite_a_small_part(sliced_warehouse, small_airline, monkeypatch):
+    warehouse, session, july = sliced_warehouse, sliced_warehouse.spark, datetime(2015, 7, 1)
+    dimensions = Dimensions.of_sources(Sources(session, small_airline.folder))
+    by_month = {"flight_id": "id + 10", "flight_month": "id div 110 + 1", "tail_number": "'N101'"}
+    legs = shuttle(session, 1320, **by_month)
+    corrected = shuttle(session, 1320, **by_month, arrival_delay=1, updated_date="'2016-01-01'")
+    fixes = corrected.where("flight_id % 110 = 0")
+
+    def apply(delivered, until):
+        with warehouse.load() as load:
+            incremental.update_flight_fact(load, change_feed(legs, fixes), dimensions, until)
+            summaries.update_monthly_summary(load, delivered, dimensions)
+        return load
+
+    def share(table, folders):
+        return sum(ds.dataset(Path(warehouse.location, table.name, folder)).count_rows() for folder in folders) / 1320
+
+    before, scans, scan = apply(as_deliveries(legs, is_update=False), july), [], Snapshot._scan
+    monkeypatch.setattr(Snapshot, "_scan", lambda *arguments: scans.append(arguments[1:]) or scan(*arguments))
+    after = apply(as_deliveries(fixes, is_update=True), None)
+    for table in (FACT_FLIGHT, summaries.MONTHLY_SUMMARY_LEDGER):
+        read = {folder for scanned, folders in scans if scanned is table for folder in folders}
+        assert 0 < share(table, read & set(before.folders(table))) < 0.1
+        assert 0 < share(table, set(after.folders(table)) - set(before.folders(table))) < 0.1
+    assert after.changes[FACT_FLIGHT] == {"inserted": 0, "updated": 12}
+    for table, count in ((FACT_FLIGHT, "count(*)"), (summaries.MONTHLY_SUMMARY, "sum(legs)")):
+        assert rows(after.read(table).selectExpr(count, "sum(arr_delay_mins)")) == [(1320, 12)]
+
+
+def test_a_change_to_one_tail_rewrites_one_slice_without_shuffling_its_other_rows(sliced_warehouse, written, explain):
+    versions = frame(sliced_warehouse.spark, AIRCRAFT_VERSIONS, [plane(n, f"N{n}") for n in range(200)])
+    with sliced_warehouse.load() as load:
+        load.replace(AIRCRAFT_HISTORY, versions)
+        before, changed = set(load.folders(AIRCRAFT_HISTORY)), versions.where("tail_number = 'N7'")
+        load.merge(AIRCRAFT_HISTORY, changed, changed.select("tail_number"))
+        assert explain(written[-1], "simple").count("Exchange hash") == 1
+    assert (len(before), len(before - set(load.folders(AIRCRAFT_HISTORY)))) == (20, 1)
+    assert load.read(AIRCRAFT_HISTORY).count() == 200
+
+
+def test_stray_years_add_segments_only_for_the_tails_that_fly_in_them(spark, tmp_path, written):
+    strays = [leg(year, f"{year}-01-01", tail_number="N1") for year in range(1800, 2300)]
+    fleet = [plane(n, f"N{n}") for n in range(1, 99)]
+    tables = {FLIGHTS: [*strays, leg(1, tail_number="N2")], AIRCRAFT_VERSIONS: fleet}
+    sources = Sources(spark, write_tables(tmp_path, small_airline_tables() | tables))
+    keys = keys_with_unknowns(sources.read(FLIGHTS), Dimensions.of_sources(sources))
+    expected = [(1, 2), *((year, 1 if year >= 1900 else -1) for year in range(1800, 2300))]
+    assert rows(keys, "flight_id", "as_of_aircraft_key") == expected
+    assert [segments.count() for segments in written] == [401]
+
+
+def test_full_loads_join_the_aircraft_once_and_never_to_pairs(cramped_spark, small_airline, tmp_path, written, explain):
+    sources = Sources(cramped_spark, small_airline.folder)
+    flights, dimensions = sources.read(FLIGHTS), Dimensions.of_sources(sources)
+    with Warehouse(cramped_spark, str(tmp_path)).load() as load:
+        facts.load_flight_fact(load, flights, dimensions)
+        assert sum(len(tail_joins(explain(df, "simple"))) for df in written) == 1
+        facts.rebuild_turnaround_fact(load, flights, dimensions, staged=True)
+    (pairing, below_it), on_pairs = (tail_joins(explain(df, "simple")) for df in written[-2:])
+    assert "airport_code" in pairing and "airport_code" not in below_it and not on_pairs
+
+
+def test_processing_the_cube_derives_each_fact_once(small_airline, warehouse):
+    star, derived = Star.of_sources(small_airline), []
+    counting = Star(star.dimensions, lambda fact, *wanted: derived.append(fact.name) or star.read_fact(fact, *wanted))
+    with warehouse.load() as load:
+        summaries.process_cube(load, counting)
+    assert sorted(derived) == sorted(fact.name for fact in FACTS)
+
+
+def test_a_slice_filters_by_time_below_its_only_aircraft_join(cramped_spark, small_airline, explain):
+    plan = explain(star_slice(cramped_spark, small_airline.folder), "simple")
+    (join,) = tail_joins(plan)
+    assert re.search(r"Filter .*scheduled_departure.*INSET", plan.partition(join)[2])
+    assert "Join [aircraft_key" not in plan
