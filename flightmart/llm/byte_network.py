@@ -23,8 +23,8 @@ _CHUNKS_AT_ONCE = 16
 
 _TEXTS_PER_STEP = 32
 _CHUNKS_PER_TEXT = 2
-_LEARNING_RATE = 0.02
-_WEIGHT_DECAY = 0.02
+_LEARNING_RATE = 0.01
+_WEIGHT_DECAY = 0.3
 
 
 class ByteNetwork(NamedTuple):
@@ -93,7 +93,8 @@ def fit_network(examples: Sequence[np.ndarray], labels: np.ndarray, steps: int,
     """Train with Adam on the chunks of labelled texts. Without both labels, all get the smoothed share of 1s."""
     random = np.random.default_rng(seed)
     weights = (
-        random.normal(0, 0.05, (FILTER_WIDTH, 256, FILTERS)),
+        # The mean is negative so that the highest response in a chunk starts out near zero.
+        random.normal(-0.33, 0.3, (FILTER_WIDTH, 256, FILTERS)),
         random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN_UNITS)),
         np.zeros(HIDDEN_UNITS),
         np.zeros(HIDDEN_UNITS),
