@@ -6,26 +6,32 @@ the longest token that fits the previous one, and steps back where none does.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from ahocorasick import Automaton
 
-_NONE = -1
+_NONE, _END = -1, -2
 _MAX_KNOWN_PAIRS = 250_000
 
 
 class BacktrackingEncoder:
-    """Encodes bytes, which are given as the Latin-1 characters of the same numbers.
+    """Encodes the bytes of one piece of text at a time.
 
     `tokens` has the id of each token, single bytes included, and `merges` the pairs of tokens in order of priority.
+    Both spell bytes as the Latin-1 characters of the same numbers.
     """
 
     def __init__(self, tokens: Mapping[str, int], merges: Sequence[tuple[str, str]]) -> None:
-        self._count = max(tokens.values()) + 1
+        # One more id stands for the start of a piece. It is in no merge, so any token may follow it.
+        self._start = max(tokens.values()) + 1
+        self._count = self._start + 1
         self._lengths, self._ranks = [1] * self._count, [_NONE] * self._count
         self._lefts, self._rights, self._shorter = ([_NONE] * self._count for _ in range(3))
+        self._byte_tokens = [tokens[chr(byte)] for byte in range(256)]
         self._merge_ranks: dict[int, int] = {}
-        self._compatible: dict[int, bool] = {}
+        self._compatible: dict[int, dict[int, bool]] = defaultdict(dict)
+        self._known_pairs = 0
 
         # A merge whose parts never stand side by side makes a token that no text is ever encoded with.
         reachable = {chr(byte): tokens[chr(byte)] for byte in range(256)}
@@ -38,39 +44,39 @@ class BacktrackingEncoder:
 
         self._matcher = Automaton()
         for text, token in reachable.items():
-            self._matcher.add_word(text, token)
+            if len(text) > 1 or not self._merge_ranks:
+                self._matcher.add_word(text, token)
             prefixes = (text[:length] for length in range(len(text) - 1, 0, -1))
             self._shorter[token] = next((reachable[prefix] for prefix in prefixes if prefix in reachable), _NONE)
         self._matcher.make_automaton()
 
-    def encode(self, piece: str) -> list[int]:
-        lengths, shorter, compatible = self._lengths, self._shorter, self.compatible
-        # Matches come in the order of their ends, so the longest from each position is the last to be noted.
-        longest = {end + 1 - lengths[token]: token for end, token in self._matcher.iter(piece)}
-        # A position leaves this table once it has proved a dead end, so that none is tried twice.
-        longest[len(piece)] = _NONE
-        tokens, position, token = [], 0, longest[0]
-        while position < len(piece):
-            if token == _NONE:
-                del longest[position]
-                token = tokens.pop()
-                position, token = position - lengths[token], shorter[token]
-            elif position + lengths[token] in longest and (not tokens or compatible(tokens[-1], token)):
+    def encode(self, piece: bytes) -> list[int]:
+        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
+        # The longest token at each position. Matches come in the order of their ends, so longer ones overwrite.
+        longest: list[int | None] = [*map(self._byte_tokens.__getitem__, piece), _END]
+        for last_byte, token in self._matcher.iter(piece.decode("latin-1")):
+            longest[last_byte + 1 - lengths[token]] = token
+
+        tokens, previous, position, token = [], self._start, 0, longest[0]
+        while token != _END:
+            end = position + lengths[token]
+            fits = longest[end] is not None and compatible[previous].get(token)
+            if fits or (fits is None and self._learn(previous, token)):
                 tokens.append(token)
-                position += lengths[token]
-                token = longest[position]
-            else:
-                token = shorter[token]
+                previous, position, token = token, end, longest[end]
+                continue
+            while (token := shorter[token]) == _NONE:
+                # Nothing fits here. Marking the dead end keeps any position from being tried twice.
+                longest[position], token = None, tokens.pop()
+                previous, position = tokens[-1] if tokens else self._start, position - lengths[token]
         return tokens
 
-    def compatible(self, left: int, right: int) -> bool:
-        """Look a pair up in the compatibility table. All pairs would be billions, so it fills as pairs turn up."""
-        pair = left * self._count + right
-        verdict = self._compatible.get(pair)
-        if verdict is None:
-            if len(self._compatible) >= _MAX_KNOWN_PAIRS:
-                self._compatible.clear()
-            verdict = self._compatible[pair] = self._stay_apart(left, right)
+    def _learn(self, left: int, right: int) -> bool:
+        """Add a pair to the compatibility table. All pairs would be billions, so it fills as they turn up."""
+        self._known_pairs += 1
+        if self._known_pairs % _MAX_KNOWN_PAIRS == 0:
+            self._compatible.clear()
+        verdict = self._compatible[left][right] = self._stay_apart(left, right)
         return verdict
 
     def _stay_apart(self, left: int, right: int) -> bool:

@@ -13,7 +13,8 @@ from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
 from flightmart.llm.backtracking import BacktrackingEncoder
-from flightmart.llm.documents import batched, text_bytes
+from flightmart.llm.documents import batched, spare_name, text_bytes
+from flightmart.operators.frames import with_columns_once
 
 # How byte-level vocabularies cut a text into pieces before merging, with the classes of letters, numbers and spaces.
 _PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -34,7 +35,7 @@ class _KnownPieces(dict):
         self.encoder = encoder
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self.encoder.encode(piece.encode().decode("latin-1"))).tobytes()
+        ids = array("i", self.encoder.encode(piece.encode())).tobytes()
         if len(self) >= _MAX_KNOWN_PIECES:
             self.clear()
         if len(piece) <= _MAX_KNOWN_PIECE_LENGTH:
@@ -87,7 +88,10 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     length is encoded whole. Bytes that are not UTF-8 count as U+FFFD. Rows are independent, so null ids and repeated
     rows need no care. Other columns pass through, except one of the same name.
     """
-    return documents.withColumn("token_ids", batched(vocabulary.encode, "array<int>")(text_bytes()))
+    # Without a step of its own, Spark would encode again for every Python function that takes the ids.
+    ids = spare_name()
+    encoded = with_columns_once(documents, {ids: batched(vocabulary.encode, "array<int>")(text_bytes())})
+    return encoded.withColumn("token_ids", encoded[ids]).drop(ids)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

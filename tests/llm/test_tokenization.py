@@ -49,7 +49,7 @@ def test_backtracking_equals_merging_for_random_vocabularies(seed):
     tokens = {text: token for token, text in enumerate([*made[:1:-1], *map(chr, range(256))])}
     encoder = BacktrackingEncoder(tokens, merges)
     for piece in ("".join(letters) for length in range(10) for letters in product("ab", repeat=length)):
-        assert encoder.encode(piece) == [tokens[part] for part in merged_in_order(piece, merges)]
+        assert encoder.encode(piece.encode()) == [tokens[part] for part in merged_in_order(piece, merges)]
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -90,6 +90,11 @@ def test_odd_rows_and_clashing_columns(spark, vocabulary, library):
     assert_passes_others_through(decoded)
 
 
+def test_each_text_is_encoded_once_however_many_steps_use_its_ids(spark, awkward, capsys):
+    token_digests(spark, awkward).explain()
+    assert capsys.readouterr().out.count("encode(") == 1
+
+
 def test_null_and_unknown_ids_are_skipped(spark, vocabulary):
     encoded = spark.sql("VALUES (array(64, NULL, -1, 99999, 65)), (NULL) AS (token_ids)")
     assert rows(decode_tokens(encoded, vocabulary), "decoded_text") == [(None,), ("ab",)]
