@@ -69,13 +69,13 @@ def find_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataFra
     equal spans is the one with the lowest doc_id, and within a text the one that starts first.
     """
     hash_spans = batched(spans.hash_spans, "array<struct<hash: bigint, check: int, start: int, end: int>>")
-    place = F.struct(*ROW_KEY, "start")
     with Scratch(documents.sparkSession) as scratch:
         hashed = scratch.materialize(documents.select(*row_key(), hash_spans(text_bytes()).alias("spans")))
         every_span = hashed.select(*ROW_KEY, F.inline("spans"))
-        placed = with_group_values(every_span, ["hash", "check"], {"first": F.min(place)})
-        repeats = placed.where(place != F.col("first"))
-        return materialize(repeats.groupBy(*ROW_KEY).agg(F.expr("sort_array(collect_set(struct(start, end))) AS note")))
+        places = every_span.select("hash", "check", F.struct(*ROW_KEY, "start", "end").alias("place"))
+        repeats = with_group_values(places, ["hash", "check"], {"first": F.min("place")}).where("place != first")
+        cuts = F.expr("sort_array(collect_set(struct(start, end))) AS note")
+        return materialize(repeats.select("place.*").groupBy(*ROW_KEY).agg(cuts))
 
 
 def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataFrame:
