@@ -120,7 +120,8 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table current from the Parquet files that arrive in a folder."""
     warehouse, calendar = Warehouse(spark, args.warehouse), _calendar(spark, args)
     arriving, target = _STREAM_TABLES[args.name]
-    rows = read_arrivals(spark, arriving, args.inbox, args.files_per_batch)
+    session = punctuality.state_session(spark) if target is punctuality.AIRPORT_PUNCTUALITY else spark
+    rows = read_arrivals(session, arriving, args.inbox, args.files_per_batch)
     jobs = {
         "flight_lines": partial(flights.stream_flight_lines, lines=rows),
         "flight_fact": partial(

@@ -89,8 +89,8 @@ def stream_aircraft_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_airport_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures, delays and cancellations per airport and sliding three-hour span after all legs were streamed."""
-    warehouse = Warehouse.temporary(spark)
-    punctuality.stream_airport_punctuality(warehouse, _replayed(spark, data_dir, FLIGHTS)).awaitTermination()
+    warehouse, legs = Warehouse.temporary(spark), _replayed(punctuality.state_session(spark), data_dir, FLIGHTS)
+    punctuality.stream_airport_punctuality(warehouse, legs).awaitTermination()
     return warehouse.read(punctuality.AIRPORT_PUNCTUALITY)
 
 

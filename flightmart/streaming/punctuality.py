@@ -1,12 +1,11 @@
 """A live view of departures, delays and cancellations per airport."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.functions.clocks import clock_to_timestamp, is_valid_clock
 from flightmart.functions.rules import is_delayed
-from flightmart.operators.sizing import shuffle_partitions
 from flightmart.plans.legs import dated_legs
 from flightmart.schema.table import Table, month_of_date, optional, required
 from flightmart.sources.warehouse import Load, Warehouse
@@ -44,17 +43,22 @@ def punctuality_spans(flights: DataFrame) -> DataFrame:
     return spans.withColumn("span_start", F.col("window.start")).drop("window")
 
 
-def stream_airport_punctuality(warehouse: Warehouse, flights: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Store the spans that each batch changes.
+def state_session(spark: SparkSession) -> SparkSession:
+    """A session of the stream's own, with no more shuffle partitions than there are cores.
 
-    The state has a row per airport and hour, however many legs there are. Every partition of it writes a file in every
-    batch, so it gets no more partitions than there are cores.
+    The state has a row per airport and hour, however many legs there are, and each of its partitions writes a file in
+    every batch.
     """
+    setting, session = "spark.sql.shuffle.partitions", spark.newSession()
+    session.conf.set(setting, min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism))
+    return session
+
+
+def stream_airport_punctuality(warehouse: Warehouse, flights: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Store the spans that each batch changes. `flights` is best read in a `state_session`."""
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
         changed = load.stage(batch)
         load.merge(AIRPORT_PUNCTUALITY, changed, changed.select(*AIRPORT_PUNCTUALITY.key))
 
-    spans = punctuality_spans(flights)
-    state_partitions = min(shuffle_partitions(flights), warehouse.spark.sparkContext.defaultParallelism)
-    return start_stream(warehouse, "airport_punctuality", spans, apply_batch, every, state_partitions)
+    return start_stream(warehouse, "airport_punctuality", punctuality_spans(flights), apply_batch, every)
