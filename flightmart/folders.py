@@ -103,11 +103,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only Spark in a single process can do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="flightmart-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

@@ -187,8 +187,8 @@ class Load(Snapshot):
         if folders:
             spread_by = _spread_by(table, stale_keys)
             candidates = self._scan(table, folders).selectExpr("*", "_metadata.file_path AS file").where(within)
-            files = rows_with_keys(candidates, stale_keys, spread_by).select("file").distinct().collect()
-            touched = {file[file.rindex(f"{_LOAD_ID}=") : file.rindex("/")] for (file,) in files}
+            holders = rows_with_keys(candidates, stale_keys, spread_by)
+            touched = set(holders.agg(F.collect_set(F.regexp_extract("file", f".*/({_LOAD_ID}=.*)/", 1))).first()[0])
             survivors = rows_without_keys(self._scan(table, touched), stale_keys, spread_by)
             rows = with_levels(survivors, layout).unionByName(rows)
         self.declare(table, [*set(self.folders(table)) - touched, *self._write(table, rows, layout)])
