@@ -1,7 +1,7 @@
 """Running Python over the texts of documents, and bringing results back to their rows.
 
-A table of documents has the columns `doc_id` and `text`, and any others. Operators that return documents pass the
-other columns through, except that a column they add replaces one of the same name.
+A table of documents has an integer `doc_id`, a `text`, and any other columns. Operators that return documents pass
+those through, except that a column they add replaces one of the same name.
 """
 
 import uuid

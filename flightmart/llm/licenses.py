@@ -50,7 +50,7 @@ def scan_licenses(
 
     Null and empty texts have no spans and the score 0; a text of any length is read whole. A row's result depends on
     its text alone, also where ids are null or rows repeat. Other columns pass through unless they have the name of an
-    added one.
+    added one. An empty table gives no rows.
     """
     wordings = [license_words(template.text.encode()) for template in templates]
     if not wordings or not all(wordings) or sum(map(len, wordings)) > MAX_TEMPLATE_GRAMS:

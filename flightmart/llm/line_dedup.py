@@ -155,7 +155,7 @@ def remove_boilerplate(documents: DataFrame, rule: Boilerplate = Boilerplate(),
 
     A null or empty text is one empty line and stays as it is; a text of any length is read whole. Rows that share an
     id count as one document. Rows without an id count as none, and lose boilerplate like all others. Other columns
-    pass through unless they have the name of an added one.
+    pass through unless they have the name of an added one. An empty table gives no rows.
     """
     spark = documents.sparkSession
     with Scratch(spark) as scratch:

@@ -29,7 +29,7 @@ _NOTABLE_GAP = 0.005
 class Flattened:
     """Target shares in proportion to each value's tokens raised to `exponent`: 1 keeps the shares, 0 evens them out.
 
-    The `classes` largest values get a target each. All others and null share one.
+    The `classes` largest get a target each. All others and null share one, which is 0 if they have no tokens.
     """
 
     exponent: float

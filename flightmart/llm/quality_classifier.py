@@ -66,6 +66,7 @@ def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
 
     Every byte of a text counts, however long it is. A null text scores as an empty one. The score depends on the text
     alone, so null ids and repeated rows need no care. Other columns pass through, except one of the same name.
+    An empty table gives no rows.
     """
     return documents.withColumn("quality_score", batched(network.probability, "double")(text_bytes()))
 

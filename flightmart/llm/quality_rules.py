@@ -94,7 +94,7 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
     """One row per input row, to be stored: `doc_id`, the `Measurements`, `failed_bits` and `evaluated_bits`.
 
     A null text is an empty one: it measures 0 throughout and has too few words. A text of any length is read whole.
-    Null and repeated ids pass through, and other columns are ignored.
+    Null and repeated ids pass through, and other columns are ignored. An empty table gives no rows.
     """
     measured = batched(measure, ", ".join(f"{name} bigint" for name in Measurements._fields))(text_bytes())
     failed = " | ".join(f"if({condition}, {rule_mask([name])}L, 0L)" for name, condition in RULES.items())

@@ -20,7 +20,7 @@ from flightmart.llm.mixing import Flattened, mix, with_tokens_and_topic
 from flightmart.llm.near_dedup import near_duplicate_groups
 from flightmart.llm.odd_sketches import Resemblance
 from flightmart.llm.quality_classifier import is_held_out, score_quality, train_quality_classifier
-from flightmart.llm.quality_rules import BASE_POLICY, apply_policy, rule_ledger
+from flightmart.llm.quality_rules import BASE_POLICY, apply_policy, rule_ablations, rule_ledger
 from flightmart.llm.repeated_spans import remove_repeated_spans
 from flightmart.llm.tokenization import Vocabulary, decode_tokens, encode_texts, load_vocabulary
 from flightmart.llm.top_k import quantize, top_inner_products
@@ -94,6 +94,11 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *measurements, base_failed, "kept", *reasons)
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quality rule: the documents that fail it, and what the current policy would keep without it."""
+    return rule_ablations(rule_ledger(read_corpus_table(spark, data_dir)))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 50, the five others with the highest quantized inner product."""
     vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"))

@@ -38,7 +38,7 @@ def link_quotations(messages: DataFrame, within: Sequence[str] = (), min_charact
 
     A null or empty text gives an empty turn, and a message without a traceable quote opens a conversation. Texts of
     any length are read whole. Rows without an id are left out. Rows that share an id are one message, with the quotes
-    of all and the text that sorts last. Other columns are ignored.
+    of all and the text that sorts last. Other columns are ignored, and an empty table gives no rows.
     """
     parse = batched(parse_message, _PARSED)
     scope = F.xxhash64(F.lit(0), *within).alias("scope")

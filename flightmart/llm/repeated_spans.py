@@ -85,6 +85,7 @@ def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataF
     `n_removed_words`. Null, empty and short texts stay as they are, and a text of any length is read whole. A null
     doc_id counts as the lowest. Rows equal in id and text are one document and get the same result; different texts
     under one id are ordered by their hash. Other columns pass through unless they have the name of an added one.
+    An empty table gives no rows.
     """
     cut_out, repeats = batched(_cut_out, _CUT), spare_name()
     noted = with_notes(documents, find_repeated_spans(documents, spans), repeats)

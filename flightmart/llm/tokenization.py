@@ -86,7 +86,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The strings of special tokens in a text become those tokens. Null and empty texts give no ids, and a text of any
     length is encoded whole. Bytes that are not UTF-8 count as U+FFFD. Rows are independent, so null ids and repeated
-    rows need no care. Other columns pass through, except one of the same name.
+    rows need no care. Other columns pass through, except one of the same name. An empty table gives no rows.
     """
     # Without a step of its own, Spark would encode again for every Python function that takes the ids.
     ids = spare_name()

@@ -22,7 +22,13 @@ STATEMENTS = {
     queries.rule_verdicts: "base_measurements",
     queries.nearest_vectors: "nearest_vectors",
 }
-OTHERS = [queries.documents_without_repeats, queries.mixed_documents, queries.quality_scores, queries.token_digests]
+OTHERS = [
+    queries.documents_without_repeats,
+    queries.mixed_documents,
+    queries.quality_rule_ablations,
+    queries.quality_scores,
+    queries.token_digests,
+]
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
