@@ -1,10 +1,12 @@
 """From raw documents to a tokenized training mixture.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last return the
-columns of the documents table; any other column is dropped. Null, empty and very long texts, null or repeated ids and
-empty tables are treated as each operator states, unless a stage says otherwise.
+columns of the documents table; any other column is dropped. Every stage reads texts of any length whole, and gives
+an empty table for an empty one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,34 +25,51 @@ from flightmart.llm.queries import (
     read_corpus_table,
 )
 from flightmart.llm.tokenization import decode_tokens, encode_texts
+from flightmart.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the labelled documents in `sf_dir`; without any, all stay."""
+    """Drop what the classifier rejects. It learns from the labelled documents in `sf_dir`; without any, all stay.
+
+    Only the text decides, with null as empty, so rows with other nulls or repeats are judged like any others.
+    """
     scored = score_quality(_documents(docs), quality_model(spark, sf_dir))
     return scored.where(F.col("quality_score") >= MIN_QUALITY_SCORE).select(*DOCUMENT_COLUMNS)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that three documents share, and count `n_chars` anew. A document that loses all its words goes."""
+    """Drop lines that three documents share from all but the highest id, and count `n_chars` anew.
+
+    A document that loses all its words goes; null and empty texts stay. Rows that share an id count as one document,
+    and rows without one as none.
+    """
     cleaned = remove_boilerplate(_documents(docs)).where(r"n_dropped = 0 OR text RLIKE '\\S'")
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that shares 80 percent of its five-word shingles."""
+    """Keep the lowest id of each group that shares 80 percent of its five-word shingles.
+
+    Rows without an id or without words all stay. Of rows that share an id, one does.
+    """
     return drop_near_duplicates(_documents(docs))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents, none twice, so that the tokens meet the target shares by source, language and topic."""
+    """Sample documents, none twice, so that the tokens meet the target shares by source, language and topic.
+
+    A null source or language is a class like any other, and equal rows share their fate. Texts without words go.
+    """
     return mix(with_tokens_and_topic(_documents(docs)), MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids`, and record in `round_trips` that they decode to it."""
+    """Replace each text by its `token_ids`, and record in `round_trips` that they decode to it.
+
+    Every row stays, whatever is null or repeated. Null and empty texts have no tokens.
+    """
     vocabulary = corpus_vocabulary()
     return decode_tokens(encode_texts(_documents(docs), vocabulary), vocabulary).selectExpr(
         "doc_id",
@@ -81,6 +100,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into a tokenized training mixture.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder that receives the token ids as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     use_small_batches(docs.sparkSession)
     return docs.select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
