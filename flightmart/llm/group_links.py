@@ -31,16 +31,23 @@ _MEMBER_BYTES = 4 << 10
 _LINKS_PER_BATCH = 50_000
 
 
-def link_within_groups(items: DataFrame, compare: Comparison, scratch: Scratch) -> DataFrame:
-    """Rows of `doc_id` and `hub`, such that any two matching members of a group have a hub in common.
+def stored_members(items: DataFrame, scratch: Scratch) -> DataFrame:
+    """Write one row for each of the `groups` of each item.
 
-    `items` has a `doc_id`, a binary `payload`, an array of `groups` and a `centrality` that is highest for the best
-    pivot. `compare` says for every two of some payloads whether they match. A document is connected to each of its hubs
-    by a chain of matches, and every hub is its own hub too.
+    An item has a `doc_id`, a binary `payload` to compare, and a `centrality` that is highest for the best pivot.
     """
-    items = scratch.materialize(items.withColumn("weight", F.greatest(F.length("payload"), F.lit(_MEMBER_BYTES))))
-    members = items.withColumn("group", F.explode("groups")).drop("groups")
-    fair_share = (members.agg(F.sum("weight")).first()[0] or 0) // shuffle_partitions(items)
+    weight = F.greatest(F.length("payload"), F.lit(_MEMBER_BYTES)).alias("weight")
+    group = F.explode("groups").alias("group")
+    return scratch.materialize(items.select(group, "doc_id", "centrality", "payload", weight))
+
+
+def link_within_groups(members: DataFrame, compare: Comparison, scratch: Scratch) -> DataFrame:
+    """Rows of `doc_id` and `hub`, such that any two matching `stored_members` of a group have a hub in common.
+
+    `compare` says for every two of some payloads whether they match. A document is connected to each of its hubs by a
+    chain of matches, and every hub is its own hub too.
+    """
+    fair_share = (members.agg(F.sum("weight")).first()[0] or 0) // shuffle_partitions(members)
     block = min(max(fair_share, _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
 
     sizes = members.groupBy("group").agg(F.expr("sum(weight) AS total"), F.expr("max_by(doc_id, centrality) AS pivot"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightmart.folders import Scratch, materialize
 from flightmart.llm.documents import batched, spare_name, text_bytes
 from flightmart.llm.graphs import connected_components
-from flightmart.llm.group_links import link_within_groups
+from flightmart.llm.group_links import link_within_groups, stored_members
 from flightmart.llm.odd_sketches import Resemblance
 from flightmart.llm.skew import join_unique, with_group_values
 from flightmart.operators.lookups import lookup
@@ -28,16 +28,17 @@ def near_duplicate_groups(documents: DataFrame, resemblance: Resemblance = Resem
         prints = scratch.materialize(prints)
 
         # Of documents with equal sets only the first takes part in the search. The others are simply linked to it.
-        digests = prints.where("n_shingles > 0").select("doc_id", "digest")
-        copies = scratch.materialize(with_group_values(digests, ["digest"], {"hub": F.min("doc_id")}))
-        originals = _first_of_equal_sets(prints, scratch)
+        worded = prints.where("n_shingles > 0")
+        originals = scratch.materialize(_first_of_equal_sets(worded))
+        firsts = originals.selectExpr("digest", "doc_id AS hub")
+        copies = join_unique(worded.select("doc_id", "digest"), firsts, ["digest"], "inner").drop("digest")
 
-        neighbourhoods = _neighbourhoods(_band_buckets(originals), resemblance, scratch)
+        neighbourhoods = _neighbourhoods(stored_members(_band_buckets(originals), scratch), resemblance, scratch)
         shingle_set = batched(resemblance.shingle_set, "binary")
         suspects = lookup(texts, neighbourhoods, "doc_id", "inner").withColumn("payload", shingle_set(text_bytes()))
-        links = link_within_groups(suspects.drop("text"), resemblance.compare_sets, scratch)
+        links = link_within_groups(stored_members(suspects, scratch), resemblance.compare_sets, scratch)
 
-        roots = connected_components(links.unionByName(copies.select("doc_id", "hub")), scratch)
+        roots = connected_components(links.unionByName(copies), scratch)
         sizes = prints.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
         groups = sizes.join(roots.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
         return materialize(
@@ -62,10 +63,9 @@ def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemb
     )
 
 
-def _first_of_equal_sets(prints: DataFrame, scratch: Scratch) -> DataFrame:
-    firsts = prints.where("n_shingles > 0").groupBy("digest")
+def _first_of_equal_sets(prints: DataFrame) -> DataFrame:
     same_for_all = [F.first(name).alias(name) for name in ("bands", "sketch")]
-    return scratch.materialize(firsts.agg(F.min("doc_id").alias("doc_id"), *same_for_all).drop("digest"))
+    return prints.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same_for_all)
 
 
 def _band_buckets(originals: DataFrame) -> DataFrame:
@@ -90,7 +90,6 @@ def _neighbourhoods(candidates: DataFrame, resemblance: Resemblance, scratch: Sc
     The hubs of different bands mostly stand for the same documents. Each is therefore merged into the lowest hub that
     it belongs to itself, so that a full shingle set travels about once and not once per band.
     """
-    candidates = scratch.materialize(candidates)
     plausible = scratch.materialize(link_within_groups(candidates, resemblance.compare_sketches, scratch).distinct())
     merged = plausible.groupBy("doc_id").agg(F.min("hub").alias("group")).withColumnRenamed("doc_id", "hub")
     regrouped = join_unique(plausible, merged, ["hub"], "inner")
