@@ -126,6 +126,8 @@ class LineIndex:
         return keys.where(F.col("n_documents") >= self.rule.min_documents).selectExpr("key", "keeper AS holder")
 
     def _merge(self, runs: list[str]) -> DataFrame:
+        # All rows pass the filter, but it is needed: in Spark 4.1 a union of bare scans claims to line up their
+        # buckets without doing so.
         stacked = union_all(self._read_run(run).where("n_documents > 0") for run in runs)
         return stacked.groupBy("key").agg(F.sum("n_documents").alias("n_documents"), F.max("keeper").alias("keeper"))
 

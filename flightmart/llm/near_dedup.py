@@ -19,7 +19,7 @@ def near_duplicate_groups(documents: DataFrame, resemblance: Resemblance = Resem
 
     Every link is confirmed on full shingle sets. Null and wordless texts have no shingles and no links, and a text of
     any length is read whole. Rows that share an id are one document, with the links of all its texts and the size of
-    the largest set. Rows without an id are left out. Other columns are ignored.
+    the largest set. Rows without an id are left out. Other columns are ignored. An empty table gives no rows.
     """
     fingerprint = batched(resemblance.fingerprint, _FINGERPRINT)
     texts = documents.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
