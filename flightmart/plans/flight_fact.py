@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.folders import materialize
 from flightmart.functions.clocks import clock_key
 from flightmart.functions.dates import date_key, flight_date_text
 from flightmart.functions.rules import (
@@ -110,11 +111,16 @@ def with_failures(keyed: DataFrame) -> DataFrame:
 def keys_with_unknowns(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The keys of every leg, unknown where a lookup misses, with the aircraft chosen in all three ways.
 
-    The point-in-time lookup follows each tail into whatever years it has legs in, not just those of the calendar.
+    Aircraft are chosen once per tail and day, in whatever year that lies. No tail can crowd those lookups, and the legs
+    meet all three keys in one join.
     """
-    years = flights.where("flight_year BETWEEN 1 AND 9999").select("tail_number", "flight_year")
-    legs = lookup(key_routes(flights, dimensions), dimensions.aircraft_keys(), "tail_number", spread_by="flight_id")
-    keys = dimensions.with_aircraft_as_of(legs, years=years, spread_by="flight_id").selectExpr(
+    tail_day = F.struct("tail_number", "flight_date").alias("tail_day")
+    days = materialize(dated_legs(flights).select("tail_number", "flight_date").distinct())
+    years = days.select("tail_number", F.year("flight_date"))
+    days = dimensions.with_aircraft_as_of(lookup(days, dimensions.aircraft_keys(), "tail_number"), years=years)
+    aircraft = days.select(tail_day, "first_aircraft_key", "current_aircraft_key", "aircraft_key")
+    legs = key_routes(flights, dimensions).select("*", tail_day)
+    keys = lookup(legs, aircraft, "tail_day", spread_by="flight_id").selectExpr(
         "flight_id",
         "date_key",
         "origin_airport_key",

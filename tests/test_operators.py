@@ -96,6 +96,13 @@ def test_key_matching_treats_null_as_a_value(any_spark):
     assert rows_without_keys(stored, keys).count() == 28
 
 
+def test_shuffled_key_matching_spreads_hot_keys_null_included(cramped_spark):
+    stored, keys = skewed(cramped_spark, 3000), cramped_spark.sql("VALUES (string(NULL)), (NULL), ('x') AS (key)")
+    matched = rows_with_keys(stored, keys, spread_by="id")
+    assert (matched.count(), rows_without_keys(stored, keys, spread_by="id").count()) == (1000, 2000)
+    assert largest_task_share(matched) < 0.55
+
+
 def test_sequences_equal_plain_windows(any_spark):
     df = skewed(any_spark, 900)
     sparse = F.when(F.col("position") % 130 == 5, F.col("id"))

@@ -174,7 +174,7 @@ def test_stray_years_add_segments_only_for_the_tails_that_fly_in_them(spark, tmp
     keys = keys_with_unknowns(sources.read(FLIGHTS), Dimensions.of_sources(sources))
     expected = [(1, 2), *((year, 1 if year >= 1900 else -1) for year in range(1800, 2300))]
     assert rows(keys, "flight_id", "as_of_aircraft_key") == expected
-    assert [segments.count() for segments in written] == [401]
+    assert rows(written[-1].groupBy("tail_number").count()) == [("N1", 400), ("N2", 1)]
 
 
 def test_full_loads_join_the_aircraft_once_and_never_to_pairs(cramped_spark, small_airline, tmp_path, written, explain):
