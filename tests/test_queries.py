@@ -34,7 +34,7 @@ def runs(request, spark, cramped_spark, folders):
         return QUERIES[name](cramped_spark if dataset == "shuffled" else spark, folders[dataset]).toArrow()
 
     tests = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(run, *case) for case in dict.fromkeys((test["dataset"], test["name"]) for test in tests)}
     pool.shutdown(cancel_futures=True)
 
