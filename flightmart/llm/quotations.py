@@ -69,6 +69,16 @@ def link_quotations(messages: DataFrame, within: Sequence[str] = (), min_charact
     )
 
 
+def as_chats(turns: DataFrame, turns_per_part: int = 64) -> DataFrame:
+    """Gather linked turns into the `messages` arrays of `role` and `content` that chat templates take.
+
+    A long conversation continues over further rows, numbered in `part` from 0, so no turn is lost and no row unbounded.
+    """
+    parts = turns.groupBy("conversation_id", F.expr(f"turn div {turns_per_part} AS part"))
+    in_order = "sort_array(collect_list(struct(turn, struct(role, text AS content) AS message)))"
+    return parts.agg(F.expr(f"{in_order}.message AS messages"))
+
+
 def parse_message(text: bytes) -> tuple[str, list[tuple[int, int, int, int]]]:
     """A message's own text, and for each sentence its hash, quote level, length and the length of its whole level."""
     lines = _without_attributions(_levelled_lines(text.decode(errors="replace")))

@@ -6,7 +6,7 @@ import textwrap
 import pyarrow as pa
 import pytest
 
-from flightmart.llm.quotations import link_quotations, parse_message
+from flightmart.llm.quotations import as_chats, link_quotations, parse_message
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import rows
 
@@ -91,5 +91,11 @@ def test_odd_rows_ties_scopes_and_clashing_columns(spark):
     ]
 
 
+def test_chats_hold_all_turns_in_order_in_parts_of_bounded_size(spark):
+    turns = spark.range(5).selectExpr("7 AS conversation_id", "4 - id AS turn", "'user' AS role", "string(id) AS text")
+    chats = as_chats(turns, turns_per_part=3).select("conversation_id", "part", "messages.content")
+    assert rows(chats) == [(7, 0, ["4", "3", "2"]), (7, 1, ["1", "0"])]
+
+
 def test_an_empty_archive_has_no_conversations(spark):
     assert link_quotations(messages(spark, [])).collect() == []
