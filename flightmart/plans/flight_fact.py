@@ -1,6 +1,6 @@
 """The flight fact: one row per leg, with dimension keys, delays and the estimated loss."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.folders import materialize
@@ -14,6 +14,7 @@ from flightmart.functions.rules import (
     service_key,
     whole_minutes,
 )
+from flightmart.operators.frames import with_columns_once
 from flightmart.operators.lookups import lookup
 from flightmart.plans.dimensions import Dimensions, Version
 from flightmart.plans.legs import dated_legs, is_in_calendar
@@ -82,7 +83,8 @@ def flight_fact(keyed: DataFrame, keep_misses: bool = False) -> DataFrame:
     Legs that miss a lookup are left out, or with `keep_misses` point at the dimension's unknown member.
     """
     keys = ["date_key", "origin_airport_key", "dest_airport_key", "airline_key", "aircraft_key"]
-    return _with_fact_columns(keyed.fillna(UNKNOWN_KEY, keys) if keep_misses else keyed.where(IS_FACT_LEG))
+    legs = keyed.fillna(UNKNOWN_KEY, keys) if keep_misses else keyed.where(IS_FACT_LEG)
+    return _in_whole_miles(legs).withColumns(_fact_columns())
 
 
 def rejected_legs(keyed: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def rejected_legs(keyed: DataFrame) -> DataFrame:
 
 def screened_legs(keyed: DataFrame) -> DataFrame:
     """The rows of `flight_fact` and of `rejected_legs` together. Only the latter have a `reason`."""
-    return with_failures(_with_fact_columns(keyed))
+    return with_columns_once(with_failures(_in_whole_miles(keyed)), _fact_columns())
 
 
 def with_failures(keyed: DataFrame) -> DataFrame:
@@ -133,18 +135,19 @@ def keys_with_unknowns(flights: DataFrame, dimensions: Dimensions) -> DataFrame:
     return keys.fillna(UNKNOWN_KEY)
 
 
-def _with_fact_columns(keyed: DataFrame) -> DataFrame:
-    return keyed.withColumns(
-        {
-            "bk_flight_id": service_key(),
-            "dep_time_key": clock_key("scheduled_departure"),
-            "arr_time_key": clock_key("scheduled_arrival"),
-            "distance": F.expr("int(distance)"),
-            **{measure: whole_minutes(source) for measure, source in MINUTE_MEASURES.items()},
-            "is_delayed": is_delayed(),
-            "is_cancelled": F.col("cancelled"),
-            "has_arrived": F.expr("NOT cancelled AND arrival_delay IS NOT NULL"),
-            "cancellation_code": F.col("cancellation_reason"),
-            "estimated_loss_usd": financial_loss(),
-        }
-    )
+def _fact_columns() -> dict[str, Column]:
+    return {
+        "bk_flight_id": service_key(),
+        "dep_time_key": clock_key("scheduled_departure"),
+        "arr_time_key": clock_key("scheduled_arrival"),
+        **{measure: whole_minutes(source) for measure, source in MINUTE_MEASURES.items()},
+        "is_delayed": is_delayed(),
+        "is_cancelled": F.col("cancelled"),
+        "has_arrived": F.expr("NOT cancelled AND arrival_delay IS NOT NULL"),
+        "cancellation_code": F.col("cancellation_reason"),
+        "estimated_loss_usd": financial_loss(),
+    }
+
+
+def _in_whole_miles(legs: DataFrame) -> DataFrame:
+    return legs.withColumn("distance", F.expr("int(distance)"))

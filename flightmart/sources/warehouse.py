@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.folders import Folder, Scratch
-from flightmart.operators.frames import conform, literal_rows
+from flightmart.operators.frames import conform, literal_rows, with_columns_once
 from flightmart.operators.lookups import key_ranges, rows_with_keys, rows_without_keys
 from flightmart.operators.sizing import fits_broadcast
 from flightmart.schema.star import MARKS, UNKNOWN_KEY
-from flightmart.schema.table import MONTH_KEY, SLICE_KEY, Table, required
+from flightmart.schema.table import MONTH_KEY, SLICE_KEY, Table
 from flightmart.sources.layout import Layout, folders_with, gathered, level_of, levels_given, new_layout, with_levels
 
 INITIAL_MARK = datetime(1900, 1, 1)
@@ -148,9 +148,8 @@ class Load(Snapshot):
         tables = {"true": accepted, "false": rejected}
         for table in tables.values():
             self._require_migrated(table)
-        fields = {**rejected.fields, **accepted.fields, "passes": required("boolean")}
-        rows = rows.withColumn("passes", F.isnull("reason"))
-        rows = conform(rows, fields, defaults={"insert_audit_key": self.audit_key(accepted)})
+        rows = conform(rows, {**rejected.fields, **accepted.fields}, {"insert_audit_key": self.audit_key(accepted)})
+        rows = with_columns_once(rows, {"passes": F.isnull("reason")})
 
         def by_outcome(if_accepted: str | None, if_rejected: str | None, missing: str) -> Column:
             return F.expr(f"if(passes, {if_accepted or missing}, {if_rejected or missing})")

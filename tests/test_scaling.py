@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import DEFAULT_CALENDAR
-from flightmart.jobs import facts, incremental, summaries
+from flightmart.jobs import facts, incremental, ingest, summaries
 from flightmart.jobs.upserts import as_deliveries, change_feed
 from flightmart.operators.changes import extract_since
 from flightmart.operators.frames import conform
@@ -100,11 +100,14 @@ def test_marks_years_and_column_choices_reach_the_scan(messy, explain):
     assert "weather_delay" not in explain(cost.loss_by_state(Star.of_sources(messy)))
 
 
-def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(messy, explain):
+def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(messy, warehouse, written, explain):
     keyed = key_flights(messy.read(FLIGHTS), Dimensions.of_sources(messy), Version.AS_OF)
-    for df in (parse_flights(messy.read(FLIGHT_LINES)), conform(flight_fact(keyed), FACT_FLIGHT.fields)):
-        df.collect()
-        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(df, "codegen")))) < JIT_METHOD_LIMIT
+    with warehouse.load() as load:
+        facts.load_flight_fact(load, messy.read(FLIGHTS), Dimensions.of_sources(messy))
+        ingest.ingest_flights(load, messy.read(FLIGHT_LINES), datetime(2016, 1, 1))
+        for df in (parse_flights(messy.read(FLIGHT_LINES)), conform(flight_fact(keyed), FACT_FLIGHT.fields), *written):
+            df.collect()
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(df, "codegen")))) < JIT_METHOD_LIMIT
 
 
 def test_turnaround_totals_count_a_trillion_pairs_without_forming_them(spark):
