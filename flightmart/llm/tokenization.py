@@ -13,7 +13,7 @@ from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
 from flightmart.llm.backtracking import BacktrackingEncoder
-from flightmart.llm.documents import batched, spare_name, text_bytes
+from flightmart.llm.documents import batched, spare_name, text_bytes, with_fields
 from flightmart.operators.frames import with_columns_once
 
 # How byte-level vocabularies cut a text into pieces before merging, with the classes of letters, numbers and spaces.
@@ -102,6 +102,16 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded_text", batched(vocabulary.decode, "string")("token_ids"))
 
 
+def encode_and_check(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode_texts`, adding in `round_trips` whether the ids decode to the text. One Python worker does both."""
+
+    def round_trip(text: bytes) -> tuple[np.ndarray, bool]:
+        ids = vocabulary.encode(text)
+        return ids, vocabulary.decode(ids).encode() == text
+
+    return with_fields(documents, batched(round_trip, "token_ids array<int>, round_trips boolean")(text_bytes()))
+
+
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a byte-level BPE file in the format of the tokenizers library. Executors need no copy of it."""
     file = json.loads(Path(path).read_text(encoding="utf-8"))
