@@ -24,7 +24,7 @@ from flightmart.llm.queries import (
     quality_model,
     read_corpus_table,
 )
-from flightmart.llm.tokenization import decode_tokens, encode_texts
+from flightmart.llm.tokenization import encode_and_check
 from flightmart.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -70,15 +70,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays, whatever is null or repeated. Null and empty texts have no tokens.
     """
-    vocabulary = corpus_vocabulary()
-    return decode_tokens(encode_texts(_documents(docs), vocabulary), vocabulary).selectExpr(
-        "doc_id",
-        "lang",
-        "source",
-        "bigint(size(token_ids)) AS n_tokens",
-        "token_ids",
-        "decoded_text = coalesce(text, '') AS round_trips",
-    )
+    encoded = encode_and_check(_documents(docs), corpus_vocabulary())
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", "round_trips")
 
 
 STAGES = [
