@@ -2,13 +2,15 @@
 
 A group that fits one block is compared within a task. In a larger group, everyone is first compared with its most
 central member, the pivot, wherever they happen to lie. Those who match it are connected already, so a group of near
-copies costs one comparison per member. Only the remaining strays meet all others, two blocks at a time.
+copies costs one comparison per member. Only the remaining strays meet all others, two blocks at a time. That is linear
+in the group while the strays fill few blocks. A group with more is loose, and can be handed back to be divided.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched as in_batches
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,19 @@ _MIN_BLOCK_BYTES = 256 << 10
 _MAX_BLOCK_BYTES = 4 << 20
 _MEMBER_BYTES = 4 << 10
 
+# A group is loose if its strays fill more blocks than this, because every member is copied once for each of them.
+_MAX_STRAY_BLOCKS = 4
+
 _LINKS_PER_BATCH = 50_000
 
 
+class Linked(NamedTuple):
+    """`links` has rows of `doc_id` and `hub`, and `loose` the `doc_id` of every member of an unfinished group."""
+
+    links: DataFrame
+    loose: DataFrame
+
+
 def stored_members(items: DataFrame, scratch: Scratch) -> DataFrame:
     """Write one row for each of the `groups` of each item.
 
@@ -41,11 +53,12 @@ def stored_members(items: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.materialize(items.select(group, "doc_id", "centrality", "payload", weight))
 
 
-def link_within_groups(members: DataFrame, compare: Comparison, scratch: Scratch) -> DataFrame:
-    """Rows of `doc_id` and `hub`, such that any two matching `stored_members` of a group have a hub in common.
+def link_within_groups(members: DataFrame, compare: Comparison, scratch: Scratch, finish_loose: bool) -> Linked:
+    """Link documents to hubs, such that any two matching `stored_members` of a group have a hub in common.
 
     `compare` says for every two of some payloads whether they match. A document is connected to each of its hubs by a
-    chain of matches, and every hub is its own hub too.
+    chain of matches, and every hub is its own hub too. Without `finish_loose`, a loose group is compared with its pivot
+    only, and all its members are handed back.
     """
     fair_share = (members.agg(F.sum("weight")).first()[0] or 0) // shuffle_partitions(members)
     block = min(max(fair_share, _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
@@ -55,11 +68,14 @@ def link_within_groups(members: DataFrame, compare: Comparison, scratch: Scratch
     members = lookup(members, large, "group", spread_by="doc_id")
     tiles = members.where("pivot IS NULL").selectExpr("group", "0L AS tile", "true AS stray", "doc_id", "payload")
     if large.isEmpty():
-        return _link_tiles(tiles, compare)
+        return Linked(_link_tiles(tiles, compare), members.select("doc_id").where(F.lit(False)))
 
     tested = scratch.materialize(_test_against_pivots(members.where("pivot IS NOT NULL"), compare, scratch))
     followers = tested.where("NOT stray").selectExpr("doc_id", "pivot AS hub")
-    return _link_tiles(tiles.unionByName(_stray_tiles(tested, block, scratch)), compare).unionByName(followers)
+    counted = lookup(tested, scratch.materialize(_block_counts(tested, block)), "group", "inner", spread_by="doc_id")
+    is_tiled = F.lit(finish_loose) | (F.col("strays") <= _MAX_STRAY_BLOCKS)
+    links = _link_tiles(tiles.unionByName(_stray_tiles(counted.where(is_tiled))), compare)
+    return Linked(links.unionByName(followers), counted.where(~is_tiled).select("doc_id"))
 
 
 def _test_against_pivots(members: DataFrame, compare: Comparison, scratch: Scratch) -> DataFrame:
@@ -71,19 +87,23 @@ def _test_against_pivots(members: DataFrame, compare: Comparison, scratch: Scrat
     return paired.withColumn("stray", batched(strays, "boolean")("payload", "pivot_payload")).drop("pivot_payload")
 
 
-def _stray_tiles(tested: DataFrame, block: int, scratch: Scratch) -> DataFrame:
-    """Copy members to the tiles in which their block meets another. Followers go by the id of their pivot."""
+def _block_counts(tested: DataFrame, block: int) -> DataFrame:
+    """For each group with strays, how many blocks its `strays` and its `followers` fill."""
 
     def blocks(of: Column) -> Column:
         return F.least(F.ceil(F.sum(F.when(of, F.col("weight")).otherwise(0)) / block), F.count_if(of))
 
     stray = F.col("stray")
     counts = tested.groupBy("group").agg(blocks(stray).alias("strays"), blocks(~stray).alias("followers"))
+    return counts.where("strays > 0")
+
+
+def _stray_tiles(counted: DataFrame) -> DataFrame:
+    """Copy members to the tiles in which their block meets another. Followers go by the id of their pivot."""
     own_block = """if(stray, pmod(xxhash64(doc_id, payload), strays),
         strays + pmod(xxhash64(doc_id, payload), followers)) AS own"""
     return (
-        lookup(tested, scratch.materialize(counts.where("strays > 0")), "group", "inner", spread_by="doc_id")
-        .selectExpr("*", own_block)
+        counted.selectExpr("*", own_block)
         .selectExpr("*", "explode(sequence(0L, if(stray, strays + followers, strays) - 1)) AS other")
         .where("other != own")
         .selectExpr(

@@ -1,4 +1,8 @@
-"""Grouping near-duplicate documents: MinHash bands propose, odd sketches verify, and full shingle sets confirm."""
+"""Grouping near-duplicate documents: MinHash bands propose, odd sketches verify, and full shingle sets confirm.
+
+A long passage that many texts share fills buckets with documents that are not duplicates. Instead of comparing each
+with each, the search is repeated among them with their rare shingles in place of the bands.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,8 +10,9 @@ from pyspark.sql import functions as F
 from flightmart.folders import Scratch, materialize
 from flightmart.llm.documents import batched, spare_name, text_bytes
 from flightmart.llm.graphs import connected_components
-from flightmart.llm.group_links import link_within_groups, stored_members
+from flightmart.llm.group_links import Linked, link_within_groups, stored_members
 from flightmart.llm.odd_sketches import Resemblance
+from flightmart.llm.rare_shingles import rare_shingle_keys
 from flightmart.llm.skew import join_unique, with_group_values
 from flightmart.operators.lookups import lookup
 
@@ -33,12 +38,7 @@ def near_duplicate_groups(documents: DataFrame, resemblance: Resemblance = Resem
         firsts = originals.selectExpr("digest", "doc_id AS hub")
         copies = join_unique(worded.select("doc_id", "digest"), firsts, ["digest"], "inner").drop("digest")
 
-        neighbourhoods = _neighbourhoods(stored_members(_band_buckets(originals), scratch), resemblance, scratch)
-        shingle_set = batched(resemblance.shingle_set, "binary")
-        suspects = lookup(texts, neighbourhoods, "doc_id", "inner").withColumn("payload", shingle_set(text_bytes()))
-        links = link_within_groups(stored_members(suspects, scratch), resemblance.compare_sets, scratch)
-
-        roots = connected_components(links.unionByName(copies), scratch)
+        roots = connected_components(_links(texts, originals, resemblance, scratch).unionByName(copies), scratch)
         sizes = prints.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
         groups = sizes.join(roots.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
         return materialize(
@@ -68,14 +68,33 @@ def _first_of_equal_sets(prints: DataFrame) -> DataFrame:
     return prints.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same_for_all)
 
 
-def _band_buckets(originals: DataFrame) -> DataFrame:
-    """The documents that share a band with another, each with its buckets as `groups` and its sketch as `payload`.
+def _links(texts: DataFrame, originals: DataFrame, resemblance: Resemblance, scratch: Scratch) -> DataFrame:
+    """Enough confirmed links to connect all originals that resemble each other."""
+    shingle_set = batched(resemblance.shingle_set, "binary")
+
+    def search(keys: DataFrame, finish_loose: bool) -> Linked:
+        candidates = stored_members(_buckets(keys, originals), scratch)
+        plausible = link_within_groups(candidates, resemblance.compare_sketches, scratch, finish_loose)
+        suspects = lookup(texts, _neighbourhoods(candidates, plausible.links, scratch), "doc_id", "inner")
+        suspects = stored_members(suspects.withColumn("payload", shingle_set(text_bytes())), scratch)
+        confirmed = link_within_groups(suspects, resemblance.compare_sets, scratch, finish_loose)
+        return Linked(confirmed.links, plausible.loose.unionByName(confirmed.loose))
+
+    banded = search(originals.select("doc_id", F.explode("bands").alias("key")), finish_loose=False)
+    loose = scratch.materialize(banded.loose.distinct())
+    if loose.isEmpty():
+        return banded.links
+    keys = rare_shingle_keys(lookup(texts, loose, "doc_id", "inner"), resemblance, scratch)
+    return banded.links.unionByName(search(keys, finish_loose=True).links)
+
+
+def _buckets(keys: DataFrame, originals: DataFrame) -> DataFrame:
+    """The documents that share a `key` with another, each with its buckets as `groups` and its sketch as `payload`.
 
-    A bucket is named after its members, so that the same documents meeting in many bands are compared only once. The
+    A bucket is named after its members, so that the same documents meeting under many keys are compared only once. The
     document that meets most others is the most central.
     """
-    banded = originals.select("doc_id", F.explode("bands").alias("band"))
-    buckets = with_group_values(banded, ["band"], {"size": F.count("*"), "bucket": F.bit_xor(F.xxhash64("doc_id"))})
+    buckets = with_group_values(keys, ["key"], {"size": F.count("*"), "bucket": F.bit_xor(F.xxhash64("doc_id"))})
     return (
         buckets.where("size > 1")
         .groupBy("doc_id")
@@ -84,13 +103,13 @@ def _band_buckets(originals: DataFrame) -> DataFrame:
     )
 
 
-def _neighbourhoods(candidates: DataFrame, resemblance: Resemblance, scratch: Scratch) -> DataFrame:
+def _neighbourhoods(candidates: DataFrame, sketch_links: DataFrame, scratch: Scratch) -> DataFrame:
     """Give documents a few `groups` each, such that any two whose sketches match in a bucket have one in common.
 
     The hubs of different bands mostly stand for the same documents. Each is therefore merged into the lowest hub that
     it belongs to itself, so that a full shingle set travels about once and not once per band.
     """
-    plausible = scratch.materialize(link_within_groups(candidates, resemblance.compare_sketches, scratch).distinct())
+    plausible = scratch.materialize(sketch_links.distinct())
     merged = plausible.groupBy("doc_id").agg(F.min("hub").alias("group")).withColumnRenamed("doc_id", "hub")
     regrouped = join_unique(plausible, merged, ["hub"], "inner")
     groups = regrouped.groupBy("doc_id").agg(F.collect_set("group").alias("groups"))

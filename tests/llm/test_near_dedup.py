@@ -6,9 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from flightmart.llm import odd_sketches
+from flightmart.folders import Scratch
+from flightmart.llm import group_links, odd_sketches
 from flightmart.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from flightmart.llm.odd_sketches import Resemblance, estimate_similarity
+from flightmart.llm.rare_shingles import rare_shingle_keys
 from tests.llm.corpora import assert_passes_others_through, documents, prose, with_clashing_columns, words
 from tests.support import rows
 
@@ -37,6 +39,18 @@ def variants(count: int, most_edits: int, seed: int) -> list[str]:
     return [" ".join("edited" if n in edited else word for n, word in enumerate(base)) for edited in edits]
 
 
+def template_pages(count: int, own_words: int) -> list[str]:
+    return [" ".join(words(100, "template") + words(own_words, (own_words, page))) for page in range(count)]
+
+
+def keys_by_document(spark, texts: list[str]) -> list[set[int]]:
+    keys = [set() for _ in texts]
+    with Scratch(spark) as scratch:
+        for doc_id, key in rows(rare_shingle_keys(documents(spark, dict(enumerate(texts))), Resemblance(), scratch)):
+            keys[doc_id].add(key)
+    return keys
+
+
 def test_sketches_estimate_high_similarities_closely_and_lose_no_pair_at_the_threshold():
     resemblance, estimates = Resemblance(), []
     for seed in range(300):
@@ -72,6 +86,35 @@ def test_large_loose_groups_chains_and_copies_come_out_as_by_brute_force(any_spa
     ]
 
 
+def test_texts_that_resemble_each_other_share_a_rare_shingle_even_at_the_threshold(any_spark):
+    edge = words(104, "edge")
+    texts = [*variants(150, 5, seed=1), *(" ".join(part) for part in (edge, edge[:84], edge[:94], edge[10:])), "a", "a"]
+    keys, sets = keys_by_document(any_spark, texts), list(map(shingles, texts))
+    pairs = [(one, other) for one, other in combinations(range(len(texts)), 2) if resemble(sets[one], sets[other])]
+    assert {(150, 151), (152, 153), (154, 155)} < set(pairs)
+    assert all(keys[one] & keys[other] for one, other in pairs)
+
+
+def test_pages_that_share_only_their_template_have_no_key_in_common(spark):
+    assert not any(keys_by_document(spark, template_pages(200, 16) + template_pages(200, 40)))
+
+
+def test_duplicates_among_the_pages_of_one_template_are_found_without_comparing_all_pairs(cramped_spark, monkeypatch):
+    pages = template_pages(1500, 16)
+    copies = [f"{page} and more" for page in pages[:50]]
+    tiled, make_tiles = [], group_links._stray_tiles
+
+    def counting_tiles(counted):
+        tiled.append(make_tiles(counted).count())
+        return make_tiles(counted)
+
+    monkeypatch.setattr(group_links, "_stray_tiles", counting_tiles)
+    monkeypatch.setattr(group_links, "_MAX_BLOCK_BYTES", 256 << 10)
+    groups = near_duplicate_groups(documents(cramped_spark, dict(enumerate(pages + copies))))
+    assert rows(groups, "doc_id", "component_id") == [(doc_id, doc_id % 1500) for doc_id in range(1550)]
+    assert sum(tiled) < len(pages)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long, start = prose(100_000, "long"), prose(60_000, "long")
     staying = [(None, "a b"), (None, "a b"), (1, None), (2, None), (3, ""), (4, " "), (5, "a b"), (6, long), (7, start)]
