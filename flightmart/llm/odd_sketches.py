@@ -22,7 +22,7 @@ _PERMUTATIONS = _SAMPLE_SEEDS.astype(np.uint32) | 1
 
 # These bound the temporary arrays of one step.
 _SHINGLES_AT_ONCE = 128
-_SKETCHES_AT_ONCE = 16
+_SKETCHES_AT_ONCE = 4
 _MATRIX_CELLS = 1 << 22
 
 
@@ -79,11 +79,10 @@ class Resemblance:
 
     def compare_sketches(self, sketches: Sequence[bytes]) -> np.ndarray:
         """For every two odd sketches, whether their texts may resemble each other."""
-        bitmaps = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1)
-        distances = [
-            np.bitwise_count(bitmaps[start : start + _SKETCHES_AT_ONCE, None] ^ bitmaps).sum(axis=2, dtype=np.uint16)
-            for start in range(0, len(bitmaps), _SKETCHES_AT_ONCE)
-        ]
+        # With one bitmap in each column, the counts are added row by row, which is twice as fast as within rows.
+        bitmaps = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1).T.copy()
+        parts = (bitmaps[:, start : start + _SKETCHES_AT_ONCE] for start in range(0, len(sketches), _SKETCHES_AT_ONCE))
+        distances = [np.bitwise_count(part[..., None] ^ bitmaps[:, None]).sum(0, dtype=np.uint16) for part in parts]
         return np.concatenate(distances) <= int(self.max_sketch_distance())
 
     def compare_sets(self, shingle_sets: Sequence[bytes]) -> np.ndarray:
