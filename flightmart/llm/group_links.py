@@ -3,7 +3,7 @@
 A group that fits one block is compared within a task. In a larger group, everyone is first compared with its most
 central member, the pivot, wherever they happen to lie. Those who match it are connected already, so a group of near
 copies costs one comparison per member. Only the remaining strays meet all others, two blocks at a time. That is linear
-in the group while the strays fill few blocks. A group with more is loose, and can be handed back to be divided.
+in the group while the strays are few. A group with thousands of them is loose, and can be handed back to be divided.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -30,8 +30,8 @@ _MIN_BLOCK_BYTES = 256 << 10
 _MAX_BLOCK_BYTES = 4 << 20
 _MEMBER_BYTES = 4 << 10
 
-# A group is loose if its strays fill more blocks than this, because every member is copied once for each of them.
-_MAX_STRAY_BLOCKS = 4
+# Every member meets all strays, so this bounds the work per member. A group whose strays weigh more is loose.
+_MAX_STRAY_BYTES = 4 * _MAX_BLOCK_BYTES
 
 _LINKS_PER_BATCH = 50_000
 
@@ -73,7 +73,7 @@ def link_within_groups(members: DataFrame, compare: Comparison, scratch: Scratch
     tested = scratch.materialize(_test_against_pivots(members.where("pivot IS NOT NULL"), compare, scratch))
     followers = tested.where("NOT stray").selectExpr("doc_id", "pivot AS hub")
     counted = lookup(tested, scratch.materialize(_block_counts(tested, block)), "group", "inner", spread_by="doc_id")
-    is_tiled = F.lit(finish_loose) | (F.col("strays") <= _MAX_STRAY_BLOCKS)
+    is_tiled = F.lit(finish_loose) | (F.col("strays") * block <= _MAX_STRAY_BYTES)
     links = _link_tiles(tiles.unionByName(_stray_tiles(counted.where(is_tiled))), compare)
     return Linked(links.unionByName(followers), counted.where(~is_tiled).select("doc_id"))
 

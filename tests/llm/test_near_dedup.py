@@ -110,6 +110,7 @@ def test_duplicates_among_the_pages_of_one_template_are_found_without_comparing_
 
     monkeypatch.setattr(group_links, "_stray_tiles", counting_tiles)
     monkeypatch.setattr(group_links, "_MAX_BLOCK_BYTES", 256 << 10)
+    monkeypatch.setattr(group_links, "_MAX_STRAY_BYTES", 1 << 20)
     groups = near_duplicate_groups(documents(cramped_spark, dict(enumerate(pages + copies))))
     assert rows(groups, "doc_id", "component_id") == [(doc_id, doc_id % 1500) for doc_id in range(1550)]
     assert sum(tiled) < len(pages)
