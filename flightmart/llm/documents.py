@@ -35,7 +35,7 @@ def text_bytes() -> Column:
 
 
 def row_key() -> list[Column]:
-    return [F.col("doc_id"), F.hash("text").alias("text_hash")]
+    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
 def batched(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
@@ -66,7 +66,7 @@ def with_notes(documents: DataFrame, notes: DataFrame, name: str, strategy: str
     """Add as `name` the `note` that `notes` holds under a row's key, or null. `strategy` is a join hint."""
     packed = notes.select(F.struct(*ROW_KEY, "note").alias(name)).hint(strategy)
     other = F.col(name)
-    same_row = F.col("doc_id").eqNullSafe(other["doc_id"]) & (F.hash("text") == other["text_hash"])
+    same_row = F.col("doc_id").eqNullSafe(other["doc_id"]) & (F.xxhash64("text") == other["text_hash"])
     return documents.join(packed, same_row, "left").withColumn(name, other["note"])
 
 
