@@ -1,7 +1,7 @@
 """Sampling a corpus so that its tokens meet target shares by source, language and topic at once.
 
 Iterative proportional fitting finds one factor per source, per language and per topic. A document's rate is the
-product of its factors, so drawing the sample needs neither a join nor a shuffle.
+product of its factors, which are joined to it. Documents are shuffled only for factors too many to broadcast.
 """
 
 import math
@@ -10,15 +10,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.folders import Scratch
+from flightmart.folders import Scratch, materialize
 from flightmart.llm.documents import batched, spare_name, text_bytes, with_fields
 from flightmart.llm.hashing import word_hashes
+from flightmart.llm.skew import join_unique
+from flightmart.operators.sizing import fits_broadcast
 
-# The fit holds one number per combination of classes, so targets may not allow for more combinations than this.
-MAX_CELLS = 2_000_000
+# Up to this many combinations of classes are raked on the driver. More are raked as tables, with the same result.
+DRIVER_CELLS = 1_000_000
 
 _MAX_SWEEPS = 2000
 _TOLERANCE = 1e-6
@@ -29,11 +33,12 @@ _NOTABLE_GAP = 0.005
 class Flattened:
     """Target shares in proportion to each value's tokens raised to `exponent`: 1 keeps the shares, 0 evens them out.
 
-    The `classes` largest get a target each. All others and null share one, which is 0 if they have no tokens.
+    Every value gets a target of its own, and so does null, which is 0 if it has no tokens. To pool small values
+    instead, set `classes`: all but that many of the largest then count as null.
     """
 
     exponent: float
-    classes: int = 100
+    classes: int | None = None
 
 
 Target = Mapping[str, float] | Flattened
@@ -41,13 +46,36 @@ Target = Mapping[str, float] | Flattened
 
 @dataclass(frozen=True)
 class Margin:
-    """The fit along one column. Each array has an entry per value in `values` and a last one for all others."""
+    """The fit along one column.
+
+    `classes` has the `target_share`, `fitted_share` and `log_factor` of each `value`. Null stands for all others too.
+    """
 
     column: str
-    values: Sequence[str]
-    target_shares: np.ndarray
-    fitted_shares: np.ndarray
-    log_factors: np.ndarray
+    classes: DataFrame
+
+    @property
+    def target_shares(self) -> np.ndarray:
+        return self._by_value("target_share")
+
+    @property
+    def fitted_shares(self) -> np.ndarray:
+        return self._by_value("fitted_share")
+
+    def with_log_factor(self, documents: DataFrame, name: str) -> DataFrame:
+        """Add the log factor of each document's class."""
+        key = spare_name()
+        keyed = documents.withColumn(key, F.col(self.column).cast("string"))
+        factors = self.classes.select(F.col("value").alias(key), F.col("log_factor").alias(name))
+        if fits_broadcast(self.classes):
+            joined = keyed.join(F.broadcast(factors), key, "left")
+        else:
+            joined = join_unique(keyed, factors, [key], "left")
+        others = self.classes.where("value IS NULL").first()["log_factor"]
+        return joined.withColumn(name, F.coalesce(name, F.lit(others))).drop(key)
+
+    def _by_value(self, name: str) -> np.ndarray:
+        return self.classes.select("value", name).toArrow().sort_by("value")[name].to_numpy()
 
 
 @dataclass(frozen=True)
@@ -55,10 +83,12 @@ class Mixture:
     margins: Sequence[Margin]
     max_rate: float
 
-    def rate(self) -> Column:
-        """How often a document is expected to be drawn."""
-        logs = [F.lit(m.log_factors.tolist())[_class_of(m.column, m.values)] for m in self.margins]
-        return F.least(F.exp(sum(logs)), F.lit(float(self.max_rate)))
+    def with_rate(self, documents: DataFrame) -> DataFrame:
+        """Add as `sampling_rate` how often each document is expected to be drawn."""
+        logs = [spare_name() for _ in self.margins]
+        for margin, name in zip(self.margins, logs):
+            documents = margin.with_log_factor(documents, name)
+        return documents.withColumn("sampling_rate", _rate(logs, self.max_rate)).drop(*logs)
 
 
 def fit_mixture(
@@ -73,20 +103,20 @@ def fit_mixture(
     """
     if not targets or token_share <= 0 or max_rate <= 0:
         raise ValueError("a mixture needs targets, a positive token share and a positive highest rate")
+    by_key = {f"value_{axis}": target for axis, target in enumerate(targets.values())}
     with Scratch(documents.sparkSession) as scratch:
-        keys = [F.col(column).cast("string").alias(f"value_{axis}") for axis, column in enumerate(targets)]
-        totals = scratch.materialize(documents.groupBy(*keys).agg(F.expr("double(sum(n_tokens)) AS tokens")))
+        values = [F.col(column).cast("string").alias(key) for column, key in zip(targets, by_key)]
+        totals = scratch.materialize(documents.groupBy(*values).agg(F.expr("double(sum(n_tokens)) AS tokens")))
         totals = totals.where("tokens > 0")
-        shares = [_shares(totals, f"value_{axis}", target) for axis, target in enumerate(targets.values())]
-        if math.prod(len(named) + 1 for named in shares) > MAX_CELLS:
-            raise ValueError(f"the targets allow for more than {MAX_CELLS} combinations of classes")
-        classes = [_class_of(f"value_{axis}", list(named)).alias(f"class_{axis}") for axis, named in enumerate(shares)]
-        *cells, tokens = (column.to_numpy() for column in totals.groupBy(*classes).sum("tokens").toArrow().columns)
-
-    wanted = [np.array([*named.values(), max(round(1 - sum(named.values()), 12), 0)]) for named in shares]
-    log_factors, drawn = rake(cells, tokens, wanted, token_share * tokens.sum(), max_rate)
-    fitted = [np.bincount(cell, drawn, len(target)) / (drawn.sum() or 1) for cell, target in zip(cells, wanted)]
-    return Mixture([Margin(*parts) for parts in zip(targets, map(list, shares), wanted, fitted, log_factors)], max_rate)
+        classes = [_class_of(totals, key, target).alias(key) for key, target in by_key.items()]
+        cells = scratch.materialize(totals.groupBy(*classes).agg(F.sum("tokens").alias("tokens")))
+        shares = {key: _shares(cells, key, target) for key, target in by_key.items()}
+        n_cells, budget = cells.agg(F.count("*"), F.zeroifnull(F.sum("tokens")) * token_share).first()
+        if n_cells <= DRIVER_CELLS:
+            fits = _rake_on_driver(cells, shares, budget, max_rate)
+        else:
+            fits = _rake_tables(cells, shares, budget, max_rate, scratch)
+        return Mixture([Margin(column, materialize(fit)) for column, fit in zip(targets, fits)], max_rate)
 
 
 def sample_mixture(documents: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -97,7 +127,7 @@ def sample_mixture(documents: DataFrame, mixture: Mixture, seed: int = 0) -> Dat
     any others. Other columns pass through unless they have the name of an added one.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(2**53)
-    rated = documents.withColumn("sampling_rate", mixture.rate())
+    rated = mixture.with_rate(documents)
     copies, copy = F.ceil(F.col("sampling_rate") - draw).cast("int"), spare_name()
     drawn = rated.withColumn(copy, F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))))
     return drawn.withColumn("copy", F.col(copy)).drop(copy)
@@ -152,11 +182,71 @@ def rake(
             gap = max(gap, np.abs(reached - goal).max())
         if gap <= _TOLERANCE * budget:
             break
-    if gap > _NOTABLE_GAP * budget:
-        warnings.warn(f"the targets cannot all be met; one is off by {gap / budget:.1%} of the tokens", stacklevel=2)
+    _warn_of_gap(gap, budget)
     return log_factors, drawn()
 
 
+def _rake_on_driver(
+    cells: DataFrame, shares: Mapping[str, DataFrame], budget: float, max_rate: float
+) -> list[DataFrame]:
+    totals, tables = cells.toArrow(), [table.toArrow() for table in shares.values()]
+    positions = [pc.index_in(totals[key], table["value"]).to_numpy() for key, table in zip(shares, tables)]
+    wanted = [table["target_share"].to_numpy() for table in tables]
+    log_factors, drawn = rake(positions, totals["tokens"].to_numpy(), wanted, budget, max_rate)
+    fits = []
+    for table, position, factors in zip(tables, positions, log_factors):
+        fitted = np.bincount(position, drawn, len(table)) / (drawn.sum() or 1)
+        fit = table.append_column("fitted_share", pa.array(fitted)).append_column("log_factor", pa.array(factors))
+        fits.append(cells.sparkSession.createDataFrame(fit))
+    return fits
+
+
+def _rake_tables(
+    cells: DataFrame, shares: Mapping[str, DataFrame], budget: float, max_rate: float, scratch: Scratch
+) -> list[DataFrame]:
+    """The steps of `rake` on stored tables. Each step writes one margin's factors anew, and only sums are collected."""
+    start = F.when(F.col("target_share") > 0, 0.0).otherwise(-math.inf)
+    tables = {key: scratch.materialize(table.withColumn("log_factor", start)) for key, table in shares.items()}
+    drawn = F.col("tokens") * _rate([f"log_{key}" for key in tables], max_rate)
+
+    def with_sum(key: str, name: str, amount: Column) -> DataFrame:
+        rated = cells
+        for axis, table in tables.items():
+            factors = table.selectExpr("value", f"log_factor AS log_{axis}")
+            factors = F.broadcast(factors) if fits_broadcast(table) else factors
+            rated = rated.join(factors, F.expr(f"{axis} <=> value")).drop("value")
+        sums = rated.groupBy(key).agg(F.sum(amount).alias(name))
+        return tables[key].join(sums, F.expr(f"{key} <=> value"), "left").drop(key).fillna(0, name)
+
+    for key in tables:
+        supplied = scratch.materialize(with_sum(key, "supply", F.when(drawn > 0, F.col("tokens") * max_rate)))
+        budget = min(budget, supplied.agg(F.sum("supply")).first()[0])
+        tables[key] = supplied.withColumn("goal", _goal(supplied, budget))
+
+    scaled = "if(reached > 0, log_factor + (ln(goal) - ln(reached)), log_factor) AS log_factor"
+    previous = None
+    for _ in range(_MAX_SWEEPS):
+        gap, sweep = 0.0, Scratch(cells.sparkSession, scratch.path)
+        for key in tables:
+            reached = with_sum(key, "reached", drawn)
+            step = reached.selectExpr("value", "target_share", "goal", scaled, "abs(reached - goal) AS gap")
+            tables[key] = sweep.materialize(step)
+            gap = max(gap, tables[key].agg(F.max("gap")).first()[0])
+        if previous:
+            previous.discard()
+        previous = sweep
+        if gap <= _TOLERANCE * budget:
+            break
+    _warn_of_gap(gap, budget)
+    fits = [_normalised(scratch.materialize(with_sum(key, "fitted_share", drawn)), "fitted_share") for key in tables]
+    return [fit.select("value", "target_share", "fitted_share", "log_factor") for fit in fits]
+
+
+def _warn_of_gap(gap: float, budget: float) -> None:
+    if gap > _NOTABLE_GAP * budget:
+        warnings.warn(f"the targets cannot all be met; one is off by {gap / budget:.1%} of the tokens", stacklevel=3)
+
+
 def _fill(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
     """Divide a budget by shares, passing on to the others what a class cannot supply."""
     goals = np.zeros(len(shares))
@@ -169,19 +259,47 @@ def _fill(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
     return goals
 
 
-def _shares(totals: DataFrame, column: str, target: Target) -> dict[str, float]:
+def _goal(classes: DataFrame, budget: float) -> Column:
+    """`_fill` for a table: the tokens per share are raised until no further class runs out."""
+    share, supply = F.col("target_share"), F.col("supply")
+    level = 0.0
+    while True:
+        spent = supply <= share * level
+        taken, shares_left = classes.agg(F.sum(F.when(spent, supply)), F.sum(F.when(~spent, share))).first()
+        raised = (budget - (taken or 0)) / shares_left if shares_left else level
+        if raised <= level:
+            return F.least(supply, share * level)
+        level = raised
+
+
+def _shares(cells: DataFrame, key: str, target: Target) -> DataFrame:
+    """The `target_share` of each `value`, always with a row for null."""
+    spark = cells.sparkSession
     if not isinstance(target, Flattened):
         if any(share < 0 for share in target.values()) or sum(target.values()) > 1 + _TOLERANCE:
             raise ValueError("target shares must not be negative or add up to more than 1")
-        return {str(value): share for value, share in target.items()}
-    sizes = totals.where(F.isnotnull(column)).groupBy(column).agg(F.sum("tokens").alias("tokens"))
-    largest = dict(sizes.orderBy(F.desc("tokens"), column).take(target.classes))
-    rest = (totals.agg(F.sum("tokens")).first()[0] or 0) - sum(largest.values())
-    whole = sum(size**target.exponent for size in [*largest.values(), rest] if size > 0)
-    return {value: size**target.exponent / whole for value, size in largest.items()}
-
-
-def _class_of(column: str, values: Sequence[str]) -> Column:
-    """The position of a column's value among `values`; for any other value and null, the position after them."""
-    position = F.array_position(F.lit(list(values)).cast("array<string>"), F.col(column).cast("string"))
-    return F.pmod(F.zeroifnull(position) - 1, F.lit(len(values) + 1)).cast("int")
+        values = pa.array([*map(str, target), None], pa.string())
+        shares = pa.array([*target.values(), max(round(1 - sum(target.values()), 12), 0)], pa.float64())
+        return spark.createDataFrame(pa.table({"value": values, "target_share": shares}))
+    sizes = cells.selectExpr(f"{key} AS value", "tokens").union(spark.sql("SELECT string(NULL), 0D"))
+    weight = F.when(F.sum("tokens") > 0, F.pow(F.sum("tokens"), float(target.exponent))).otherwise(0.0)
+    return _normalised(sizes.groupBy("value").agg(weight.alias("target_share")), "target_share")
+
+
+def _class_of(totals: DataFrame, key: str, target: Target) -> Column:
+    """A value itself if it has a target of its own, and otherwise null."""
+    value = F.col(key)
+    if not isinstance(target, Flattened):
+        return F.when(value.isin([str(named) for named in target]), value)
+    if target.classes is None:
+        return value
+    sizes = totals.where(value.isNotNull()).groupBy(key).agg(F.sum("tokens").alias("tokens"))
+    return F.when(value.isin([row[key] for row in sizes.orderBy(F.desc("tokens"), key).take(target.classes)]), value)
+
+
+def _normalised(table: DataFrame, name: str) -> DataFrame:
+    return table.withColumn(name, F.col(name) / (table.agg(F.sum(name)).first()[0] or 1))
+
+
+def _rate(log_factors: Sequence[str], max_rate: float) -> Column:
+    return F.least(F.exp(sum(map(F.col, log_factors))), F.lit(float(max_rate)))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.llm.mixing import Flattened, fit_mixture, mix, rake, sample_mixture, with_tokens_and_topic
-from flightmart.llm.queries import MIXTURE_TOKEN_SHARE, mixed_documents, read_corpus_table
+from flightmart.llm.queries import MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE, mixed_documents, read_corpus_table
 from tests.llm.corpora import assert_passes_others_through, documents, prose, with_clashing_columns
 from tests.support import rows
 
@@ -75,6 +75,34 @@ def test_values_beyond_the_largest_share_a_class_and_are_still_drawn(lopsided):
     assert token_shares(sample, "source") == pytest.approx(expected, abs=0.01)
 
 
+def test_each_of_a_thousand_sources_gets_its_own_target(any_spark):
+    corpus = any_spark.range(999 * 60).selectExpr(
+        "id AS doc_id",
+        "'' AS text",
+        "if(id < 999 * 20, 'hot', string(id % 999)) AS source",
+        "'en' AS lang",
+        "0 AS topic",
+        "10 AS n_tokens",
+    )
+    sample = mix(corpus, MIXTURE_TARGETS, MIXTURE_TOKEN_SHARE)
+    shares, hot_share = token_shares(sample, "source"), 1 / (1 + (2 * 999) ** 0.5)
+    assert shares["hot"] == pytest.approx(hot_share, abs=0.003)
+    assert len(shares) == 1000
+    small_rates = [rate for (rate,) in rows(sample.where("source != 'hot'").select("sampling_rate").distinct())]
+    assert np.array(small_rates) == pytest.approx(MIXTURE_TOKEN_SHARE * (1 - hot_share) * 1.5)
+
+
+@pytest.mark.parametrize(
+    "targets, token_share",
+    [(TARGETS, 0.3), ({"source": Flattened(0)}, 0.7), ({"source": {"web": 0.5, "code": 0.4, "absent": 0.1}}, 0.9)],
+)
+def test_raking_as_tables_gives_the_same_fit(lopsided, monkeypatch, targets, token_share):
+    expected = fit_mixture(lopsided, targets, token_share)
+    monkeypatch.setattr("flightmart.llm.mixing.DRIVER_CELLS", 0)
+    for margin, other in zip(fit_mixture(lopsided, targets, token_share).margins, expected.margins, strict=True):
+        assert rows(margin.classes) == [pytest.approx(row) for row in rows(other.classes)]
+
+
 @pytest.mark.parametrize("targets", [{}, {"lang": {"en": 0.7, "de": 0.7}}, {"lang": {"en": -0.1}}])
 def test_impossible_shares_are_refused(lopsided, targets):
     with pytest.raises(ValueError):
