@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from flightmart.folders import Scratch, materialize
 from flightmart.llm.documents import batched, text_bytes
 from flightmart.llm.graphs import tree_roots
+from flightmart.llm.skew import join_unique
+from flightmart.operators.joins import many_to_many_join
 from flightmart.operators.sequences import Sequences
 
 _QUOTE_MARKS = re.compile(r"(?: {0,3}>)+ ?|")
@@ -21,16 +23,18 @@ _SENTENCE_GAP = re.compile(r"(?<=[.!?]) ")
 _CODE_FENCE = "```"
 
 _PARSED = "text string, passages array<struct<passage: bigint, level: int, size: int, level_size: int>>"
+_QUOTE = ["message_id", "level"]
 
 
 def link_quotations(messages: DataFrame, within: Sequence[str] = (), min_characters: int = 20) -> DataFrame:
     """Order messages (`message_id`, `role`, `text`) into conversations by what they quote, and take the quotes out.
 
-    Ids must rise in the order of sending. Each quoted sentence is traced to the latest earlier message that has it as
-    its own text and agrees in the columns `within`, such as a mailing list; case and line wrapping do not matter. A
-    message replies to the source of most of its shallowest traceable quote, the latest if several tie. That source
-    must account for `min_characters` or for the whole quote. So if a message is missing from the archive, its replies
-    join the conversation through their nested quotes.
+    Ids must rise in the order of sending. Each level of a quote is traced among the earlier messages that agree in the
+    columns `within`, such as a mailing list; case and line wrapping do not matter. Its source is the message whose own
+    text it is as a whole, preferably one that also has the quotes nested in it. Failing that, it is the message whose
+    own text holds most of its sentences by length, which must be `min_characters` or the whole quote. The latest wins
+    a tie. A message replies to the source of its shallowest traceable quote. So if a message is missing from the
+    archive, its replies join the conversation through their nested quotes.
 
     There is one row per message: `conversation_id` (the id of the opening message), `turn` (from 0, by depth and then
     id, so every reply follows its parent), `message_id`, `parent_id`, `quote_level`, `depth`, `role` and `text`. No
@@ -45,7 +49,7 @@ def link_quotations(messages: DataFrame, within: Sequence[str] = (), min_charact
     known = messages.where(F.isnotnull("message_id"))
     parsed = materialize(known.select("message_id", "role", scope, parse(text_bytes()).alias("parsed")))
     with Scratch(messages.sparkSession) as scratch:
-        parents = scratch.materialize(_parents(parsed, min_characters))
+        parents = _parents(parsed, min_characters, scratch)
         roots = tree_roots(parents.selectExpr("message_id AS node", "parent_id AS parent"), scratch)
         placed = (
             parsed.select("message_id")
@@ -127,19 +131,103 @@ def _without_attributions(lines: list[tuple[int, str]]) -> list[tuple[int, str]]
     return kept[::-1]
 
 
-def _parents(parsed: DataFrame, min_characters: int) -> DataFrame:
-    passages = parsed.select("message_id", "scope", F.inline("parsed.passages")).selectExpr(
-        "xxhash64(scope, passage) AS passage", "message_id", "level = 0 AS own", "level", "size", "level_size"
+def _parents(parsed: DataFrame, min_characters: int, scratch: Scratch) -> DataFrame:
+    sources = scratch.materialize(_whole_sources(parsed))
+    sentences = parsed.select("message_id", "scope", F.inline("parsed.passages")).selectExpr(
+        "xxhash64(scope, passage) AS passage", "message_id", "level", "size", "level_size"
+    )
+    open_quotes = scratch.materialize(
+        sentences.where("level > 0")
+        .join(sources.selectExpr("message_id", "level AS settled"), "message_id", "left")
+        .where("settled IS NULL OR level < settled")
+        .groupBy(*_QUOTE, "passage", "size")
+        .agg(F.least(F.max("level_size"), F.lit(min_characters)).alias("needed"))
+    )
+    if not open_quotes.isEmpty():
+        found = sources.unionByName(_partial_sources(open_quotes, sentences.where("level = 0"), scratch))
+        nearest = found.groupBy("message_id").agg(F.expr("min(struct(level, original)) AS best"))
+        sources = scratch.materialize(nearest.select("message_id", "best.*"))
+    return sources.selectExpr("message_id", "original AS parent_id", "level AS quote_level")
+
+
+def _whole_sources(parsed: DataFrame) -> DataFrame:
+    """For each message, the shallowest `level` that is all of an earlier message's own text, and that `original`."""
+    levels = parsed.withColumn("levels", F.expr("sort_array(array_distinct(parsed.passages.level))")).selectExpr(
+        "message_id",
+        "scope",
+        "get(levels, 0) = 0 AS has_text",
+        "transform(levels, l -> xxhash64(filter(parsed.passages, p -> p.level = l).passage)) AS hashes",
+        "levels",
+    )
+    # A message offers its text with each depth of its quotes. A quote is sought alone and with all that it nests.
+    runs = F.expr(
+        """inline(array_distinct(array(
+            struct(true AS own, slice(hashes, 1, n + 1) AS run),
+            struct(false AS own, slice(hashes, n + 1, 1) AS run),
+            struct(false AS own, slice(hashes, n + 1, size(hashes)) AS run))))"""
+    )
+    uses = (
+        levels.selectExpr("*", "posexplode(levels) AS (n, level)")
+        .select(*_QUOTE, "scope", "has_text", runs)
+        .where("if(own, has_text, level > 0)")
+        .selectExpr(*_QUOTE, "own", "xxhash64(scope, run) AS passage", "size(run) AS nesting")
     )
-    # Walking through each passage's uses in order joins a quote to one original, however many messages hold it.
-    uses = Sequences.of(passages, "passage", ["message_id", "own"])
-    traced = uses.with_earlier_max("original", F.when(F.col("own"), F.col("message_id"))).rows()
     return (
-        traced.where("NOT own AND original IS NOT NULL")
-        .groupBy("message_id", "level", "original")
-        .agg(F.sum("size").alias("matched"), F.max("level_size").alias("quoted"))
-        .where(F.col("matched") >= F.least("quoted", F.lit(min_characters)))
+        _with_latest_holder(uses)
+        .rows()
+        .where("NOT own AND latest IS NOT NULL")
         .groupBy("message_id")
-        .agg(F.expr("max(struct(-level AS nearness, matched, original)) AS best"))
-        .selectExpr("message_id", "best.original AS parent_id", "-best.nearness AS quote_level")
+        .agg(F.expr("max(struct(-level AS nearness, nesting, latest)) AS best"))
+        .selectExpr("message_id", "-best.nearness AS level", "best.latest AS original")
+    )
+
+
+def _partial_sources(quotes: DataFrame, own_sentences: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each quote, the `original` that holds most of it among all earlier messages.
+
+    Two likely originals are scored first. The other holders of a sentence are scored only if it and the quote's more
+    common sentences together could beat those two, so a shared footer rarely brings in all messages that have it.
+    """
+    sought = join_unique(own_sentences, quotes.select("passage").distinct(), ["passage"], "left_semi")
+    held = scratch.materialize(sought.select("passage", "message_id").distinct())
+    holders = held.withColumnRenamed("message_id", "original")
+    uses = quotes.selectExpr("*", "false AS own").unionByName(held.selectExpr("*", "true AS own"), True)
+    counted = _with_latest_holder(uses).with_length("uses").rows()
+    traced = scratch.materialize(counted.where("NOT own AND latest IS NOT NULL"))
+
+    def best_of(candidates: DataFrame) -> DataFrame:
+        return (
+            candidates.select(*_QUOTE, "original")
+            .distinct()
+            .join(traced, _QUOTE)
+            .join(holders, ["passage", "original"], "left_semi")
+            .groupBy(*_QUOTE, "original")
+            .agg(F.sum("size").alias("matched"), F.max("needed").alias("needed"))
+            .where("matched >= needed")
+            .groupBy(*_QUOTE)
+            .agg(F.expr("max(struct(matched, original)) AS best"))
+        )
+
+    votes = traced.groupBy(*_QUOTE, "latest").agg(F.sum("size").alias("votes"), F.min("uses").alias("uses"))
+    likely = F.expr("array(max_by(latest, struct(votes, latest)), min_by(latest, struct(uses, latest))) AS likely")
+    nominees = votes.groupBy(*_QUOTE).agg(likely).withColumn("original", F.explode("likely"))
+    leaders = scratch.materialize(best_of(nominees))
+
+    # A message whose rarest sentence is this one matches at most this and the more common ones, and if it holds them
+    # all, it is no later than the latest holder of any of them.
+    commonest_first = Window.partitionBy(*_QUOTE).orderBy(F.desc("uses"), "passage")
+    bound = F.struct(
+        F.sum("size").over(commonest_first).alias("matched"), F.min("latest").over(commonest_first).alias("original")
     )
+    bounded = traced.withColumn("bound", bound).join(leaders, _QUOTE, "left")
+    promising = bounded.where("bound.matched >= needed AND (best IS NULL OR bound > best)")
+    probes = scratch.materialize(promising.select(*_QUOTE, "passage"))
+    rivals = many_to_many_join(probes, holders, ["passage"], "message_id", "original", F.expr("original < message_id"))
+    candidates = rivals.select(*_QUOTE, "original").union(leaders.select(*_QUOTE, "best.original"))
+    return best_of(candidates).select(*_QUOTE, "best.original")
+
+
+def _with_latest_holder(uses: DataFrame) -> Sequences:
+    # Walking through each passage's uses in order joins a quote to one holder, however many messages hold it.
+    in_order = Sequences.of(uses, "passage", ["message_id", "own", "level"])
+    return in_order.with_earlier_max("latest", F.when(F.col("own"), F.col("message_id")))

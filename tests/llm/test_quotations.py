@@ -76,6 +76,28 @@ def test_random_trees_with_a_crowded_thread_and_a_common_sentence_come_back(cram
     assert [n for *_, n in rows(linked, "conversation_id", "turn", "message_id")] == sorted(own, key=places.get)
 
 
+def test_shared_sentences_do_not_draw_replies_into_other_threads(spark):
+    footer, chance = prose(40, "footer"), random.Random(0)
+    archive = {
+        1: f"{QUESTION}\n{footer}",
+        2: f"Lunch is at noon.\n{footer}",
+        3: f"{quoted(QUESTION)}\n{quoted(footer)}\n{ANSWER}",
+        4: f"> Lunch is at noon.\n{quoted(footer)}\n{ANSWER}",
+        5: f"> Mine has turned soft at the base.\n{quoted(footer)}\nThat is rot.",
+    }
+    archive[6] = f"{quoted(archive[3])}\nThanks."
+    parents = {1: None, 2: None, 3: 1, 4: 2, 5: 1, 6: 3}
+    # In these, the best holder of a partial quote is often the latest holder of none of its sentences.
+    pool, own = [f"This is stock sentence {'x' * n}." for n in range(1, 13)], {}
+    for n in range(10, 70):
+        quote = chance.sample(pool, 4)
+        scores = [(sum(map(len, set(quote) & set(held))), earlier) for earlier, held in own.items()]
+        parents[n] = max((score for score in scores if score[0]), default=(0, None))[1]
+        own[n] = chance.sample(pool, 5)
+        archive[n] = f"{quoted(' '.join(quote))}\n{' '.join(own[n])}"
+    assert dict(rows(link_quotations(messages(spark, archive.items())), "message_id", "parent_id")) == parents
+
+
 def test_odd_rows_ties_scopes_and_clashing_columns(spark):
     long, reply = prose(50_000, "long"), f"{quoted(QUESTION)}\n{ANSWER}"
     archive = [(None, QUESTION), (1, QUESTION), (2, QUESTION), (3, QUESTION, "other"), (4, reply), (4, reply)]
