@@ -25,12 +25,13 @@ _CUT = "text string, removed_spans array<struct<start: int, end: int>>, n_remove
 
 @dataclass(frozen=True)
 class Spans:
-    """What counts as a span: from each sentence on, the shortest run of `sentences` or more with `min_words` words.
+    """What counts as a span: the shortest run of `sentences` or more with `min_words` words from or to a sentence.
 
     A sentence ends at a line break, or with a word that ends in . ! or ?. Copied passages often begin and end inside
     a sentence, so a sentence of more than `max_sentence_words` words counts as several. It is divided where the hashes
     of its word pairs are lowest, which is in the same places in every copy. With the defaults, every repeated passage
-    of 49 words or more therefore holds a whole span. None leaves all sentences undivided.
+    of 49 words or more therefore holds a whole span, and its spans cover all but 12 words at most at each end. None
+    leaves all sentences undivided. A text of fewer than `min_words` words has no span.
     """
 
     sentences: int = 3
@@ -44,14 +45,21 @@ class Spans:
             return []
         offsets, closes_sentence = _word_layout(text)
         bounds = self._sentence_bounds(words, closes_sentence)
-        ends = np.maximum(np.searchsorted(bounds, bounds + self.min_words), np.arange(len(bounds)) + self.sentences)
-        whole = ends < len(bounds)
-        first, after = bounds[whole], bounds[ends[whole]]
+        first, after = self._runs(bounds)
         view = memoryview(words)
         digests = [xxh3_128_digest(view[start:end]) for start, end in zip(first.tolist(), after.tolist())]
         hashes = np.frombuffer(b"".join(digests), _SPAN_HASH)
         return list(zip(*(part.tolist() for part in (hashes["hash"], hashes["check"], offsets[first], offsets[after]))))
 
+    def _runs(self, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of the first word of each span, and of the word after it."""
+        count, numbers = len(bounds), np.arange(len(bounds))
+        ends = np.maximum(np.searchsorted(bounds, bounds + self.min_words), numbers + self.sentences)
+        # Without the runs that end at each sentence, the last sentences of a passage could lie in no span of it.
+        starts = np.minimum(np.searchsorted(bounds, bounds - self.min_words, "right") - 1, numbers - self.sentences)
+        runs = np.union1d((numbers * count + ends)[ends < count], (starts * count + numbers)[starts >= 0])
+        return bounds[runs // count], bounds[runs % count]
+
     def _sentence_bounds(self, words: np.ndarray, closes_sentence: np.ndarray) -> np.ndarray:
         """The number of the first word of each sentence, and last the number of words."""
         breaks = closes_sentence[:-1].copy()

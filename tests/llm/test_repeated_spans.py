@@ -68,6 +68,12 @@ def test_cuts_keep_lines_apart_and_ignore_case_and_spacing(spark):
     assert dict(rows(cleaned, "doc_id", "removed_spans"))[2] == [{"start": 8, "end": 9 + len(PASSAGE.encode())}]
 
 
+def test_short_last_sentences_go_with_the_passage_that_they_end(spark):
+    passage = f"{PASSAGE} Thanks. Bye."
+    cleaned = remove_repeated_spans(documents(spark, {1: passage, 2: passage, 3: f"Before. {passage} After."}))
+    assert rows(cleaned, "doc_id", "text") == [(1, passage), (2, ""), (3, "Before. After.")]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long, twice = prose(100_000, "long"), prose(30, "twice")
     texts = [(None, PASSAGE), (1, PASSAGE), (1, "Other."), (2, None), (3, ""), (4, twice), (4, twice)]
