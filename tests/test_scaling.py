@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they hold up on a cluster."""
 
 import re
+import uuid
 from datetime import datetime
 from pathlib import Path
 
@@ -9,11 +10,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from flightmart.folders import materialize
 from flightmart.functions.dates import DEFAULT_CALENDAR
 from flightmart.jobs import facts, incremental, ingest, summaries
 from flightmart.jobs.upserts import as_deliveries, change_feed
 from flightmart.operators.changes import extract_since
 from flightmart.operators.frames import conform
+from flightmart.operators.lookups import rows_with_keys, rows_without_keys
+from flightmart.operators.sizing import BROADCAST_BYTES_SETTING
 from flightmart.plans.daily_fact import daily_activity
 from flightmart.plans.dimensions import Dimensions, Version
 from flightmart.plans.flight_fact import flight_fact, key_flights, keys_with_unknowns
@@ -57,6 +61,26 @@ def written(monkeypatch):
     return frames
 
 
+@pytest.fixture
+def shuffled_rows(spark):
+    """Run an action and count the rows that its jobs write to shuffles."""
+    context = spark.sparkContext
+
+    def count(action):
+        group, tracker, scala_context = uuid.uuid4().hex, context.statusTracker(), context._jsc.sc()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        scala_context.listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        ran = filter(tracker.getStageInfo, stages)
+        return sum(scala_context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in ran)
+
+    return count
+
+
 @pytest.fixture
 def sliced_warehouse(spark, tmp_path):
     session = spark.newSession()
@@ -204,3 +228,33 @@ def test_a_slice_filters_by_time_below_its_only_aircraft_join(cramped_spark, sma
     (join,) = tail_joins(plan)
     assert re.search(r"Filter .*scheduled_departure.*INSET", plan.partition(join)[2])
     assert "Join [aircraft_key" not in plan
+
+
+@pytest.mark.parametrize("spread_by", [None, "other"])
+@pytest.mark.parametrize("match, count", [(rows_with_keys, 300_000), (rows_without_keys, 100_000)])
+def test_many_keys_in_a_small_file_are_not_broadcast(spark, explain, match, count, spread_by):
+    keys = materialize(spark.range(300_000))
+    found = match(spark.range(400_000).selectExpr("id", "-id AS other"), keys, spread_by)
+    assert not re.search(r"BroadcastHashJoin.*Left(Semi|Anti)", explain(found, "simple"))
+    assert found.count() == count
+
+
+@pytest.mark.parametrize("limit", [16, 200, 10_000], ids=["no filter", "crowded filter", "roomy filter"])
+def test_many_keys_match_exactly_with_nulls_repeats_and_narrower_types(spark, limit):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, limit)
+    table = session.range(2000).selectExpr("id", "nullif(id div 2, 0) AS a", "if(id % 4 < 2, NULL, 'x') AS b")
+    keys = table.where("id div 2 % 3 = 0").selectExpr("int(a) AS a", "b")
+    assert rows(rows_with_keys(table, keys, "id")) == rows(table.where("id div 2 % 3 = 0"))
+    assert rows(rows_without_keys(table, keys)) == rows(table.where("id div 2 % 3 <> 0"))
+
+
+def test_a_merge_of_many_keys_shuffles_only_a_small_part_of_the_table(spark, tmp_path, shuffled_rows):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, 2000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    fixes = shuttle(session, 500, flight_id="id * 100 + 1", arrival_delay=1)
+    with Warehouse(session, str(tmp_path)).load() as load:
+        load.replace(FLIGHTS, shuttle(session, 50_000))
+        assert shuffled_rows(lambda: load.merge(FLIGHTS, fixes, fixes.select("flight_id"))) < 10_000
+    assert rows(load.read(FLIGHTS).selectExpr("count(*)", "sum(arrival_delay)")) == [(50_000, 500)]
