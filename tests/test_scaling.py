@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from flightmart.folders import materialize
 from flightmart.functions.dates import DEFAULT_CALENDAR
-from flightmart.jobs import facts, incremental, ingest, summaries
-from flightmart.jobs.upserts import as_deliveries, change_feed
+from flightmart.jobs import facts, incremental, ingest, restatement, summaries
+from flightmart.jobs.upserts import as_deliveries, change_feed, restate
 from flightmart.operators.changes import extract_since
 from flightmart.operators.frames import conform
 from flightmart.operators.lookups import rows_with_keys, rows_without_keys
@@ -28,7 +28,8 @@ from flightmart.plans.turnarounds import pairable_legs, turnaround_pairs
 from flightmart.queries.cube import star_slice
 from flightmart.reports import cost, punctuality
 from flightmart.schema.source import AIRCRAFT_VERSIONS, FLIGHT_LINES, FLIGHTS
-from flightmart.schema.star import FACT_FLIGHT, FACTS
+from flightmart.schema.star import FACT_FLIGHT, FACT_TURNAROUND, FACTS
+from flightmart.schema.working import STANDING_LEGS
 from flightmart.sources.layout import MAX_SLICES_SETTING, SLICE_IDS_SETTING
 from flightmart.sources.tables import Sources
 from flightmart.sources.warehouse import Snapshot, Warehouse
@@ -258,3 +259,35 @@ def test_a_merge_of_many_keys_shuffles_only_a_small_part_of_the_table(spark, tmp
         load.replace(FLIGHTS, shuttle(session, 50_000))
         assert shuffled_rows(lambda: load.merge(FLIGHTS, fixes, fixes.select("flight_id"))) < 10_000
     assert rows(load.read(FLIGHTS).selectExpr("count(*)", "sum(arrival_delay)")) == [(50_000, 500)]
+
+
+def test_restating_a_large_scope_keeps_the_rows_that_its_filter_lets_through(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, 200)
+    stored = shuttle(session, 2000)
+    fixes = shuttle(session, 400, flight_id="id * 4 + 4", arrival_delay=1)
+    with Warehouse(session, str(tmp_path)).load() as load:
+        load.replace(FLIGHTS, stored)
+        restate(load, FLIGHTS, fixes, stored.where("flight_id % 4 = 0").select("flight_id"))
+    assert load.changes[FLIGHTS] == {"inserted": 0, "updated": 400, "deleted": 100}
+    assert rows(load.read(FLIGHTS)) == rows(stored.where("flight_id % 4 <> 0").union(fixes))
+
+
+def test_a_corrected_leg_restates_only_its_own_pairs(spark, warehouse, small_airline, shuffled_rows):
+    dimensions = Dimensions.of_sources(small_airline)
+    with warehouse.load() as load:
+        restatement.store_legs(load, shuttle(spark, 200))
+        facts.rebuild_turnaround_fact(load, load.read(STANDING_LEGS), dimensions)
+        fix = shuttle(spark, 1, arrival_time=910, departure_time=1020)
+        entries = restatement.apply_deliveries(load, as_deliveries(fix, is_update=True))
+        assert shuffled_rows(lambda: restatement._restate_turnarounds(load, entries, dimensions)) < 10_000
+    minutes = load.read(FACT_TURNAROUND).groupBy("actual_mins").count()
+    assert rows(minutes) == [(50, 199), (60, 199 * 199), (70, 1), (80, 199)]
+
+
+def test_stored_legs_reach_the_flight_fact_without_a_shuffle(spark, warehouse, small_airline, shuffled_rows):
+    dimensions = Dimensions.of_sources(small_airline)
+    with warehouse.load() as load:
+        restatement.store_legs(load, shuttle(spark, 12_000, flight_month="id % 12 + 1", tail_number="'N101'"))
+        assert shuffled_rows(lambda: facts.load_flight_fact(load, load.read(STANDING_LEGS), dimensions)) < 1000
+    assert (load.read(FACT_FLIGHT).count(), len(load.read(FACT_FLIGHT).inputFiles())) == (12_000, 12)
