@@ -28,7 +28,7 @@ from flightmart.plans.turnarounds import pairable_legs, turnaround_pairs
 from flightmart.queries.cube import star_slice
 from flightmart.reports import cost, punctuality
 from flightmart.schema.source import AIRCRAFT_VERSIONS, FLIGHT_LINES, FLIGHTS
-from flightmart.schema.star import FACT_FLIGHT, FACT_TURNAROUND, FACTS
+from flightmart.schema.star import FACT_FLIGHT, FACT_TURNAROUND, FACTS, GROUND_STOPS
 from flightmart.schema.working import STANDING_LEGS
 from flightmart.sources.layout import MAX_SLICES_SETTING, SLICE_IDS_SETTING
 from flightmart.sources.tables import Sources
@@ -291,3 +291,14 @@ def test_stored_legs_reach_the_flight_fact_without_a_shuffle(spark, warehouse, s
         restatement.store_legs(load, shuttle(spark, 12_000, flight_month="id % 12 + 1", tail_number="'N101'"))
         assert shuffled_rows(lambda: facts.load_flight_fact(load, load.read(STANDING_LEGS), dimensions)) < 1000
     assert (load.read(FACT_FLIGHT).count(), len(load.read(FACT_FLIGHT).inputFiles())) == (12_000, 12)
+
+
+def test_new_stops_are_shuffled_only_to_be_paired_and_stored(spark, warehouse, small_airline, shuffled_rows):
+    dimensions = Dimensions.of_sources(small_airline)
+    with warehouse.load() as load:
+        incremental.restate_stops(load, shuttle(spark, 1), dimensions)
+        later = shuttle(spark, 5000, flight_id="id + 2", flight_day=2)
+        assert shuffled_rows(lambda: incremental.restate_stops(load, later, dimensions)) < 2.5 * 5000
+    assert load.changes[GROUND_STOPS] == {"inserted": 5000, "updated": 1}
+    stops = rows(load.read(GROUND_STOPS), "inbound_flight_id", "outbound_flight_id")
+    assert stops == [*((n, n + 1) for n in range(1, 5001)), (5001, None)]
